@@ -1,40 +1,68 @@
 """Discovering the kinds of text that trigger alerts."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbell.functions.text import ascii_lower, first_label
+from fleetbell.functions.text import ascii_lower
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.storage import materialize
 
-# A topic is given the first kind that one of its leading terms points to. The cues play no part in clustering.
+# Words by which a topic, once found, is given a readable kind. They play no part in the clustering.
 KIND_CUES = {
-    "all_clear": "restored",
-    "bill": "bill|invoice",
-    "advert": "voucher|offer|discount",
-    "planned_work": "planned|scheduled|maintenance|notice|checks|stop",
-    "fault": "fault|lost|shut|crews|ticket|job|feeder|tanker|estimate|gone|went",
+    "all_clear": {"restored"},
+    "bill": {"bill", "invoice"},
+    "advert": {"voucher", "offer", "discount"},
+    "planned_work": {"planned", "scheduled", "maintenance", "will", "may"},
+    "fault": {"fault", "lost", "down", "shut", "crews", "ticket", "feeder", "tanker", "estimate", "stays"},
 }
 
 _VOCABULARY_SIZE = 4_096
-_LEADING_TERMS = 6
+_SHOWN_TERMS = 6
+_MAX_ITERATIONS = 10
 
 
 def assign_topics(matches: DataFrame, topics: int) -> DataFrame:
-    """Cluster the matches by their words, and give each its ``topic_id``, ``topic_terms`` and ``kind``."""
-    words = F.regexp_extract_all(ascii_lower("text"), F.lit(r"\p{L}{3,}"), 0)
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    worded = materialize(matches.select(*MESSAGE_KEY, F.array_except(words, stop_words).alias("words")))
+    """Sort the matches into at most ``topics`` clusters, giving each its ``topic_id``, ``topic_terms`` and ``kind``.
+
+    This is k-means on the texts' sets of words, scaled to unit length. Rare words get no extra weight,
+    so copies of one wording stay together whatever places and causes they name. The model is bounded by
+    the number of topics times the vocabulary, which is the most common words.
+    """
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english")).difference(*KIND_CUES.values())
+    words = F.array_except(
+        F.regexp_extract_all(ascii_lower("text"), F.lit(r"\p{L}{3,}"), 0),
+        F.split(F.lit(" ".join(sorted(stop_words))), " "),
+    )
+    worded = materialize(matches.select(*MESSAGE_KEY, words.alias("words")))
     counted = worded.select(F.explode("words").alias("word")).groupBy("word").count()
     vocabulary = [row.word for row in counted.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectorizer.transform(worded))
-    model = KMeans(k=topics, seed=1, maxIter=10, predictionCol="topic_id").fit(vectors)
-    terms = [
-        " ".join(vocabulary[index] for index in (-centre).argsort(kind="stable")[:_LEADING_TERMS] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    assigned = model.transform(vectors).select(*MESSAGE_KEY, "topic_id", F.get(F.lit(terms), "topic_id").alias("topic_terms"))
-    return assigned.withColumn("kind", F.coalesce(first_label("topic_terms", KIND_CUES), F.lit("other")))
+
+    if vocabulary:
+        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
+        vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectorizer.transform(worded))
+        # Only the row solver copes with fewer distinct wordings than topics.
+        k_means = KMeans(k=topics, seed=1, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="topic_id")
+        model = k_means.fit(vectors)
+        assigned, centres = model.transform(vectors), model.clusterCenters()
+    else:
+        assigned, centres = worded.withColumn("topic_id", F.lit(0)), [np.zeros(0)]
+
+    terms, kinds = map(list, zip(*(_describe(centre, vocabulary) for centre in centres)))
+    return assigned.select(
+        *MESSAGE_KEY,
+        "topic_id",
+        F.get(F.lit(terms), "topic_id").alias("topic_terms"),
+        F.get(F.lit(kinds), "topic_id").alias("kind"),
+    )
+
+
+def _describe(centre: np.ndarray, vocabulary: list[str]) -> tuple[str, str]:
+    """A topic's heaviest terms, and the first kind whose cues weigh over half as much as its heaviest term."""
+    weights = {word: weight for word, weight in zip(vocabulary, centre) if weight > 0}
+    terms = sorted(weights, key=weights.get, reverse=True)[:_SHOWN_TERMS]
+    enough = max(weights.values(), default=0) / 2
+    fitting = (kind for kind, cues in KIND_CUES.items() if sum(weights.get(cue, 0) for cue in cues) > enough)
+    return " ".join(terms), next(fitting, "other")

@@ -8,13 +8,14 @@ does not promote the runner-up.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.rendering import alert_text, format_sender, summary_line
 from fleetbell.functions.times import decode_timestamp, local_time
 from fleetbell.interval import Interval
 from fleetbell.operators.messages import find_matches, with_senders, within_lookback
+from fleetbell.operators.ordered import first_per
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
 
@@ -29,12 +30,12 @@ def latest_per_sender(candidates: DataFrame) -> DataFrame:
 
     Senders are compared as spelled, and all unknown senders of a store count as one.
     """
-    return _first_per(candidates, ["store_id", "sender"], F.desc("date_ns"), F.desc("message_id"))
+    return first_per(candidates, ["store_id", "sender"], F.desc("date_ns"), F.desc("message_id"))
 
 
 def distinct_alerts(winners: DataFrame) -> DataFrame:
     """One row per message: one that wins under several senders alerts under the smallest, null first."""
-    return _first_per(winners, MESSAGE_KEY, F.asc_nulls_first("sender"))
+    return first_per(winners, MESSAGE_KEY, F.asc_nulls_first("sender"))
 
 
 def not_yet_notified(messages: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -83,9 +84,3 @@ def store_summaries(winners: DataFrame, stores: DataFrame, lookback: Interval) -
     counted = stores.select("store_id").join(winners.groupBy("store_id").count(), "store_id", "left")
     found = counted.select("store_id", F.coalesce("count", F.lit(0)).alias("found"))
     return found.withColumn("summary", summary_line("found", str(lookback)))
-
-
-def _first_per(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
-    # Spark applies the limit before the shuffle too, so a hot key sends one row per task.
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetbell.operators.graphs import connected_components
 from fleetbell.operators.joins import lookup
+from fleetbell.operators.ordered import leading_rows
 from fleetbell.storage import materialize
 
 _PAIR = ["package_a", "package_b"]
@@ -45,8 +46,7 @@ def _frequent_pairs(members: DataFrame, min_shared_runs: int) -> DataFrame:
     k - 1 largest runs aside, and candidates come from the rest only: rare packages and one-off bulk
     upgrades give none. The runs set aside are then looked up for just those candidates.
     """
-    largest_first = Window.partitionBy("package").orderBy(F.desc("run_size"), "run_id")
-    set_aside = members.withColumn("place", F.row_number().over(largest_first)).where(F.col("place") < min_shared_runs)
+    set_aside = leading_rows(members, ["package"], min_shared_runs - 1, F.desc("run_size"), F.asc("run_id"))
     packages = materialize(
         members.groupBy("package")
         .agg(F.count("*").alias("runs"))

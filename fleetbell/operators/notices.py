@@ -15,20 +15,22 @@ UTILITY_CUES = {
     "electricity": "electricity|power|feeder|lights",
     "gas": "gas",
     "network": "broadband|internet|network|réseau|router|line|online|offline|service",
+    "unnamed": "outage",
 }
 STAGE_CUES = {
     "restored": "restored|back online|rétabli",
     "planned": "planned|scheduled|maintenance|night work|is set for|(?:will|may) (?:be|stop|run dry)",
-    "ongoing": "still off|stays|remains|goes on|takes longer",
+    "ongoing": "still (?:off|offline|down)|stays|remains|goes on|takes longer",
     "started": "interrupted|outage|cut|coupé|lost|down|shut|no water|no power",
 }
 
-# A place is a run of capitalised words after a preposition, or before a colon at the very start. In
-# upper-case notices only these words show where it ends.
+# A place is a run of capitalised words after a preposition, or else before a colon or 'is still' at the
+# very start. In upper-case notices only the words listed here show where it ends.
 _NOT_A_PLACE = "a|an|the|is|are|was|were|will|may|has|have|at|on|from|since|until|after|stays|remains|takes|depuis"
 _PLACE_WORD = rf"(?!(?i:{_NOT_A_PLACE})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'-]+"
-_PLACE_LEAD = r"(?:\A(?=[\p{L} ]+: )(?!(?i:planned|notice|update|alert))|(?<!\p{L})(?iu:in|to|across|for|reached|à) )"
-_PLACE = rf"{_PLACE_LEAD}({_PLACE_WORD}(?: {_PLACE_WORD}){{0,3}})"
+_PLACE = rf"({_PLACE_WORD}(?: {_PLACE_WORD}){{0,3}})"
+_PLACE_INSIDE = rf"(?<!\p{{L}})(?iu:in|(?<!hope |expect )to|across|for|reached|à) {_PLACE}"
+_PLACE_IN_FRONT = rf"\A{_PLACE}(?i:: | is still )"
 
 _CLOCK = r"(?<![0-9:])((?:[01]?[0-9]|2[0-3]):[0-5][0-9])(?![0-9])"
 _END = rf"(?i)(?:\b(?:until|until about|by|to|and|estimate|reopen at) |(?<=:[0-9]{{2}})-){_CLOCK}"
@@ -41,7 +43,7 @@ _DAY_AND_MONTH = rf"(?i)(?<![0-9:/])([0-9]{{1,2}})(?:/([0-9]{{1,2}})| ({'|'.join
 def notice_details(messages: DataFrame, zone: str) -> DataFrame:
     """One row per notice: its ``utility``, ``stage``, ``place``, and ``starts_at`` and ``ends_at`` where stated.
 
-    A notice is a received message that names a utility, a stage and a place, with or without an alert
+    A notice is a received message that names a utility or an outage, a stage and a place, with or without an alert
     keyword. Clock times are read in ``zone``. Without a date, a start or an all-clear is the last such
     time up to shortly after the notice was sent, and an expected end is the next one.
     """
@@ -53,7 +55,7 @@ def notice_details(messages: DataFrame, zone: str) -> DataFrame:
         "text",
         first_label("text", UTILITY_CUES).alias("utility"),
         first_label("text", STAGE_CUES).alias("stage"),
-        F.initcap(captured("text", _PLACE)).alias("place"),
+        F.initcap(F.coalesce(captured("text", _PLACE_INSIDE), captured("text", _PLACE_IN_FRONT))).alias("place"),
         wall_clock(F.least(believed, "received_at"), zone).alias("sent"),
         captured(F.regexp_replace(timing, _END, ""), _CLOCK).alias("first_clock"),
         captured(timing, _END).alias("end_clock"),

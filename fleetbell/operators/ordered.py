@@ -1,4 +1,4 @@
-"""Running sums and nearest neighbours within groups of any size.
+"""First rows, running sums and nearest neighbours within groups of any size.
 
 A plain window sends a whole group to one task, which does not do for a gateway store that holds a
 third of all rows. :func:`scan_groups` cuts such a group into slices of about one partition each, runs
@@ -93,6 +93,20 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     )
 
 
+def leading_rows(rows: DataFrame, keys: Sequence[str], places: int, *order: Column) -> DataFrame:
+    """Each group's first ``places`` rows, with their ``place`` from 1.
+
+    This needs no slicing: Spark applies the limit before the shuffle too, so a hot group sends few rows.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def first_per(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
+    """Each group's first row."""
+    return leading_rows(rows, keys, 1, *order).drop("place")
+
+
 def failure_stretches(
     events: DataFrame, keys: Sequence[str], time: str, event_id: str, failed: Column
 ) -> DataFrame:

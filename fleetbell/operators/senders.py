@@ -11,6 +11,7 @@ from fleetbell.functions.times import floor_time
 from fleetbell.interval import SECONDS_PER_UNIT
 from fleetbell.operators.graphs import connected_components
 from fleetbell.operators.messages import inbound_only, join_chat, join_handle
+from fleetbell.operators.ordered import leading_rows
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
 
@@ -22,10 +23,8 @@ def top_senders(matches: DataFrame, places: int) -> DataFrame:
     """Each store's first ``places`` senders by number of matches, with their ``share`` of the store's matches."""
     sent = matches.select(*MESSAGE_KEY, "sender").distinct()
     totals = sent.groupBy("store_id").agg(F.count_distinct("message_id").alias("all_matches"))
-    # Spark applies the limit before the window's shuffle too, so a store with many senders sends few rows.
-    place = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("matches"), F.asc_nulls_first("sender")))
     counted = sent.groupBy("store_id", "sender").agg(F.count("*").alias("matches"))
-    leaders = counted.withColumn("place", place).where(F.col("place") <= places)
+    leaders = leading_rows(counted, ["store_id"], places, F.desc("matches"), F.asc_nulls_first("sender"))
     share = F.col("matches") / F.col("all_matches")
     return leaders.join(totals, "store_id").select("store_id", "place", "sender", "matches", share.alias("share"))
 

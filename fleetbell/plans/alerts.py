@@ -31,7 +31,7 @@ def run_alert_job(
     keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS,
     lookback: Interval = defaults.LOOKBACK,
     zone: str = defaults.DISPLAY_ZONE,
-    transport: Transport = HTTP,
+    transport: Transport | None = HTTP,
 ) -> DataFrame:
     """Poll every inbox once, post the alerts that are due, and return them.
 

@@ -18,7 +18,7 @@ from fleetbell.storage import materialize, scratch_folder, write_together
 
 
 def run_redelivery_job(
-    spark: SparkSession, data_dir: str, out_dir: str, *, max_tries: int = MAX_TRIES, transport: Transport = HTTP
+    spark: SparkSession, data_dir: str, out_dir: str, *, max_tries: int = MAX_TRIES, transport: Transport | None = HTTP
 ) -> DataFrame:
     """Post the alerts that were marked as notified but never got through, each to its store's webhook.
 

@@ -1,9 +1,13 @@
 """The digest job: tell people which packages each update run upgraded."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetbell import defaults
 from fleetbell.operators import digests
+from fleetbell.operators.ordered import first_per
 from fleetbell.sinks.outbox import DigestOutbox, Outbox, require_webhook
 from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import HTTP, Transport, accept_all
@@ -21,7 +25,7 @@ def run_digest_job(
     title: str = defaults.DIGEST_TITLE,
     note: str = defaults.WATCH_NOTE,
     strict: bool = True,
-    transport: Transport = HTTP,
+    transport: Transport | None = HTTP,
 ) -> DataFrame:
     """Post one digest for every run that upgraded something, and return the digests that are new.
 
@@ -42,8 +46,12 @@ def upgrade_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digest_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = True) -> DataFrame:
-    """Record for every run whether it gets a digest and, if not, why."""
-    return _log_outcomes(read_runs(spark, data_dir), out_dir or scratch_folder(spark), strict)
+    """Record for every run whether it gets a digest and, if not, why.
+
+    A run whose upgrade step comes late is recorded a second time, and only that entry is returned.
+    """
+    logged = _log_outcomes(read_runs(spark, data_dir), out_dir or scratch_folder(spark), strict)
+    return first_per(logged, ["run_id"], F.equal_null("reason", F.lit("no_upgrade_step")))
 
 
 def fleet_daily_digest(
@@ -51,15 +59,20 @@ def fleet_daily_digest(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    through: date = date.max,
     watch_term: str = defaults.WATCH_TERM,
     title: str = defaults.DIGEST_TITLE,
     note: str = defaults.WATCH_NOTE,
     webhook_url: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """One digest per UTC day for the whole fleet, instead of one per machine. A day is notified once."""
+    """One digest per UTC day for the whole fleet, instead of one per machine.
+
+    A day is notified only once, so a scheduled run passes the last day that is complete as ``through``.
+    """
     outbox = Outbox(spark, f"{out_dir or scratch_folder(spark)}/daily_digests", "run_day date", webhook_url)
-    sections = digests.daily_sections(digests.announced_changes(read_runs(spark, data_dir)))
+    changes = digests.announced_changes(read_runs(spark, data_dir))
+    sections = digests.daily_sections(changes).where(F.col("run_day") <= through)
     stored = outbox.store(digests.render_digests(sections, watch_term, title, note))
     outbox.deliver(transport)
     return stored.drop("body")
@@ -78,4 +91,5 @@ def package_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_outcomes(runs: DataFrame, out_dir: str, strict: bool) -> DataFrame:
-    return append_new(digests.digest_outcomes(runs, strict), f"{out_dir}/digest_audit", ["run_id"], by_day="run_day")
+    outcomes = digests.digest_outcomes(runs, strict)
+    return append_new(outcomes, f"{out_dir}/digest_audit", ["run_id", "reason"], by_day="run_day")

@@ -15,6 +15,8 @@ from fleetbell.sources.snapshots import Snapshots
 from fleetbell.sources.tables import INBOX_TABLES, read_inbox, read_table, table_path
 from fleetbell.storage import scratch_folder, write_together
 
+MERGED_SCHEMA = f"{SCHEMAS['messages']}, action string"
+
 _LINE_KEY = ["file_id", "line_no"]
 
 
@@ -75,7 +77,7 @@ def snapshot_merge(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     snapshots = Snapshots(read_table(spark, data_dir, "store_snapshots"), tables=["messages"])
     messages = read_table(spark, data_dir, "messages")
     path = f"{out_dir or scratch_folder(spark)}/merged_messages"
-    merged = VersionedTable(spark, path, f"{SCHEMAS['messages']}, action string")
+    merged = VersionedTable(spark, path, MERGED_SCHEMA)
     merged.replace(quality.merge_snapshots(messages, snapshots.newest(), snapshots.newest_table("messages")))
     return merged.read().select(*MESSAGE_KEY, "action", "date_ns", "text")
 

@@ -20,7 +20,7 @@ def package_inventory_upsert(
     """
     runs = read_runs(spark, data_dir)
     path = f"{out_dir or scratch_folder(spark)}/inventory"
-    inventory = VersionedTable(spark, path, packages.INVENTORY_SCHEMA, packages.combine_inventory)
+    inventory = VersionedTable(spark, path, packages.INVENTORY_SCHEMA, packages.combine_inventory, max_parts=1)
     for span in time_ranges(runs, "started_at", batches):
         inventory.merge(packages.inventory_entries(applied_changes(in_range(runs, "started_at", span))))
     return inventory.read().drop("line_no")

@@ -48,9 +48,12 @@ class Outbox:
         self._key = StructType.fromDDL(key).names
         self._receipt_schema = StructType.fromDDL(f"{key}, try_no int, http_status int, sent_at timestamp")
 
-    def store(self, items: DataFrame) -> DataFrame:
-        """Store the items that are new, with their webhook and their ``body`` as a JSON payload; return them."""
-        write_id = uuid.uuid4().hex
+    def store(self, items: DataFrame, write_id: str | None = None) -> DataFrame:
+        """Store the items that are new, with their webhook and their ``body`` as a JSON payload.
+
+        Returns all items stored under ``write_id``, which by default are just these new ones.
+        """
+        write_id = write_id or uuid.uuid4().hex
         rows = self._addressed(items).withColumns({"payload": json_payload("body"), "write_id": F.lit(write_id)})
         stored = append_new(rows, self._items_path, self._key)
         return stored.where(F.col("write_id") == write_id).select(*items.columns)
@@ -116,10 +119,12 @@ class AlertOutbox(Outbox):
     def store_and_mark(self, alerts: DataFrame, ledger: Ledger, **progress: int) -> DataFrame:
         """Store the alerts, mark them in the ledger, and return those that were new.
 
-        The ledger is filled from the whole outbox, which also repairs a stop between the two steps.
+        Writes are numbered by the ledger. After a stop between the two steps, the next write takes the
+        same number, and so marks what the stopped one had stored.
         """
-        stored = self.store(alerts)
-        ledger.append(self.items(), **progress)
+        write_no = ledger.progress().get("outbox_writes", 0) + 1
+        stored = self.store(alerts, str(write_no))
+        ledger.append(stored, outbox_writes=write_no, **progress)
         return stored
 
     def _queue(self, connections: int) -> DataFrame:
