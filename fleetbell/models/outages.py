@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetbell.functions.keywords import contains_any
 from fleetbell.functions.text import ascii_lower
 from fleetbell.models import logistic
+from fleetbell.operators.messages import once_each
 from fleetbell.operators.verdicts import score_flags
 from fleetbell.sources.schemas import MESSAGE_KEY
 
@@ -21,8 +22,8 @@ def train_classifier(judged: DataFrame, models_dir: str) -> str:
 
 def classify(messages: DataFrame, model_path: str, keywords: Sequence[str]) -> DataFrame:
     """Each message once, with its ``score``, whether it is ``predicted`` an outage, and whether it ``has_keyword``."""
-    worded = messages.select(*MESSAGE_KEY, contains_any("text", keywords).alias("has_keyword"), _words())
-    scored = logistic.predict(worded, model_path, "score").distinct()
+    worded = once_each(messages).select(*MESSAGE_KEY, contains_any("text", keywords).alias("has_keyword"), _words())
+    scored = logistic.predict(worded, model_path, "score")
     return scored.withColumn("predicted", F.col("score") >= 0.5)
 
 

@@ -1,6 +1,7 @@
 """How likely an upgrade is to fail, and how long it will take."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbell.functions.times import MICROS_PER_SECOND, micros_between
@@ -40,20 +41,14 @@ def failure_risk(upgrades: DataFrame, model_path: str) -> DataFrame:
 
 
 def risk_quality(scored: DataFrame) -> DataFrame:
-    """One row for the scored upgrades that finished: runs, failures, Brier score and area under the ROC curve.
-
-    Risks are ranked in steps of 0.0001, so the ranking has at most 10,001 rows.
-    """
+    """One row for the scored upgrades that finished: runs, failures, Brier score and area under the ROC curve."""
     outcomes = scored.where("exit_code IS NOT NULL").selectExpr("risk", "int(exit_code != 0) AS failed")
-    levels = outcomes.groupBy(F.round("risk", 4).alias("level")).agg(
-        F.expr("sum(failed) AS failed"), F.expr("sum(1 - failed) AS passed"), F.expr("sum(pow(risk - failed, 2)) AS error")
-    )
-    ranked = levels.withColumn("passed_so_far", F.sum("passed").over(Window.orderBy("level")))
-    return ranked.selectExpr(
-        "coalesce(sum(failed + passed), 0) AS runs",
-        "coalesce(sum(failed), 0) AS failures",
-        "sum(error) / sum(failed + passed) AS brier_score",
-        "try_divide(sum(failed * (passed_so_far - passed / 2)), double(sum(failed)) * sum(passed)) AS roc_area",
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="failed").evaluate(outcomes)
+    return outcomes.agg(
+        F.count("*").alias("runs"),
+        F.count_if(F.col("failed") == 1).alias("failures"),
+        F.avg((F.col("risk") - F.col("failed")) ** 2).alias("brier_score"),
+        F.when(F.min("failed") < F.max("failed"), area).alias("roc_area"),
     )
 
 
@@ -70,14 +65,17 @@ def fit_durations(changes: DataFrame, stores: DataFrame) -> DataFrame:
         .groupBy("platform", "x")
         .agg(F.count("*").alias("n"), F.avg("seconds").alias("y"), F.var_pop("seconds").alias("spread"))
     )
-    platform = "OVER (PARTITION BY platform)"
-    centred = sizes.selectExpr(
-        "*", f"x - sum(n * x) {platform} / sum(n) {platform} AS dx", f"y - sum(n * y) {platform} / sum(n) {platform} AS dy"
-    )
-    fitted = centred.selectExpr("*", f"try_divide(sum(n * dx * dy) {platform}, sum(n * dx * dx) {platform}) AS slope")
+    n, x, y, dx, dy, slope = map(F.col, ("n", "x", "y", "dx", "dy", "slope"))
+
+    def mean(value: Column) -> Column:
+        platform = Window.partitionBy("platform")
+        return F.sum(n * value).over(platform) / F.sum(n).over(platform)
+
+    centred = sizes.withColumns({"dx": x - mean(x), "dy": y - mean(y)})
+    fitted = centred.withColumn("slope", F.try_divide(mean(dx * dy), mean(dx * dx)))
     return fitted.groupBy("platform").agg(
-        F.expr("sum(n) AS runs"),
-        F.expr("sum(n * (y - slope * x)) / sum(n) AS base_seconds"),
-        F.expr("max(slope) AS seconds_per_package"),
-        F.expr("sqrt(sum(n * (spread + pow(dy - slope * dx, 2))) / sum(n)) AS rmse_seconds"),
+        F.sum(n).alias("runs"),
+        (F.sum(n * (y - slope * x)) / F.sum(n)).alias("base_seconds"),
+        F.max(slope).alias("seconds_per_package"),
+        F.sqrt(F.sum(n * (F.col("spread") + (dy - slope * dx) ** 2)) / F.sum(n)).alias("rmse_seconds"),
     )

@@ -20,9 +20,12 @@ from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
 
 
-def poll_candidates(inbox: Inbox, keywords: Sequence[str], lookback: Interval, as_of: datetime) -> DataFrame:
-    """The matches that a poll at ``as_of`` sees, one row per linked chat, with their senders."""
-    return with_senders(find_matches(within_lookback(inbox.messages, lookback, as_of), keywords), inbox)
+def poll_candidates(
+    inbox: Inbox, keywords: Sequence[str], lookback: Interval, as_of: datetime, *kept: str
+) -> DataFrame:
+    """The matches that a poll at ``as_of`` sees, with their senders and any further ``kept`` columns."""
+    matches = find_matches(within_lookback(inbox.messages, lookback, as_of), keywords)
+    return with_senders(matches, inbox, "service", "date_ns", "text", *kept)
 
 
 def latest_per_sender(candidates: DataFrame) -> DataFrame:

@@ -5,15 +5,22 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Unix microseconds ``(after, through]``; None leaves an end open.
+TimeRange = tuple[int | None, int | None]
 
-def time_ranges(rows: DataFrame, time: str, count: int) -> list[tuple[int, int]]:
-    """Up to ``count`` ranges ``(after, through]`` of Unix microseconds, about equally full, that cover all time."""
+
+def time_ranges(rows: DataFrame, time: str, count: int) -> list[TimeRange]:
+    """Up to ``count`` ranges that hold about as many rows each and together cover all time."""
     shares = [number / count for number in range(1, count)]
     cuts = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()[0] if shares else None
-    return list(pairwise([-(2**63), *sorted(set(cuts or ())), 2**63 - 1]))
+    return list(pairwise([None, *sorted(set(cuts or ())), None]))
 
 
-def in_range(rows: DataFrame, time: str, span: tuple[int, int]) -> DataFrame:
-    """The rows whose ``time`` lies in one of the :func:`time_ranges`."""
+def in_range(rows: DataFrame, time: str, span: TimeRange) -> DataFrame:
+    """The rows whose ``time`` lies in a range; the bounds reach the Parquet scan."""
     after, through = span
-    return rows.where(F.unix_micros(time).between(after + 1, through))
+    if after is not None:
+        rows = rows.where(F.col(time) > F.timestamp_micros(F.lit(after)))
+    if through is not None:
+        rows = rows.where(F.col(time) <= F.timestamp_micros(F.lit(through)))
+    return rows

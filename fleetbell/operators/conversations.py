@@ -9,32 +9,34 @@ from fleetbell.functions.columns import quotient
 from fleetbell.functions.keywords import contains_any
 from fleetbell.functions.times import NANOS_PER_SECOND, decode_timestamp, floor_time, seconds_between
 from fleetbell.interval import Interval
+from fleetbell.operators.joins import thin_out
 from fleetbell.operators.messages import inbound_hits, is_match, once_each, with_handle
 from fleetbell.operators.ordered import Nearest, scan_groups
 from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, LINK_KEY, MESSAGE_KEY
+from fleetbell.storage import materialize
 
 _MESSAGE_ORDER = ["date_ns", "message_id"]
 
 
 def surrounding_messages(messages: DataFrame, links: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    """Every dated match, in each chat it is linked to, with the id and text of the messages before and after it."""
-    dated = messages.where("date_ns IS NOT NULL").select(*MESSAGE_KEY, "date_ns", "text", "is_from_me")
-    flagged = once_each(dated).withColumn("is_match", is_match(keywords)).drop("is_from_me")
-    message = F.struct("message_id", "text")
+    """Every dated match, in each chat it is linked to, with the id and text of the messages before and after it.
+
+    Conversations are put in order without their texts. Only the texts of the neighbours are fetched.
+    """
+    dated = messages.where("date_ns IS NOT NULL").select(*MESSAGE_KEY, "date_ns", is_match(keywords).alias("is_match"))
     conversations = scan_groups(
-        flagged.join(links.select(*LINK_KEY).distinct(), MESSAGE_KEY),
+        once_each(dated).join(links.select(*LINK_KEY).distinct(), MESSAGE_KEY),
         CHAT_KEY,
         _MESSAGE_ORDER,
-        previous=Nearest(message),
-        next=Nearest(message, later=True),
-    )
-    return conversations.where("is_match").selectExpr(
-        *LINK_KEY,
-        "previous.message_id AS previous_id",
-        "previous.text AS previous_text",
-        "next.message_id AS next_id",
-        "next.text AS next_text",
+        previous_id=Nearest("message_id"),
+        next_id=Nearest("message_id", later=True),
     )
+    context = materialize(conversations.where("is_match").select(*LINK_KEY, "previous_id", "next_id"))
+    neighbours = context.select("store_id", F.explode(F.array("previous_id", "next_id")).alias("message_id"))
+    texts = once_each(thin_out(messages.select(*MESSAGE_KEY, "text"), neighbours, MESSAGE_KEY))
+    for side in ("previous", "next"):
+        context = context.join(texts.toDF("store_id", f"{side}_id", f"{side}_text"), ["store_id", f"{side}_id"], "left")
+    return context.select(*LINK_KEY, "previous_id", "previous_text", "next_id", "next_text")
 
 
 def pair_with_all_clear(messages: DataFrame, keywords: Sequence[str], all_clear: str, within: Interval) -> DataFrame:

@@ -69,12 +69,13 @@ def blackouts_after(upgrades: DataFrame, polls: DataFrame, polled_within: Interv
         failed_polls=Total(F.when(failed, 1), later=True),
         blind_from=Nearest(F.when(failed, at), later=True),
     )
-    wait = micros_between("at", F.coalesce("blind_from", "recovered_at"))
+    next_poll = F.coalesce("blind_from", "recovered_at")
+    wait = micros_between("at", next_poll)
     return spells.where(F.isnotnull("run_id") & (wait <= polled_within.seconds * MICROS_PER_SECOND)).select(
         "run_id",
         "store_id",
         at.alias("upgraded_at"),
         "recovered_at",
         "failed_polls",
-        F.when(F.isnull("blind_from"), 0).otherwise(seconds_between("blind_from", "recovered_at")).alias("blind_seconds"),
+        seconds_between(next_poll, "recovered_at").alias("blind_seconds"),
     )

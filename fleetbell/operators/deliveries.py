@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fleetbell.functions.columns import ColumnOrName, column
 from fleetbell.functions.times import cutoff_ns, instant
 from fleetbell.interval import Interval
-from fleetbell.operators.joins import lookup
+from fleetbell.operators.joins import lookup, thin_out
 from fleetbell.operators.messages import once_each
 from fleetbell.operators.ordered import failure_stretches
 from fleetbell.sources.schemas import MESSAGE_KEY
+from fleetbell.storage import materialize
 
 SUCCESS_STATUSES = range(200, 300)
 
@@ -47,13 +48,13 @@ def reconcile(ledger: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def undelivered(ledger: DataFrame, attempts: DataFrame, messages: DataFrame) -> DataFrame:
     """The marked messages that never got through, with their ``earlier_attempts`` and text as ``body``."""
-    owed = (
+    owed = materialize(
         delivery_record(ledger, attempts)
         .where("in_ledger AND successes = 0")
         .select(*MESSAGE_KEY, F.col("attempts").alias("earlier_attempts"))
     )
-    with_text = lookup(messages.select(*MESSAGE_KEY, F.col("text").alias("body")), owed, MESSAGE_KEY, "inner")
-    return once_each(with_text)
+    texts = thin_out(messages.select(*MESSAGE_KEY, F.col("text").alias("body")), owed, MESSAGE_KEY)
+    return owed.join(once_each(texts), MESSAGE_KEY)
 
 
 def refusal_stretches(attempts: DataFrame, stores: DataFrame, min_failures: int) -> DataFrame:

@@ -56,7 +56,7 @@ def digest_outcomes(runs: DataFrame, strict: bool = True) -> DataFrame:
         .when(F.exists(lines, lambda line: is_header(line)), "header_not_first" if strict else "sent")
         .otherwise("no_header")
     )
-    steps = runs.select("run_id", "started_at", "step", "store_id", F.when(F.col("step") == "upgrade", finding).alias("finding"))
+    steps = runs.withColumn("finding", F.when(F.col("step") == "upgrade", finding))
     per_run = steps.groupBy("run_id").agg(
         F.min_by("store_id", F.struct("started_at", "step")).alias("store_id"),
         utc_day(F.min("started_at")).alias("run_day"),

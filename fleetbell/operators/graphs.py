@@ -108,7 +108,8 @@ def _search_by_joins(edges: DataFrame) -> DataFrame:
     ways, depth = materialize(nodes.withColumns(start)), 0
     while not (frontier := ways.where(F.col("hops") == depth)).isEmpty():
         depth += 1
-        into_frontier = lookup(edges, frontier.select("graph", F.col("node").alias("target")), ["graph", "target"], "inner")
+        stops = frontier.select("graph", F.col("node").alias("target"))
+        into_frontier = lookup(edges, stops, ["graph", "target"], "inner")
         offers = into_frontier.groupBy("graph", F.col("source").alias("node")).agg(F.min("target").alias("via"))
         reached = F.isnull("hops") & F.isnotnull("via")
         advanced = {

@@ -1,4 +1,4 @@
-"""A join for keys that may hold a large share of all rows."""
+"""Joins for keys that may hold a large share of all rows, and for large tables of which little is needed."""
 
 import functools
 import operator
@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key filter has 2^27 bits in words of 64. Only words with a bit set are kept, so at most 2,097,152 rows.
+_FILTER_WORD_BITS = 21
+
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``other`` onto ``rows`` by ``keys``, with null equal to null, so that a hot key can be split.
@@ -20,3 +23,18 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_other_{key}" for key in keys}
     same_key = functools.reduce(operator.and_, (F.equal_null(key, name) for key, name in renamed.items()))
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, drop most of those whose key is not in ``wanted``, and none of the others.
+
+    This is a Bloom filter with one hash, to be followed by the real join. Its size has a fixed bound, so
+    it is safe to broadcast however many keys are wanted: an overfull filter merely lets more rows through.
+    The key columns must have the same types on both sides.
+    """
+    code = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

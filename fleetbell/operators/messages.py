@@ -10,8 +10,10 @@ from fleetbell.functions.keywords import contains_any
 from fleetbell.functions.rendering import resolve_sender
 from fleetbell.functions.times import cutoff_ns, decode_timestamp, instant, local_time, utc_day
 from fleetbell.interval import Interval
+from fleetbell.operators.joins import thin_out
 from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, LINK_KEY, MESSAGE_DAY, MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
+from fleetbell.storage import materialize
 
 _INBOUND = "is_from_me = 0"
 _HAS_TEXT = "text != ''"
@@ -60,7 +62,11 @@ def within_lookback(messages: DataFrame, lookback: Interval, as_of: datetime) ->
 
 
 def once_each(messages: DataFrame) -> DataFrame:
-    """Drop repeated rows. Filter first: Spark cannot move a filter below this step."""
+    """Drop repeated rows.
+
+    Do this after filtering, since Spark cannot move a filter below it, and before joining: a flood of
+    copies compresses so well that adaptive execution would not notice the skew.
+    """
     return messages.dropDuplicates(MESSAGE_KEY)
 
 
@@ -84,17 +90,35 @@ def join_handle(messages: DataFrame, handles: DataFrame) -> DataFrame:
     return messages.join(handles.select(*HANDLE_KEY, "uncanonicalized_id"), HANDLE_KEY, "left")
 
 
-def with_senders(messages: DataFrame, inbox: Inbox) -> DataFrame:
-    """One row per message and linked chat, with ``chat_id`` and ``sender``.
+def history_with_senders(inbox: Inbox) -> DataFrame:
+    """Every message once per linked chat, with ``chat_id`` and ``sender``.
 
     All three lookup tables grow with the fleet, so none is hinted for broadcast.
     """
-    joined = join_handle(join_chat(join_membership(messages, inbox.links), inbox.chats), inbox.handles)
-    sender = resolve_sender("uncanonicalized_id", "chat_identifier")
-    return joined.select(*messages.columns, "chat_id", sender.alias("sender"))
+    linked = join_chat(join_membership(once_each(inbox.messages), inbox.links), inbox.chats)
+    return _name_sender(join_handle(linked, inbox.handles))
+
+
+def with_senders(messages: DataFrame, inbox: Inbox, *kept: str, every_chat: bool = False) -> DataFrame:
+    """A selection of messages with their ids, the ``kept`` columns, ``chat_id`` and ``sender``.
+
+    A message whose handle names no sender gives one row per linked chat; with ``every_chat``, all do.
+    There are about as many links as messages ever received, so the selection is stored first, and the
+    links are thinned out to roughly those it needs before they are shuffled.
+    """
+    selected = materialize(join_handle(messages, inbox.handles).select(*MESSAGE_KEY, *kept, "uncanonicalized_id"))
+    needs_chat = F.lit(True) if every_chat else F.isnull("uncanonicalized_id")
+    links = thin_out(inbox.links, selected.where(needs_chat), MESSAGE_KEY)
+    linked = join_chat(join_membership(selected.where(needs_chat), links), inbox.chats)
+    return _name_sender(selected.where(~needs_chat).unionByName(linked, allowMissingColumns=True))
 
 
 def project_messages(messages: DataFrame, zone: str, *further: str) -> DataFrame:
     """What a reader sees of a message with its sender: ids, ``further`` columns, sender, local date, text."""
     message_date = local_time(decode_timestamp("date_ns"), zone)
     return messages.select(*MESSAGE_KEY, *further, "sender", message_date.alias("message_date"), "text")
+
+
+def _name_sender(messages: DataFrame) -> DataFrame:
+    addresses = "uncanonicalized_id", "chat_identifier"
+    return messages.withColumn("sender", resolve_sender(*addresses)).drop(*addresses)

@@ -1,104 +1,134 @@
 """Reading the utility, the place and the announced times out of the free text of outage notices."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbell.functions.columns import captured
-from fleetbell.functions.text import first_label
+from fleetbell.functions.columns import bind, captured
 from fleetbell.functions.times import decode_timestamp, wall_clock
 from fleetbell.operators.messages import inbound_only, once_each
 from fleetbell.sources.schemas import MESSAGE_KEY
 
-# The words that give away the utility and the stage of an outage; the first entry that fits decides.
+# The phrases that give away the utility and the stage of an outage; the first entry that fits decides.
 UTILITY_CUES = {
-    "water": "water|taps?|mains|pressure",
-    "electricity": "electricity|power|feeder|lights",
-    "gas": "gas",
-    "network": "broadband|internet|network|réseau|router|line|online|offline|service",
-    "unnamed": "outage",
+    "water": ["water", "tap", "taps", "mains", "pressure"],
+    "electricity": ["electricity", "power", "feeder", "lights"],
+    "gas": ["gas"],
+    "network": ["broadband", "internet", "network", "réseau", "router", "line", "online", "offline", "service"],
+    "unnamed": ["outage"],
 }
 STAGE_CUES = {
-    "restored": "restored|back online|rétabli",
-    "planned": "planned|scheduled|maintenance|night work|is set for|(?:will|may) (?:be|stop|run dry)",
-    "ongoing": "still (?:off|offline|down)|stays|remains|goes on|takes longer",
-    "started": "interrupted|outage|cut|coupé|lost|down|shut|no water|no power",
+    "restored": ["restored", "back online", "rétabli"],
+    "planned": ["planned", "scheduled", "maintenance", "night work", "is set for", "will", "may be"],
+    "ongoing": ["still", "stays", "remains", "goes on", "takes longer"],
+    "started": ["interrupted", "outage", "cut", "coupé", "lost", "down", "shut", "no water", "no power"],
 }
 
 # A place is a run of capitalised words after a preposition, or else before a colon or 'is still' at the
 # very start. In upper-case notices only the words listed here show where it ends.
 _NOT_A_PLACE = "a|an|the|is|are|was|were|will|may|has|have|at|on|from|since|until|after|stays|remains|takes|depuis"
-_PLACE_WORD = rf"(?!(?i:{_NOT_A_PLACE})(?!\p{{L}}))\p{{Lu}}[\p{{L}}'-]+"
+_PLACE_WORD = rf"(?=\p{{Lu}})(?!(?i:{_NOT_A_PLACE})(?!\p{{L}}))[\p{{L}}'-]{{2,}}+"
 _PLACE = rf"({_PLACE_WORD}(?: {_PLACE_WORD}){{0,3}})"
-_PLACE_INSIDE = rf"(?<!\p{{L}})(?iu:in|(?<!hope |expect )to|across|for|reached|à) {_PLACE}"
+_PLACE_INSIDE = rf" (?i:in|(?<!hope |expect )to|across|for|reached|[àÀ]) {_PLACE}"
 _PLACE_IN_FRONT = rf"\A{_PLACE}(?i:: | is still )"
 
-_CLOCK = r"(?<![0-9:])((?:[01]?[0-9]|2[0-3]):[0-5][0-9])(?![0-9])"
-_END = rf"(?i)(?:\b(?:until|until about|by|to|and|estimate|reopen at) |(?<=:[0-9]{{2}})-){_CLOCK}"
-_NEXT_UPDATE = rf"(?i)\bnext \p{{L}}+ (?:at )?{_CLOCK}"
+# A clock time is an end, or merely the time of the next notice, after these words; any other is a start.
+_CLOCK = r"((?:[01]?[0-9]|2[0-3]):[0-5][0-9])(?![0-9])"
+_BEFORE_END = "(?i: (?:until|until about|by|to|and|estimate|reopen at) |:[0-9]{2}-)"
+_BEFORE_NEXT_NOTICE = "(?i:next (?:update|word) (?:at )?)"
+_END = rf"(?=[0-9])(?<={_BEFORE_END}){_CLOCK}"
+_START = rf"(?=[0-9])(?<![0-9:]|{_BEFORE_END}|{_BEFORE_NEXT_NOTICE}){_CLOCK}"
+
+# Dates are written '2024-01-31', '31/01' or '31 Jan'.
 _MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-_FULL_DATE = r"\b([0-9]{4}-[0-9]{2}-[0-9]{2})\b"
-_DAY_AND_MONTH = rf"(?i)(?<![0-9:/])([0-9]{{1,2}})(?:/([0-9]{{1,2}})| ({'|'.join(_MONTHS)}))\b"
+_DATE = rf"(?i) ([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}(?:/[0-9]{{1,2}}| (?:{'|'.join(_MONTHS)})))\b"
 
 
 def notice_details(messages: DataFrame, zone: str) -> DataFrame:
     """One row per notice: its ``utility``, ``stage``, ``place``, and ``starts_at`` and ``ends_at`` where stated.
 
-    A notice is a received message that names a utility or an outage, a stage and a place, with or without an alert
-    keyword. Clock times are read in ``zone``. Without a date, a start or an all-clear is the last such
-    time up to shortly after the notice was sent, and an expected end is the next one.
+    A notice is a received message that names a utility or an outage, a stage and a place, with or without
+    an alert keyword. Clock times are read in ``zone``. Without a date, a start or an all-clear is the last
+    such time up to an hour after the notice was sent, and an expected end is the next one.
     """
-    described = inbound_only(messages).where(F.isnotnull(first_label("text", STAGE_CUES)))
-    believed = F.when(F.col("date_ns") > 0, decode_timestamp("date_ns"))
-    timing = F.regexp_replace("text", _NEXT_UPDATE, "")
-    notices = once_each(described).select(
-        *MESSAGE_KEY,
-        "text",
-        first_label("text", UTILITY_CUES).alias("utility"),
-        first_label("text", STAGE_CUES).alias("stage"),
-        F.initcap(F.coalesce(captured("text", _PLACE_INSIDE), captured("text", _PLACE_IN_FRONT))).alias("place"),
-        wall_clock(F.least(believed, "received_at"), zone).alias("sent"),
-        captured(F.regexp_replace(timing, _END, ""), _CLOCK).alias("first_clock"),
-        captured(timing, _END).alias("end_clock"),
+    believed_date = F.least(F.when(F.col("date_ns") > 0, decode_timestamp("date_ns")), "received_at")
+    notices = _find_notices(messages).withColumns(
+        {
+            "sent": wall_clock(believed_date, zone),
+            "written_date": captured("text", _DATE),
+            "first_clock": captured("text", _START),
+            "end_clock": captured("text", _END),
+        }
+    )
+    earliest = F.coalesce(_announced_day().cast("timestamp_ntz"), F.expr("sent - INTERVAL 23 HOURS"))
+    timed = (
+        notices.withColumn("earliest", earliest)
+        .withColumn("first", _next_time_of_day(F.col("earliest"), "first_clock"))
+        .withColumn("end", _next_time_of_day(F.expr("coalesce(first, sent - INTERVAL 1 HOUR)"), "end_clock"))
     )
-    dated = notices.where("utility IS NOT NULL AND place IS NOT NULL").withColumn("day", _announced_day())
-    earliest = F.coalesce(F.col("day").cast("timestamp_ntz"), F.expr("sent - INTERVAL 23 HOURS"))
-    begun = dated.withColumn("first", _next_time_of_day(earliest, "first_clock"))
-    ended = begun.withColumn("end", _next_time_of_day(F.expr("coalesce(first, sent - INTERVAL 1 HOUR)"), "end_clock"))
     restored = F.col("stage") == "restored"
-    return ended.select(
+    return timed.select(
         *MESSAGE_KEY,
         "utility",
         "stage",
         "place",
         _instant(F.when(~restored, F.col("first")), zone).alias("starts_at"),
-        _instant(F.when(restored, F.col("first")).otherwise(F.col("end")), zone).alias("ends_at"),
+        _instant(F.coalesce(F.when(restored, F.col("first")), "end"), zone).alias("ends_at"),
     )
 
 
 def calendar_entries(notices: DataFrame) -> DataFrame:
     """One row per announced start of an outage in a place, with the latest end given for it and its reach."""
+    entries = notices.groupBy("utility", "place", "starts_at").agg(
+        F.max("ends_at").alias("ends_at"),
+        F.expr("bool_or(stage = 'planned') AS planned"),
+        F.count("starts_at").alias("notices"),
+        F.count_distinct("store_id").alias("stores"),
+    )
+    # A filter on the start itself would be pushed below the parsing, and have every text parsed repeatedly.
+    return entries.where("notices > 0")
+
+
+def _find_notices(messages: DataFrame) -> DataFrame:
+    # A plain search for the cues rules out most messages before any pattern is tried.
+    stage_cues = [cue for cues in STAGE_CUES.values() for cue in cues]
+    likely = once_each(inbound_only(messages).where(bind(F.lower("text"), lambda text: _mentions(text, stage_cues))))
+    place = F.coalesce(captured("text", _PLACE_INSIDE), captured("text", _PLACE_IN_FRONT))
+    words = F.array_join(F.split(F.lower("text"), r"\P{L}+"), " ")
     return (
-        notices.where("starts_at IS NOT NULL")
-        .groupBy("utility", "place", "starts_at")
-        .agg(
-            F.max("ends_at").alias("ends_at"),
-            F.expr("bool_or(stage = 'planned') AS planned"),
-            F.count("*").alias("notices"),
-            F.count_distinct("store_id").alias("stores"),
-        )
+        likely.withColumn("place", _required(F.initcap(place)))
+        .withColumn("words", F.concat(F.lit(" "), words, F.lit(" ")))
+        .withColumn("utility", _required(_first_label(UTILITY_CUES)))
+        .withColumn("stage", _required(_first_label(STAGE_CUES)))
     )
 
 
+def _required(value: Column) -> Column:
+    """``value``, dropping the rows where it is null. Unlike a filter, this computes it only once."""
+    return F.explode(F.array_compact(F.array(value)))
+
+
+def _mentions(text: Column, phrases: list[str]) -> Column:
+    return F.exists(F.lit(phrases), lambda phrase: F.contains(text, phrase))
+
+
+def _first_label(cues: Mapping[str, Sequence[str]]) -> Column:
+    """The first label that has a cue among the ``words``."""
+    words = F.col("words")
+    return F.coalesce(*(F.when(_mentions(words, [f" {cue} " for cue in cues[label]]), label) for label in cues))
+
+
 def _announced_day() -> Column:
-    """The date in the text. One without a year is the first such date from half a year before the notice."""
-    day, number, name = (captured("text", _DAY_AND_MONTH, group) for group in (1, 2, 3))
-    month = F.coalesce(number, F.array_position(F.lit(_MONTHS), F.lower(name)).cast("string"))
-    earliest = F.add_months("sent", -6)
+    """The ``written_date``. One without a year is the first such date from half a year before the notice."""
+    day, month = (F.get(F.split(F.lower("written_date"), "[/ ]"), place) for place in (0, 1))
+    month_no = F.coalesce(month.try_cast("bigint"), F.array_position(F.lit(_MONTHS), month))
+    earliest, dash = F.add_months("sent", -6), F.lit("-")
     this_year, next_year = (
-        F.format_string("%s-%s-%s", F.year(earliest) + ahead, month, day).try_cast("date") for ahead in (0, 1)
+        F.concat(F.year(earliest) + ahead, dash, month_no, dash, day).try_cast("date") for ahead in (0, 1)
     )
-    yearless = F.when(day.isNull(), None).when(this_year >= earliest, this_year).otherwise(next_year)
-    return F.coalesce(captured("text", _FULL_DATE).try_cast("date"), yearless)
+    yearless = F.when(this_year >= earliest, this_year).otherwise(next_year)
+    return F.when(month.isNull(), F.col("written_date").try_cast("date")).otherwise(yearless)
 
 
 def _next_time_of_day(earliest: Column, clock: str) -> Column:

@@ -18,7 +18,7 @@ from fleetbell.storage import materialize
 
 # A group smaller than this many rows is not worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.fleetbell.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+DEFAULT_MIN_SLICE_ROWS = 10_000
 
 _SAMPLES_PER_SLICE = 32
 

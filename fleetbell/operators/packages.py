@@ -111,9 +111,8 @@ def classify_changes(changes: DataFrame) -> DataFrame:
 
 def upgrade_paths(changes: DataFrame) -> DataFrame:
     """Per package and version: the fewest proven ``hops`` to the version installed last, and the first of them."""
-    hops = materialize(
-        changes.groupBy("package", "old_version", "new_version").agg(F.max(F.struct(*_CHANGE_ORDER)).alias("last_change"))
-    )
+    last_change = F.max(F.struct(*_CHANGE_ORDER)).alias("last_change")
+    hops = materialize(changes.groupBy("package", "old_version", "new_version").agg(last_change))
     targets = hops.groupBy("package").agg(F.max_by("new_version", "last_change"))
     ways = shortest_ways(hops.drop("last_change").toDF("graph", "source", "target"), targets.toDF("graph", "goal"))
     return ways.toDF("package", "version", "target_version", "hops", "next_version")

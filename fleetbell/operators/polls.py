@@ -15,7 +15,6 @@ from fleetbell.interval import Interval
 from fleetbell.operators.messages import find_matches, with_senders
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
-from fleetbell.storage import materialize
 
 
 def first_wins(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -39,10 +38,9 @@ def first_wins(candidates: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return winners.groupBy(*within, *MESSAGE_KEY).agg(first).select(*within, *MESSAGE_KEY, "first.*")
 
 
-def timed_candidates(inbox: Inbox, keywords: Sequence[str]) -> DataFrame:
-    """What polls need to know of the matches: one row per linked chat, with sender, date, arrival and text."""
-    matches = with_senders(find_matches(inbox.messages, keywords), inbox)
-    return matches.select(*MESSAGE_KEY, "sender", "date_ns", "received_at", "text")
+def timed_candidates(inbox: Inbox, keywords: Sequence[str], *kept: str) -> DataFrame:
+    """What polls need to know of the matches: their senders, dates and arrivals, and the ``kept`` columns."""
+    return with_senders(find_matches(inbox.messages, keywords), inbox, "date_ns", "received_at", *kept).drop("chat_id")
 
 
 def wins_between(
@@ -62,14 +60,14 @@ def wins_between(
 
 def on_time_wins(inbox: Inbox, keywords: Sequence[str], period: Interval, lookback: Interval) -> DataFrame:
     """:func:`first_wins` over all history, had every message arrived at the moment of its date."""
-    matches = find_matches(inbox.messages, keywords).select(*MESSAGE_KEY, "handle_id", "date_ns")
-    seen = matches.withColumn("poll_at", next_poll(decode_timestamp("date_ns"), period.seconds))
-    return first_wins(with_senders(seen.where(_in_lookback(lookback)), inbox).drop("handle_id", "chat_id"))
+    first_poll = next_poll(decode_timestamp("date_ns"), period.seconds)
+    seen = timed_candidates(inbox, keywords).withColumn("poll_at", first_poll)
+    return first_wins(seen.where(_in_lookback(lookback)).drop("received_at"))
 
 
 def missed_matches(inbox: Inbox, keywords: Sequence[str], period: Interval, lookback: Interval) -> DataFrame:
     """The matches that no poll reports, with the ``reason`` 'no_date', 'too_late' or 'superseded'."""
-    seen = _arrivals(inbox, keywords).withColumn("poll_at", next_poll("received_at", period.seconds))
+    seen = timed_candidates(inbox, keywords).withColumn("poll_at", next_poll("received_at", period.seconds))
     winners = first_wins(seen.where(_in_lookback(lookback)).drop("received_at"))
     reason = F.when(F.isnull("date_ns"), "no_date").when(_in_lookback(lookback), "superseded").otherwise("too_late")
     missed = seen.dropDuplicates(MESSAGE_KEY).join(winners, MESSAGE_KEY, "left_anti")
@@ -85,7 +83,7 @@ def compare_schedules(
     lookback is only a set of conditional counts over them.
     """
     periods = F.explode(F.lit(sorted(set(period_minutes)))).alias("period_minutes")
-    dated = _arrivals(inbox, keywords).where("date_ns IS NOT NULL")
+    dated = timed_candidates(inbox, keywords).where("date_ns IS NOT NULL")
 
     def per_period(rows: DataFrame) -> DataFrame:
         return rows.select("*", periods).withColumn("poll_at", next_poll("received_at", F.col("period_minutes") * 60))
@@ -110,10 +108,5 @@ def compare_schedules(
     return tallies.groupBy("period_minutes").agg(per_lookback).select("period_minutes", F.inline("lookbacks"))
 
 
-def _arrivals(inbox: Inbox, keywords: Sequence[str]) -> DataFrame:
-    """The candidates without their text, stored so that the texts are searched only once."""
-    return materialize(timed_candidates(inbox, keywords).drop("text"))
-
-
 def _in_lookback(lookback: Interval) -> Column:
     return F.col("date_ns") >= cutoff_ns("poll_at", lookback)

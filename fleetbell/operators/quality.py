@@ -43,9 +43,11 @@ def audit_links(inbox: Inbox) -> DataFrame:
     chats = inbox.chats.select(*CHAT_KEY, F.isnotnull("chat_identifier").alias("chat_named"))
     handles = inbox.handles.select(*HANDLE_KEY, F.isnotnull("uncanonicalized_id").alias("handle_named"))
     links = inbox.links.select(*LINK_KEY).distinct().join(chats, CHAT_KEY, "left")
-    messages = inbox.messages.select(*MESSAGE_KEY, "handle_id").join(handles, HANDLE_KEY, "left")
+    messages = once_each(inbox.messages).join(handles, HANDLE_KEY, "left")
 
-    link_facts = links.selectExpr(*MESSAGE_KEY, "true AS is_link", "chat_named AS named", "chat_named IS NULL AS dangling")
+    link_facts = links.selectExpr(
+        *MESSAGE_KEY, "true AS is_link", "chat_named AS named", "chat_named IS NULL AS dangling"
+    )
     message_facts = messages.selectExpr(
         *MESSAGE_KEY, "false AS is_link", "handle_named AS named", "handle_id != 0 AND handle_named IS NULL AS dangling"
     )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetbell.functions.keywords import folded_keywords, keywords_occurring
 from fleetbell.functions.rendering import keywords_label, timeframe_label
-from fleetbell.functions.times import instant, row_cutoff_ns, singular_unit, zone_or
-from fleetbell.operators.joins import lookup
+from fleetbell.functions.times import decode_timestamp, instant, row_cutoff_ns, seconds_between, singular_unit, zone_or
+from fleetbell.interval import SECONDS_PER_UNIT
+from fleetbell.operators.joins import lookup, thin_out
 from fleetbell.operators.messages import inbound_only, non_empty_text, once_each
-from fleetbell.sources.schemas import MESSAGE_KEY
 
 
 def with_problem(stores: DataFrame) -> DataFrame:
@@ -43,17 +43,22 @@ def with_store_zone(rows: DataFrame, stores: DataFrame, fallback: str, *settings
 
 
 def own_rule_matches(messages: DataFrame, stores: DataFrame, as_of: datetime) -> DataFrame:
-    """The messages that match their own store's keywords inside its own lookback, for all sound rules at once."""
+    """The messages that match their own store's keywords inside its own lookback, for all sound rules at once.
+
+    One store that looks back a year must not make all the others shuffle a year of messages. Each rule
+    therefore lists the age classes it reaches, and messages are thinned out by store and age class first.
+    """
     cutoff = row_cutoff_ns(instant(as_of), "lookback_value", singular_unit("lookback_unit"))
-    rules = with_problem(stores).where("problem IS NULL")
-    tested = _with_own_hits(messages, rules, cutoff.alias("cutoff_ns"))
-    return once_each(tested.where("date_ns >= cutoff_ns AND size(hits) > 0").select(*messages.columns))
+    rules = with_problem(stores).where("problem IS NULL").withColumn("cutoff_ns", cutoff)
+    reach = rules.withColumn("age_class", F.explode(F.sequence(F.lit(0), _age_class("cutoff_ns", as_of))))
+    aged = messages.withColumn("age_class", _age_class("date_ns", as_of))
+    tested = _with_own_hits(thin_out(aged, reach, ["store_id", "age_class"]), rules, "cutoff_ns")
+    return tested.where("date_ns >= cutoff_ns AND size(hits) > 0").select(*messages.columns)
 
 
 def backtest(messages: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store and keyword: its ``hits``, the ``sole_hits`` no other keyword has, and ``last_hit_at``."""
-    hit = _with_own_hits(messages, stores).where("size(hits) > 0").select(*MESSAGE_KEY, "received_at", "hits")
-    hits = once_each(hit).select(
+    hits = _with_own_hits(messages, stores).select(
         "store_id", F.explode("hits").alias("keyword"), "received_at", (F.size("hits") == 1).alias("sole")
     )
     listed = stores.select("store_id", F.explode(folded_keywords("keywords")).alias("keyword"))
@@ -68,8 +73,14 @@ def backtest(messages: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def _with_own_hits(messages: DataFrame, stores: DataFrame, *settings: Column) -> DataFrame:
+def _with_own_hits(messages: DataFrame, stores: DataFrame, *settings: str) -> DataFrame:
     """Received messages with ``hits``, the store's keywords that occur in them; a store is one joined row."""
     rules = stores.select("store_id", folded_keywords("keywords").alias("keywords"), *settings)
-    joined = lookup(non_empty_text(inbound_only(messages)), rules, ["store_id"], "inner")
+    joined = lookup(once_each(non_empty_text(inbound_only(messages))), rules, ["store_id"], "inner")
     return joined.withColumn("hits", keywords_occurring("text", "keywords"))
+
+
+def _age_class(date_ns: str, as_of: datetime) -> Column:
+    """0 up to an hour before ``as_of``, and one more for every doubling of the age."""
+    hours = seconds_between(decode_timestamp(date_ns), instant(as_of)) / SECONDS_PER_UNIT["hour"]
+    return F.ceil(F.log2(F.greatest(hours, F.lit(1.0)))).cast("int")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from fleetbell.functions.columns import captured
 from fleetbell.functions.sections import ITEM_MARKER, is_header
-from fleetbell.functions.text import line_blocks, mask_digits, numbered_lines, split_lines
+from fleetbell.functions.text import line_blocks, mask_digits
 from fleetbell.functions.times import seconds_between, wall_clock
 from fleetbell.operators.digests import announced_changes, upgrade_steps
+from fleetbell.operators.lines import explode_lines
 from fleetbell.operators.ordered import failure_stretches
 from fleetbell.operators.rules import with_store_zone
 from fleetbell.sources.schemas import STEP_KEY
@@ -17,7 +18,7 @@ from fleetbell.sources.schemas import STEP_KEY
 # What the package manager prints: an error, the start and the end of one installation, and a removal with its size.
 ERROR_LINE_PATTERN = r"(?dm)^Error:.*"
 INSTALL_START_PATTERN = r"\A==> Upgrading (\S+)\z"
-INSTALL_END_PATTERN = r"/(?=(\S+): )"
+INSTALL_END_PATTERN = r"/(?=(\S++(?<=:) ))"
 REMOVAL_LINE_PATTERN = r"(?dm)^Removing: .*"
 REMOVAL_SIZE_PATTERN = r"\((?:([0-9]+(?:,[0-9]{3})*) files?, )?([0-9]+(?:\.[0-9]+)?)([KMG]?B)\)\z"
 SIZE_UNITS = ["B", "KB", "MB", "GB"]
@@ -25,9 +26,7 @@ SIZE_UNITS = ["B", "KB", "MB", "GB"]
 
 def output_lines(runs: DataFrame) -> DataFrame:
     """Every step's output as numbered lines."""
-    steps = runs.where("output IS NOT NULL").dropDuplicates(STEP_KEY)
-    lines = steps.select(*STEP_KEY, F.posexplode(split_lines("output")).alias("index", "line"))
-    return lines.select(*STEP_KEY, (F.col("index") + 1).alias("line_no"), "line")
+    return explode_lines(runs.where("output IS NOT NULL").dropDuplicates(STEP_KEY), "output", *STEP_KEY)
 
 
 def label_steps(runs: DataFrame) -> DataFrame:
@@ -88,7 +87,8 @@ def group_failures(runs: DataFrame) -> DataFrame:
 
 def idle_stretches(runs: DataFrame, stores: DataFrame, through: date, fallback_zone: str) -> DataFrame:
     """Per store, the stretches of local days without a run, from its first run ``through`` a given day."""
-    local = with_store_zone(runs, stores, fallback_zone).select(
+    starts = runs.select("store_id", "started_at").distinct()
+    local = with_store_zone(starts, stores, fallback_zone).select(
         "store_id", wall_clock("started_at", F.col("zone")).cast("date").alias("day")
     )
     # One row per store and day, so the window grows with the calendar and not with the number of runs.
@@ -111,14 +111,13 @@ def unconfirmed_changes(runs: DataFrame) -> DataFrame:
     every tail of a path that ends in ': ', and the package whose installation it starts. Changes then
     find their evidence by an equi-join.
     """
-    announcing = upgrade_steps(runs).where(is_header("output"))
-    lines = announcing.select("run_id", F.inline(numbered_lines("output")))
-    # A finished installation is filed as 'PACKAGE/NEW: ', which no package name can be mistaken for.
-    endings = F.transform(F.regexp_extract_all("line", F.lit(INSTALL_END_PATTERN)), lambda tail: F.concat(tail, F.lit(": ")))
-    signs = F.array_compact(F.array_append(endings, captured("line", INSTALL_START_PATTERN)))
+    # A finished installation is filed with its closing ': ', so no package name can be mistaken for one.
+    signs = F.when(F.col("line").rlike(INSTALL_START_PATTERN), F.array(captured("line", INSTALL_START_PATTERN))).when(
+        F.expr("locate(': ', line, instr(line, '/')) > 0"), F.regexp_extract_all("line", F.lit(INSTALL_END_PATTERN))
+    )
     evidence = (
-        lines.where("contains(line, ': ') OR startswith(line, '==> Upgrading ')")
-        .select("run_id", "line_no", F.explode(signs).alias("sign"))
+        explode_lines(upgrade_steps(runs).where(is_header("output")), "output", "run_id")
+        .withColumn("sign", F.explode(signs))
         .groupBy("run_id", "sign")
         .agg(F.max("line_no").alias("last_line_no"))
     )
@@ -143,7 +142,8 @@ def left_out_packages(runs: DataFrame) -> DataFrame:
         steps = runs.where((F.col("step") == step) & F.isnotnull("output"))
         return steps.select("run_id", *kept, F.array_distinct(names).alias(step)).dropDuplicates(["run_id"])
 
-    both = names_per_run("update", outdated, "store_id", "started_at").join(names_per_run("upgrade", upgraded), "run_id")
+    updates = names_per_run("update", outdated, "store_id", "started_at")
+    both = updates.join(names_per_run("upgrade", upgraded), "run_id")
     verdicts = F.array(
         F.struct(F.array_except("update", "upgrade").alias("packages"), F.lit(True).alias("left_out")),
         F.struct(F.array_intersect("update", "upgrade").alias("packages"), F.lit(False).alias("left_out")),

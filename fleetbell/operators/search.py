@@ -11,9 +11,15 @@ from fleetbell.functions.keywords import keyword_patterns, occurs
 from fleetbell.functions.text import ascii_lower
 from fleetbell.functions.times import decode_timestamp, row_cutoff_ns, utc_day
 from fleetbell.interval import INTERVAL_PATTERN, Interval
-from fleetbell.operators.alerts import poll_candidates
-from fleetbell.operators.joins import lookup
-from fleetbell.operators.messages import inbound_only, non_empty_text, with_senders
+from fleetbell.operators.joins import lookup, thin_out
+from fleetbell.operators.messages import (
+    find_matches,
+    inbound_only,
+    non_empty_text,
+    once_each,
+    with_senders,
+    within_lookback,
+)
 from fleetbell.operators.ordered import Total, scan_groups
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
@@ -35,8 +41,8 @@ def newest_first(results: DataFrame) -> DataFrame:
 
 def search(inbox: Inbox, keywords: Sequence[str], lookback: Interval, as_of: datetime) -> DataFrame:
     """Every recent match, once per linked chat, with its sender and its ``result_no``."""
-    results = poll_candidates(inbox, keywords, lookback, as_of)
-    return newest_first(results.select(*MESSAGE_KEY, "chat_id", "sender", "date_ns", "text"))
+    matches = find_matches(within_lookback(inbox.messages, lookback, as_of), keywords)
+    return newest_first(with_senders(matches, inbox, "date_ns", "text", every_chat=True))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -94,16 +100,9 @@ def request_totals(requests: DataFrame, results: DataFrame) -> DataFrame:
 def _term_hits(terms: DataFrame, inbox: Inbox) -> DataFrame:
     """Per store and distinct pattern, the messages it hits in the widest range that it was asked for."""
     widest = terms.groupBy(*_TERM).agg(F.min("cutoff_ns").alias("cutoff_ns"), F.max("asked_at").alias("asked_at"))
-    searchable = non_empty_text(inbound_only(inbox.messages)).withColumn("folded", ascii_lower("text"))
-    hits = (
-        lookup(searchable, widest, ["store_id"], "inner")
-        .where(_IN_RANGE)
-        .where(occurs("folded", "pattern"))
-        .dropDuplicates([*MESSAGE_KEY, "pattern"])
-    )
-    return with_senders(hits, inbox).select(
-        *_TERM,
-        utc_day(decode_timestamp("date_ns")).alias("dated_day"),
-        utc_day("received_at").alias("received_day"),
-        *("message_id", "chat_id", "sender", "date_ns", "received_at", "text"),
+    searchable = once_each(thin_out(non_empty_text(inbound_only(inbox.messages)), terms, ["store_id"]))
+    asked = lookup(searchable.withColumn("folded", ascii_lower("text")), widest, ["store_id"], "inner")
+    hits = asked.where(_IN_RANGE).where(occurs("folded", "pattern"))
+    return with_senders(hits, inbox, "pattern", "date_ns", "received_at", "text", every_chat=True).withColumns(
+        {"dated_day": utc_day(decode_timestamp("date_ns")), "received_day": utc_day("received_at")}
     )

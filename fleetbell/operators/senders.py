@@ -1,6 +1,6 @@
 """Who sends the matches: the noisiest senders, sudden bursts, and the many spellings of one correspondent.
 
-Functions that take ``matches`` expect one row per match and linked chat, with its ``sender``.
+Functions that take ``matches`` expect at least one row per match and ``sender``.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -92,7 +92,8 @@ def frequent_templates(matches: DataFrame, min_share: float) -> DataFrame:
 def delay_quantiles(messages: DataFrame) -> DataFrame:
     """Per service, how many seconds after their date received messages reach the inbox."""
     delay = F.unix_seconds("received_at") - F.unix_seconds(decode_timestamp("date_ns"))
-    delays = inbound_only(messages).where("date_ns > 0").select(*MESSAGE_KEY, "service", delay.alias("delay")).distinct()
+    dated = inbound_only(messages).where("date_ns > 0")
+    delays = dated.select(*MESSAGE_KEY, "service", delay.alias("delay")).distinct()
     percents = [50, 90, 99]
     quantiles = F.percentile_approx("delay", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return delays.groupBy("service").agg(

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.keywords import contains_any, keyword_names
 from fleetbell.functions.text import ascii_lower
-from fleetbell.operators.joins import lookup
+from fleetbell.operators.joins import lookup, thin_out
 from fleetbell.operators.messages import inbound_only, once_each
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.storage import materialize
@@ -16,18 +17,19 @@ from fleetbell.storage import materialize
 _WORD_PATTERN = "[a-z]{4,}"
 _MIN_MESSAGES = 3
 _MIN_OUTAGE_PERCENT = 90
+_PICKS = pa.schema({"round_no": "int32", "word": "string", "newly_covered": "int64", "still_uncovered": "int64"})
 
 
 def with_verdicts(messages: DataFrame, labels: DataFrame) -> DataFrame:
     """The received messages on which a reader has decided, once each, with ``is_outage`` 0 or 1."""
     decided = labels.where("is_outage IN (0, 1)")
-    return once_each(lookup(inbound_only(messages), decided, MESSAGE_KEY, "inner"))
+    return once_each(thin_out(inbound_only(messages), decided, MESSAGE_KEY)).join(decided, MESSAGE_KEY)
 
 
 def score_flags(judged: DataFrame, flags: Mapping[str, Column], label: str) -> DataFrame:
     """For each named way of flagging a message, its hits, misses, precision and recall, in one pass."""
     outage = F.col("is_outage") == 1
-    flagged = judged.select("is_outage", F.array(*(F.coalesce(flag, F.lit(False)) for flag in flags.values())).alias("flags"))
+    flagged = judged.withColumn("flags", F.array(*(F.coalesce(flag, F.lit(False)) for flag in flags.values())))
 
     def counts(index: int, name: str) -> Column:
         flag = F.get("flags", index)
@@ -61,9 +63,8 @@ def suggest_keywords(judged: DataFrame, keywords: Sequence[str], max_words: int)
     """
     words = F.array_distinct(F.regexp_extract_all(ascii_lower("text"), F.lit(_WORD_PATTERN), 0))
     is_missed = (F.col("is_outage") == 1) & ~contains_any("text", keywords)
-    worded = materialize(
-        judged.where("text IS NOT NULL").select(*MESSAGE_KEY, "is_outage", is_missed.alias("missed"), words.alias("words"))
-    )
+    with_text = judged.where("text IS NOT NULL")
+    worded = materialize(with_text.select(*MESSAGE_KEY, "is_outage", is_missed.alias("missed"), words.alias("words")))
     occurrences = worded.withColumn("word", F.explode("words"))
     trustworthy = (
         occurrences.groupBy("word")
@@ -81,6 +82,6 @@ def suggest_keywords(judged: DataFrame, keywords: Sequence[str], max_words: int)
         if best is None:
             break
         still_uncovered -= best.gain
-        picks.append((len(picks) + 1, best.word, best.gain, still_uncovered))
+        picks.append(dict(zip(_PICKS.names, (len(picks) + 1, best.word, best.gain, still_uncovered))))
         uncovered = uncovered.where(~F.array_contains("words", best.word))
-    return judged.sparkSession.createDataFrame(picks, "round_no int, word string, newly_covered bigint, still_uncovered bigint")
+    return judged.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _PICKS))

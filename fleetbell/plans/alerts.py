@@ -50,9 +50,8 @@ def run_alert_job(
 
 def keyword_alerts(spark: SparkSession, data_dir: str, *, poll_at: datetime = defaults.AS_OF) -> DataFrame:
     """A trial run of the alert job with the standard rule: every step is taken, but nothing is sent."""
-    return run_alert_job(
-        spark, data_dir, scratch_folder(spark), webhook_url=defaults.TRIAL_WEBHOOK, poll_at=poll_at, transport=accept_all
-    )
+    out_dir, webhook_url = scratch_folder(spark), defaults.TRIAL_WEBHOOK
+    return run_alert_job(spark, data_dir, out_dir, webhook_url=webhook_url, poll_at=poll_at, transport=accept_all)
 
 
 def keyword_alerts_own_rules(
@@ -73,9 +72,10 @@ def keyword_alerts_own_rules(
     append_new(skipped, f"{out_dir}/skipped_stores", ["store_id", "problem"])
 
     ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, stores)
-    candidates = with_senders(rules.own_rule_matches(inbox.messages, stores, poll_at), inbox)
-    due = rules.with_store_zone(alerts.due_alerts(candidates, ledger.read()), stores, defaults.DISPLAY_ZONE, "webhook_url")
-    shown = alerts.render_alerts(due, F.col("zone")).select(
+    candidates = with_senders(rules.own_rule_matches(inbox.messages, stores, poll_at), inbox, "date_ns", "text")
+    due = alerts.due_alerts(candidates, ledger.read())
+    addressed = rules.with_store_zone(due, stores, defaults.DISPLAY_ZONE, "webhook_url")
+    shown = alerts.render_alerts(addressed, F.col("zone")).select(
         *MESSAGE_KEY, "sender", "message_date", "webhook_url", "body", "date_ns"
     )
     stored = outbox.store_and_mark(shown, ledger)
@@ -102,7 +102,7 @@ def keyword_alerts_from_snapshots(
     append_new(unreadable, f"{out_dir}/unreadable_stores", ["store_id", "poll_at"])
 
     ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, webhook_url)
-    candidates = alerts.poll_candidates(snapshots.newest_inbox(), keywords, lookback, poll_at)
+    candidates = alerts.poll_candidates(snapshots.newest_inbox(), keywords, lookback, poll_at, "snapshot_id")
     due = alerts.render_alerts(alerts.due_alerts(candidates, ledger.read()), zone)
     shown = due.select(*MESSAGE_KEY, "snapshot_id", "sender", "date_ns", "text", "body")
     stored = outbox.store_and_mark(shown, ledger)
@@ -136,7 +136,7 @@ def alert_catch_up(
     first_poll = ledger.next_poll(period) or period.floor(last_poll - stopped_for.seconds) + period.seconds
 
     recent = within_lookback(inbox.messages, lookback, datetime.fromtimestamp(first_poll, until.tzinfo))
-    candidates = polls.timed_candidates(inbox._replace(messages=recent), keywords)
+    candidates = polls.timed_candidates(inbox._replace(messages=recent), keywords, "text")
     wins = polls.wins_between(candidates, period, lookback, first_poll, last_poll)
     due = alerts.render_alerts(alerts.not_yet_notified(wins, ledger.read()), zone)
     stored = outbox.store_and_mark(due, ledger, last_poll=max(last_poll, first_poll - period.seconds))

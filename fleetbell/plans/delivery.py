@@ -13,8 +13,8 @@ from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import HTTP, Transport, unreliable_stand_in
 from fleetbell.sources.host_files import ledger_lines
 from fleetbell.sources.schemas import MESSAGE_KEY, SCHEMAS
-from fleetbell.sources.tables import read_ledger, read_table
-from fleetbell.storage import materialize, scratch_folder, write_together
+from fleetbell.sources.tables import read_ledger, read_table, read_tables
+from fleetbell.storage import materialize, run_together, scratch_folder
 
 
 def run_redelivery_job(
@@ -25,11 +25,11 @@ def run_redelivery_job(
     Returns every such alert with its number of ``tries`` and its ``state``. One that is still undelivered
     stays in the outbox, and a later run tries it at the webhook its store has by then.
     """
-    attempts, messages, stores = (read_table(spark, data_dir, name) for name in ("delivery_attempts", "messages", "stores"))
+    attempts, messages, stores = read_tables(spark, data_dir, "delivery_attempts", "messages", "stores")
     outbox = Outbox(spark, f"{out_dir}/redelivery", SCHEMAS["ledger"], stores)
     outbox.store(deliveries.undelivered(read_ledger(spark, data_dir), attempts, messages))
     outbox.deliver(transport, max_tries)
-    return outbox.states("earlier_attempts bigint, payload string").select(*MESSAGE_KEY, "earlier_attempts", "payload", "tries", "state")
+    return outbox.states("earlier_attempts bigint, payload string").drop("webhook_url")
 
 
 def webhook_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def ledger_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
     ids, malformed = lines.where("message_id IS NOT NULL"), lines.where("message_id IS NULL").drop("message_id")
     ledger = working_ledger(spark, data_dir, out_dir)
     before = ledger.read()
-    write_together(
+    run_together(
         spark,
         lambda: ledger.append(ids),
         lambda: append_new(malformed, f"{out_dir}/malformed_ledger_lines", ["file_id", "line_no"]),
@@ -82,5 +82,5 @@ def ledger_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def webhook_outages(spark: SparkSession, data_dir: str, *, min_failures: int = 3) -> DataFrame:
     """Find the stretches in which a webhook refused one post after another."""
-    attempts, stores = read_table(spark, data_dir, "delivery_attempts"), read_table(spark, data_dir, "stores")
+    attempts, stores = read_tables(spark, data_dir, "delivery_attempts", "stores")
     return deliveries.refusal_stretches(attempts, stores, min_failures)

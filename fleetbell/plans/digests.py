@@ -12,7 +12,7 @@ from fleetbell.sinks.outbox import DigestOutbox, Outbox, require_webhook
 from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import HTTP, Transport, accept_all
 from fleetbell.sources.tables import read_runs
-from fleetbell.storage import scratch_folder, write_together
+from fleetbell.storage import run_together, scratch_folder
 
 
 def run_digest_job(
@@ -36,16 +36,19 @@ def run_digest_job(
     runs, outbox = read_runs(spark, data_dir), DigestOutbox(spark, out_dir, webhook_url)
     rendered = digests.render_digests(digests.digest_sections(runs, strict), watch_term, title, note)
     stored = outbox.store(rendered.drop("started_at"))
-    write_together(spark, lambda: outbox.deliver(transport), lambda: _log_outcomes(runs, out_dir, strict))
+    run_together(spark, lambda: outbox.deliver(transport), lambda: _log_outcomes(runs, out_dir, strict))
     return stored
 
 
 def upgrade_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trial run of the digest job with the standard wording: every step is taken, but nothing is sent."""
-    return run_digest_job(spark, data_dir, scratch_folder(spark), webhook_url=defaults.TRIAL_WEBHOOK, transport=accept_all)
+    out_dir = scratch_folder(spark)
+    return run_digest_job(spark, data_dir, out_dir, webhook_url=defaults.TRIAL_WEBHOOK, transport=accept_all)
 
 
-def digest_audit_log(spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = True) -> DataFrame:
+def digest_audit_log(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = True
+) -> DataFrame:
     """Record for every run whether it gets a digest and, if not, why.
 
     A run whose upgrade step comes late is recorded a second time, and only that entry is returned.

@@ -9,17 +9,30 @@ from fleetbell.functions.times import utc_day
 from fleetbell.operators import quality
 from fleetbell.operators.messages import once_each
 from fleetbell.sinks.tables import VersionedTable, append_new
-from fleetbell.sources import host_files
+from fleetbell.sources import host_files, uploads
 from fleetbell.sources.schemas import INBOX_KEYS, MESSAGE_DAY, MESSAGE_KEY, SCHEMAS
 from fleetbell.sources.snapshots import Snapshots
 from fleetbell.sources.tables import INBOX_TABLES, read_inbox, read_table, table_path
-from fleetbell.storage import scratch_folder, write_together
+from fleetbell.storage import run_together, scratch_folder
 
 MERGED_SCHEMA = f"{SCHEMAS['messages']}, action string"
 
 _LINE_KEY = ["file_id", "line_no"]
 
 
+def run_upload_job(spark: SparkSession, data_dir: str, *, uploads_dir: str) -> DataFrame:
+    """Add the machines' raw database, ledger and log files to the tables in ``data_dir``.
+
+    Returns the number of files that the tables then hold, per store and kind.
+    """
+    snapshots = append_new(
+        uploads.uploaded_snapshots(spark, uploads_dir), table_path(data_dir, "store_snapshots"), ["snapshot_id"]
+    )
+    texts = append_new(uploads.uploaded_text_files(spark, uploads_dir), table_path(data_dir, "host_files"), ["file_id"])
+    files = texts.select("store_id", "kind").union(snapshots.select("store_id", F.lit("snapshot")))
+    return files.groupBy("store_id", "kind").agg(F.count("*").alias("files"))
+
+
 def message_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the raw inbox exports without repeats, quarantine unsound messages, and return a load report.
 
@@ -31,7 +44,7 @@ def message_tables_load(spark: SparkSession, data_dir: str, out_dir: str | None
     checked = quality.with_load_status(inbox.messages)
     loaded = once_each(checked.where("status = 'loaded'")).drop("status")
     rejected = once_each(checked.where("status != 'loaded'"))
-    write_together(
+    run_together(
         spark,
         partial(append_new, loaded, table_path(out_dir, "messages"), MESSAGE_KEY, by_day=MESSAGE_DAY),
         partial(append_new, rejected, f"{out_dir}/rejected_messages", MESSAGE_KEY),
@@ -57,7 +70,7 @@ def snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out_dir = out_dir or scratch_folder(spark)
     snapshots = Snapshots(read_table(spark, data_dir, "store_snapshots"))
     unreadable = snapshots.verdicts().where("reason IS NOT NULL")
-    messages, links, *_ = write_together(
+    messages, links, *_ = run_together(
         spark,
         *(
             partial(append_new, snapshots.table(name), f"{out_dir}/snapshot_{name}", ["snapshot_id", *INBOX_KEYS[name]])
@@ -96,7 +109,7 @@ def poll_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def _store_log(files: DataFrame, kind: str, records: DataFrame, out_dir: str, by_day: str | None = None) -> DataFrame:
-    stored, _ = write_together(
+    stored, _ = run_together(
         files.sparkSession,
         partial(append_new, records, f"{out_dir}/{kind}", _LINE_KEY, by_day),
         partial(append_new, host_files.files_without_text(files, kind), f"{out_dir}/{kind}_without_text", ["file_id"]),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetbell.defaults import OUTAGE_KEYWORDS
 from fleetbell.operators import rules, traffic, verdicts
 from fleetbell.operators.messages import find_matches
-from fleetbell.sources.tables import read_table
+from fleetbell.sources.tables import read_table, read_tables
 
 
 def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def rule_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every inbox's own keywords on its whole history, which shows the dead and the redundant ones."""
-    return rules.backtest(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "stores"))
+    return rules.backtest(*read_tables(spark, data_dir, "messages", "stores"))
 
 
 def keyword_hits_rollup(spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = OUTAGE_KEYWORDS) -> DataFrame:
@@ -45,4 +45,4 @@ def frequent_templates_approx(
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return verdicts.with_verdicts(read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "message_labels"))
+    return verdicts.with_verdicts(*read_tables(spark, data_dir, "messages", "message_labels"))

@@ -76,5 +76,6 @@ def watched_upgrade_blackouts(
     polled_within: Interval = defaults.BLACKOUT_WATCH,
 ) -> DataFrame:
     """Show whether upgrading the watched package broke a machine's alert job, and for how long."""
-    watched = digest_sections(read_runs(spark, data_dir)).where(watch_flag("section", watch_term))
+    mentioning = read_runs(spark, data_dir).where(watch_flag("output", watch_term))
+    watched = digest_sections(mentioning).where(watch_flag("section", watch_term))
     return coverage.blackouts_after(watched, logged_polls(read_table(spark, data_dir, "host_files")), polled_within)

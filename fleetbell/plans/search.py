@@ -14,13 +14,13 @@ from fleetbell.functions.times import decode_timestamp, local_time
 from fleetbell.interval import Interval
 from fleetbell.operators import search
 from fleetbell.operators.conversations import surrounding_messages
-from fleetbell.operators.messages import once_each, project_messages, with_senders
+from fleetbell.operators.messages import history_with_senders, project_messages
 from fleetbell.operators.rules import with_store_zone
 from fleetbell.sinks.reports import write_report_heading, write_text_report
 from fleetbell.sinks.tables import append_new
 from fleetbell.sources.schemas import MESSAGE_KEY
-from fleetbell.sources.tables import read_inbox, read_table
-from fleetbell.storage import scratch_folder, write_together
+from fleetbell.sources.tables import read_inbox, read_table, read_tables
+from fleetbell.storage import run_together, scratch_folder
 
 
 def message_search(
@@ -41,7 +41,7 @@ def message_search(
     found = search.search(read_inbox(spark, data_dir), typed, lookback, search_at)
     results = project_messages(found, zone, "chat_id", "result_no")
     report = f"{out_dir or scratch_folder(spark)}/search-{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    write_together(
+    run_together(
         spark,
         lambda: write_report_heading(results, f"{report}/heading", typed, interval),
         lambda: write_text_report(results, f"{report}/results"),
@@ -61,7 +61,7 @@ def search_request_batch(
     rejected = requests.where("reason IS NOT NULL").drop("patterns", "cutoff_ns")
     answers = search.answer_requests(requests, read_inbox(spark, data_dir))
     shown = project_messages(answers, zone, "request_id", "chat_id", "date_ns")
-    results, _ = write_together(
+    results, _ = run_together(
         spark,
         lambda: append_new(shown, f"{out_dir}/search_results", ["request_id", "message_id", "chat_id"]),
         lambda: append_new(rejected, f"{out_dir}/rejected_requests", ["request_id"]),
@@ -72,7 +72,7 @@ def search_request_batch(
 def messages_with_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable history: every message in each of its chats, with its sender and its store's local time."""
     inbox, stores = read_inbox(spark, data_dir), read_table(spark, data_dir, "stores")
-    history = with_store_zone(with_senders(once_each(inbox.messages), inbox), stores, defaults.DISPLAY_ZONE)
+    history = with_store_zone(history_with_senders(inbox), stores, defaults.DISPLAY_ZONE)
     sent_at = decode_timestamp("date_ns")
     return history.select(
         *MESSAGE_KEY,
@@ -84,7 +84,9 @@ def messages_with_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def match_context(spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS) -> DataFrame:
+def match_context(
+    spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS
+) -> DataFrame:
     """Show every match with the messages just before and after it in its chat."""
-    messages, links = read_table(spark, data_dir, "messages"), read_table(spark, data_dir, "chat_message_join")
+    messages, links = read_tables(spark, data_dir, "messages", "chat_message_join")
     return surrounding_messages(messages, links, keywords)

@@ -27,7 +27,8 @@ def match_spikes(
     min_factor: int = 5,
 ) -> DataFrame:
     """Detect wide outages: hours in which a sender's notices reach far more inboxes than they usually do."""
-    return senders.hourly_spikes(_matches(spark, data_dir, keywords), baseline_hours, min_stores, min_factor)
+    matches = _matches(spark, data_dir, keywords, "received_at")
+    return senders.hourly_spikes(matches, baseline_hours, min_stores, min_factor)
 
 
 def sender_spellings(spark: SparkSession, data_dir: str, *, keywords: Sequence[str] = OUTAGE_KEYWORDS) -> DataFrame:
@@ -40,6 +41,6 @@ def sender_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return senders.identity_groups(read_inbox(spark, data_dir))
 
 
-def _matches(spark: SparkSession, data_dir: str, keywords: Sequence[str]) -> DataFrame:
+def _matches(spark: SparkSession, data_dir: str, keywords: Sequence[str], *kept: str) -> DataFrame:
     inbox = read_inbox(spark, data_dir)
-    return with_senders(find_matches(inbox.messages, keywords), inbox)
+    return with_senders(find_matches(inbox.messages, keywords), inbox, *kept)

@@ -7,6 +7,7 @@ WITH versions AS (
                       ORDER BY n DESC, package, new_version) AS section
     FROM versions GROUP BY run_day
 ), totals AS (
-    SELECT run_day, count(DISTINCT store_id) AS stores, count(DISTINCT package) AS packages FROM changes GROUP BY run_day
+    SELECT run_day, count(DISTINCT store_id) AS stores, count(DISTINCT package) AS packages
+    FROM changes GROUP BY run_day
 )
 SELECT *, contains(section, 'php') AS watched FROM totals JOIN sections USING (run_day)

@@ -3,7 +3,8 @@ WITH ran AS (
     SELECT DISTINCT store_id, CAST(timezone(coalesce(known_zone, 'Asia/Kolkata'), started_at) AS DATE) AS local_day
     FROM command_runs LEFT JOIN store_rules USING (store_id)
 ), missed AS (
-    SELECT store_id, CAST(unnest(generate_series(min(local_day), DATE '2024-01-30', INTERVAL 1 DAY)) AS DATE) AS local_day
+    SELECT store_id,
+           CAST(unnest(generate_series(min(local_day), DATE '2024-01-30', INTERVAL 1 DAY)) AS DATE) AS local_day
     FROM ran GROUP BY store_id
     EXCEPT
     SELECT * FROM ran

@@ -4,7 +4,8 @@ WITH list_lines AS (
     FROM output_lines
     WHERE step = 'update'
     QUALIFY NOT is_title AND starts_with(
-        last_value(CASE WHEN is_title THEN line END IGNORE NULLS) OVER (PARTITION BY run_id ORDER BY line_no), '==> Outdated')
+        last_value(CASE WHEN is_title THEN line END IGNORE NULLS) OVER (PARTITION BY run_id ORDER BY line_no),
+        '==> Outdated')
 ), outdated AS (
     SELECT DISTINCT run_id, unnest(regexp_extract_all(line, '[^[:space:]]+')) AS package
     FROM list_lines

@@ -4,7 +4,8 @@ WITH RECURSIVE evidence AS (
     FROM (SELECT * FROM message_senders QUALIFY count(chat_id) OVER (PARTITION BY store_id, message_id) = 1)
     JOIN distinct_messages USING (store_id, message_id)
     JOIN handles USING (store_id, handle_id)
-    WHERE is_from_me = 0 AND uncanonicalized_id != '' AND chat_identifier != '' AND NOT starts_with(chat_identifier, 'chat')
+    WHERE is_from_me = 0 AND uncanonicalized_id != '' AND chat_identifier != ''
+      AND NOT starts_with(chat_identifier, 'chat')
 ), edges AS (
     SELECT one, other FROM evidence UNION SELECT other, one FROM evidence
 ), reached(address, origin) AS (

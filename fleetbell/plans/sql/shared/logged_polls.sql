@@ -4,7 +4,8 @@ WITH stamped AS (
     FROM file_lines
     WHERE kind = 'poll_log' AND regexp_matches(line, '^\[\d{4}-\d\d-\d\d \d\d:\d\d:\d\d IST\] ') AND stamp IS NOT NULL
 ), assigned AS (
-    SELECT *, max(line_no) FILTER (message = 'Script started execution') OVER (PARTITION BY file_id ORDER BY line_no) AS poll
+    SELECT *, max(line_no) FILTER (message = 'Script started execution')
+                  OVER (PARTITION BY file_id ORDER BY line_no) AS poll
     FROM stamped
 )
 SELECT file_id, poll AS line_no, store_id,

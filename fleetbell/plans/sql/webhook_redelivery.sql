@@ -7,6 +7,7 @@ WITH owed AS (
 )
 SELECT store_id, message_id, earlier_attempts,
        CAST(json_object('text', coalesce(text, '')) AS VARCHAR) AS payload,
-       CASE WHEN coalesce(webhook_url, '') = '' THEN 0 WHEN contains(webhook_url, '/revoked/') THEN 3 ELSE 2 END AS tries,
+       CASE WHEN coalesce(webhook_url, '') = '' THEN 0
+            WHEN contains(webhook_url, '/revoked/') THEN 3 ELSE 2 END AS tries,
        CASE tries WHEN 0 THEN 'no_webhook' WHEN 3 THEN 'failed' ELSE 'delivered' END AS state
 FROM owed JOIN distinct_messages USING (store_id, message_id) LEFT JOIN stores USING (store_id)

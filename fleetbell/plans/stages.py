@@ -3,6 +3,8 @@
 When an alert is missing or a digest looks wrong, these show what each stage made of the rows.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +25,8 @@ from fleetbell.storage import scratch_folder
 def scan_message_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that each store has in each of the four inbox tables."""
     tables = zip(INBOX_TABLES, read_inbox(spark, data_dir))
-    first, *others = (rows.select(F.lit(name).alias("table_name"), "store_id") for name, rows in tables)
-    for other in others:
-        first = first.union(other)
-    return first.groupBy("table_name", "store_id").agg(F.count("*").alias("row_count"))
+    entries = (rows.select(F.lit(name).alias("table_name"), "store_id") for name, rows in tables)
+    return reduce(DataFrame.union, entries).groupBy("table_name", "store_id").agg(F.count("*").alias("row_count"))
 
 
 def ingest_sqlite_stores(spark: SparkSession, data_dir: str, *, table: str = "handles") -> DataFrame:
@@ -79,8 +79,7 @@ def join_handle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's sender in each chat it is linked to."""
-    inbox = read_inbox(spark, data_dir)
-    return messages.with_senders(messages.once_each(inbox.messages), inbox).select(*MESSAGE_KEY, "chat_id", "sender")
+    return messages.history_with_senders(read_inbox(spark, data_dir)).select(*MESSAGE_KEY, "chat_id", "sender")
 
 
 def format_sender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +115,7 @@ def keyword_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll's candidates as a reader sees them, before they are ranked."""
-    return messages.project_messages(_candidates(spark, data_dir), defaults.DISPLAY_ZONE, "chat_id", "service")
+    return messages.project_messages(_candidates_per_chat(spark, data_dir), defaults.DISPLAY_ZONE, "chat_id", "service")
 
 
 def latest_per_sender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +170,7 @@ def webhook_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each of the poll's candidates within its store, newest first."""
-    candidates = _candidates(spark, data_dir).select(*MESSAGE_KEY, "chat_id", "date_ns")
+    candidates = _candidates_per_chat(spark, data_dir).select(*MESSAGE_KEY, "chat_id", "date_ns")
     return search.newest_first(candidates)
 
 
@@ -225,6 +224,12 @@ def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.poll_candidates(inbox, defaults.OUTAGE_KEYWORDS, defaults.LOOKBACK, defaults.AS_OF)
 
 
+def _candidates_per_chat(spark: SparkSession, data_dir: str) -> DataFrame:
+    matches = messages.find_matches(lookback(spark, data_dir), defaults.OUTAGE_KEYWORDS)
+    inbox = read_inbox(spark, data_dir, matches)
+    return messages.with_senders(matches, inbox, "service", "date_ns", "text", every_chat=True)
+
+
 def _due(spark: SparkSession, data_dir: str) -> DataFrame:
     due = alerts.due_alerts(_candidates(spark, data_dir), read_ledger(spark, data_dir))
     return alerts.render_alerts(due, defaults.DISPLAY_ZONE)

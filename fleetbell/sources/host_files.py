@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.columns import captured
-from fleetbell.functions.text import line_blocks, numbered_lines
+from fleetbell.functions.text import line_blocks
+from fleetbell.operators.lines import explode_lines
 
 _STAMP = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
-# A line of the alert job's log, the offset of its stamps, and the messages that matter in it.
-POLL_LINE_PATTERN = rf"(?s)\A\[({_STAMP}) IST\] (.*)"
+# The start of a line in the alert job's log, the offset of its stamps, and the messages that matter in it.
+POLL_LINE_PATTERN = rf"\A\[({_STAMP}) IST\] "
+POLL_MESSAGE_START = len("[yyyy-MM-dd HH:mm:ss IST] ") + 1
 POLL_LOG_OFFSET = "+05:30"
 POLL_STARTED = "Script started execution"
 POLL_COMPLETED = "Script execution completed."
@@ -33,7 +35,7 @@ def files_without_text(files: DataFrame, kind: str) -> DataFrame:
 
 def ledger_lines(files: DataFrame) -> DataFrame:
     """The non-blank lines of the ledger files, with their ``message_id``, which is null on a malformed line."""
-    lines = _of_kind(files, "ledger").select("file_id", "store_id", F.inline(numbered_lines("file_text")))
+    lines = explode_lines(_of_kind(files, "ledger"), "file_text", "file_id", "store_id")
     trimmed = F.btrim("line", F.lit(" \t\r"))
     message_id = F.when(trimmed.rlike(r"\A[0-9]+\z"), trimmed.try_cast("bigint"))
     return lines.where(trimmed != "").withColumn("message_id", message_id)
@@ -59,7 +61,7 @@ def logged_polls(files: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         "store_id",
-        _poll_instant(F.col("head")).alias("polled_at"),
+        F.concat(captured("head", POLL_LINE_PATTERN), F.lit(POLL_LOG_OFFSET)).cast("timestamp").alias("polled_at"),
         status.otherwise("cut_off").alias("status"),
         F.substr("failure", F.lit(len(POLL_ERROR) + 1)).alias("error"),
         F.when(F.isnotnull("result"), found).alias("found"),
@@ -77,9 +79,9 @@ def logged_steps(files: DataFrame) -> DataFrame:
             "closing": captured("next_head", UPDATE_LINE_PATTERN, 2),
         }
     ).where("step IS NOT NULL")
-    exit_code = F.when(F.col("closing") == F.concat("step", F.lit(" successful")), 0).when(
-        captured("closing", STEP_FAILED_PATTERN, 1) == F.col("step"), captured("closing", STEP_FAILED_PATTERN, 2).cast("int")
-    )
+    succeeded = F.col("closing") == F.concat("step", F.lit(" successful"))
+    failed = captured("closing", STEP_FAILED_PATTERN, 1) == F.col("step")
+    exit_code = F.when(succeeded, 0).when(failed, captured("closing", STEP_FAILED_PATTERN, 2).cast("int"))
     return steps.withColumn("exit_code", exit_code).select(
         "file_id",
         "line_no",
@@ -96,9 +98,6 @@ def _of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where(F.col("kind") == kind)
 
 
-def _poll_instant(line: Column) -> Column:
-    return F.concat(captured(line, POLL_LINE_PATTERN), F.lit(POLL_LOG_OFFSET)).try_cast("timestamp")
-
-
 def _poll_message(line: Column) -> Column:
-    return F.when(F.isnotnull(_poll_instant(line)), F.regexp_extract(line, POLL_LINE_PATTERN, 2))
+    stamp = F.regexp_extract(line, POLL_LINE_PATTERN, 1).try_cast("timestamp_ntz")
+    return F.when(F.isnotnull(stamp), F.substr(line, F.lit(POLL_MESSAGE_START)))

@@ -98,7 +98,10 @@ class Snapshots:
         return self._rows.where(F.col("part") == name)
 
 
-def _decode_all(batches: Iterable[pa.RecordBatch], tables: Sequence[str], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _decode_all(
+    batches: Iterable[pa.RecordBatch], tables: Sequence[str], schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    """Decode a task's files, gathering the rows of small ones into batches of a useful size."""
     pending = {part: [] for part in (_VERDICT, *tables)}
 
     def flush(part: str) -> pa.RecordBatch:

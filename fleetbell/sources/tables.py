@@ -1,5 +1,6 @@
 """Reading the fleet's Parquet tables with their declared schemas."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,11 +45,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several tables, listing and checking their files side by side."""
+    return storage.run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
+
+
 def read_inbox(spark: SparkSession, data_dir: str, messages: DataFrame | None = None) -> Inbox:
     """Read the four inbox tables, or only the three that go with the given ``messages``."""
     if messages is None:
-        messages = read_table(spark, data_dir, "messages")
-    return Inbox(messages, *(read_table(spark, data_dir, name) for name in INBOX_TABLES[1:]))
+        return Inbox(*read_tables(spark, data_dir, *INBOX_TABLES))
+    return Inbox(messages, *read_tables(spark, data_dir, *INBOX_TABLES[1:]))
 
 
 def read_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ Everything goes through Hadoop's file system interface, so paths may name HDFS o
 import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,13 +18,20 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_batch_folder: ContextVar[str | None] = ContextVar("batch_folder", default=None)
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session has no executors on other machines."""
+    return spark.sparkContext.master.startswith("local")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="fleetbell-"))
     return context.getCheckpointDir()
@@ -37,6 +46,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+@contextmanager
+def batch_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block when it ends, as a stream that runs for months must."""
+    folder = scratch_folder(spark)
+    token = _batch_folder.set(folder)
+    try:
+        yield
+    finally:
+        _batch_folder.reset(token)
+        file_system, location = _locate(spark, folder)
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
@@ -44,7 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     and a true size to choose their joins by.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    path = f"{_batch_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -54,11 +77,11 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).where("false")
 
 
-def write_together(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
-    """Run independent writes at once, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(len(writes)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
-        return [write.result() for write in running]
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent reads or writes at once, so that one fills the cores another leaves idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

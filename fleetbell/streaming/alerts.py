@@ -16,6 +16,7 @@ from fleetbell.sinks.outbox import AlertOutbox
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sinks.transports import Transport
 from fleetbell.sources.tables import read_inbox
+from fleetbell.storage import batch_scratch
 from fleetbell.streaming.base import BACKFILL_BATCHES, StreamJob
 
 _CANDIDATES = "store_id bigint, message_id bigint, sender string, date_ns bigint, received_at timestamp, text string"
@@ -68,13 +69,10 @@ class AlertStream(StreamJob):
         latest = messages.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         if latest is None:
             return
-        inbox = read_inbox(self.spark, self._data_dir, messages)
-        candidates = self.candidates.read().unionByName(timed_candidates(inbox, self._keywords))
-        if (first_poll := self.ledger.next_poll(self._period)) is not None:
-            oldest = cutoff_ns(F.timestamp_seconds(F.lit(first_poll)), self._lookback)
-            candidates = candidates.where(F.col("date_ns") >= oldest)
         clock = max(latest, self.candidates.progress().get("clock", latest))
-        self.candidates.replace(candidates, clock=clock)
+        with batch_scratch(self.spark):
+            arrived = timed_candidates(read_inbox(self.spark, self._data_dir, messages), self._keywords, "text")
+            self.candidates.replace(self._still_visible(self.candidates.read().unionByName(arrived)), clock=clock)
         self._poll_until(clock)
 
     def finish(self) -> None:
@@ -82,6 +80,11 @@ class AlertStream(StreamJob):
         if (clock := self.candidates.progress().get("clock")) is not None:
             self._poll_until(clock + self._period.seconds)
 
+    def _still_visible(self, candidates: DataFrame) -> DataFrame:
+        if (next_poll := self.ledger.next_poll(self._period)) is None:
+            return candidates
+        return candidates.where(F.col("date_ns") >= cutoff_ns(F.timestamp_seconds(F.lit(next_poll)), self._lookback))
+
     def _poll_until(self, clock: int) -> None:
         first_poll, last_poll = self.ledger.next_poll(self._period), self._period.floor(clock)
         if first_poll is None or first_poll <= last_poll:

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetbell.interval import Interval
 from fleetbell.operators.batches import in_range, time_ranges
-from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import read_arrivals, read_table, table_path
+from fleetbell.storage import runs_on_one_machine
 
 # The column by which each table's rows arrive.
 ARRIVAL_ORDER = {"messages": "received_at", "delivery_attempts": "sent_at", "command_runs": "started_at"}
@@ -41,10 +41,11 @@ class StreamJob(ABC):
         """Look for new files ``every`` so often until stopped; by default, handle what is there and end."""
         trigger = {"processingTime": str(every)} if every else {"availableNow": True}
         writers = self.writers(*(read_arrivals(self.spark, arrivals_dir, name) for name in self.tables))
-        return [
-            writer.trigger(**trigger).option("checkpointLocation", f"{self.out_dir}/checkpoints/{name}").start()
-            for name, writer in writers.items()
-        ]
+        with _state_partitions_for_one_machine(self.spark):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.out_dir}/checkpoints/{name}")
+                for name, writer in writers.items()
+            ]
 
     def drain(self, arrivals_dir: str) -> None:
         """Handle the files that are new since the last start, and return when that is done."""
@@ -71,15 +72,6 @@ class StreamJob(ABC):
             self.drain(arrivals_dir)
 
 
-def notify_once(messages: DataFrame, horizon: Interval) -> DataFrame:
-    """Pass each message of a stream on once, forgetting it when arrivals have moved ``horizon`` past it.
-
-    The watermark follows ``received_at``, which copies share. A message's own date is not used: a single
-    one from the future would make every honest row late.
-    """
-    return messages.withWatermark("received_at", str(horizon)).dropDuplicates([*MESSAGE_KEY, "received_at"])
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch at hand while it is used more than once. Its lineage stays, in case an executor is lost."""
@@ -87,3 +79,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _state_partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
+    """Start queries with one partition per core if the session runs on one machine and names no number.
+
+    A query keeps the number it first started with, and commits files for each partition in every batch,
+    so Spark's default of 200 would leave a laptop doing little else.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) or not runs_on_one_machine(spark):
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

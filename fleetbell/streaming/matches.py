@@ -17,7 +17,9 @@ from fleetbell.operators.messages import inbound_hits, once_each, with_handle, w
 from fleetbell.sinks.tables import VersionedTable, append_new, read_appended
 from fleetbell.sources.schemas import HANDLE_KEY, MESSAGE_KEY
 from fleetbell.sources.tables import read_inbox
-from fleetbell.streaming.base import StreamJob, cached, notify_once
+from fleetbell.storage import batch_scratch
+from fleetbell.streaming.base import StreamJob, cached
+from fleetbell.streaming.copies import fewer_copies, notify_once
 
 _MATCH_COLUMNS = [*MESSAGE_KEY, "received_at", "date_ns", "text"]
 _MATCHES = "store_id bigint, message_id bigint, received_at timestamp, date_ns bigint, text string"
@@ -72,7 +74,9 @@ class LatestMatchStream(StreamJob):
         return self._latest.read()
 
     def _take(self, hits: DataFrame) -> None:
-        self._latest.merge(with_senders(once_each(hits), read_inbox(self.spark, self._data_dir, hits)))
+        inbox = read_inbox(self.spark, self._data_dir, hits)
+        with batch_scratch(self.spark):
+            self._latest.merge(with_senders(once_each(hits), inbox, "date_ns", "text"))
 
 
 class WindowCountStream(StreamJob):
@@ -101,19 +105,21 @@ class WindowCountStream(StreamJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         hits, on_time = inbound_hits(messages, self._keywords), _is_on_time(self._max_delay)
         timed = hits.where(on_time).select(
-            *MESSAGE_KEY, decode_timestamp("date_ns").alias("sent_at"), keywords_in("text", self._keywords).alias("keywords")
+            *MESSAGE_KEY,
+            decode_timestamp("date_ns").alias("sent_at"),
+            keywords_in("text", self._keywords).alias("keywords"),
         )
         # Spark drops a row that lies exactly on the watermark, hence the extra second.
         counts = (
-            timed.withWatermark("sent_at", f"{self._max_delay.seconds + 1} seconds")
-            .dropDuplicates([*MESSAGE_KEY, "sent_at"])
+            notify_once(timed, Interval(self._max_delay.seconds + 1, "second"), "sent_at")
             .withColumn("keyword", F.explode("keywords"))
             .groupBy(F.window("sent_at", str(self._width), str(self._slide)), "keyword")
             .count()
             .selectExpr("window.start AS window_start", "keyword", "count AS messages")
         )
+        updates = counts.writeStream.outputMode("update")
         return {
-            "window_counts": counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._counts.merge(batch)),
+            "window_counts": updates.foreachBatch(lambda batch, _: self._counts.merge(batch)),
             "not_on_time": _append_once(hits.where(~on_time), self._max_delay, self._set_aside_path),
         }
 
@@ -175,7 +181,7 @@ class DeliveryStream(StreamJob):
 
     An outer join would show an undelivered match only after its deadline. Each match is instead stored
     at once, and updated when the inner join finds a post. The join forgets a row when both streams have
-    passed its deadline, so neither may run too far ahead for the other.
+    passed its deadline, so it does not matter which of them is ahead.
     """
 
     tables = ("messages", "delivery_attempts")
@@ -192,20 +198,18 @@ class DeliveryStream(StreamJob):
         self._deliveries = VersionedTable(spark, f"{out_dir}/deliveries", _DELIVERIES, _earliest_delivery)
 
     def writers(self, messages: DataFrame, attempts: DataFrame) -> dict[str, DataStreamWriter]:
-        # Both streams arrive in order; the second of slack admits rows that tie with the last batch.
-        slack = Interval(1, "second")
         hits = inbound_hits(messages, self._keywords).select(*MESSAGE_KEY, "received_at")
-        posts = (
-            attempts.where(succeeded("http_status"))
-            .selectExpr("store_id AS post_store_id", "message_id AS post_message_id", "sent_at AS delivered_at")
-            .withWatermark("delivered_at", str(slack))
+        posts = attempts.where(succeeded("http_status")).selectExpr(
+            "store_id AS post_store_id", "message_id AS post_message_id", "sent_at AS delivered_at"
         )
         in_time = F.expr(
             "store_id = post_store_id AND message_id = post_message_id AND delivered_at >= received_at"
             f" AND delivered_at <= received_at + INTERVAL {self._deadline.seconds} SECONDS"
         )
-        delivered = notify_once(hits, slack).join(posts, in_time).select(*hits.columns, "delivered_at")
-        updates = hits.unionByName(delivered, allowMissingColumns=True)
+        # Both streams arrive in order; a delay of one second admits rows that tie with the last batch.
+        waiting = fewer_copies(hits).withWatermark("received_at", "1 second")
+        delivered = waiting.join(fewer_copies(posts).withWatermark("delivered_at", "1 second"), in_time)
+        updates = hits.unionByName(delivered.select(*hits.columns, "delivered_at"), allowMissingColumns=True)
         return {"deliveries": updates.writeStream.foreachBatch(lambda batch, _: self._deliveries.merge(batch))}
 
     def result(self) -> DataFrame:

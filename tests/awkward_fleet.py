@@ -14,7 +14,10 @@ ADDRESSES = [
     *("+15551230001", "5551230001", "15551230001", "555-123-0001", "++5551230001+", "POWERBOARD", "1234567é89"),
     *("ÉLECTRICIT", "chat77", "a@example.org", "𝔞", "ｚ", "", None, None),
 ]
-KEYWORDS = ["interrupted", "SUPPLY", "water_supply", "power%cut", "50%", "a\\b", "(c)", " off ", "É", "%", "_", "", None]
+KEYWORDS = [
+    *("interrupted", "SUPPLY", "water_supply", "power%cut", "50%"),
+    *("a\\b", "(c)", " off ", "É", "%", "_", "", None),
+]
 PACKAGES = ["php", "phpunit", "PHP", "c++", "tap/tools/lib", "lib", "é"]
 VERSIONS = ["1", "1.0", "1.0.1", "1.2", "01.02", "2", "1.0, 1.1", "9" * 25, "1" + "0" * 25, "head"]
 OTHER_LINES = [
@@ -79,6 +82,7 @@ def _message(dice, message_id):
 
 def _store(dice, store_id):
     busy = store_id in STORES
+    units = ["hours", "Days", "MONTH", "years", "seconds"]
     return (
         store_id,
         "host",
@@ -86,7 +90,7 @@ def _store(dice, store_id):
         dice.choice(["America/Denver", "Asia/Kathmandu", "UTC", "Nowhere/Unset", "+05:00", "utc", "", None]),
         dice.choices(KEYWORDS, k=3) if busy else dice.choice([None, [], [None], dice.choices(KEYWORDS, k=2)]),
         dice.choice([0, 1, 1, 2, 2_000] if busy else [1, 2, -1, None]),
-        dice.choice(["hours", "Days", "MONTH", "years", "seconds"] + ([] if busy else ["hourss", "weeks", " day", None])),
+        dice.choice(units if busy else [*units, "hourss", "weeks", " day", None]),
         dice.choice(["https://hooks.example/a", "https://hooks.example/revoked/b"] * 3 + ["", None]),
     )
 
@@ -106,12 +110,13 @@ def _request(dice, request_id):
 
 def _run(dice, run_id):
     store, started = dice.choice(STORES), _moment(dice)
-    outputs = {"update": _update_output(dice), "upgrade": _upgrade_output(dice), "cleanup": _lines(dice, [], OTHER_LINES)}
-    for name, output in outputs.items():
+    outputs = _update_output(dice), _upgrade_output(dice), _lines(dice, [], OTHER_LINES)
+    for name, output in zip(("update", "upgrade", "cleanup"), outputs):
         started += dice.choice([0, 0, 30])
         ended = dice.choice([at(started + dice.uniform(-2, 500))] * 9 + [None])
         if dice.random() < 0.9:
-            yield (run_id, name, store, at(started), ended, dice.choice([0, 0, 0, 0, 1, -9, None]), _maybe(dice, output))
+            exit_code = dice.choice([0, 0, 0, 0, 1, -9, None])
+            yield (run_id, name, store, at(started), ended, exit_code, _maybe(dice, output))
 
 
 def _maybe(dice, text):
@@ -129,7 +134,8 @@ def _update_output(dice):
 
 def _upgrade_output(dice):
     def header():
-        return f"==> Upgrading {dice.choice([0, 1, 2, 3, 3, '03', '9' * 20])} outdated package{dice.choice(['s:', ' -> '])}"
+        count = dice.choice([0, 1, 2, 3, 3, "03", "9" * 20])
+        return f"==> Upgrading {count} outdated package{dice.choice(['s:', ' -> '])}"
 
     changes = [(dice.choice(PACKAGES), *dice.choices(VERSIONS, k=2)) for _ in range(3)]
     items = [f"{package} {old} -> {new}" for package, old, new in changes]
@@ -158,14 +164,16 @@ def _poll_log(dice):
         stamp = dice.choice([stamp] * 15 + ["2024-02-30 10:00:00", "2024-01-30 25:00:00"])
         said = ["Script started execution", *dice.sample(POLL_MESSAGES, dice.randint(0, 3))]
         said += ["Script execution completed."] * dice.choice([0, 1, 1, 1])
-        lines += [f"[{stamp} IST] {text}" for text in said] + dice.sample(["ERROR: quoted", "Script started execution"], 1)
+        lines += [f"[{stamp} IST] {text}" for text in said]
+        lines += dice.sample(["ERROR: quoted", "Script started execution"], 1)
     return "\n".join(lines)
 
 
 def _update_log(dice):
     said = [
-        *("Starting upgrade", "Starting upgrade", "Starting a.b (c)", "Starting ", "upgrade successful", "a.b (c) successful"),
-        *("Error: upgrade failed with exit code 127", "Error: upgrade failed with exit code 1270", "upgrade successful\r", ""),
+        *("Starting upgrade", "Starting upgrade", "Starting a.b (c)", "Starting ", "upgrade successful"),
+        *("a.b (c) successful", "Error: upgrade failed with exit code 127"),
+        *("Error: upgrade failed with exit code 1270", "upgrade successful\r", ""),
     ]
     stamped = [f"2024-01-{dice.randint(10, 99)} 09:00:00 - {text}" for text in said]
     return "\n".join(dice.choices(stamped * 3 + OTHER_LINES[:8], k=40))

@@ -122,7 +122,8 @@ def arrow_table(name, rows):
     """Rows, as dicts or as tuples in column order, with the table's declared schema."""
     columns = map(str.split, SCHEMAS[name].split(","))
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_tables(folder, **tables):

@@ -106,7 +106,8 @@ def test_own_rules_go_to_own_webhooks_and_broken_rules_are_quarantined(spark, fl
     sent = keyword_alerts_own_rules(spark, data_dir, out_dir, transport=recorder.transport())
 
     assert rows_of(sent, "store_id", "message_date") == [(1, "2024-01-29 17:00:00"), (2, "2024-01-30 05:30:00")]
-    assert sorted((post["item"], post["url"]) for post in recorder.posts()) == [("1/1", WEBHOOK), ("2/1", f"{WEBHOOK}/2")]
+    addressed = sorted((post["item"], post["url"]) for post in recorder.posts())
+    assert addressed == [("1/1", WEBHOOK), ("2/1", f"{WEBHOOK}/2")]
     skipped = spark.read.parquet(f"{out_dir}/skipped_stores")
     assert rows_of(skipped, "store_id", "problem") == [(3, "bad_unit"), (4, "no_keywords")]
     assert keyword_alerts_own_rules(spark, data_dir, out_dir).isEmpty()

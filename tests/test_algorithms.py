@@ -28,7 +28,8 @@ def test_scans_give_the_same_whether_or_not_groups_are_sliced(spark, min_slice_r
     for key in {row[0] for row in rows}:
         group = sorted(row[1:] for row in rows if row[0] == key)
         for place, (_, row_id, _) in enumerate(group):
-            before, after = ([row[2] for row in side if row[2] is not None] for side in (group[:place], group[place + 1 :]))
+            before = [value for *_, value in group[:place] if value is not None]
+            after = [value for *_, value in group[place + 1 :] if value is not None]
             expected.append((row_id, place, sum(after), before[-1] if before else None, after[0] if after else None))
 
     with settings(spark, {MIN_SLICE_ROWS_SETTING: min_slice_rows, "spark.sql.shuffle.partitions": 40}):
@@ -104,7 +105,8 @@ def test_bulk_upgrades_are_never_paired_up(spark):
 
 def test_suggested_keywords_follow_a_plain_greedy_cover(spark, fleet):
     dice = random.Random(7)
-    outage_words = ["Blackout", "outage", "TAPS", "offline", "dry", "interrupted", "coupé", *(f"word{c}" for c in "abcdefghij")]
+    outage_words = ["Blackout", "outage", "TAPS", "offline", "dry", "interrupted", "coupé"]
+    outage_words += [f"word{letter}" for letter in "abcdefghij"]
     texts = [(" ".join(dice.sample(outage_words, 2)) + dice.choice([" today", "4you", ""]), 1) for _ in range(120)]
     texts += [("lunch today", 0)] * 30 + [("offline shop", 0)] * 9 + [("outage film", 0), ("rarely", 1), ("no", 1)]
     words = [set(re.findall("[a-z]{4,}", text.lower())) for text, _ in texts]
@@ -121,7 +123,8 @@ def test_suggested_keywords_follow_a_plain_greedy_cover(spark, fleet):
     texts += [(None, 1), ("blackout", None)]
     messages = [message(number, 0, text) for number, (text, _) in enumerate(texts)]
     labels = [(1, number, is_outage) for number, (_, is_outage) in enumerate(texts)]
-    assert rows_of(keyword_suggestions(spark, fleet(messages=messages + messages[:40], message_labels=labels))) == expected
+    data_dir = fleet(messages=messages + messages[:40], message_labels=labels)
+    assert rows_of(keyword_suggestions(spark, data_dir)) == expected
 
 
 def test_reach_is_estimated_from_sketches_that_add_up_over_runs(spark, fleet, out_dir):
@@ -140,7 +143,8 @@ def test_reach_is_estimated_from_sketches_that_add_up_over_runs(spark, fleet, ou
 
 def test_delay_quantiles_are_close_in_rank(spark, fleet):
     count = 20_000
-    messages = [message(delay, 0.9, received=delay + 0.1) for delay in random.Random(8).sample(range(1, count + 1), count)]
+    delays = random.Random(8).sample(range(1, count + 1), count)
+    messages = [message(delay, 0.9, received=delay + 0.1) for delay in delays]
     odd = [message(-1, 5, received=0, service=None), message(-2, 0, date_ns=0), message(-3, 0, is_from_me=1)]
     single, many = rows_of(arrival_delay_quantiles(spark, fleet(messages=messages + messages[:1] * count + odd)))
     assert single == (None, 1, 0, -5, -5, -5)

@@ -70,7 +70,8 @@ def test_the_http_transport_reports_failures_instead_of_raising(monkeypatch, fai
 
 def test_importing_ledger_files_twice_adds_nothing(spark, fleet, out_dir):
     file_text = f"007\r\n\n 8\t\n7\n+9\n{2**63}\n"
-    data_dir = fleet(ledger=[(1, 8), (2, 7)], host_files=[(5, 1, "ledger", at(0), file_text), (6, 1, "poll_log", at(0), "3")])
+    files = [(5, 1, "ledger", at(0), file_text), (6, 1, "poll_log", at(0), "3")]
+    data_dir = fleet(ledger=[(1, 8), (2, 7)], host_files=files)
     assert rows_of(ledger_import(spark, data_dir, out_dir)) == [(1, 7, False, 2), (1, 8, True, 1), (2, 7, True, 0)]
     ledger_import(spark, data_dir, out_dir)
     assert rows_of(Ledger(spark, out_dir).read()) == [(1, 7), (1, 8), (2, 7)]

@@ -7,7 +7,8 @@ import pytest
 
 from fleetbell import storage
 from fleetbell.plans import ingest
-from fleetbell.plans.alerts import keyword_alerts
+from fleetbell.plans.alerts import keyword_alerts, keyword_alerts_from_snapshots
+from fleetbell.plans.delivery import ledger_import
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sources.snapshots import Snapshots
 from fleetbell.sources.tables import SourceError, read_inbox, read_ledger, read_table
@@ -43,7 +44,8 @@ def test_loaded_tables_are_clean_and_can_be_polled(spark, fleet, out_dir):
     assert rows_of(ingest.message_tables_load(spark, data_dir, out_dir)) == report
 
     loaded = read_inbox(spark, out_dir)
-    assert rows_of(loaded.messages.drop("message_day")) == list(dict.fromkeys(rows_of(arrow_table("messages", tables["messages"]))))
+    sound = rows_of(arrow_table("messages", tables["messages"]))
+    assert rows_of(loaded.messages.drop("message_day")) == sorted(set(sound))
     assert rows_of(loaded.links) == sorted(set(tables["chat_message_join"]))
     assert (rows_of(loaded.chats), rows_of(loaded.handles)) == (tables["chats"], tables["handles"])
     folders = sorted(path.name for path in Path(out_dir, "messages.parquet").glob("message_day=*"))
@@ -54,8 +56,13 @@ def test_loaded_tables_are_clean_and_can_be_polled(spark, fleet, out_dir):
 
 
 def test_database_files_round_trip_and_stay_apart(spark, fleet, out_dir):
-    messages = [message(1, 0, "é😀\0\n", date_ns=2**63 - 1), message(2, None, None, received=0, handle=None), message(3, 0, "")]
-    first = inbox_file(messages, [(7, 1), (7, 1), (8, 1), (7, 9)], [(7, "chat7")], [(1, None)], "ALTER TABLE message ADD extra")
+    messages = [
+        message(1, 0, "é😀\0\n", date_ns=2**63 - 1),
+        message(2, None, None, received=0, handle=None),
+        message(3, 0, ""),
+    ]
+    links = [(7, 1), (7, 1), (8, 1), (7, 9)]
+    first = inbox_file(messages, links, [(7, "chat7")], [(1, None)], "ALTER TABLE message ADD extra")
     second = inbox_file([message(1, 5)])
     data_dir = fleet(store_snapshots=[(1, 4, at(0), first), (2, 4, at(0), second), (3, 4, at(0), b"")])
     ingest.snapshot_ingest(spark, data_dir, out_dir)
@@ -96,7 +103,8 @@ def test_broken_database_files_give_a_reason_and_no_rows(spark, fleet):
 def test_a_merge_marks_inserts_edits_and_deletions_and_is_all_or_nothing(spark, fleet, out_dir, monkeypatch):
     known = [message(1, -9, None), message(2, -9, "old"), message(3, 0), message(4, 1), message(1, -9, store=2)]
     seen = inbox_file([known[0], message(2, -9, None), message(5, -9, "new")])
-    data_dir = fleet(messages=known + known, store_snapshots=[(1, 1, at(0), seen), (2, 1, at(9), b"x"), (3, 2, at(9), None)])
+    snapshots = [(1, 1, at(0), seen), (2, 1, at(9), b"x"), (3, 2, at(9), None)]
+    data_dir = fleet(messages=known + known, store_snapshots=snapshots)
     expected = [
         (1, 1, "unchanged", date_ns(-9), None),
         (1, 2, "updated", date_ns(-9), None),
@@ -147,3 +155,17 @@ def test_logs_are_stored_once_and_files_without_text_are_reported(spark, fleet,
     assert spark.read.parquet(f"{out_dir}/poll_log/poll_day=2024-01-30").count() == 1
     assert values_of(spark.read.parquet(f"{out_dir}/poll_log_without_text"), "file_id") == [1]
     assert values_of(spark.read.parquet(f"{out_dir}/update_log_without_text"), "file_id") == [3]
+
+
+def test_a_machine_can_be_polled_from_its_raw_files(spark, tmp_path, out_dir):
+    machine = tmp_path / "uploads" / "store_id=17"
+    machine.mkdir(parents=True)
+    (machine / "inbox.db").write_bytes(inbox_file([message(1, -9), message(2, -9, handle=2)], handles=[(1, "grid")]))
+    (machine / "ledger.txt").write_bytes(b"0001\n\xc3")
+    (machine / "notes.txt").write_text("2")
+    data_dir = str(tmp_path / "tables")
+    for _ in range(2):
+        held = ingest.run_upload_job(spark, data_dir, uploads_dir=str(machine.parent))
+        assert rows_of(held) == [(17, "ledger", 1), (17, "snapshot", 1)]
+    ledger_import(spark, data_dir, out_dir)
+    assert rows_of(keyword_alerts_from_snapshots(spark, data_dir, out_dir), "store_id", "message_id") == [(17, 2)]

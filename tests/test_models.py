@@ -21,7 +21,8 @@ def sample_dir(data_root):
 
 
 def quality_report(out_dir):
-    return [json.loads(line) for path in Path(out_dir).glob("*/*/quality/*.json") for line in path.read_text().splitlines()]
+    paths = Path(out_dir).glob("*/*/quality/*.json")
+    return [json.loads(line) for path in paths for line in path.read_text().splitlines()]
 
 
 def with_verdicts(spark, data_dir, rows):
@@ -50,7 +51,8 @@ def test_later_verdicts_do_not_affect_scores(spark, fleet):
 
 def test_training_on_one_class_scores_everything_alike(spark, fleet):
     messages = [message(1, -20 * DAY, "power cut"), message(2, 0, "power cut"), message(3, 0, "lunch")]
-    first, second = values_of(outage_notice_classifier(spark, fleet(messages=messages, message_labels=[(1, 1, 1)])), "score")
+    data_dir = fleet(messages=messages, message_labels=[(1, 1, 1)])
+    first, second = values_of(outage_notice_classifier(spark, data_dir), "score")
     assert 0 <= first == second <= 1
 
 
@@ -68,7 +70,8 @@ def test_a_risk_does_not_depend_on_how_the_upgrade_ended(spark, fleet):
         return step(run_id, upgrade_output(f"{package} 1 -> 2") + rest, started=days * DAY, exit_code=exit_code)
 
     earlier = [run(n, "brittle" if n % 2 else "solid", -20, n % 2) for n in range(20)]
-    later = [run(20, "brittle", 0, 0), run(21, "brittle", 0, 1, "\nError: x"), run(22, "unseen", 0, None), run(23, "solid", 0, 1)]
+    later = [run(20, "brittle", 0, 0), run(21, "brittle", 0, 1, "\nError: x")]
+    later += [run(22, "unseen", 0, None), run(23, "solid", 0, 1)]
     risks = dict(rows_of(upgrade_failure_model(spark, fleet(command_runs=earlier + later))))
     assert 1 > risks[20] == risks[21] > risks[22] > risks[23] > 0
 
@@ -104,7 +107,9 @@ NOTICES = {
     "Gas maintenance in Elmfield on 2024-02-29 between 8:00 and 12:00": (
         ("gas", "planned", "Elmfield", "02-29 08:00", "02-29 12:00")
     ),
-    "Elmfield: water shut at 23:50.\r\nWe hope to reopen at 07:00.": ("water", "started", "Elmfield", "01-30 23:50", "01-31 07:00"),
+    "Elmfield: water shut at 23:50.\r\nWe hope to reopen at 07:00.": (
+        ("water", "started", "Elmfield", "01-30 23:50", "01-31 07:00")
+    ),
     "Elmfield is still offline. Work should end by 02:00.": ("network", "ongoing", "Elmfield", None, "02-01 02:00"),
     "The outage in Elmfield takes longer. Next update at 07:00.": ("unnamed", "ongoing", "Elmfield", None, None),
     "Power restored in Elmfield at 05:25. Ref 99:99": ("electricity", "restored", "Elmfield", None, "01-31 05:25"),
@@ -117,7 +122,9 @@ NOTICES = {
 def test_notices_give_their_utility_place_and_times(spark, fleet):
     messages = [message(number, 0, text, received=3 * DAY) for number, text in enumerate(NOTICES)]
     assert rows_of(notice_details_extract(spark, fleet(messages=messages + messages))) == [
-        (1, number, *details[:3], *map(local, details[3:])) for number, details in enumerate(NOTICES.values()) if details
+        (1, number, *details[:3], *map(local, details[3:]))
+        for number, details in enumerate(NOTICES.values())
+        if details
     ]
 
 

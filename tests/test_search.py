@@ -15,7 +15,8 @@ def report_text(out_dir, part):
 
 
 def test_every_match_is_listed_newest_first_once_per_chat(spark, fleet, out_dir):
-    found = message_search(spark, fleet(**edge_case_inbox()), out_dir, keywords="interrupted, SUPPLY ", interval="1 hour")
+    data_dir = fleet(**edge_case_inbox())
+    found = message_search(spark, data_dir, out_dir, keywords="interrupted, SUPPLY ", interval="1 hour")
     assert rows_of(found, "result_no", "message_id") == list(enumerate([13, 5, 5, 4, 4, 2, 11, 12, 1, 6], start=1))
     assert report_text(out_dir, "heading") == (
         f"Found 10 message(s) matching the criteria:\nKeywords: interrupted, SUPPLY\nTime Interval: 1 hour\n{RULE}\n"

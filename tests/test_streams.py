@@ -60,7 +60,7 @@ def test_alerts_do_not_depend_on_where_batches_end(spark, fleet, feed, out_dir):
     assert rows_of(job.ledger.read()) == rows_of(job.result(), "store_id", "message_id")
 
 
-def test_a_poll_waits_for_all_its_messages_and_remembers_earlier_winners(spark, fleet, feed, out_dir, monkeypatch, tmp_path):
+def test_a_poll_waits_for_its_messages_and_knows_earlier_winners(spark, fleet, feed, out_dir, monkeypatch, tmp_path):
     recorder = PostRecorder(tmp_path)
     job = AlertStream(spark, fleet(), out_dir, webhook_url=WEBHOOK, transport=recorder.transport())
     feed(job, messages=[message(1, 10)])
@@ -143,7 +143,7 @@ def test_deliveries_do_not_depend_on_which_stream_is_ahead(spark, feed, out_dir,
     posts = [(1, -1, 200), (1, 5, 503), (1, 9.9, 204), (1, 20, 200), (2, HOUR, 200), (3, HOUR + 1, 200), (9, DAY, 200)]
     rows = {
         "messages": [message(1, 0), message(1, 0), message(2, 0), message(3, 0), message(4, DAY)],
-        "delivery_attempts": [(n, 1, message_id, at(sent), status) for n, (message_id, sent, status) in enumerate(posts)],
+        "delivery_attempts": [(n, 1, alert, at(sent), status) for n, (alert, sent, status) in enumerate(posts)],
     }
     for name in order:
         feed(job, **{"messages": [], "delivery_attempts": [], name: rows[name]})

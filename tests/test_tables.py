@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -55,3 +56,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert storage.shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(cluster())
+
+
+def test_a_batch_removes_its_own_intermediate_tables_only(spark):
+    def files_of(rows):
+        return [Path(urlsplit(name).path) for name in rows.inputFiles()]
+
+    earlier = files_of(storage.materialize(spark.range(1)))
+    with storage.batch_scratch(spark):
+        inside = files_of(storage.materialize(spark.range(1)))
+    assert {path.exists() for path in earlier} == {True}
+    assert {path.exists() for path in inside} == {False}
