@@ -1,10 +1,9 @@
 """Inbox dates, poll times, lookback cutoffs and local wall-clock time."""
 
 import functools
-import zoneinfo
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbell.functions.columns import ColumnOrName, captured, column, quotient
@@ -19,6 +18,8 @@ MICROS_PER_SECOND = 1_000_000
 _EARLIEST_NS, _LATEST_NS = -(2**63), 2**63 - 1
 # Reaches back past every date that 64 bits of nanoseconds can hold, without overflowing a Spark date.
 _ALL_HISTORY_MONTHS = 12 * 10_000
+# IANA names that Spark understands although the JVM does not list them.
+_FIXED_OFFSET_ZONES = ["EST", "HST", "MST", "GMT+0", "GMT-0"]
 
 
 def instant(moment: datetime) -> Column:
@@ -101,8 +102,10 @@ def zone_or(name: ColumnOrName, fallback: str) -> Column:
 
 @functools.cache
 def _zone_names() -> list[str]:
-    # Entries of the zone database that the JVM does not load.
-    return sorted(zoneinfo.available_timezones() - {"Factory", "ROC", "localtime"})
+    """The IANA names as the JVM knows them, since it is the JVM that converts the times."""
+    listed = SparkSession.active().sql("SELECT reflect('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
+    regions = (name for name in listed.strip("[]").split(", ") if not name.startswith("SystemV/"))
+    return sorted({*regions, *_FIXED_OFFSET_ZONES})
 
 
 def _floor_seconds(moment: ColumnOrName, seconds: int | Column) -> Column:

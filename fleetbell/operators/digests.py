@@ -8,6 +8,7 @@ from fleetbell.functions.rendering import digest_text
 from fleetbell.functions.sections import ITEM_PATTERN, counted_section, is_header, section_text, watch_flag
 from fleetbell.functions.text import split_lines
 from fleetbell.functions.times import utc_day
+from fleetbell.operators.ordered import first_per
 
 _STEP_COLUMNS = ["run_id", "store_id", "started_at", "ended_at", "exit_code"]
 
@@ -41,6 +42,16 @@ def digest_sections(runs: DataFrame, strict: bool = True) -> DataFrame:
     )
 
 
+def logged_sections(steps: DataFrame) -> DataFrame:
+    """The ``section`` of each upgrade in the steps read from update logs, by store and local start.
+
+    Logs are uploaded again and again, and may be torn off inside a step, so the longest copy counts.
+    """
+    upgrades = steps.where(F.col("step").rlike(r"(\A| )upgrade\z") & is_header("output"))
+    copies = upgrades.select("store_id", "started_local", section_text(counted_section("output")).alias("section"))
+    return first_per(copies, ["store_id", "started_local"], F.length("section").desc(), F.asc("section"))
+
+
 def render_digests(sections: DataFrame, watch_term: str, title: str, note: str) -> DataFrame:
     """Add ``watched`` and the notification's ``body`` to rows with a ``section``."""
     flagged = sections.withColumn("watched", watch_flag("section", watch_term))

@@ -11,7 +11,8 @@ from fleetbell.operators.ordered import first_per
 from fleetbell.sinks.outbox import DigestOutbox, Outbox, require_webhook
 from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import HTTP, Transport, accept_all
-from fleetbell.sources.tables import read_runs
+from fleetbell.sources.host_files import logged_steps
+from fleetbell.sources.tables import read_runs, read_table
 from fleetbell.storage import run_together, scratch_folder
 
 
@@ -46,6 +47,26 @@ def upgrade_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_digest_job(spark, data_dir, out_dir, webhook_url=defaults.TRIAL_WEBHOOK, transport=accept_all)
 
 
+def upgrade_digest_from_logs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    watch_term: str = defaults.WATCH_TERM,
+    title: str = defaults.DIGEST_TITLE,
+    note: str = defaults.WATCH_NOTE,
+    webhook_url: str | None = None,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Make the digests of the machines that upload only their update job's raw log, each upgrade once."""
+    folder = f"{out_dir or scratch_folder(spark)}/log_digests"
+    outbox = Outbox(spark, folder, "store_id bigint, started_local string", webhook_url)
+    sections = digests.logged_sections(logged_steps(read_table(spark, data_dir, "host_files")))
+    stored = outbox.store(digests.render_digests(sections, watch_term, title, note))
+    outbox.deliver(transport)
+    return stored
+
+
 def digest_audit_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = True
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 -- uses: match_senders
 WITH wins AS (
-    SELECT store_id, message_id, sender, to_timestamp((epoch_us(sent_at) // 1800000000 + ahead) * 1800) AS poll_at
+    SELECT store_id, message_id, sender, to_timestamp((floor(epoch(sent_at) / 1800) + ahead) * 1800) AS poll_at
     FROM (SELECT *, unnest([1, 2]) AS ahead FROM match_senders WHERE date_ns IS NOT NULL)
     QUALIFY row_number() OVER (PARTITION BY store_id, sender, poll_at ORDER BY date_ns DESC, message_id DESC) = 1
 )

@@ -8,6 +8,8 @@ SETTINGS = {
     # Joins on a hot store, sender or package are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark records only an average block size, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Parquet keeps minimum and maximum statistics for this timestamp type only.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every column expression makes plans slow to build.

@@ -75,7 +75,7 @@ def _message(dice, message_id):
         store=dice.choice(STORES),
         handle=dice.choice([None, 0, 1, 1, 1, 2, 3, 4, 5]),
         service=dice.choice(["SMS", "sms", None]),
-        date_ns=dice.choice([*[date_ns(sent)] * 20, date_ns(sent) + 1, None, 0, -1_500_000_000, 2**62]),
+        date_ns=dice.choice([*[date_ns(sent)] * 20, date_ns(sent) + 1, None, 0, -1_500_000_000, 2**63 - 1, -(2**63)]),
         is_from_me=dice.choice([*[0] * 12, 1, 2, None]),
     )
 

@@ -9,9 +9,9 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """The session's zone is deliberately far from UTC, since no result may depend on it."""
+    """Retries a failed task once, and has a zone far from UTC, since no result may depend on that."""
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",

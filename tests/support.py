@@ -3,7 +3,6 @@
 import json
 import sqlite3
 import uuid
-from collections import Counter
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -11,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from fleetbell.defaults import AS_OF
 from fleetbell.sources.schemas import SCHEMAS
@@ -163,16 +163,13 @@ def values_of(table, column):
 
 
 def assert_same_rows(actual, expected):
-    """Equal columns and equal rows in any order; floating-point numbers to eight digits."""
+    """Equal columns and equal rows in any order; floating-point numbers to nine digits."""
 
-    def comparable(value):
-        if isinstance(value, float):
-            return float(f"{value:.8g}") if abs(value) > 1e-7 else 0.0
-        return tuple(value) if isinstance(value, list) else value
+    def wanted(value):
+        return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
 
     assert actual.column_names == expected.column_names
-    got, wanted = (Counter(tuple(map(comparable, row)) for row in rows_of(table)) for table in (actual, expected))
-    assert (got - wanted, wanted - got) == (Counter(), Counter())
+    assert rows_of(actual) == [tuple(map(wanted, row)) for row in rows_of(expected)]
 
 
 @contextmanager

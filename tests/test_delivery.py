@@ -1,6 +1,7 @@
 """Redelivery, the HTTP transport, and the upkeep of the ledger."""
 
 import json
+import os
 import urllib.error
 import urllib.request
 from contextlib import nullcontext
@@ -37,6 +38,21 @@ def test_a_restart_posts_only_what_has_no_success_receipt(spark, fleet, out_dir,
     assert [json.loads(post["payload"]) for post in recorder.posts() if post["item"] == "1/1"] == [{"text": ""}] * 2
 
 
+def test_a_task_that_is_lost_after_posting_posts_again_under_the_same_key(spark, fleet, out_dir, tmp_path):
+    data_dir, recorder = fleet(messages=[message(1, 0)], stores=[store(1)], ledger=[(1, 1)]), PostRecorder(tmp_path)
+    lost_once = tmp_path / "lost"
+
+    def die_the_first_time(post):
+        if lost_once.exists():
+            return 200
+        lost_once.touch()
+        os._exit(1)
+
+    states = run_redelivery_job(spark, data_dir, out_dir, transport=recorder.transport(die_the_first_time))
+    assert values_of(states, "state") == ["delivered"]
+    assert [post["item"] for post in recorder.posts()] == ["1/1", "1/1"]
+
+
 def test_the_http_transport_posts_json(monkeypatch):
     requests = []
 

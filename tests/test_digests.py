@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from fleetbell.plans.digests import digest_audit_log, fleet_daily_digest, run_digest_job
-from tests.support import WEBHOOK, PostRecorder, rows_of, step, upgrade_output, values_of
+from fleetbell.plans.digests import digest_audit_log, fleet_daily_digest, run_digest_job, upgrade_digest_from_logs
+from tests.support import WEBHOOK, PostRecorder, at, rows_of, step, upgrade_output, values_of
 
 PHP, LIB = upgrade_output("php 1 -> 2"), upgrade_output('lib "1"\t\\ -> 2\r')
 
@@ -58,6 +58,25 @@ def test_the_audit_is_corrected_when_an_upgrade_step_comes_late(spark, fleet, ou
     assert values_of(spark.read.parquet(f"{out_dir}/digest_audit"), "outcome") == ["sent", "skipped"]
 
 
+def test_overlapping_and_torn_logs_give_one_whole_digest_per_upgrade(spark, fleet, out_dir):
+    listed = upgrade_output("lib 1 -> 2", "php 1 -> 2")
+    log = "\n".join(
+        [
+            *("2024-01-29 09:00:00 - Starting update", PHP),
+            *("2024-01-29 09:00:05 - Starting package upgrade", listed, "  1 -> 2"),
+            *("2024-01-30 09:00:05 - Starting upgrade", "Nothing to do"),
+        ]
+    )
+    torn = log[: log.index("lib 1")]
+    texts = [(1, torn), (1, log), (1, log), (2, torn), (3, None)]
+    data_dir = fleet(host_files=[(n, store, "update_log", at(0), text) for n, (store, text) in enumerate(texts)])
+    assert rows_of(upgrade_digest_from_logs(spark, data_dir, out_dir).drop("body")) == [
+        (1, "2024-01-29 09:00:05", listed, True),
+        (2, "2024-01-29 09:00:05", listed.splitlines()[0], False),
+    ]
+    assert upgrade_digest_from_logs(spark, data_dir, out_dir).isEmpty()
+
+
 def test_a_webhook_is_required(spark, data_dir, out_dir):
     with pytest.raises(ValueError, match="webhook"):
         run_digest_job(spark, data_dir, out_dir, webhook_url="")

@@ -50,6 +50,8 @@ def test_local_time_follows_the_given_zone_only(check):
         (datetime(2024, 7, 1, tzinfo=UTC), "America/Denver"): "2024-06-30 18:00:00",
         # The clocks of the test session's own zone skip this time.
         (datetime(2024, 3, 10, 2, 30, 0, 999_999, tzinfo=UTC), "UTC"): "2024-03-10 02:30:00",
+        (at(0), "EST"): "2024-01-30 19:00:00",
+        (at(0), "GMT-0"): "2024-01-31 00:00:00",
         (at(0), "Nowhere/Unset"): "2024-01-31 09:00:00",
         (at(0), "+01:00"): "2024-01-31 09:00:00",
         (at(0), None): "2024-01-31 09:00:00",
