@@ -10,7 +10,7 @@ from fleetbell.functions.keywords import contains_any
 from fleetbell.functions.times import NANOS_PER_SECOND, decode_timestamp, floor_time, seconds_between
 from fleetbell.interval import Interval
 from fleetbell.operators.joins import thin_out
-from fleetbell.operators.messages import inbound_hits, is_match, once_each, with_handle
+from fleetbell.operators.messages import distinct_links, inbound_hits, is_match, once_each, with_handle
 from fleetbell.operators.ordered import Nearest, scan_groups
 from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, LINK_KEY, MESSAGE_KEY
 from fleetbell.storage import materialize
@@ -25,7 +25,7 @@ def surrounding_messages(messages: DataFrame, links: DataFrame, keywords: Sequen
     """
     dated = messages.where("date_ns IS NOT NULL").select(*MESSAGE_KEY, "date_ns", is_match(keywords).alias("is_match"))
     conversations = scan_groups(
-        once_each(dated).join(links.select(*LINK_KEY).distinct(), MESSAGE_KEY),
+        once_each(dated).join(distinct_links(links), MESSAGE_KEY),
         CHAT_KEY,
         _MESSAGE_ORDER,
         previous_id=Nearest("message_id"),

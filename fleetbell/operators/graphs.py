@@ -4,18 +4,22 @@ Every pass writes its result to shared storage, so plans stay short and a lost e
 the pass under way. No number of passes is assumed: both algorithms run until they are done.
 """
 
-from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetbell.operators.joins import lookup
 from fleetbell.storage import materialize
 
 MAX_EDGES_PER_TASK = 200_000
 
-_WAYS_SCHEMA = "graph string, node string, goal string, hops int, next_node string"
+_WAYS = pa.schema({"graph": "string", "node": "string", "goal": "string", "hops": "int32", "next_node": "string"})
+_ROWS_PER_BATCH = 10_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -48,7 +52,8 @@ def shortest_ways(edges: DataFrame, goals: DataFrame, max_edges_per_task: int =
     """
     sizes = edges.groupBy("graph").agg((F.count("*") <= max_edges_per_task).alias("small"))
     graphs = lookup(edges, goals.join(sizes, "graph"), ["graph"], "inner")
-    ways = graphs.where("small").drop("small").groupBy("graph").applyInArrow(_search_in_task, _WAYS_SCHEMA)
+    small = graphs.where("small").repartition("graph").sortWithinPartitions("graph")
+    ways = small.mapInArrow(_search_in_task, from_arrow_schema(_WAYS))
     if sizes.where("NOT small").isEmpty():
         return ways
     return ways.unionByName(_search_by_joins(materialize(graphs.where("NOT small"))))
@@ -74,12 +79,21 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("is_child = 1 AND links > 1").isEmpty()
 
 
-def _search_in_task(edges: pa.Table) -> pa.Table:
-    graph, goal = edges["graph"][0].as_py(), edges["goal"][0].as_py()
-    sources, targets = edges["source"].to_pylist(), edges["target"].to_pylist()
-    leading_to = defaultdict(list)
-    for source, target in zip(sources, targets):
-        leading_to[target].append(source)
+def _search_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search a task's graphs one after another; their edges arrive sorted by graph."""
+    edges = (edge for batch in batches for edge in batch.to_pylist())
+    graphs = groupby(edges, itemgetter("graph", "goal"))
+    ways = (way for (graph, goal), own_edges in graphs for way in _ways_to_goal(graph, goal, own_edges))
+    while rows := list(islice(ways, _ROWS_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(rows, _WAYS)
+
+
+def _ways_to_goal(graph: str, goal: str, edges: Iterable[dict]) -> Iterator[dict]:
+    """Breadth-first search backwards from the goal."""
+    leading_to = {goal: []}
+    for edge in edges:
+        leading_to.setdefault(edge["source"], [])
+        leading_to.setdefault(edge["target"], []).append(edge["source"])
 
     hops, next_node, frontier = {goal: 0}, {}, [goal]
     while frontier:
@@ -90,16 +104,8 @@ def _search_in_task(edges: pa.Table) -> pa.Table:
                     hops[source], next_node[source] = hops[stop] + 1, stop
                     frontier.append(source)
 
-    nodes = sorted({*sources, *targets})
-    return pa.table(
-        {
-            "graph": [graph] * len(nodes),
-            "node": nodes,
-            "goal": [goal] * len(nodes),
-            "hops": pa.array(map(hops.get, nodes), pa.int32()),
-            "next_node": pa.array(map(next_node.get, nodes), pa.string()),
-        }
-    )
+    for node in leading_to:
+        yield {"graph": graph, "node": node, "goal": goal, "hops": hops.get(node), "next_node": next_node.get(node)}
 
 
 def _search_by_joins(edges: DataFrame) -> DataFrame:

@@ -75,14 +75,23 @@ def find_matches(messages: DataFrame, keywords: Sequence[str]) -> DataFrame:
     return once_each(inbound_hits(messages, keywords))
 
 
+def distinct_links(links: DataFrame) -> DataFrame:
+    """Each link between a message and a chat, once."""
+    return links.select(*LINK_KEY).distinct()
+
+
 def join_membership(messages: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``chat_id``: one row per chat a message is linked to, or one row with null if there is none."""
-    return messages.join(links.select(*LINK_KEY).distinct(), MESSAGE_KEY, "left")
+    """One row per message and link, or one row with null ``chat_id`` if it has none. Links must be distinct."""
+    return messages.join(links, MESSAGE_KEY, "left")
 
 
-def join_chat(messages: DataFrame, chats: DataFrame) -> DataFrame:
-    """Add ``chat_identifier``, null where the chat is missing."""
-    return messages.join(chats.select(*CHAT_KEY, "chat_identifier"), CHAT_KEY, "left")
+def join_chat(links: DataFrame, chats: DataFrame) -> DataFrame:
+    """Add ``chat_identifier``, null where the chat is missing.
+
+    Do this before the links meet their messages. Texts then stay out of this shuffle, and a store's
+    unlinked messages do not pile up under a null chat.
+    """
+    return links.join(chats.select(*CHAT_KEY, "chat_identifier"), CHAT_KEY, "left")
 
 
 def join_handle(messages: DataFrame, handles: DataFrame) -> DataFrame:
@@ -95,7 +104,7 @@ def history_with_senders(inbox: Inbox) -> DataFrame:
 
     All three lookup tables grow with the fleet, so none is hinted for broadcast.
     """
-    linked = join_chat(join_membership(once_each(inbox.messages), inbox.links), inbox.chats)
+    linked = join_membership(once_each(inbox.messages), join_chat(distinct_links(inbox.links), inbox.chats))
     return _name_sender(join_handle(linked, inbox.handles))
 
 
@@ -109,7 +118,7 @@ def with_senders(messages: DataFrame, inbox: Inbox, *kept: str, every_chat: bool
     selected = materialize(join_handle(messages, inbox.handles).select(*MESSAGE_KEY, *kept, "uncanonicalized_id"))
     needs_chat = F.lit(True) if every_chat else F.isnull("uncanonicalized_id")
     links = thin_out(inbox.links, selected.where(needs_chat), MESSAGE_KEY)
-    linked = join_chat(join_membership(selected.where(needs_chat), links), inbox.chats)
+    linked = join_membership(selected.where(needs_chat), join_chat(distinct_links(links), inbox.chats))
     return _name_sender(selected.where(~needs_chat).unionByName(linked, allowMissingColumns=True))
 
 

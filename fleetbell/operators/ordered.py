@@ -1,7 +1,7 @@
 """First rows, running sums and nearest neighbours within groups of any size.
 
 A plain window sends a whole group to one task, which does not do for a gateway store that holds a
-third of all rows. :func:`scan_groups` cuts such a group into slices of about one partition each, runs
+third of all rows. :func:`scan_groups` cuts such a group into slices smaller than a partition, runs
 the window per slice, and carries a one-row summary of every slice into the others. The cuts come
 from a sample of the rows, so bursts and tied dates are split as well. They decide only how the work
 is spread: the result is the same wherever they fall.
@@ -20,7 +20,9 @@ from fleetbell.storage import materialize
 MIN_SLICE_ROWS_SETTING = "spark.fleetbell.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
-_SAMPLES_PER_SLICE = 32
+# Slices are dealt to partitions by hash, which evens out only if each partition gets several.
+_SLICES_PER_PARTITION = 4
+_SAMPLES_PER_SLICE = 16
 
 
 @dataclass(frozen=True)
@@ -137,17 +139,17 @@ def _window(keys: Sequence[str], order: Sequence[str], later: bool) -> WindowSpe
 def _slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """``rows`` with ``_slice`` and ``_was_cut``, or None if every group fits into one slice."""
     spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     row_count = rows.count()
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(min_slice_rows, row_count // partitions, 1)
+    slice_rows = max(min_slice_rows, row_count // slices, 1)
     if row_count <= slice_rows:
         return None
 
     place = F.struct(*order)
     stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    # The limit bounds the sample, and with it the cuts to twice the number of partitions.
-    sample = rows.select(*keys, place.alias("_place")).sample(stride / slice_rows, 0).limit(2 * stride * partitions)
+    # The limit bounds the sample, and with it the cuts, by a multiple of the number of partitions.
+    sample = rows.select(*keys, place.alias("_place")).sample(stride / slice_rows, 0).limit(2 * stride * slices)
     every_stride = F.filter(F.sort_array(F.collect_list("_place")), lambda _, index: (index + 1) % stride == 0)
     cuts = sample.groupBy(*keys).agg(every_stride.alias("_cuts")).where(F.size("_cuts") > 0).toArrow()
     if not cuts.num_rows:

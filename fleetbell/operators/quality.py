@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from fleetbell.functions.times import MICROS_PER_SECOND, decode_timestamp, micros_between, utc_day
 from fleetbell.interval import Interval
 from fleetbell.operators.joins import lookup
-from fleetbell.operators.messages import once_each
-from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, LINK_KEY, MESSAGE_DAY, MESSAGE_KEY
+from fleetbell.operators.messages import distinct_links, once_each
+from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, MESSAGE_DAY, MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
 
 # A sender's clock may run ahead by this much before a message's date is disbelieved.
@@ -42,7 +42,7 @@ def audit_links(inbox: Inbox) -> DataFrame:
     """Per store, counts of the missing or ambiguous links that cost a message its sender or double it."""
     chats = inbox.chats.select(*CHAT_KEY, F.isnotnull("chat_identifier").alias("chat_named"))
     handles = inbox.handles.select(*HANDLE_KEY, F.isnotnull("uncanonicalized_id").alias("handle_named"))
-    links = inbox.links.select(*LINK_KEY).distinct().join(chats, CHAT_KEY, "left")
+    links = distinct_links(inbox.links).join(chats, CHAT_KEY, "left")
     messages = once_each(inbox.messages).join(handles, HANDLE_KEY, "left")
 
     link_facts = links.selectExpr(

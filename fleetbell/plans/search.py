@@ -20,7 +20,7 @@ from fleetbell.sinks.reports import write_report_heading, write_text_report
 from fleetbell.sinks.tables import append_new
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import read_inbox, read_table, read_tables
-from fleetbell.storage import run_together, scratch_folder
+from fleetbell.storage import materialize, run_together, scratch_folder
 
 
 def message_search(
@@ -39,7 +39,7 @@ def message_search(
     """
     lookback, typed = Interval.parse(interval), split_keywords(keywords)
     found = search.search(read_inbox(spark, data_dir), typed, lookback, search_at)
-    results = project_messages(found, zone, "chat_id", "result_no")
+    results = materialize(project_messages(found, zone, "chat_id", "result_no"))
     report = f"{out_dir or scratch_folder(spark)}/search-{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     run_together(
         spark,

@@ -61,14 +61,15 @@ def lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with each chat it is linked to."""
-    links = read_table(spark, data_dir, "chat_message_join")
-    return messages.join_membership(_messages(spark, data_dir), links).select(*MESSAGE_KEY, "chat_id")
+    linked = messages.join_membership(_messages(spark, data_dir), _links(spark, data_dir))
+    return linked.select(*MESSAGE_KEY, "chat_id")
 
 
 def join_chat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message with the identifier of each chat it is linked to."""
-    named = messages.join_chat(join_membership(spark, data_dir), read_table(spark, data_dir, "chats"))
-    return named.select(*MESSAGE_KEY, "chat_id", "chat_identifier")
+    named = messages.join_chat(_links(spark, data_dir), read_table(spark, data_dir, "chats"))
+    linked = messages.join_membership(_messages(spark, data_dir), named)
+    return linked.select(*MESSAGE_KEY, "chat_id", "chat_identifier")
 
 
 def join_handle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +220,10 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.once_each(read_table(spark, data_dir, "messages"))
 
 
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return messages.distinct_links(read_table(spark, data_dir, "chat_message_join"))
+
+
 def _candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = read_inbox(spark, data_dir)
     return alerts.poll_candidates(inbox, defaults.OUTAGE_KEYWORDS, defaults.LOOKBACK, defaults.AS_OF)

@@ -43,7 +43,7 @@ class HttpTransport:
             if urllib.parse.urlsplit(post.url).scheme not in ("http", "https"):
                 return None
             request = urllib.request.Request(post.url, post.payload.encode(), headers, method="POST")
-            with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            with urllib.request.build_opener(_NoRedirects).open(request, timeout=self.timeout_seconds) as response:
                 return response.status
         except urllib.error.HTTPError as refusal:
             return refusal.code
@@ -51,6 +51,13 @@ class HttpTransport:
             return None
 
 
+class _NoRedirects(urllib.request.HTTPRedirectHandler):
+    """urllib follows a redirect with a GET that has no body, whose success would pass for a delivery."""
+
+    def redirect_request(self, *arguments: object) -> None:
+        return None
+
+
 HTTP = HttpTransport()
 
 

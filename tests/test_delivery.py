@@ -1,11 +1,11 @@
 """Redelivery, the HTTP transport, and the upkeep of the ledger."""
 
+import io
 import json
 import os
 import urllib.error
 import urllib.request
-from contextlib import nullcontext
-from types import SimpleNamespace
+import urllib.response
 
 import pytest
 
@@ -53,35 +53,36 @@ def test_a_task_that_is_lost_after_posting_posts_again_under_the_same_key(spark,
     assert [post["item"] for post in recorder.posts()] == ["1/1", "1/1"]
 
 
-def test_the_http_transport_posts_json(monkeypatch):
+@pytest.mark.parametrize("status", [204, 302, 429])
+def test_the_http_transport_posts_json_once_and_reports_the_status(monkeypatch, status):
     requests = []
 
-    def accept(request, timeout):
+    def answer(handler, request):
         requests.append(request)
-        return nullcontext(SimpleNamespace(status=204))
+        response = urllib.response.addinfourl(io.BytesIO(), {"location": f"{WEBHOOK}/moved"}, WEBHOOK, status)
+        response.msg = "made up"
+        return response
 
-    monkeypatch.setattr(urllib.request, "urlopen", accept)
-    assert HttpTransport()(Post("1/2", WEBHOOK, '{"text":"é"}', 1)) == 204
-    assert HttpTransport()(Post("1/2", "file:///etc/hostname", "{}", 1)) is None
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", answer)
+    assert HttpTransport()(Post("1/2", WEBHOOK, '{"text":"é"}', 1)) == status
     (request,) = requests
     assert (request.method, request.full_url, request.data) == ("POST", WEBHOOK, '{"text":"é"}'.encode())
     assert request.headers == {"Content-type": "application/json", "Idempotency-key": "1/2"}
 
 
-@pytest.mark.parametrize(
-    ("failure", "status"),
-    [
-        (urllib.error.HTTPError(WEBHOOK, 429, "slow down", None, None), 429),
-        (urllib.error.URLError("no route"), None),
-        (TimeoutError(), None),
-    ],
-)
-def test_the_http_transport_reports_failures_instead_of_raising(monkeypatch, failure, status):
-    def fail(request, timeout):
+@pytest.mark.parametrize("failure", [urllib.error.URLError("no route"), TimeoutError()])
+def test_the_http_transport_reports_silence_instead_of_raising(monkeypatch, failure):
+    def fail(handler, request):
         raise failure
 
-    monkeypatch.setattr(urllib.request, "urlopen", fail)
-    assert HttpTransport(retry_pause_seconds=0)(Post("1/2", WEBHOOK, "{}", 2)) == status
+    monkeypatch.setattr(urllib.request.HTTPSHandler, "https_open", fail)
+    assert HttpTransport(retry_pause_seconds=0)(Post("1/2", WEBHOOK, "{}", 2)) is None
+
+
+def test_the_http_transport_opens_no_other_kind_of_address(spark, fleet, out_dir):
+    data_dir = fleet(messages=[message(1, 0)], stores=[store(1, webhook_url=f"file://{__file__}")], ledger=[(1, 1)])
+    run_redelivery_job(spark, data_dir, out_dir, max_tries=1)
+    assert values_of(spark.read.parquet(f"{out_dir}/redelivery/receipts"), "http_status") == [None]
 
 
 def test_importing_ledger_files_twice_adds_nothing(spark, fleet, out_dir):
