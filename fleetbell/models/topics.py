@@ -1,16 +1,16 @@
 """Discovering the kinds of text that trigger alerts."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.text import ascii_lower
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.storage import materialize
 
-# Words by which a topic, once found, is given a readable kind. They play no part in the clustering.
+# Words by which a topic, once found, is given a readable kind. They do not steer the clustering.
 KIND_CUES = {
     "all_clear": {"restored"},
     "bill": {"bill", "invoice"},
@@ -22,6 +22,7 @@ KIND_CUES = {
 _VOCABULARY_SIZE = 4_096
 _SHOWN_TERMS = 6
 _MAX_ITERATIONS = 10
+_SEEDING_ROWS = 20_000
 
 
 def assign_topics(matches: DataFrame, topics: int) -> DataFrame:
@@ -31,22 +32,14 @@ def assign_topics(matches: DataFrame, topics: int) -> DataFrame:
     so copies of one wording stay together whatever places and causes they name. The model is bounded by
     the number of topics times the vocabulary, which is the most common words.
     """
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english")).difference(*KIND_CUES.values())
-    words = F.array_except(
-        F.regexp_extract_all(ascii_lower("text"), F.lit(r"\p{L}{3,}"), 0),
-        F.split(F.lit(" ".join(sorted(stop_words))), " "),
-    )
-    worded = materialize(matches.select(*MESSAGE_KEY, words.alias("words")))
-    counted = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in counted.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE)]
+    worded = materialize(matches.select(*MESSAGE_KEY, _telling_words().alias("words")))
+    wordings = materialize(worded.groupBy("words").count())
+    uses = wordings.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("count").alias("uses"))
+    vocabulary = [row.word for row in uses.orderBy(F.desc("uses"), "word").take(_VOCABULARY_SIZE)]
 
     if vocabulary:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts")
-        vectors = Normalizer(inputCol="counts", outputCol="features").transform(vectorizer.transform(worded))
-        # Only the row solver copes with fewer distinct wordings than topics.
-        k_means = KMeans(k=topics, seed=1, maxIter=_MAX_ITERATIONS, solver="row", predictionCol="topic_id")
-        model = k_means.fit(vectors)
-        assigned, centres = model.transform(vectors), model.clusterCenters()
+        model = _fit(_as_vectors(wordings, vocabulary), worded.count(), topics)
+        assigned, centres = model.transform(_as_vectors(worded, vocabulary)), model.clusterCenters()
     else:
         assigned, centres = worded.withColumn("topic_id", F.lit(0)), [np.zeros(0)]
 
@@ -59,6 +52,30 @@ def assign_topics(matches: DataFrame, topics: int) -> DataFrame:
     )
 
 
+def _telling_words() -> Column:
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english")).difference(*KIND_CUES.values())
+    words = F.regexp_extract_all(ascii_lower("text"), F.lit(r"\p{L}{3,}"), 0)
+    return F.array_except(words, F.split(F.lit(" ".join(sorted(stop_words))), " "))
+
+
+def _as_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present")
+    return Normalizer(inputCol="present", outputCol="features").transform(vectorizer.transform(rows))
+
+
+def _fit(wordings: DataFrame, all_matches: int, topics: int) -> KMeansModel:
+    """Fit on the distinct wordings, weighted by their ``count``, which are far fewer than the matches.
+
+    The first centres are drawn without regard to weights, so a frequent wording is shared out over
+    several rows. Only the row solver copes with fewer distinct wordings than topics.
+    """
+    shares = F.ceil(F.col("count") / all_matches * _SEEDING_ROWS).cast("int")
+    weighted = wordings.withColumn("weight", F.explode(F.array_repeat(F.col("count") / shares, shares)))
+    return KMeans(
+        k=topics, seed=1, maxIter=_MAX_ITERATIONS, solver="row", weightCol="weight", predictionCol="topic_id"
+    ).fit(weighted)
+
+
 def _describe(centre: np.ndarray, vocabulary: list[str]) -> tuple[str, str]:
     """A topic's heaviest terms, and the first kind whose cues weigh over half as much as its heaviest term."""
     weights = {word: weight for word, weight in zip(vocabulary, centre) if weight > 0}

@@ -1,6 +1,7 @@
 """Fleet-wide figures on the messages that arrive: hits, reach, wordings and delays."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from fleetbell.interval import SECONDS_PER_UNIT
 from fleetbell.operators.messages import inbound_hits, inbound_only
 from fleetbell.sources.schemas import MESSAGE_KEY
 
+SKETCH_SCHEMA = "keyword string, received_day date, sketch binary"
+
 # 2^14 registers give a standard error of 0.8% in at most 16 KB per sketch.
 _SKETCH_PRECISION = 14
 # Quantiles are off by at most one rank in this many.
@@ -65,6 +68,12 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
     )
 
 
+def reach_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The ``stores`` each keyword reached in any range of days, from the sketches alone."""
+    in_range = sketches.where(F.col("received_day").between(first_day, last_day))
+    return in_range.groupBy("keyword").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("stores"))
+
+
 def shared_notices(matches: DataFrame, min_stores: int) -> DataFrame:
     """One row per day and wording that reached at least ``min_stores`` stores, with its earliest text."""
     worded = matches.withColumns({"received_day": utc_day("received_at"), "template": template("text")})

@@ -43,7 +43,7 @@ def outage_reach_approx(
     can be estimated from them without the messages.
     """
     path = f"{out_dir or scratch_folder(spark)}/reach_sketches"
-    sketches = VersionedTable(spark, path, "keyword string, received_day date, sketch binary", traffic.combine_sketches)
+    sketches = VersionedTable(spark, path, traffic.SKETCH_SCHEMA, traffic.combine_sketches)
     sketches.merge(traffic.reach_sketches(read_table(spark, data_dir, "messages"), keywords))
     return traffic.estimate_reach(sketches.read())
 

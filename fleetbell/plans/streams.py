@@ -1,8 +1,9 @@
 """Running the stream jobs with the standard settings, for use from a scheduler.
 
 With ``arrivals_dir``, a job handles the files that have arrived there since its last start on the same
-``out_dir``, and stops. Without it, the job is fed the stored history in ``data_dir``. Either way it returns
-its table as it then stands. For other settings, or to run without stopping, use the classes themselves.
+``out_dir``, and stops. Without it, the job is fed the stored history in ``data_dir`` through the folder
+``out_dir/arrivals``, where live files can then follow. Either way it returns its table as it then stands.
+For other settings, or to run without stopping, use the classes themselves.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -37,6 +37,9 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def finish(self) -> None:
+        """Release whatever the job holds back in wait for later rows; most hold back nothing."""
+
     def start(self, arrivals_dir: str, every: Interval | None = None) -> list[StreamingQuery]:
         """Look for new files ``every`` so often until stopped; by default, handle what is there and end."""
         trigger = {"processingTime": str(every)} if every else {"availableNow": True}
@@ -57,12 +60,14 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def backfill(self, data_dir: str, batches: int = BACKFILL_BATCHES) -> None:
+    def backfill(self, data_dir: str, arrivals_dir: str | None = None, batches: int = BACKFILL_BATCHES) -> None:
         """Feed the job stored tables, whole and in order of arrival, in batches of about equal size.
 
         A batch is written completely before the job is started on it, so no row overtakes an earlier one.
+        A checkpoint is tied to one folder, so the batches go where live files will arrive afterwards; by
+        default, that is ``out_dir/arrivals``.
         """
-        arrivals_dir = f"{self.out_dir}/arrivals"
+        arrivals_dir = arrivals_dir or f"{self.out_dir}/arrivals"
         history = {name: read_table(self.spark, data_dir, name) for name in self.tables}
         leading = self.tables[0]
         for span in time_ranges(history[leading], ARRIVAL_ORDER[leading], batches):
@@ -70,6 +75,7 @@ class StreamJob(ABC):
                 arrived = in_range(rows, ARRIVAL_ORDER[name], span)
                 arrived.write.mode("append").parquet(table_path(arrivals_dir, name))
             self.drain(arrivals_dir)
+        self.finish()
 
 
 @contextmanager

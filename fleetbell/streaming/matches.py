@@ -181,7 +181,8 @@ class DeliveryStream(StreamJob):
 
     An outer join would show an undelivered match only after its deadline. Each match is instead stored
     at once, and updated when the inner join finds a post. The join forgets a row when both streams have
-    passed its deadline, so it does not matter which of them is ahead.
+    passed its deadline, so it does not matter which of them is ahead. Spark checkpoints only the slower
+    stream's progress, so after a restart nothing more is forgotten until both have brought new rows.
     """
 
     tables = ("messages", "delivery_attempts")

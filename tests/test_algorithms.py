@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from fleetbell.operators.companions import companion_pairs
 from fleetbell.operators.graphs import connected_components, shortest_ways
 from fleetbell.operators.ordered import MIN_SLICE_ROWS_SETTING, Nearest, Total, scan_groups
+from fleetbell.operators.traffic import SKETCH_SCHEMA, reach_between
 from fleetbell.plans.keywords import keyword_suggestions
 from fleetbell.plans.outages import outage_reach_approx
 from fleetbell.plans.polling import arrival_delay_quantiles
+from fleetbell.sinks.tables import VersionedTable
 from tests.support import DAY, HOUR, at, message, rows_of, settings
 
 
@@ -139,6 +141,8 @@ def test_reach_is_estimated_from_sketches_that_add_up_over_runs(spark, fleet, ou
     assert estimates == [
         ("interrupted", at(day * DAY).date(), about([day]), about(range(day - 6, day + 1))) for day in stores_by_day
     ]
+    stored = VersionedTable(spark, f"{out_dir}/reach_sketches", SKETCH_SCHEMA).read()
+    assert rows_of(reach_between(stored, at(0).date(), at(30 * DAY).date())) == [("interrupted", about(range(31)))]
 
 
 def test_delay_quantiles_are_close_in_rank(spark, fleet):

@@ -1,5 +1,6 @@
 """Stream jobs under restarts, replayed batches, late rows and different batch sizes."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -7,12 +8,14 @@ from pyspark.errors import StreamingQueryException
 
 from fleetbell.interval import Interval
 from fleetbell.plans.sql import sql_text
-from fleetbell.plans.streams import digest_stream
+from fleetbell.plans.streams import alert_stream, digest_stream
 from fleetbell.sinks.ledger import Ledger
 from fleetbell.sinks.tables import VersionedTable
+from fleetbell.storage import run_together
 from fleetbell.streaming.alerts import AlertStream
+from fleetbell.streaming.base import ARRIVAL_ORDER
 from fleetbell.streaming.matches import DeliveryStream, EpisodeStream, LatestMatchStream, MatchStream, WindowCountStream
-from fleetbell.streaming.runs import RunStatusStream
+from fleetbell.streaming.runs import DigestStream, RunStatusStream
 from tests.awkward_fleet import awkward_tables
 from tests.support import (
     DAY,
@@ -21,6 +24,7 @@ from tests.support import (
     PostRecorder,
     Stopped,
     arrive,
+    arrow_table,
     assert_same_rows,
     at,
     message,
@@ -49,15 +53,41 @@ def remembered(spark, out_dir):
     return count
 
 
-def test_alerts_do_not_depend_on_where_batches_end(spark, fleet, feed, out_dir):
-    tables = awkward_tables(seed=2)
-    data_dir, in_order = fleet(**tables), sorted(tables["messages"], key=lambda row: row["received_at"])
-    job = AlertStream(spark, data_dir, out_dir)
-    for start in range(0, len(in_order), 150):
-        feed(job, messages=in_order[start : start + 150])
-    job.finish()
-    assert_same_rows(job.result().toArrow(), query_duckdb(data_dir, sql_text("alert_stream")))
-    assert rows_of(job.ledger.read()) == rows_of(job.result(), "store_id", "message_id")
+def test_no_result_depends_on_where_batches_end(spark, fleet, tmp_path):
+    """Batches are cut by count, so they end in the middle of polls, ties and copies, and the streams drift apart."""
+    tables, batches = awkward_tables(seed=2), 4
+    data_dir = fleet(**tables)
+    jobs = {
+        "alert_stream": partial(AlertStream, spark, data_dir),
+        "latest_match_stream": partial(LatestMatchStream, spark, data_dir),
+        "digest_stream": partial(DigestStream, spark),
+        "run_status_stream": partial(RunStatusStream, spark),
+        "notify_once_stream": partial(MatchStream, spark),
+        "match_window_counts_stream": partial(WindowCountStream, spark),
+        "outage_episodes_stream": partial(EpisodeStream, spark),
+        "match_delivery_stream": partial(DeliveryStream, spark),
+    }
+
+    def batch(table, number):
+        rows = arrow_table(table, tables[table]).sort_by(ARRIVAL_ORDER[table]).to_pylist()
+        return rows[len(rows) * number // batches : len(rows) * (number + 1) // batches]
+
+    def check(name):
+        job = jobs[name](str(tmp_path / name))
+        for number in range(batches):
+            job.drain(arrive(tmp_path / name / "arrivals", **{table: batch(table, number) for table in job.tables}))
+        job.finish()
+        assert_same_rows(job.result().toArrow(), query_duckdb(data_dir, sql_text(name)))
+
+    run_together(spark, *(partial(check, name) for name in jobs))
+
+
+def test_live_alerts_carry_on_from_a_backfill(spark, fleet, out_dir):
+    data_dir = fleet(messages=[message(1, -60)])
+    assert values_of(alert_stream(spark, data_dir, out_dir), "message_id") == [1]
+    live = [message(2, -90, received=5), message(3, 1_800), message(4, HOUR, "no keyword")]
+    alerts = alert_stream(spark, data_dir, out_dir, arrivals_dir=arrive(f"{out_dir}/arrivals", messages=live))
+    assert rows_of(alerts, "message_id", "poll_at") == [(1, at(0)), (3, at(HOUR))]
 
 
 def test_a_poll_waits_for_its_messages_and_knows_earlier_winners(spark, fleet, feed, out_dir, monkeypatch, tmp_path):
@@ -138,7 +168,7 @@ def test_a_late_notice_joins_two_episodes_and_a_replay_counts_nothing_twice(spar
 
 
 @pytest.mark.parametrize("order", [("messages", "delivery_attempts"), ("delivery_attempts", "messages")])
-def test_deliveries_do_not_depend_on_which_stream_is_ahead(spark, feed, out_dir, order):
+def test_deliveries_do_not_depend_on_which_stream_is_ahead(spark, feed, out_dir, remembered, order):
     job = DeliveryStream(spark, out_dir)
     posts = [(1, -1, 200), (1, 5, 503), (1, 9.9, 204), (1, 20, 200), (2, HOUR, 200), (3, HOUR + 1, 200), (9, DAY, 200)]
     rows = {
@@ -149,6 +179,9 @@ def test_deliveries_do_not_depend_on_which_stream_is_ahead(spark, feed, out_dir,
         feed(job, **{"messages": [], "delivery_attempts": [], name: rows[name]})
     assert rows_of(job.result(), "message_id", "wait_seconds") == [(1, 9), (2, HOUR), (3, None), (4, None)]
 
+    feed(job, messages=[message(5, 2 * DAY)], delivery_attempts=[(9, 1, 5, at(2 * DAY), 200)])
+    assert [remembered("deliveries", joinSide=side) for side in ("left", "right")] == [1, 1]
+
 
 def test_a_running_job_updates_a_status_as_steps_come_in(spark, out_dir, tmp_path):
     job = RunStatusStream(spark, out_dir)
