@@ -4,11 +4,12 @@ import functools
 import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key filter has 2^27 bits in words of 64. Only words with a bit set are kept, so at most 2,097,152 rows.
 _FILTER_WORD_BITS = 21
+_ROWS_PER_SALT = 200
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -25,6 +26,26 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def fan_out(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+    """An inner join for sides that both repeat a key, so that the result may be far larger than either.
+
+    Adaptive execution sizes tasks by their input, and would leave such a result to very few of them. A
+    key is therefore salted by the column ``salt_by`` into small pieces of ``rows``, the matching rows of
+    ``other`` go to each piece, and the pieces are dealt out over all partitions.
+    """
+    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    salt_count = F.coalesce("_salts", F.lit(1))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        with_salt = lookup(side, salts, keys).select(*side.columns, salt.alias("_salt"))
+        return with_salt.repartition(partitions, *keys, "_salt")
+
+    pieces = salted(rows, F.pmod(F.xxhash64(salt_by), salt_count))
+    copies = salted(other, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return pieces.join(copies, [*keys, "_salt"]).drop("_salt")
+
+
 def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Without shuffling ``rows``, drop most of those whose key is not in ``wanted``, and none of the others.
 

@@ -11,7 +11,7 @@ from fleetbell.functions.keywords import keyword_patterns, occurs
 from fleetbell.functions.text import ascii_lower
 from fleetbell.functions.times import decode_timestamp, row_cutoff_ns, utc_day
 from fleetbell.interval import INTERVAL_PATTERN, Interval
-from fleetbell.operators.joins import lookup, thin_out
+from fleetbell.operators.joins import fan_out, lookup, thin_out
 from fleetbell.operators.messages import (
     find_matches,
     inbound_only,
@@ -63,8 +63,7 @@ def answer_requests(requests: DataFrame, inbox: Inbox) -> DataFrame:
 
     A request is never compared with all messages of its store. Each text is searched once per distinct
     keyword asked of that store, and the hits are filed in cells by keyword and day. A request then
-    joins only those cells of its own keywords that its time range touches, which also spreads a busy
-    store over many tasks.
+    joins only those cells of its own keywords that its time range touches.
     """
     terms = requests.where("reason IS NULL").select(
         "request_id", "store_id", F.explode("patterns").alias("pattern"), "cutoff_ns", "asked_at"
@@ -73,7 +72,7 @@ def answer_requests(requests: DataFrame, inbox: Inbox) -> DataFrame:
     cells = hits.groupBy(*_CELL).agg(F.max("date_ns").alias("date_ns"), F.min("received_at").alias("received_at"))
     visits = lookup(terms, cells, _TERM, "inner").where(_IN_RANGE).drop("date_ns", "received_at")
     return (
-        lookup(hits, visits, _CELL, "inner")
+        fan_out(hits, visits, _CELL, salt_by="message_id")
         .where(_IN_RANGE)
         .select("request_id", *MESSAGE_KEY, "chat_id", "sender", "date_ns", "text")
         .distinct()

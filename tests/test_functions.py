@@ -1,4 +1,4 @@
-"""Column expressions, on hand-picked values and against plain Python."""
+"""Column expressions, on hand-picked values and against plain Python. The phone numbers are made up for the tests."""
 
 import itertools
 import json

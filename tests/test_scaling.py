@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetbell import defaults
 from fleetbell.operators import alerts, digests, messages
-from fleetbell.operators.joins import lookup, thin_out
+from fleetbell.operators.joins import fan_out, lookup, thin_out
 from fleetbell.operators.ordered import Total, scan_groups
 from fleetbell.plans.ingest import message_tables_load
 from fleetbell.sources import host_files
@@ -69,6 +69,14 @@ def test_a_lookup_is_split_even_between_two_aggregations_on_its_key(spark, skewe
         assert "skew=true" in plan_of(shares)
 
 
+def test_a_join_that_multiplies_rows_is_spread_over_all_tasks(spark):
+    hits = spark.range(6_000).selectExpr("if(id < 5990, 0, id) AS key", "id")
+    requests = spark.range(101).selectExpr("if(id < 100, 0, 5995) AS key", "id AS request")
+    pairs = fan_out(hits, requests, ["key"], salt_by="id")
+    assert pairs.count() == pairs.distinct().count() == 5_990 * 100 + 1
+    assert max(rows for _, rows in rows_of(pairs.groupBy(F.spark_partition_id()).count())) < 360_000
+
+
 def test_a_hot_group_is_scanned_by_many_tasks(spark, skewed):
     with settings(spark, AS_ON_A_CLUSTER):
         scanned = scan_groups(skewed, ["key"], ["time", "id"], earlier=Total(F.lit(1)))
