@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames.
+
+They know no paths and publish nothing. Most are lazy; those that need an intermediate result more than
+once compute it when called, into a scratch table on shared storage.
+"""

@@ -33,7 +33,7 @@ def companion_groups(changes: DataFrame, min_shared_runs: int, min_shared_percen
 
 
 def _run_members(changes: DataFrame) -> DataFrame:
-    """Each run's distinct packages with the run's size. A run's items all come from one value of one row."""
+    """Each run's distinct packages with the run's size. A run is a bounded group: it is one step's output."""
     members = changes.select("run_id", "package").distinct()
     return materialize(members.withColumn("run_size", F.count("*").over(Window.partitionBy("run_id"))))
 

@@ -11,7 +11,7 @@ from tests.support import write_tables
 def spark():
     """Retries a failed task once, and has a zone far from UTC, since no result may depend on that."""
     settings = {
-        "spark.master": "local[4,2]",
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "America/St_Johns",

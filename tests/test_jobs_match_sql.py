@@ -26,7 +26,7 @@ def data_dir(request, tmp_path_factory):
 def results(request, spark, data_dir):
     """The selected jobs' results, several computed at a time, with even small groups cut into slices."""
     selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}), ThreadPoolExecutor(4) as pool:
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(selected)}
 
 
