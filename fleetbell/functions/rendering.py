@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from fleetbell.functions.columns import ColumnOrName, column
 
-# The layouts of an alert, a digest, one result in a search report, and a poll's closing line.
+# The layouts of an alert, a digest, a search report's heading and results, and a poll's closing line.
 ALERT_LAYOUT = "*Date:* `%s`\n\n*From:* `%s`\n\n```%s```"
 DIGEST_LAYOUT = "%s\n```\n%s\n```"
 REPORT_RULE = "-" * 40
+REPORT_HEADING_LAYOUT = "Found %s message(s) matching the criteria:\nKeywords: %s\nTime Interval: %s\n" + REPORT_RULE
 REPORT_LAYOUT = "Date: %s\nFrom: %s\nMessage: %s\n" + REPORT_RULE
 FOUND_LAYOUT = "Found %s message(s) matching keywords in the last %s"
 NOTHING_FOUND_LAYOUT = "No new messages containing any of the keywords found in the last %s"

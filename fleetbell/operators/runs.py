@@ -23,6 +23,10 @@ REMOVAL_LINE_PATTERN = r"(?dm)^Removing: .*"
 REMOVAL_SIZE_PATTERN = r"\((?:([0-9]+(?:,[0-9]{3})*) files?, )?([0-9]+(?:\.[0-9]+)?)([KMG]?B)\)\z"
 SIZE_UNITS = ["B", "KB", "MB", "GB"]
 
+# The line that a finished step leaves in the update job's log.
+STEP_SUCCESS_LAYOUT = "%s successful"
+STEP_FAILURE_LAYOUT = "Error: %s failed with exit code %s"
+
 
 def output_lines(runs: DataFrame) -> DataFrame:
     """Every step's output as numbered lines."""
@@ -33,8 +37,8 @@ def label_steps(runs: DataFrame) -> DataFrame:
     """Every step once, with its ``outcome`` 'successful', 'failed' or 'unfinished' and its ``log_line``."""
     success, failure = F.col("exit_code") == 0, F.col("exit_code") != 0
     outcome = F.when(success, "successful").when(failure, "failed").otherwise("unfinished")
-    log_line = F.when(success, F.format_string("%s successful", "step")).when(
-        failure, F.format_string("Error: %s failed with exit code %s", "step", "exit_code")
+    log_line = F.when(success, F.format_string(STEP_SUCCESS_LAYOUT, "step")).when(
+        failure, F.format_string(STEP_FAILURE_LAYOUT, "step", "exit_code")
     )
     return runs.dropDuplicates(STEP_KEY).withColumns({"outcome": outcome, "log_line": log_line})
 
@@ -112,9 +116,9 @@ def unconfirmed_changes(runs: DataFrame) -> DataFrame:
     find their evidence by an equi-join.
     """
     # A finished installation is filed with its closing ': ', so no package name can be mistaken for one.
-    signs = F.when(F.col("line").rlike(INSTALL_START_PATTERN), F.array(captured("line", INSTALL_START_PATTERN))).when(
-        F.expr("locate(': ', line, instr(line, '/')) > 0"), F.regexp_extract_all("line", F.lit(INSTALL_END_PATTERN))
-    )
+    starts, ends = (F.regexp_extract_all("line", F.lit(sign)) for sign in (INSTALL_START_PATTERN, INSTALL_END_PATTERN))
+    colon_follows_slash = F.expr("locate(': ', line, instr(line, '/')) > 0")
+    signs = F.when(colon_follows_slash, ends).otherwise(starts)
     evidence = (
         explode_lines(upgrade_steps(runs).where(is_header("output")), "output", "run_id")
         .withColumn("sign", F.explode(signs))

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbell.functions.rendering import REPORT_RULE, report_entry
-
-_HEADING_LAYOUT = "Found %s message(s) matching the criteria:\nKeywords: %s\nTime Interval: %s\n" + REPORT_RULE
+from fleetbell.functions.rendering import REPORT_HEADING_LAYOUT, report_entry
 
 
 def write_text_report(results: DataFrame, folder: str) -> None:
@@ -21,5 +19,5 @@ def write_text_report(results: DataFrame, folder: str) -> None:
 
 def write_report_heading(results: DataFrame, folder: str, keywords: Sequence[str], interval: str) -> None:
     """Write what was searched for and how many rows were found, also if there are none."""
-    heading = F.format_string(_HEADING_LAYOUT, F.count("*"), F.lit(", ".join(keywords)), F.lit(interval))
+    heading = F.format_string(REPORT_HEADING_LAYOUT, F.count("*"), F.lit(", ".join(keywords)), F.lit(interval))
     results.agg(heading).write.text(folder)

@@ -78,15 +78,6 @@ class StreamJob(ABC):
         self.finish()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch at hand while it is used more than once. Its lineage stays, in case an executor is lost."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _state_partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
     """Start queries with one partition per core if the session runs on one machine and names no number.

@@ -17,8 +17,8 @@ from fleetbell.operators.messages import inbound_hits, once_each, with_handle, w
 from fleetbell.sinks.tables import VersionedTable, append_new, read_appended
 from fleetbell.sources.schemas import HANDLE_KEY, MESSAGE_KEY
 from fleetbell.sources.tables import read_inbox
-from fleetbell.storage import batch_scratch
-from fleetbell.streaming.base import StreamJob, cached
+from fleetbell.storage import batch_scratch, materialize
+from fleetbell.streaming.base import StreamJob
 from fleetbell.streaming.copies import fewer_copies, notify_once
 
 _MATCH_COLUMNS = [*MESSAGE_KEY, "received_at", "date_ns", "text"]
@@ -164,16 +164,17 @@ class EpisodeStream(StreamJob):
         return episodes.select(*key, "last_at", "notices", F.col("last_notice.message_id").alias("last_message_id"))
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as notices:
+        with batch_scratch(self.spark):
+            notices = materialize(batch)
             clock = notices.agg(F.max(F.unix_seconds("received_at"))).first()[0]
             # Counts add up, so a replayed batch must not be merged in again.
             if clock is None or batch_id <= self.open_episodes.progress().get("batch_id", -1):
                 return
             is_over = F.unix_seconds("last_at") < clock - self._max_delay.seconds - self._max_gap.seconds
             known = self.open_episodes.read().unionByName(as_episodes(notices))
-            with cached(merge_episodes(known, self._max_gap)) as episodes:
-                append_new(episodes.where(is_over), self._closed_path, [*HANDLE_KEY, "first_at"])
-                self.open_episodes.replace(episodes.where(~is_over), batch_id=batch_id)
+            episodes = materialize(merge_episodes(known, self._max_gap))
+            append_new(episodes.where(is_over), self._closed_path, [*HANDLE_KEY, "first_at"])
+            self.open_episodes.replace(episodes.where(~is_over), batch_id=batch_id)
 
 
 class DeliveryStream(StreamJob):
