@@ -11,13 +11,13 @@ from fleetbell.functions.times import instant, utc_day
 from fleetbell.interval import Interval
 from fleetbell.operators import alerts, polls, rules
 from fleetbell.operators.messages import is_match, with_senders, within_lookback
-from fleetbell.sinks.ledger import working_ledger
+from fleetbell.sinks.ledger import current_entries, working_ledger
 from fleetbell.sinks.outbox import AlertOutbox, require_webhook
 from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import HTTP, Transport, accept_all
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.snapshots import Snapshots
-from fleetbell.sources.tables import read_inbox, read_ledger, read_table
+from fleetbell.sources.tables import read_inbox, read_table
 from fleetbell.storage import scratch_folder
 
 
@@ -31,19 +31,23 @@ def run_alert_job(
     keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS,
     lookback: Interval = defaults.LOOKBACK,
     zone: str = defaults.DISPLAY_ZONE,
+    audit: bool = False,
     transport: Transport | None = HTTP,
 ) -> DataFrame:
     """Poll every inbox once, post the alerts that are due, and return them.
 
     Alerts are stored in the outbox, then marked in the ledger, then posted. A second run on the same
-    ``out_dir`` alerts nothing anew, but posts again whatever has not got through.
+    ``out_dir`` alerts nothing anew, but posts again whatever has not got through. With ``audit``, what
+    became of every candidate is recorded too.
     """
     require_webhook(webhook_url)
     candidates = alerts.poll_candidates(read_inbox(spark, data_dir), keywords, lookback, poll_at)
     ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, webhook_url)
+    if audit:
+        _log_outcomes(candidates, ledger.read(), poll_at, out_dir)
     due = alerts.render_alerts(alerts.due_alerts(candidates, ledger.read()), zone)
     shown = due.select(*MESSAGE_KEY, "sender", "service", "message_date", "shown_sender", "body", "date_ns")
-    stored = outbox.store_and_mark(shown, ledger)
+    stored = outbox.store_and_mark(shown, ledger, poll_at.timestamp())
     outbox.deliver(transport)
     return stored.drop("date_ns")
 
@@ -78,7 +82,7 @@ def keyword_alerts_own_rules(
     shown = alerts.render_alerts(addressed, F.col("zone")).select(
         *MESSAGE_KEY, "sender", "message_date", "webhook_url", "body", "date_ns"
     )
-    stored = outbox.store_and_mark(shown, ledger)
+    stored = outbox.store_and_mark(shown, ledger, poll_at.timestamp())
     outbox.deliver(transport)
     return stored.drop("body", "date_ns")
 
@@ -105,7 +109,7 @@ def keyword_alerts_from_snapshots(
     candidates = alerts.poll_candidates(snapshots.newest_inbox(), keywords, lookback, poll_at, "snapshot_id")
     due = alerts.render_alerts(alerts.due_alerts(candidates, ledger.read()), zone)
     shown = due.select(*MESSAGE_KEY, "snapshot_id", "sender", "date_ns", "text", "body")
-    stored = outbox.store_and_mark(shown, ledger)
+    stored = outbox.store_and_mark(shown, ledger, poll_at.timestamp())
     outbox.deliver(transport)
     return stored.drop("body")
 
@@ -139,7 +143,7 @@ def alert_catch_up(
     candidates = polls.timed_candidates(inbox._replace(messages=recent), keywords, "text")
     wins = polls.wins_between(candidates, period, lookback, first_poll, last_poll)
     due = alerts.render_alerts(alerts.not_yet_notified(wins, ledger.read()), zone)
-    stored = outbox.store_and_mark(due, ledger, last_poll=max(last_poll, first_poll - period.seconds))
+    stored = outbox.store_and_mark(due, ledger, last_poll)
     outbox.deliver(transport)
     return stored.select(*MESSAGE_KEY, "sender", "poll_at")
 
@@ -153,14 +157,13 @@ def alert_audit_log(
     keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS,
     lookback: Interval = defaults.LOOKBACK,
 ) -> DataFrame:
-    """Record what one poll does with every candidate: 'sent', 'already_notified' or 'skipped'."""
+    """Record what one poll does with every candidate: 'sent', 'already_notified' or 'skipped'.
+
+    Nothing is sent or marked: this shows what the alert job would do on the ledger as it stands.
+    """
+    out_dir = out_dir or scratch_folder(spark)
     candidates = alerts.poll_candidates(read_inbox(spark, data_dir), keywords, lookback, poll_at)
-    outcomes = alerts.poll_outcomes(candidates, read_ledger(spark, data_dir))
-    at, day = instant(poll_at), utc_day(instant(poll_at))
-    entries = outcomes.select(*MESSAGE_KEY, at.alias("poll_at"), "senders_won", "outcome", day.alias("poll_day"))
-    path = f"{out_dir or scratch_folder(spark)}/alert_audit"
-    logged = append_new(entries, path, [*MESSAGE_KEY, "poll_at"], by_day="poll_day", scope=F.col("poll_day") == day)
-    return logged.where(F.col("poll_at") == at).drop("poll_day")
+    return _log_outcomes(candidates, current_entries(spark, data_dir, out_dir), poll_at, out_dir)
 
 
 def poll_summary(
@@ -174,3 +177,12 @@ def poll_summary(
     """Give every inbox its closing line for one poll, including the inboxes where nothing was found."""
     winners = alerts.latest_per_sender(alerts.poll_candidates(read_inbox(spark, data_dir), keywords, lookback, poll_at))
     return alerts.store_summaries(winners, read_table(spark, data_dir, "stores"), lookback)
+
+
+def _log_outcomes(candidates: DataFrame, ledger: DataFrame, poll_at: datetime, out_dir: str) -> DataFrame:
+    outcomes = alerts.poll_outcomes(candidates, ledger)
+    at, day = instant(poll_at), utc_day(instant(poll_at))
+    entries = outcomes.select(*MESSAGE_KEY, at.alias("poll_at"), "senders_won", "outcome", day.alias("poll_day"))
+    path = f"{out_dir}/alert_audit"
+    logged = append_new(entries, path, [*MESSAGE_KEY, "poll_at"], by_day="poll_day", scope=F.col("poll_day") == day)
+    return logged.where(F.col("poll_at") == at).drop("poll_day")

@@ -17,7 +17,7 @@ class Ledger(VersionedTable):
     def next_poll(self, period: Interval) -> int | None:
         """The Unix second of the poll after the ``last_poll`` recorded with an append, if there is one."""
         last_poll = self.progress().get("last_poll")
-        return None if last_poll is None else last_poll + period.seconds
+        return None if last_poll is None else period.floor(last_poll) + period.seconds
 
     def append(self, messages: DataFrame, **progress: int) -> None:
         """Mark messages as notified; those that are marked already add nothing."""

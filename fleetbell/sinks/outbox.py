@@ -111,20 +111,25 @@ class Outbox:
 
 
 class AlertOutbox(Outbox):
-    """The outbox of the alert jobs under ``out_dir``, which posts each store's alerts newest first."""
+    """The outbox of the alert jobs under ``out_dir``, which posts each store's alerts newest first.
+
+    Alerts for the stores' own webhooks are kept apart, so that a job with one common webhook never posts them.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str, webhook: Webhook) -> None:
-        super().__init__(spark, f"{out_dir}/alerts", SCHEMAS["ledger"], webhook)
+        self._name = "store_alerts" if isinstance(webhook, DataFrame) else "alerts"
+        super().__init__(spark, f"{out_dir}/{self._name}", SCHEMAS["ledger"], webhook)
 
-    def store_and_mark(self, alerts: DataFrame, ledger: Ledger, **progress: int) -> DataFrame:
-        """Store the alerts, mark them in the ledger, and return those that were new.
+    def store_and_mark(self, alerts: DataFrame, ledger: Ledger, last_poll: float) -> DataFrame:
+        """Store the alerts of the polls up to a Unix second, mark them in the ledger, and return the new ones.
 
         Writes are numbered by the ledger. After a stop between the two steps, the next write takes the
         same number, and so marks what the stopped one had stored.
         """
-        write_no = ledger.progress().get("outbox_writes", 0) + 1
+        counter, progress = f"{self._name}_writes", ledger.progress()
+        write_no = progress.get(counter, 0) + 1
         stored = self.store(alerts, str(write_no))
-        ledger.append(stored, outbox_writes=write_no, **progress)
+        ledger.append(stored, last_poll=int(max(last_poll, progress.get("last_poll", 0))), **{counter: write_no})
         return stored
 
     def _queue(self, connections: int) -> DataFrame:

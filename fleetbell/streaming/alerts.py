@@ -86,5 +86,5 @@ class AlertStream(StreamJob):
         if first_poll is None or first_poll <= last_poll:
             wins = wins_between(self.candidates.read(), self._period, self._lookback, first_poll, last_poll)
             alerts = render_alerts(not_yet_notified(wins, self.ledger.read()), self._zone)
-            self.outbox.store_and_mark(alerts, self.ledger, last_poll=last_poll)
+            self.outbox.store_and_mark(alerts, self.ledger, last_poll)
         self.outbox.deliver(self._transport)

@@ -113,6 +113,14 @@ def test_own_rules_go_to_own_webhooks_and_broken_rules_are_quarantined(spark, fl
     assert keyword_alerts_own_rules(spark, data_dir, out_dir).isEmpty()
 
 
+def test_a_common_webhook_never_gets_the_alerts_that_wait_for_a_stores_own(spark, fleet, out_dir, tmp_path):
+    data_dir, recorder = fleet(stores=[store(1)], messages=[message(1, -60)]), PostRecorder(tmp_path)
+    keyword_alerts_own_rules(spark, data_dir, out_dir)
+    run_alert_job(spark, data_dir, out_dir, webhook_url=f"{WEBHOOK}/all", poll_at=at(0), transport=recorder.transport())
+    keyword_alerts_own_rules(spark, data_dir, out_dir, transport=recorder.transport())
+    assert [post["url"] for post in recorder.posts()] == [WEBHOOK]
+
+
 def test_only_the_newest_readable_snapshot_is_polled(spark, fleet, out_dir):
     tables = edge_case_inbox()
     newest = inbox_file(
@@ -150,8 +158,14 @@ def test_catch_up_survives_a_stop_between_outbox_and_ledger(spark, fleet, out_di
     assert rows_of(resumed, "message_id", "poll_at") == [(6, at(1_800))]
 
 
+def test_catch_up_starts_after_the_last_scheduled_poll(spark, fleet, out_dir):
+    run_alert_job(spark, fleet(), out_dir, webhook_url=WEBHOOK, poll_at=at(-3 * DAY + 7), transport=None)
+    made_up = alert_catch_up(spark, fleet(messages=[message(1, -4 * DAY), message(2, -3 * DAY + 60)]), out_dir)
+    assert rows_of(made_up, "message_id", "poll_at") == [(2, at(-3 * DAY + 1_800))]
+
+
 def test_a_poll_is_audited_once_in_the_folder_of_its_day(spark, data_dir, out_dir):
-    alert_audit_log(spark, data_dir, out_dir)
+    run_alert_job(spark, data_dir, out_dir, webhook_url=WEBHOOK, poll_at=at(0), audit=True, transport=None)
     alert_audit_log(spark, data_dir, out_dir)
     logged = spark.read.parquet(f"{out_dir}/alert_audit/poll_day=2024-01-31")
     assert rows_of(logged, "message_id", "senders_won", "outcome") == [
