@@ -179,9 +179,11 @@ def space_freed(runs: DataFrame) -> DataFrame:
     sized = F.col("bracket") != ""
     files = F.when(sized, F.replace(F.coalesce(count, F.lit("1")), F.lit(",")).try_cast("bigint"))
     size = amount.cast("double") * F.pow(1024.0, F.array_position(F.lit(SIZE_UNITS), unit) - 1)
-    return removals.groupBy("store_id", "step").agg(
+    # Whole bytes add up exactly, so summing the fractions apart keeps the total from drifting with task order.
+    measured = removals.withColumn("size", F.coalesce(size, F.lit(0.0)))
+    return measured.groupBy("store_id", "step").agg(
         F.count("*").alias("removals"),
         F.count_if(~sized).alias("unsized"),
         F.try_sum(F.coalesce(files, F.lit(0))).alias("files"),
-        F.sum(F.coalesce(size, F.lit(0.0))).alias("freed_bytes"),
+        F.expr("sum(size - size % 1) + sum(size % 1)").alias("freed_bytes"),
     )
