@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 # A key filter has 2^27 bits in words of 64. Only words with a bit set are kept, so at most 2,097,152 rows.
 _FILTER_WORD_BITS = 21
 _ROWS_PER_SALT = 200
+_MOST_SALTED_STORES = 32
+_SALTS_PER_PARTITION = 4
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -26,6 +33,24 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def lookup_by_store(messages: DataFrame, per_store: DataFrame, all_messages: DataFrame, how: str = "left") -> DataFrame:
+    """:func:`lookup` by ``store_id`` for messages that carry their text, with the largest stores salted.
+
+    Adaptive execution goes by compressed bytes, and can overlook a gateway whose texts are all alike. The
+    largest stores of ``all_messages`` are therefore counted first, and split by message id in proportion
+    to their share. Only their rows of ``per_store`` are repeated.
+    """
+    sizes = all_messages.groupBy("store_id").count()
+    share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+    wanted = sizes.select("store_id", F.floor(share * shuffle_partitions(sizes) * _SALTS_PER_PARTITION).alias("salts"))
+    salts = F.lit(1)
+    for store in wanted.where("salts > 1").orderBy(F.desc("salts")).take(_MOST_SALTED_STORES):
+        salts = F.when(F.col("store_id") == store.store_id, store.salts).otherwise(salts)
+    pieces = messages.withColumn("_salt", F.pmod(F.hash("message_id"), salts))
+    copies = per_store.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(pieces, copies, ["store_id", "_salt"], how).drop("_salt")
+
+
 def fan_out(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
     """An inner join for sides that both repeat a key, so that the result may be far larger than either.
 
@@ -35,11 +60,10 @@ def fan_out(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str
     """
     salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
     salt_count = F.coalesce("_salts", F.lit(1))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         with_salt = lookup(side, salts, keys).select(*side.columns, salt.alias("_salt"))
-        return with_salt.repartition(partitions, *keys, "_salt")
+        return with_salt.repartition(shuffle_partitions(rows), *keys, "_salt")
 
     pieces = salted(rows, F.pmod(F.xxhash64(salt_by), salt_count))
     copies = salted(other, F.explode(F.sequence(F.lit(0), salt_count - 1)))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fleetbell.operators.joins import lookup
+from fleetbell.operators.joins import lookup, shuffle_partitions
 from fleetbell.storage import materialize
 
 # A group smaller than this many rows is not worth cutting.
@@ -139,7 +139,7 @@ def _window(keys: Sequence[str], order: Sequence[str], later: bool) -> WindowSpe
 def _slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """``rows`` with ``_slice`` and ``_was_cut``, or None if every group fits into one slice."""
     spark = rows.sparkSession
-    slices = _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     row_count = rows.count()
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(min_slice_rows, row_count // slices, 1)

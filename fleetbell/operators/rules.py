@@ -9,7 +9,7 @@ from fleetbell.functions.keywords import folded_keywords, keywords_occurring
 from fleetbell.functions.rendering import keywords_label, timeframe_label
 from fleetbell.functions.times import decode_timestamp, instant, row_cutoff_ns, seconds_between, singular_unit, zone_or
 from fleetbell.interval import SECONDS_PER_UNIT
-from fleetbell.operators.joins import lookup, thin_out
+from fleetbell.operators.joins import lookup, lookup_by_store, thin_out
 from fleetbell.operators.messages import inbound_only, non_empty_text, once_each
 
 
@@ -76,7 +76,7 @@ def backtest(messages: DataFrame, stores: DataFrame) -> DataFrame:
 def _with_own_hits(messages: DataFrame, stores: DataFrame, *settings: str) -> DataFrame:
     """Received messages with ``hits``, the store's keywords that occur in them; a store is one joined row."""
     rules = stores.select("store_id", folded_keywords("keywords").alias("keywords"), *settings)
-    joined = lookup(once_each(non_empty_text(inbound_only(messages))), rules, ["store_id"], "inner")
+    joined = lookup_by_store(once_each(non_empty_text(inbound_only(messages))), rules, messages, "inner")
     return joined.withColumn("hits", keywords_occurring("text", "keywords"))
 
 

@@ -11,7 +11,7 @@ from fleetbell.functions.keywords import keyword_patterns, occurs
 from fleetbell.functions.text import ascii_lower
 from fleetbell.functions.times import decode_timestamp, row_cutoff_ns, utc_day
 from fleetbell.interval import INTERVAL_PATTERN, Interval
-from fleetbell.operators.joins import fan_out, lookup, thin_out
+from fleetbell.operators.joins import fan_out, lookup, lookup_by_store, thin_out
 from fleetbell.operators.messages import (
     find_matches,
     inbound_only,
@@ -100,7 +100,7 @@ def _term_hits(terms: DataFrame, inbox: Inbox) -> DataFrame:
     """Per store and distinct pattern, the messages it hits in the widest range that it was asked for."""
     widest = terms.groupBy(*_TERM).agg(F.min("cutoff_ns").alias("cutoff_ns"), F.max("asked_at").alias("asked_at"))
     searchable = once_each(thin_out(non_empty_text(inbound_only(inbox.messages)), terms, ["store_id"]))
-    asked = lookup(searchable.withColumn("folded", ascii_lower("text")), widest, ["store_id"], "inner")
+    asked = lookup_by_store(searchable.withColumn("folded", ascii_lower("text")), widest, inbox.messages, "inner")
     hits = asked.where(_IN_RANGE).where(occurs("folded", "pattern"))
     return with_senders(hits, inbox, "pattern", "date_ns", "received_at", "text", every_chat=True).withColumns(
         {"dated_day": utc_day(decode_timestamp("date_ns")), "received_day": utc_day("received_at")}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetbell import defaults
 from fleetbell.operators import alerts, digests, messages
-from fleetbell.operators.joins import fan_out, lookup, thin_out
+from fleetbell.operators.joins import fan_out, lookup, lookup_by_store, thin_out
 from fleetbell.operators.ordered import Total, scan_groups
 from fleetbell.plans.ingest import message_tables_load
 from fleetbell.sources import host_files
@@ -69,6 +69,18 @@ def test_a_lookup_is_split_even_between_two_aggregations_on_its_key(spark, skewe
         assert "skew=true" in plan_of(shares)
 
 
+def test_a_gateway_store_is_salted_whatever_adaptive_execution_sees(spark, skewed):
+    inbox = skewed.toDF("store_id", "time", "message_id")
+    stores = spark.range(4_000).selectExpr("id AS store_id", "id AS setting")
+    with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_by_store(inbox, stores, inbox)
+        is_right = F.expr("bool_and(setting <=> if(store_id < 4000, store_id, NULL))")
+        tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), is_right))
+    assert all(right for *_, right in tasks)
+    assert sum(rows for _, rows, _ in tasks) == 300_000
+    assert max(rows for _, rows, _ in tasks) < 30_000
+
+
 def test_a_join_that_multiplies_rows_is_spread_over_all_tasks(spark):
     hits = spark.range(6_000).selectExpr("if(id < 5990, 0, id) AS key", "id")
     requests = spark.range(101).selectExpr("if(id < 100, 0, 5995) AS key", "id AS request")
