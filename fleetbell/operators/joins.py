@@ -77,9 +77,22 @@ def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     it is safe to broadcast however many keys are wanted: an overfull filter merely lets more rows through.
     The key columns must have the same types on both sides.
     """
+    return _through_key_filter(rows, wanted, keys, "left_semi")
+
+
+def sparse_lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` for wide ``rows`` of which few have a partner; only those that may are shuffled.
+
+    Both sides are read more than once, so they should be stored tables.
+    """
+    alone = _through_key_filter(rows, other, keys, "left_anti")
+    return lookup(thin_out(rows, other, keys), other, keys).unionByName(alone, allowMissingColumns=True)
+
+
+def _through_key_filter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     code = F.xxhash64(*keys)
     word = F.shiftrightunsigned(code, 64 - _FILTER_WORD_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)

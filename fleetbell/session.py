@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs work best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,16 @@ SETTINGS = {
 def build_session(app_name: str = "fleetbell", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, sizes and ``spark.checkpoint.dir`` are left to the cluster."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """For the length of a block, apply those of ``settings`` that the session has not chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
