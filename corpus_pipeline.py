@@ -6,14 +6,14 @@ an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fleetbell.llm.corpus import checkpoint, read_corpus_table
+from fleetbell.llm.corpus import read_corpus_table
 from fleetbell.llm.decontamination import drop_contaminated
 from fleetbell.llm.privacy import sanitise
 from fleetbell.llm.quality import drop_low_quality, learn_quality_rules
 from fleetbell.llm.queries import DUPLICATE_SHINGLE_WORDS, DUPLICATE_SIMILARITY, packing_manifest
 from fleetbell.llm.similarity import drop_near_duplicates
+from fleetbell.storage import batch_scratch, exists, publish, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result as Parquet and reading it back for the next."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each one's result as Parquet and reading it back for the next.
+
+    With ``out_dir`` the results are kept there under the stages' names, and a run that was stopped resumes after
+    its last finished stage. A stage's intermediate tables are removed as soon as its result is written.
+    """
+    out_dir = out_dir or scratch_folder(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if not exists(spark, path := f"{out_dir}/{name}"):
+            with batch_scratch(spark):
+                publish(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs

@@ -18,6 +18,8 @@ LEDGER_HORIZON = Interval(7, "day")
 ALL_CLEAR_KEYWORD = "restored"
 LONGEST_OUTAGE = Interval(48, "hour")
 EPISODE_GAP = Interval(2, "hour")
+# How far from an outage in its place a notice without a ticket may be and still be about it.
+OUTAGE_GAP = Interval(6, "hour")
 
 # The standard search, as it would be typed.
 SEARCH_KEYWORDS = "interrupted, Water_supply ,power%cut"
@@ -30,7 +32,8 @@ WATCH_NOTE = "Renew disk access for php."
 # A poll this soon after such an upgrade shows whether the alert job survived it.
 BLACKOUT_WATCH = Interval(24, "hour")
 
-# The close of the reporting period. Reports default to a fixed instant so that a rerun gives the same rows.
+# The reporting period's first poll and its close. Reports default to fixed instants so that reruns agree.
+FIRST_POLL = datetime(2024, 1, 1, 0, 30, tzinfo=UTC)
 AS_OF = datetime(2024, 1, 31, tzinfo=UTC)
 LAST_DAY = date(2024, 1, 30)
 # Models learn from what came before this instant and are judged on the period's last week.

@@ -52,15 +52,25 @@ def digest_text(section: ColumnOrName, watched: ColumnOrName, title: str, note:
     return F.concat_ws("\n", F.format_string(DIGEST_LAYOUT, F.lit(title), section), F.when(column(watched), note))
 
 
+def under_machine_heading(store_id: ColumnOrName, host_name: ColumnOrName, body: ColumnOrName) -> Column:
+    """``body`` below a line that names the machine by its number and, if it has one, its host name."""
+    return F.concat(F.concat_ws(" ", F.lit("*Machine:*"), store_id, host_name), F.lit("\n"), body)
+
+
+def report_heading(found: ColumnOrName, keywords: ColumnOrName, interval: ColumnOrName) -> Column:
+    """The top of a search report."""
+    return F.format_string(REPORT_HEADING_LAYOUT, found, keywords, interval)
+
+
 def report_entry(date: ColumnOrName, sender: ColumnOrName, text: ColumnOrName) -> Column:
     """One result in a search report."""
     return F.format_string(REPORT_LAYOUT, _or_empty(date), _or_empty(sender), _or_empty(text))
 
 
-def summary_line(found: ColumnOrName, timeframe: str) -> Column:
+def summary_line(found: ColumnOrName, timeframe: str | Column) -> Column:
     """The closing line of a poll that found that many messages."""
     something = F.format_string(FOUND_LAYOUT, found, F.lit(timeframe))
-    return F.when(column(found) > 0, something).otherwise(NOTHING_FOUND_LAYOUT % timeframe)
+    return F.when(column(found) > 0, something).otherwise(F.format_string(NOTHING_FOUND_LAYOUT, F.lit(timeframe)))
 
 
 def json_payload(text: ColumnOrName) -> Column:

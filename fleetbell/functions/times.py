@@ -52,6 +52,13 @@ def row_cutoff_ns(moment: ColumnOrName, value: ColumnOrName, unit: ColumnOrName)
     return _as_inbox_date(F.when(months.isNull(), by_seconds).otherwise(_months_before(moment, months)))
 
 
+def longest_seconds(value: ColumnOrName, unit: ColumnOrName) -> Column:
+    """The most seconds that a row's interval can span, given that the end of a month may be moved three days back."""
+    amount = column(value).cast("bigint")
+    days = amount * _size_of(unit, MONTHS_PER_UNIT) * 31 + 3
+    return F.coalesce(amount * _size_of(unit, SECONDS_PER_UNIT), days * SECONDS_PER_UNIT["day"])
+
+
 def singular_unit(unit: ColumnOrName) -> Column:
     """'Hours' gives 'hour'; anything that is not a supported unit gives null."""
     return captured(ascii_lower(unit), rf"\A{UNIT_PATTERN}\z")
@@ -89,6 +96,14 @@ def wall_clock(moment: ColumnOrName, zone: str | Column) -> Column:
     return F.timestamp_add("SECOND", shifted, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
 
 
+def from_wall_clock(local: ColumnOrName, zone: str | Column) -> Column:
+    """The instant at which a clock in ``zone`` shows a time; null for an impossible one.
+
+    A time that a change of the clocks skips or doubles takes the offset from before the change.
+    """
+    return F.concat(column(local).cast("string"), F.lit(" "), F.lit(zone)).try_cast("timestamp")
+
+
 def local_time(moment: ColumnOrName, zone: str | Column) -> Column:
     """An instant as 'yyyy-MM-dd HH:mm:ss' in ``zone``."""
     return wall_clock(moment, zone).cast("string")

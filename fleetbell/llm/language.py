@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetbell.llm import blocks, ppm
 from fleetbell.llm.corpus import Columns, checkpoint, map_batches, with_text_measures
+from fleetbell.operators.joins import lookup
 
 UNDETERMINED = "und"
 ORDER = 4
 MAX_TRAINING_BYTES = 16 << 20
-MAX_TEXTS_PER_LANGUAGE = 1000
 
 
 class LanguageTrees(NamedTuple):
@@ -25,12 +25,7 @@ class LanguageTrees(NamedTuple):
     trees: dict[str, ppm.Tree]
 
 
-def learn_languages(
-    docs: DataFrame,
-    order: int = ORDER,
-    max_bytes: int = MAX_TRAINING_BYTES,
-    max_texts_per_language: int = MAX_TEXTS_PER_LANGUAGE,
-) -> LanguageTrees:
+def learn_languages(docs: DataFrame, order: int = ORDER, max_bytes: int = MAX_TRAINING_BYTES) -> LanguageTrees:
     """Grow the trees from the ``text`` and ``lang`` of a bounded sample; rows that lack either are ignored.
 
     Each language has an equal part of ``max_bytes``, and fills it with distinct, whole texts in hash order. No
@@ -39,9 +34,11 @@ def learn_languages(
     texts = docs.where("lang IS NOT NULL AND text != ''").select("lang", "text", F.xxhash64("text").alias("code"))
     sizes = checkpoint(texts.select("lang", "code", F.octet_length("text").alias("size")).distinct())
     allowance = max_bytes // max(sizes.select("lang").distinct().count(), 1)
-    by_hash = Window.partitionBy("lang").orderBy("code")
-    ranked = sizes.where(F.col("size") <= allowance).withColumn("rank", F.row_number().over(by_hash))
-    filled = ranked.where(F.col("rank") <= max_texts_per_language).withColumn("filled", F.sum("size").over(by_hash))
+    fitting = sizes.where(F.col("size") <= allowance)
+    volumes = checkpoint(fitting.groupBy("lang").agg(F.sum("size").alias("volume")))
+    # Only the start of the hash order can be chosen, so no more of a large language than that is ever sorted.
+    early = lookup(fitting, volumes, ["lang"]).where(F.col("code") / 2.0**64 + 0.5 <= 2 * allowance / F.col("volume"))
+    filled = early.withColumn("filled", F.sum("size").over(Window.partitionBy("lang").orderBy("code")))
     chosen = F.broadcast(filled.where(F.col("filled") <= allowance).select("lang", "code"))
     sample = texts.join(chosen, ["lang", "code"], "left_semi").distinct()
 

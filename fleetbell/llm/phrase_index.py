@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetbell.llm import blocks
 from fleetbell.llm.corpus import Columns, checkpoint, map_batches, row_key, whole_text
-from fleetbell.storage import scratch_folder
+from fleetbell.storage import scratch_path
 
 SEGMENT_BYTES = 2 << 20
 QUERY_BLOCK_BYTES = 4 << 20
@@ -50,7 +50,7 @@ class PhraseIndex:
     @classmethod
     def build(cls, docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES) -> "PhraseIndex":
         """Index every word of ``docs`` into the new folder ``path``, by default one on shared scratch storage."""
-        path = path or f"{scratch_folder(docs.sparkSession)}/index"
+        path = path or scratch_path(docs.sparkSession)
         texts = docs.select("doc_id", row_key().alias("row_key"), "text")
         segments = map_batches(texts, lambda rows: map(_invert, blocks.text_blocks(rows, segment_bytes)), _SEGMENT)
         segments.withColumn("segment", F.monotonically_increasing_id()).write.options(**_LARGE_ROWS).parquet(path)

@@ -97,8 +97,8 @@ def identifier_spans(text: Column) -> Column:
     return by_start(F.concat(*map(of_kind, IDENTIFIER_PATTERNS)))
 
 
-def disclosures(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """``(term, disclosure)``: the most that each term discloses of any identifier, by counts over all of ``docs``."""
+def _co_occurrences(holders: DataFrame, policy: Policy) -> DataFrame:
+    """``(entity, term, with_both, with_entity)`` for the pairs that were seen in enough different surroundings."""
 
     def surroundings(gaps: Column) -> Column:
         def around(found: Column, place: Column) -> Column:
@@ -117,18 +117,25 @@ def disclosures(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFram
 
     contexts = near.groupBy("entity", "term").agg(F.count_distinct(F.xxhash64("context")).alias("contexts"))
     supported = contexts.where(F.col("contexts") >= policy.min_contexts)
-    pairs = checkpoint(documents(near, "with_both", "entity", "term").join(supported, ["entity", "term"]))
+    pairs = documents(near, "with_both", "entity", "term").join(supported, ["entity", "term"], "left_semi")
+    return checkpoint(lookup(pairs, documents(sightings, "with_entity", "entity"), ["entity"]))
 
-    # Each document also counts towards the empty term, which gives the size of the corpus in the same pass.
-    wanted = pairs.select("term").union(docs.sparkSession.range(1).select(F.lit("")))
-    all_terms = docs.select(F.explode(F.array_append(F.array_distinct(_terms(whole_text())), "")).alias("term"))
-    frequencies = checkpoint(thin_out(all_terms, wanted, ["term"]).groupBy("term").agg(F.count("*").alias("with_term")))
-    (corpus_size,) = frequencies.where("term = ''").agg(F.sum("with_term")).first()
 
-    counted = lookup(lookup(pairs, frequencies, ["term"]), documents(sightings, "with_entity", "entity"), ["entity"])
-    information = F.log(F.lit(corpus_size) / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    return counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
+def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """``(term, disclosure)`` for the terms that disclose enough of some identifier, by counts over all of ``docs``.
+
+    The more documents have a term, the less it discloses. One that is too common among the ``holders`` of
+    identifiers alone need therefore not be counted in the whole corpus.
+    """
+    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+    disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
+    pairs = _co_occurrences(holders, policy)
+    for counted in (holders, docs.select("text", F.lit(1).alias("copies"))):
+        terms = counted.select("copies", F.explode(F.array_distinct(_terms(whole_text()))).alias("term"))
+        frequencies = thin_out(terms, pairs, ["term"]).groupBy("term").agg(F.sum("copies").alias("with_term"))
+        weighed = lookup(pairs.drop("with_term"), frequencies, ["term"], "inner")
+        pairs = checkpoint(weighed.where(disclosure >= policy.generalise_at))
+    return pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 
 
 def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -138,7 +145,7 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     holders = docs.select("doc_id", "text", found.alias("spans")).groupBy(row_key().alias("row_key"))
     holders = checkpoint(holders.agg(*(F.first(n).alias(n) for n in ("text", "spans")), F.count("*").alias("copies")))
 
-    revealing = checkpoint(disclosures(docs, holders, policy).where(F.col("disclosure") >= policy.generalise_at))
+    revealing = _revealing_terms(docs, holders, policy)
     words = holders.select("row_key", F.inline(_free_terms(F.col("text"), F.col("spans"))))
     words = thin_out(words.withColumn("term", F.lower("value")), revealing, ["term"])
     kind = F.when(F.col("disclosure") >= policy.remove_at, "giveaway").otherwise("hint")

@@ -19,7 +19,7 @@ MAX_TERMS = 20_000
 
 # The likelihood-ratio statistic that chance exceeds once in ten thousand times.
 _SIGNIFICANT = 15.1
-_MIN_WEIGHT = 1.0
+_MIN_WEIGHT = 0.5
 _MIN_EXCEPTION_SIGHTINGS = 3
 _MAX_EXCEPTION_TOXICITY = 0.1
 _LENGTH_EXPONENTS = (0.125, 0.25, 0.5, 1.0)

@@ -1,12 +1,12 @@
 """Discovering the kinds of text that trigger alerts."""
 
-import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.text import ascii_lower
+from fleetbell.operators.ordered import leading_rows
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.storage import materialize
 
@@ -19,7 +19,7 @@ KIND_CUES = {
     "fault": {"fault", "lost", "down", "shut", "crews", "ticket", "feeder", "tanker", "estimate", "stays"},
 }
 
-_VOCABULARY_SIZE = 4_096
+_DIMENSIONS = 1 << 14
 _SHOWN_TERMS = 6
 _MAX_ITERATIONS = 10
 _SEEDING_ROWS = 20_000
@@ -29,27 +29,19 @@ def assign_topics(matches: DataFrame, topics: int) -> DataFrame:
     """Sort the matches into at most ``topics`` clusters, giving each its ``topic_id``, ``topic_terms`` and ``kind``.
 
     This is k-means on the texts' sets of words, scaled to unit length. Rare words get no extra weight,
-    so copies of one wording stay together whatever places and causes they name. The model is bounded by
-    the number of topics times the vocabulary, which is the most common words.
+    so copies of one wording stay together whatever places and causes they name. Every word counts: it is
+    hashed to one of a fixed number of dimensions, which bounds the model without a vocabulary.
     """
     worded = materialize(matches.select(*MESSAGE_KEY, _telling_words().alias("words")))
     wordings = materialize(worded.groupBy("words").count())
-    uses = wordings.withColumn("word", F.explode("words")).groupBy("word").agg(F.sum("count").alias("uses"))
-    vocabulary = [row.word for row in uses.orderBy(F.desc("uses"), "word").take(_VOCABULARY_SIZE)]
+    model = _fit(_as_vectors(wordings), all_matches, topics) if (all_matches := worded.count()) else None
 
-    if vocabulary:
-        model = _fit(_as_vectors(wordings, vocabulary), worded.count(), topics)
-        assigned, centres = model.transform(_as_vectors(worded, vocabulary)), model.clusterCenters()
-    else:
-        assigned, centres = worded.withColumn("topic_id", F.lit(0)), [np.zeros(0)]
+    def with_topic(rows: DataFrame) -> DataFrame:
+        return model.transform(_as_vectors(rows)) if model else rows.withColumn("topic_id", F.lit(0))
 
-    terms, kinds = map(list, zip(*(_describe(centre, vocabulary) for centre in centres)))
-    return assigned.select(
-        *MESSAGE_KEY,
-        "topic_id",
-        F.get(F.lit(terms), "topic_id").alias("topic_terms"),
-        F.get(F.lit(kinds), "topic_id").alias("kind"),
-    )
+    described = with_topic(worded).join(F.broadcast(_describe(with_topic(wordings))), "topic_id", "left")
+    wordless = {"topic_terms": "", "kind": "other"}
+    return described.select(*MESSAGE_KEY, "topic_id", "topic_terms", "kind").fillna(wordless)
 
 
 def _telling_words() -> Column:
@@ -58,9 +50,9 @@ def _telling_words() -> Column:
     return F.array_except(words, F.split(F.lit(" ".join(sorted(stop_words))), " "))
 
 
-def _as_vectors(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present")
-    return Normalizer(inputCol="present", outputCol="features").transform(vectorizer.transform(rows))
+def _as_vectors(rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(numFeatures=_DIMENSIONS, binary=True, inputCol="words", outputCol="present")
+    return Normalizer(inputCol="present", outputCol="features").transform(hashing.transform(rows))
 
 
 def _fit(wordings: DataFrame, all_matches: int, topics: int) -> KMeansModel:
@@ -76,10 +68,16 @@ def _fit(wordings: DataFrame, all_matches: int, topics: int) -> KMeansModel:
     ).fit(weighted)
 
 
-def _describe(centre: np.ndarray, vocabulary: list[str]) -> tuple[str, str]:
-    """A topic's heaviest terms, and the first kind whose cues weigh over half as much as its heaviest term."""
-    weights = {word: weight for word, weight in zip(vocabulary, centre) if weight > 0}
-    terms = sorted(weights, key=weights.get, reverse=True)[:_SHOWN_TERMS]
-    enough = max(weights.values(), default=0) / 2
-    fitting = (kind for kind, cues in KIND_CUES.items() if sum(weights.get(cue, 0) for cue in cues) > enough)
-    return " ".join(terms), next(fitting, "other")
+def _describe(wordings: DataFrame) -> DataFrame:
+    """One row per topic: its heaviest terms, and the first kind whose cues weigh over half as much as the heaviest."""
+    uses = wordings.withColumn("word", F.explode("words")).groupBy("topic_id", "word")
+    weights = materialize(uses.agg(F.round(F.sum(F.col("count") / F.sqrt(F.size("words"))), 6).alias("weight")))
+    heaviest = leading_rows(weights, ["topic_id"], _SHOWN_TERMS, F.desc("weight"), F.asc("word"))
+    terms = F.array_join(F.sort_array(F.collect_list(F.struct("place", "word")))["word"], " ")
+
+    def fits(cues: set[str]) -> Column:
+        return F.sum(F.when(F.col("word").isin(*sorted(cues)), F.col("weight"))) > F.max("weight") / 2
+
+    kind = F.coalesce(*(F.when(fits(cues), name) for name, cues in KIND_CUES.items()))
+    kinds = weights.groupBy("topic_id").agg(kind.alias("kind"))
+    return heaviest.groupBy("topic_id").agg(terms.alias("topic_terms")).join(kinds, "topic_id")

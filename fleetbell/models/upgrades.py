@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetbell.functions.times import MICROS_PER_SECOND, micros_between
 from fleetbell.models import logistic
-from fleetbell.operators.joins import lookup
+from fleetbell.operators.joins import salted_lookup
 
 _PENALTY = 2.0
 
@@ -25,7 +25,7 @@ def upgrade_features(changes: DataFrame, stores: DataFrame) -> DataFrame:
     doublings = F.sequence(F.lit(0), F.log2(F.size("packages")).cast("int"))
     size = F.transform(doublings, lambda doubling: F.format_string("size %s", doubling))
     tokens = F.sort_array(F.concat("packages", "releases", machine, size))
-    with_platform = lookup(upgrades, stores.select("store_id", "platform"), ["store_id"])
+    with_platform = salted_lookup(upgrades, stores.select("store_id", "platform"), ["store_id"], salt_by="run_id")
     return with_platform.select("run_id", "started_at", "exit_code", tokens.alias("tokens"))
 
 
@@ -61,7 +61,7 @@ def fit_durations(changes: DataFrame, stores: DataFrame) -> DataFrame:
     seconds = (micros_between("started_at", "ended_at") / MICROS_PER_SECOND).alias("seconds")
     upgrades = changes.where("ended_at IS NOT NULL").groupBy("run_id", "store_id", seconds).agg(F.count("*").alias("x"))
     sizes = (
-        lookup(upgrades, stores.select("store_id", "platform"), ["store_id"])
+        salted_lookup(upgrades, stores.select("store_id", "platform"), ["store_id"], salt_by="run_id")
         .groupBy("platform", "x")
         .agg(F.count("*").alias("n"), F.avg("seconds").alias("y"), F.var_pop("seconds").alias("spread"))
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetbell.functions.rendering import alert_text, format_sender, summary_line
 from fleetbell.functions.times import decode_timestamp, local_time
 from fleetbell.interval import Interval
+from fleetbell.operators.joins import narrow_down
 from fleetbell.operators.messages import find_matches, with_senders, within_lookback
 from fleetbell.operators.ordered import first_per
 from fleetbell.sources.schemas import MESSAGE_KEY
@@ -42,13 +43,13 @@ def distinct_alerts(winners: DataFrame) -> DataFrame:
 
 
 def not_yet_notified(messages: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The rows whose message is not in the ledger."""
-    return messages.join(ledger.distinct(), MESSAGE_KEY, "left_anti")
+    """The rows whose message is not in the ledger, of which hardly more than their own entries is shuffled."""
+    return messages.join(narrow_down(ledger, messages, MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_anti")
 
 
 def already_notified(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose message is in the ledger."""
-    return messages.join(ledger.distinct(), MESSAGE_KEY, "left_semi")
+    return messages.join(narrow_down(ledger, messages, MESSAGE_KEY).distinct(), MESSAGE_KEY, "left_semi")
 
 
 def due_alerts(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def poll_outcomes(candidates: DataFrame, ledger: DataFrame) -> DataFrame:
     entries = candidates.select(*MESSAGE_KEY, F.lit(0).alias("won"))
     wins = latest_per_sender(candidates).select(*MESSAGE_KEY, F.lit(1).alias("won"))
     counted = entries.unionByName(wins).groupBy(*MESSAGE_KEY).agg(F.sum("won").cast("int").alias("senders_won"))
-    marked = counted.join(ledger.distinct().withColumn("notified", F.lit(True)), MESSAGE_KEY, "left")
+    notified = narrow_down(ledger, candidates, MESSAGE_KEY).distinct().withColumn("notified", F.lit(True))
+    marked = counted.join(notified, MESSAGE_KEY, "left")
     outcome = (
         F.when(F.col("senders_won") == 0, "skipped").when(F.col("notified"), "already_notified").otherwise("sent")
     )

@@ -9,11 +9,21 @@ from pyspark.sql import functions as F
 TimeRange = tuple[int | None, int | None]
 
 
-def time_ranges(rows: DataFrame, time: str, count: int) -> list[TimeRange]:
-    """Up to ``count`` ranges that hold about as many rows each and together cover all time."""
+def timed_sizes(rows: DataFrame, time: str) -> DataFrame:
+    """Each row's ``time`` in Unix microseconds, and roughly its size in ``bytes``."""
+    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string")
+    return rows.select(F.unix_micros(time).alias("time"), sum(texts, F.lit(8 * len(rows.columns))).alias("bytes"))
+
+
+def time_ranges(sizes: DataFrame, batch_bytes: int) -> list[TimeRange]:
+    """Ranges with about as many rows each that cover all :func:`timed_sizes`, one for every ``batch_bytes``."""
+    total, last = sizes.agg(F.sum("bytes"), F.max("time")).first()
+    if last is None:
+        return []
+    count = -(-total // batch_bytes)
     shares = [number / count for number in range(1, count)]
-    cuts = rows.agg(F.percentile_approx(F.unix_micros(time), shares, 100)).first()[0] if shares else None
-    return list(pairwise([None, *sorted(set(cuts or ())), None]))
+    cuts = sizes.agg(F.percentile_approx("time", shares, 20 * count)).first()[0] if shares else []
+    return list(pairwise([None, *sorted({*cuts, last})]))
 
 
 def in_range(rows: DataFrame, time: str, span: TimeRange) -> DataFrame:

@@ -23,12 +23,22 @@ def companion_groups(changes: DataFrame, min_shared_runs: int, min_shared_percen
     """``(package, group_package, group_size)``: packages that are tied, directly or through a chain.
 
     Two packages are tied if they share ``min_shared_runs`` runs, and these make up ``min_shared_percent``
-    of the runs that change either.
+    of the runs that change either. Packages with enough runs, and exactly the same ones, are tied to each other
+    and to the same others. Only the least of such twins is paired, so a recurring bulk upgrade stays linear.
     """
     members = _run_members(changes)
+    # Two independent sums of hashes identify a set of runs without gathering it.
+    sums = (F.sum(F.xxhash64("run_id", F.lit(seed)).cast("decimal(38)")) for seed in (1, 2))
+    packages = members.groupBy("package").agg(F.count("*").alias("runs"), F.array(*sums).alias("run_set"))
+    frequent = materialize(packages.where(F.col("runs") >= min_shared_runs))
+    least = frequent.groupBy("run_set").agg(F.min("package").alias("twin"))
+    twins = materialize(lookup(frequent, least, ["run_set"]).select("package", "twin"))
+
+    paired = lookup(members, twins.where("package = twin").select("package"), ["package"], "left_semi")
+    pairs = _frequent_pairs(_run_members(paired), min_shared_runs)
     either = F.col("runs_a") + F.col("runs_b") - F.col("shared_runs")
-    ties = _frequent_pairs(members, min_shared_runs).where(F.col("shared_runs") * 100 >= either * min_shared_percent)
-    edges = ties.select(*_PAIR).union(members.select("package", "package"))
+    ties = pairs.where(F.col("shared_runs") * 100 >= either * min_shared_percent)
+    edges = ties.select(*_PAIR).union(twins).union(members.select("package", "package"))
     return connected_components(edges).toDF("package", "group_package", "group_size")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetbell.functions.columns import ColumnOrName, column
 from fleetbell.functions.times import cutoff_ns, instant
 from fleetbell.interval import Interval
-from fleetbell.operators.joins import lookup, thin_out
+from fleetbell.operators.joins import salted_lookup, thin_out
 from fleetbell.operators.messages import once_each
 from fleetbell.operators.ordered import failure_stretches
 from fleetbell.sources.schemas import MESSAGE_KEY
@@ -60,7 +60,8 @@ def undelivered(ledger: DataFrame, attempts: DataFrame, messages: DataFrame) ->
 def refusal_stretches(attempts: DataFrame, stores: DataFrame, min_failures: int) -> DataFrame:
     """Per webhook, every unbroken stretch of at least ``min_failures`` failed posts, across its stores."""
     webhooks = stores.where("webhook_url != ''").select("store_id", "webhook_url")
-    posts = lookup(attempts.dropDuplicates(["attempt_id"]), webhooks, ["store_id"], "inner")
+    distinct = attempts.dropDuplicates(["attempt_id"])
+    posts = salted_lookup(distinct, webhooks, ["store_id"], "inner", salt_by="attempt_id", counted=attempts)
     failures = failure_stretches(posts, ["webhook_url"], "sent_at", "attempt_id", ~succeeded("http_status"))
     stretches = failures.groupBy("webhook_url", "recovered_at", "recovered_by").agg(
         F.min_by("attempt_id", F.struct("sent_at", "attempt_id")).alias("first_attempt_id"),

@@ -45,11 +45,16 @@ def digest_sections(runs: DataFrame, strict: bool = True) -> DataFrame:
 def logged_sections(steps: DataFrame) -> DataFrame:
     """The ``section`` of each upgrade in the steps read from update logs, by store and local start.
 
-    Logs are uploaded again and again, and may be torn off inside a step, so the longest copy counts.
+    Logs are uploaded again and again, and may be torn off inside a step. A section is ``whole`` if a later
+    stamped line closes its step, or if no further output could change it. A whole copy counts, else the longest.
     """
     upgrades = steps.where(F.col("step").rlike(r"(\A| )upgrade\z") & is_header("output"))
-    copies = upgrades.select("store_id", "started_local", section_text(counted_section("output")).alias("section"))
-    return first_per(copies, ["store_id", "started_local"], F.length("section").desc(), F.asc("section"))
+    continued = F.when(F.col("torn_line"), F.col("output")).otherwise(F.concat("output", F.lit("\n...")))
+    whole = F.col("closed") | (F.size(counted_section(continued)) < F.size(split_lines(continued)))
+    section = section_text(counted_section("output"))
+    copies = upgrades.select("store_id", "started_local", section.alias("section"), whole.alias("whole"))
+    preference = (F.desc("whole"), F.length("section").desc(), F.asc("section"))
+    return first_per(copies, ["store_id", "started_local"], *preference)
 
 
 def render_digests(sections: DataFrame, watch_term: str, title: str, note: str) -> DataFrame:

@@ -4,22 +4,17 @@ Every pass writes its result to shared storage, so plans stay short and a lost e
 the pass under way. No number of passes is assumed: both algorithms run until they are done.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
-from operator import itemgetter
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from fleetbell.operators.joins import lookup
+from fleetbell.operators.joins import lookup, narrow_down
 from fleetbell.storage import materialize
 
-MAX_EDGES_PER_TASK = 200_000
-
-_WAYS = pa.schema({"graph": "string", "node": "string", "goal": "string", "hops": "int32", "next_node": "string"})
-_ROWS_PER_BATCH = 10_000
+_NODE = ["graph", "node"]
+_TARGET = ["graph", "target"]
+_FRONTIERS_KEPT_APART = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,21 +37,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["component"]).fillna({"size": 1})
 
 
-def shortest_ways(edges: DataFrame, goals: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
+def shortest_ways(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """In many directed graphs at once, the fewest hops from every node to its graph's goal.
 
     Takes distinct ``(graph, source, target)`` and one ``(graph, goal)`` per graph, all strings. Gives
     ``(graph, node, goal, hops, next_node)``, where ``next_node`` is the least first stop of a shortest
-    way; both are null without a way. A graph that is counted to be small is searched within one task,
-    however deep it is. The others are searched together, one join per hop.
+    way; both are null without a way. Chains of nodes with a single way on are first shortened to one step by
+    pointer doubling. The search then needs a pass only for each node on a way that offers a choice.
     """
-    sizes = edges.groupBy("graph").agg((F.count("*") <= max_edges_per_task).alias("small"))
-    graphs = lookup(edges, goals.join(sizes, "graph"), ["graph"], "inner")
-    small = graphs.where("small").repartition("graph").sortWithinPartitions("graph")
-    ways = small.mapInArrow(_search_in_task, from_arrow_schema(_WAYS))
-    if sizes.where("NOT small").isEmpty():
-        return ways
-    return ways.unionByName(_search_by_joins(materialize(graphs.where("NOT small"))))
+    edges = materialize(lookup(edges, goals, ["graph"], "inner"))
+    steps = edges.where("source NOT IN (goal, target)").selectExpr("graph", "source AS node", "target", "1 AS length")
+    exits = steps.groupBy(*_NODE).agg(F.min("target").alias("target"), F.count("*").cast("int").alias("length"))
+    chains = _to_chain_ends(materialize(exits.where("length = 1")))
+    choices = materialize(_through_chains(lookup(steps, chains.select(*_NODE), _NODE, "left_anti"), chains))
+
+    at_goal = edges.selectExpr("graph", "goal AS node", "0 AS hops").distinct()
+    at_choices = _search_backwards(choices, materialize(at_goal))
+    distances = at_choices.union(_continued(chains, at_choices).select(*_NODE, "hops"))
+    best = _continued(steps, distances).groupBy(*_NODE).agg(F.min(F.struct("hops", "target")).alias("best"))
+    nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("node"), "goal").distinct()
+    hops = F.when(F.col("node") == F.col("goal"), 0).otherwise(F.col("best.hops")).alias("hops")
+    return nodes.join(best, _NODE, "left").select(*_NODE, "goal", hops, F.col("best.target").alias("next_node"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -79,48 +80,41 @@ def _are_stars(links: DataFrame) -> bool:
     return degrees.where("is_child = 1 AND links > 1").isEmpty()
 
 
-def _search_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search a task's graphs one after another; their edges arrive sorted by graph."""
-    edges = (edge for batch in batches for edge in batch.to_pylist())
-    graphs = groupby(edges, itemgetter("graph", "goal"))
-    ways = (way for (graph, goal), own_edges in graphs for way in _ways_to_goal(graph, goal, own_edges))
-    while rows := list(islice(ways, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, _WAYS)
-
-
-def _ways_to_goal(graph: str, goal: str, edges: Iterable[dict]) -> Iterator[dict]:
-    """Breadth-first search backwards from the goal."""
-    leading_to = {goal: []}
-    for edge in edges:
-        leading_to.setdefault(edge["source"], [])
-        leading_to.setdefault(edge["target"], []).append(edge["source"])
-
-    hops, next_node, frontier = {goal: 0}, {}, [goal]
-    while frontier:
-        stops, frontier = sorted(frontier), []
-        for stop in stops:
-            for source in leading_to[stop]:
-                if source not in hops:
-                    hops[source], next_node[source] = hops[stop] + 1, stop
-                    frontier.append(source)
-
-    for node in leading_to:
-        yield {"graph": graph, "node": node, "goal": goal, "hops": hops.get(node), "next_node": next_node.get(node)}
+def _through_chains(steps: DataFrame, chains: DataFrame) -> DataFrame:
+    """Extend each step by the chain step from its target, if there is one; if not, it has ``arrived``."""
+    onward = chains.selectExpr("graph", "node AS target", "target AS beyond", "length AS further")
+    return lookup(steps, onward, _TARGET).selectExpr(
+        *_NODE,
+        "coalesce(beyond, target) AS target",
+        "length + coalesce(further, 0) AS length",
+        "beyond IS NULL AS arrived",
+    )
 
 
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    nodes = edges.select("graph", F.explode(F.array("source", "target")).alias("node"), "goal").distinct()
-    start = {"hops": F.when(F.col("node") == F.col("goal"), 0), "next_node": F.lit(None).cast("string")}
-    ways, depth = materialize(nodes.withColumns(start)), 0
-    while not (frontier := ways.where(F.col("hops") == depth)).isEmpty():
-        depth += 1
-        stops = frontier.select("graph", F.col("node").alias("target"))
-        into_frontier = lookup(edges, stops, ["graph", "target"], "inner")
-        offers = into_frontier.groupBy("graph", F.col("source").alias("node")).agg(F.min("target").alias("via"))
-        reached = F.isnull("hops") & F.isnotnull("via")
-        advanced = {
-            "hops": F.when(reached, depth).otherwise(F.col("hops")),
-            "next_node": F.when(reached, F.col("via")).otherwise(F.col("next_node")),
-        }
-        ways = materialize(ways.join(offers, ["graph", "node"], "left").withColumns(advanced).drop("via"))
-    return ways
+def _to_chain_ends(chains: DataFrame) -> DataFrame:
+    """Double every pointer until it has left its chain. Those that never do run in a circle, and are dropped."""
+    before, under_way = None, chains.count()
+    while under_way and under_way != before:
+        chains = materialize(_through_chains(chains, chains))
+        before, under_way = under_way, chains.where("NOT arrived").count()
+    return chains.where("arrived") if under_way else chains
+
+
+def _continued(steps: DataFrame, distances: DataFrame) -> DataFrame:
+    """The steps to a node with a distance, each with the ``hops`` of the whole way."""
+    reaching = lookup(steps, distances.withColumnRenamed("node", "target"), _TARGET, "inner")
+    return reaching.withColumn("hops", F.col("hops") + F.col("length"))
+
+
+def _search_backwards(steps: DataFrame, frontier: DataFrame) -> DataFrame:
+    """``(graph, node, hops)`` for all that reach the frontier. A pass writes only the distances that it improved."""
+    found = [frontier]
+    while True:
+        known = reduce(DataFrame.union, found).groupBy(*_NODE).agg(F.min("hops").alias("hops"))
+        near = narrow_down(steps, frontier.withColumnRenamed("node", "target"), _TARGET)
+        offers = _continued(near, frontier).groupBy(*_NODE).agg(F.min("hops").alias("offer"))
+        improved = offers.join(known, _NODE, "left").where("hops IS NULL OR offer < hops")
+        frontier = materialize(improved.selectExpr(*_NODE, "offer AS hops"))
+        if frontier.isEmpty():
+            return known
+        found = [*found, frontier] if len(found) < _FRONTIERS_KEPT_APART else [materialize(known), frontier]

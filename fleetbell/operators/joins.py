@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetbell.storage import materialize
+
 # A key filter has 2^27 bits in words of 64. Only words with a bit set are kept, so at most 2,097,152 rows.
 _FILTER_WORD_BITS = 21
 _ROWS_PER_SALT = 200
-_MOST_SALTED_STORES = 32
+_MOST_SALTED_KEYS = 32
 _SALTS_PER_PARTITION = 4
 
 
@@ -19,6 +21,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_broadcast_anyway(rows: DataFrame) -> bool:
+    """Whether the planner's size for ``rows`` is within the session's limit for broadcasting a side of a join."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``other`` onto ``rows`` by ``keys``, with null equal to null, so that a hot key can be split.
 
@@ -33,22 +41,36 @@ def lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def lookup_by_store(messages: DataFrame, per_store: DataFrame, all_messages: DataFrame, how: str = "left") -> DataFrame:
-    """:func:`lookup` by ``store_id`` for messages that carry their text, with the largest stores salted.
-
-    Adaptive execution goes by compressed bytes, and can overlook a gateway whose texts are all alike. The
-    largest stores of ``all_messages`` are therefore counted first, and split by message id in proportion
-    to their share. Only their rows of ``per_store`` are repeated.
+def salted_lookup(
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    salt_by: str = "message_id",
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`lookup` with the largest keys salted, unless ``other`` is small enough for Spark to broadcast it.
+
+    Adaptive execution goes by compressed bytes, and can overlook a gateway whose rows are all alike. The
+    keys are therefore counted first, and the largest split by ``salt_by`` in proportion to their share. Only
+    their rows of ``other`` are repeated. The count is made on ``counted``, a stored table whose keys are spread
+    like those of ``rows``; without one, ``rows`` are stored.
     """
-    sizes = all_messages.groupBy("store_id").count()
+    if is_broadcast_anyway(other):
+        return lookup(rows, other, keys, how)
+    if counted is None:
+        rows = counted = materialize(rows)
+    key = F.xxhash64(*keys)
+    sizes = counted.groupBy(key.alias("key")).count()
     share = F.col("count") / sizes.agg(F.sum("count")).scalar()
-    wanted = sizes.select("store_id", F.floor(share * shuffle_partitions(sizes) * _SALTS_PER_PARTITION).alias("salts"))
+    wanted = sizes.select("key", F.floor(share * shuffle_partitions(sizes) * _SALTS_PER_PARTITION).alias("salts"))
     salts = F.lit(1)
-    for store in wanted.where("salts > 1").orderBy(F.desc("salts")).take(_MOST_SALTED_STORES):
-        salts = F.when(F.col("store_id") == store.store_id, store.salts).otherwise(salts)
-    pieces = messages.withColumn("_salt", F.pmod(F.hash("message_id"), salts))
-    copies = per_store.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(pieces, copies, ["store_id", "_salt"], how).drop("_salt")
+    for large in wanted.where("salts > 1").orderBy(F.desc("salts")).take(_MOST_SALTED_KEYS):
+        salts = F.when(key == large.key, large.salts).otherwise(salts)
+    pieces = rows.withColumn("_salt", F.pmod(F.hash(salt_by), salts))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(pieces, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def fan_out(rows: DataFrame, other: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
@@ -80,6 +102,11 @@ def thin_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return _through_key_filter(rows, wanted, keys, "left_semi")
 
 
+def narrow_down(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`thin_out`, unless ``rows`` are so few that joining them costs less than building the filter."""
+    return rows if is_broadcast_anyway(rows) else thin_out(rows, wanted, keys)
+
+
 def sparse_lookup(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left :func:`lookup` for wide ``rows`` of which few have a partner; only those that may are shuffled.
 

@@ -1,16 +1,18 @@
 """Filtering messages and finding out who sent them."""
 
+import operator
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.keywords import contains_any
 from fleetbell.functions.rendering import resolve_sender
-from fleetbell.functions.times import cutoff_ns, decode_timestamp, instant, local_time, utc_day
-from fleetbell.interval import Interval
-from fleetbell.operators.joins import thin_out
+from fleetbell.functions.times import cutoff_ns, decode_timestamp, instant, local_time, seconds_between, utc_day
+from fleetbell.interval import SECONDS_PER_UNIT, Interval
+from fleetbell.operators.joins import narrow_down, salted_lookup, thin_out
 from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, LINK_KEY, MESSAGE_DAY, MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
 from fleetbell.storage import materialize
@@ -55,10 +57,24 @@ def within_lookback(messages: DataFrame, lookback: Interval, as_of: datetime) ->
     The bound is put on the stored value, so Parquet skips old row groups, and a table that is laid
     out by day skips old folders.
     """
-    cutoff = cutoff_ns(instant(as_of), lookback)
-    if MESSAGE_DAY in messages.columns:
-        messages = messages.where(F.col(MESSAGE_DAY) >= utc_day(decode_timestamp(cutoff)))
-    return messages.where(F.col("date_ns") >= cutoff)
+    return _dated_from(messages, cutoff_ns(instant(as_of), lookback))
+
+
+def within_reach(messages: DataFrame, reaches: DataFrame, as_of: Column) -> DataFrame:
+    """Without a shuffle, drop most messages that are older than every ``cutoff_ns`` of their store in ``reaches``.
+
+    One store that looks back a year must not make all the others read and shuffle a year of messages. Cutoffs
+    are therefore put into bands that double in age. Each band's bounds on date and store reach the Parquet
+    scan as literals, and what is read is thinned out by store and band.
+    """
+    banded = reaches.select("store_id", "cutoff_ns", _age_band("cutoff_ns", as_of).alias("band"))
+    bands = banded.groupBy("band").agg(F.min("cutoff_ns"), F.min("store_id"), F.max("store_id")).collect()
+    if not bands:
+        return messages.limit(0)
+    wanted = ((F.col("date_ns") >= cutoff) & F.col("store_id").between(*stores) for _, cutoff, *stores in bands)
+    read = _dated_from(messages, F.lit(min(band[1] for band in bands))).where(reduce(operator.or_, wanted))
+    reached = banded.withColumn("band", F.explode(F.sequence(F.lit(0), "band")))
+    return thin_out(read.withColumn("band", _age_band("date_ns", as_of)), reached, ["store_id", "band"]).drop("band")
 
 
 def once_each(messages: DataFrame) -> DataFrame:
@@ -94,9 +110,9 @@ def join_chat(links: DataFrame, chats: DataFrame) -> DataFrame:
     return links.join(chats.select(*CHAT_KEY, "chat_identifier"), CHAT_KEY, "left")
 
 
-def join_handle(messages: DataFrame, handles: DataFrame) -> DataFrame:
-    """Add ``uncanonicalized_id``, null where the handle is missing."""
-    return messages.join(handles.select(*HANDLE_KEY, "uncanonicalized_id"), HANDLE_KEY, "left")
+def join_handle(messages: DataFrame, handles: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Add ``uncanonicalized_id``, null where the handle is missing. Busy handles, null and 0 included, are salted."""
+    return salted_lookup(messages, handles.select(*HANDLE_KEY, "uncanonicalized_id"), HANDLE_KEY, counted=counted)
 
 
 def history_with_senders(inbox: Inbox) -> DataFrame:
@@ -105,7 +121,7 @@ def history_with_senders(inbox: Inbox) -> DataFrame:
     All three lookup tables grow with the fleet, so none is hinted for broadcast.
     """
     linked = join_membership(once_each(inbox.messages), join_chat(distinct_links(inbox.links), inbox.chats))
-    return _name_sender(join_handle(linked, inbox.handles))
+    return _name_sender(join_handle(linked, inbox.handles, counted=inbox.messages))
 
 
 def with_senders(messages: DataFrame, inbox: Inbox, *kept: str, every_chat: bool = False) -> DataFrame:
@@ -117,7 +133,7 @@ def with_senders(messages: DataFrame, inbox: Inbox, *kept: str, every_chat: bool
     """
     selected = materialize(join_handle(messages, inbox.handles).select(*MESSAGE_KEY, *kept, "uncanonicalized_id"))
     needs_chat = F.lit(True) if every_chat else F.isnull("uncanonicalized_id")
-    links = thin_out(inbox.links, selected.where(needs_chat), MESSAGE_KEY)
+    links = narrow_down(inbox.links, selected.where(needs_chat), MESSAGE_KEY)
     linked = join_membership(selected.where(needs_chat), join_chat(distinct_links(links), inbox.chats))
     return _name_sender(selected.where(~needs_chat).unionByName(linked, allowMissingColumns=True))
 
@@ -131,3 +147,15 @@ def project_messages(messages: DataFrame, zone: str, *further: str) -> DataFrame
 def _name_sender(messages: DataFrame) -> DataFrame:
     addresses = "uncanonicalized_id", "chat_identifier"
     return messages.withColumn("sender", resolve_sender(*addresses)).drop(*addresses)
+
+
+def _dated_from(messages: DataFrame, cutoff: Column) -> DataFrame:
+    if MESSAGE_DAY in messages.columns:
+        messages = messages.where(F.col(MESSAGE_DAY) >= utc_day(decode_timestamp(cutoff)))
+    return messages.where(F.col("date_ns") >= cutoff)
+
+
+def _age_band(date_ns: str, as_of: Column) -> Column:
+    """0 up to an hour before ``as_of``, and one more for every doubling of the age."""
+    hours = seconds_between(decode_timestamp(date_ns), as_of) / SECONDS_PER_UNIT["hour"]
+    return F.ceil(F.log2(F.greatest(hours, F.lit(1.0)))).cast("int")

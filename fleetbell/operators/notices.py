@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetbell.functions.announcements import end_time, start_time, written_times
 from fleetbell.functions.columns import bind, captured
-from fleetbell.functions.times import decode_timestamp, wall_clock
+from fleetbell.functions.times import decode_timestamp, from_wall_clock, seconds_between, wall_clock
+from fleetbell.interval import SECONDS_PER_UNIT
 from fleetbell.operators.messages import inbound_only, once_each
 from fleetbell.sources.schemas import MESSAGE_KEY
 
@@ -27,80 +29,64 @@ STAGE_CUES = {
 
 # A place is a run of capitalised words after a preposition, or else before a colon or 'is still' at the
 # very start. In upper-case notices only the words listed here show where it ends.
-_NOT_A_PLACE = "a|an|the|is|are|was|were|will|may|has|have|at|on|from|since|until|after|stays|remains|takes|depuis"
+_NOT_A_PLACE = (
+    "a|an|the|is|are|was|were|will|may|has|have|at|on|from|since|until|after|between|stays|remains|takes|depuis"
+    "|today|tonight|tomorrow"
+)
 _PLACE_WORD = rf"(?=\p{{Lu}})(?!(?i:{_NOT_A_PLACE})(?!\p{{L}}))[\p{{L}}'-]{{2,}}+"
-_PLACE = rf"({_PLACE_WORD}(?: {_PLACE_WORD}){{0,3}})"
+_PLACE = rf"({_PLACE_WORD}(?: {_PLACE_WORD})*+)"
 _PLACE_INSIDE = rf" (?i:in|(?<!hope |expect )to|across|for|reached|[àÀ]) {_PLACE}"
 _PLACE_IN_FRONT = rf"\A{_PLACE}(?i:: | is still )"
 
-# A clock time is an end, or merely the time of the next notice, after these words; any other is a start.
-_CLOCK = r"((?:[01]?[0-9]|2[0-3]):[0-5][0-9])(?![0-9])"
-_BEFORE_END = "(?i: (?:until|until about|by|to|and|estimate|reopen at) |:[0-9]{2}-)"
-_BEFORE_NEXT_NOTICE = "(?i:next (?:update|word) (?:at )?)"
-_END = rf"(?=[0-9])(?<={_BEFORE_END}){_CLOCK}"
-_START = rf"(?=[0-9])(?<![0-9:]|{_BEFORE_END}|{_BEFORE_NEXT_NOTICE}){_CLOCK}"
+# The number by which a utility tracks an outage.
+_TICKET = r"(?i)\b(?:ref|ticket|job|fault|update|notice|dossier) #?([0-9]{3,})\b"
 
-# Dates are written '2024-01-31', '31/01' or '31 Jan'.
-_MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-_DATE = rf"(?i) ([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}|[0-9]{{1,2}}(?:/[0-9]{{1,2}}| (?:{'|'.join(_MONTHS)})))\b"
+# A message that claims to be older than this when it arrives has a wrong date more often than a slow journey.
+_BELIEVABLE_DELAY_SECONDS = 7 * SECONDS_PER_UNIT["day"]
 
 
 def notice_details(messages: DataFrame, zone: str) -> DataFrame:
-    """One row per notice: its ``utility``, ``stage``, ``place``, and ``starts_at`` and ``ends_at`` where stated.
+    """One row per notice: ``utility``, ``stage``, ``place``, ``starts_at``, ``ends_at``, ``ticket`` and ``sent_at``.
 
-    A notice is a received message that names a utility or an outage, a stage and a place, with or without
-    an alert keyword. Clock times are read in ``zone``. Without a date, a start or an all-clear is the last
-    such time up to an hour after the notice was sent, and an expected end is the next one.
+    A notice is a received message, with or without an alert keyword, that names a utility or an outage, a
+    stage, and at least one of a place, a ticket and a time. What it does not state is null. Clock times are
+    read in ``zone``, and the time in an all-clear is the outage's end.
     """
-    believed_date = F.least(F.when(F.col("date_ns") > 0, decode_timestamp("date_ns")), "received_at")
-    notices = _find_notices(messages).withColumns(
-        {
-            "sent": wall_clock(believed_date, zone),
-            "written_date": captured("text", _DATE),
-            "first_clock": captured("text", _START),
-            "end_clock": captured("text", _END),
-        }
-    )
-    earliest = F.coalesce(_announced_day().cast("timestamp_ntz"), F.expr("sent - INTERVAL 23 HOURS"))
+    dated = decode_timestamp("date_ns")
+    believable = seconds_between(dated, "received_at").between(0, _BELIEVABLE_DELAY_SECONDS)
+    written, sent, restored = F.col("written"), F.col("sent"), F.col("stage") == "restored"
     timed = (
-        notices.withColumn("earliest", earliest)
-        .withColumn("first", _next_time_of_day(F.col("earliest"), "first_clock"))
-        .withColumn("end", _next_time_of_day(F.expr("coalesce(first, sent - INTERVAL 1 HOUR)"), "end_clock"))
+        _find_notices(messages)
+        .withColumn("sent_at", F.when(believable, dated).otherwise(F.col("received_at")))
+        .withColumn("sent", wall_clock("sent_at", zone))
+        .withColumn("start", start_time(written, sent, F.col("stage") == "planned"))
+        .withColumn("end", end_time(written, sent, F.col("start")))
     )
-    restored = F.col("stage") == "restored"
     return timed.select(
         *MESSAGE_KEY,
         "utility",
         "stage",
         "place",
-        _instant(F.when(~restored, F.col("first")), zone).alias("starts_at"),
-        _instant(F.coalesce(F.when(restored, F.col("first")), "end"), zone).alias("ends_at"),
-    )
-
-
-def calendar_entries(notices: DataFrame) -> DataFrame:
-    """One row per announced start of an outage in a place, with the latest end given for it and its reach."""
-    entries = notices.groupBy("utility", "place", "starts_at").agg(
-        F.max("ends_at").alias("ends_at"),
-        F.expr("bool_or(stage = 'planned') AS planned"),
-        F.count("starts_at").alias("notices"),
-        F.count_distinct("store_id").alias("stores"),
+        from_wall_clock(F.when(~restored, F.col("start")), zone).alias("starts_at"),
+        from_wall_clock(F.coalesce(F.when(restored, F.col("start")), "end"), zone).alias("ends_at"),
+        "ticket",
+        "sent_at",
     )
-    # A filter on the start itself would be pushed below the parsing, and have every text parsed repeatedly.
-    return entries.where("notices > 0")
 
 
 def _find_notices(messages: DataFrame) -> DataFrame:
     # A plain search for the cues rules out most messages before any pattern is tried.
     stage_cues = [cue for cues in STAGE_CUES.values() for cue in cues]
     likely = once_each(inbound_only(messages).where(bind(F.lower("text"), lambda text: _mentions(text, stage_cues))))
-    place = F.coalesce(captured("text", _PLACE_INSIDE), captured("text", _PLACE_IN_FRONT))
     words = F.array_join(F.split(F.lower("text"), r"\P{L}+"), " ")
+    place = F.initcap(F.coalesce(captured("text", _PLACE_INSIDE), captured("text", _PLACE_IN_FRONT)))
+    stated = F.expr("coalesce(place, ticket, string(written.start_minute), string(written.end_minute))")
     return (
-        likely.withColumn("place", _required(F.initcap(place)))
-        .withColumn("words", F.concat(F.lit(" "), words, F.lit(" ")))
+        likely.withColumn("words", F.concat(F.lit(" "), words, F.lit(" ")))
         .withColumn("utility", _required(_first_label(UTILITY_CUES)))
         .withColumn("stage", _required(_first_label(STAGE_CUES)))
+        .withColumns({"place": place, "ticket": captured("text", _TICKET), "written": written_times("text")})
+        .withColumn("stated", _required(stated))
     )
 
 
@@ -117,27 +103,3 @@ def _first_label(cues: Mapping[str, Sequence[str]]) -> Column:
     """The first label that has a cue among the ``words``."""
     words = F.col("words")
     return F.coalesce(*(F.when(_mentions(words, [f" {cue} " for cue in cues[label]]), label) for label in cues))
-
-
-def _announced_day() -> Column:
-    """The ``written_date``. One without a year is the first such date from half a year before the notice."""
-    day, month = (F.get(F.split(F.lower("written_date"), "[/ ]"), place) for place in (0, 1))
-    month_no = F.coalesce(month.try_cast("bigint"), F.array_position(F.lit(_MONTHS), month))
-    earliest, dash = F.add_months("sent", -6), F.lit("-")
-    this_year, next_year = (
-        F.concat(F.year(earliest) + ahead, dash, month_no, dash, day).try_cast("date") for ahead in (0, 1)
-    )
-    yearless = F.when(this_year >= earliest, this_year).otherwise(next_year)
-    return F.when(month.isNull(), F.col("written_date").try_cast("date")).otherwise(yearless)
-
-
-def _next_time_of_day(earliest: Column, clock: str) -> Column:
-    """The first wall-clock time, from the minute of ``earliest`` on, that reads 'HH:mm'."""
-    hours, minutes = (F.substring_index(clock, ":", side).cast("int") for side in (1, -1))
-    start = F.hour(earliest) * 60 + F.minute(earliest)
-    midnight = earliest.cast("date").cast("timestamp_ntz")
-    return F.timestamp_add("MINUTE", start + F.pmod(hours * 60 + minutes - start, F.lit(24 * 60)), midnight)
-
-
-def _instant(local: Column, zone: str) -> Column:
-    return F.concat(local.cast("string"), F.lit(f" {zone}")).cast("timestamp")

@@ -95,18 +95,18 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     )
 
 
-def leading_rows(rows: DataFrame, keys: Sequence[str], places: int, *order: Column) -> DataFrame:
-    """Each group's first ``places`` rows, with their ``place`` from 1.
+def leading_rows(rows: DataFrame, keys: Sequence[str], places: int, *order: Column, name: str = "place") -> DataFrame:
+    """Each group's first ``places`` rows, with their place from 1 in the column ``name``.
 
     This needs no slicing: Spark applies the limit before the shuffle too, so a hot group sends few rows.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= places)
+    return rows.withColumn(name, place).where(F.col(name) <= places)
 
 
 def first_per(rows: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
     """Each group's first row."""
-    return leading_rows(rows, keys, 1, *order).drop("place")
+    return leading_rows(rows, keys, 1, *order, name="_place").drop("_place")
 
 
 def failure_stretches(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetbell.functions.times import MICROS_PER_SECOND, decode_timestamp, micros_between, utc_day
 from fleetbell.interval import Interval
-from fleetbell.operators.joins import lookup_by_store
+from fleetbell.operators.joins import salted_lookup
 from fleetbell.operators.messages import distinct_links, once_each
 from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, MESSAGE_DAY, MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
@@ -83,7 +83,8 @@ def merge_snapshots(messages: DataFrame, snapshots: DataFrame, snapshot_messages
     content = F.struct(*_CONTENT)
     known = once_each(messages).select(*MESSAGE_KEY, "received_at", content.alias("known"))
     seen = snapshot_messages.select(*MESSAGE_KEY, content.alias("seen"))
-    both = lookup_by_store(known.join(seen, MESSAGE_KEY, "full"), snapshots.select("store_id", "taken_at"), messages)
+    taken = snapshots.select("store_id", "taken_at")
+    both = salted_lookup(known.join(seen, MESSAGE_KEY, "full"), taken, ["store_id"], counted=messages)
     action = (
         F.when(F.isnull("known"), "inserted")
         .when(F.col("seen") != F.col("known"), "updated")

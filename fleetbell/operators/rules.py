@@ -2,15 +2,14 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.keywords import folded_keywords, keywords_occurring
 from fleetbell.functions.rendering import keywords_label, timeframe_label
-from fleetbell.functions.times import decode_timestamp, instant, row_cutoff_ns, seconds_between, singular_unit, zone_or
-from fleetbell.interval import SECONDS_PER_UNIT
-from fleetbell.operators.joins import lookup, lookup_by_store, thin_out
-from fleetbell.operators.messages import inbound_only, non_empty_text, once_each
+from fleetbell.functions.times import instant, row_cutoff_ns, singular_unit, zone_or
+from fleetbell.operators.joins import salted_lookup
+from fleetbell.operators.messages import inbound_only, non_empty_text, once_each, within_reach
 
 
 def with_problem(stores: DataFrame) -> DataFrame:
@@ -24,6 +23,16 @@ def with_problem(stores: DataFrame) -> DataFrame:
     return stores.withColumn("problem", problem)
 
 
+def sound_rules(stores: DataFrame) -> DataFrame:
+    """The stores whose rule can be run."""
+    return with_problem(stores).where("problem IS NULL")
+
+
+def unsound_rules(stores: DataFrame) -> DataFrame:
+    """The other stores with their ``problem``, and without their webhook, which is a secret."""
+    return with_problem(stores).where("problem IS NOT NULL").drop("webhook_url")
+
+
 def describe_rules(stores: DataFrame) -> DataFrame:
     """Every rule's display labels, its problem, and whether one of its keywords matches any text at all."""
     catch_all = F.exists(F.array_compact("keywords"), lambda keyword: F.btrim(keyword, F.lit("%")) == "")
@@ -36,23 +45,29 @@ def describe_rules(stores: DataFrame) -> DataFrame:
     )
 
 
-def with_store_zone(rows: DataFrame, stores: DataFrame, fallback: str, *settings: str) -> DataFrame:
+def with_store_zone(
+    rows: DataFrame,
+    stores: DataFrame,
+    fallback: str,
+    *settings: str,
+    salt_by: str = "message_id",
+    counted: DataFrame | None = None,
+) -> DataFrame:
     """Add the store's ``settings`` and its ``zone``; ``fallback`` stands in for a missing store or unknown zone."""
-    zones = stores.select("store_id", zone_or("time_zone", fallback).alias("zone"), *settings)
-    return lookup(rows, zones, ["store_id"]).fillna({"zone": fallback})
+    per_store = stores.select("store_id", zone_or("time_zone", fallback).alias("zone"), *settings)
+    return salted_lookup(rows, per_store, ["store_id"], salt_by=salt_by, counted=counted).fillna({"zone": fallback})
 
 
-def own_rule_matches(messages: DataFrame, stores: DataFrame, as_of: datetime) -> DataFrame:
-    """The messages that match their own store's keywords inside its own lookback, for all sound rules at once.
+def own_keyword_matches(messages: DataFrame, stores: DataFrame) -> DataFrame:
+    """The messages of any date that match their own store's keywords, for all sound rules at once."""
+    return _with_own_hits(messages, sound_rules(stores)).where("size(hits) > 0").select(*messages.columns)
 
-    One store that looks back a year must not make all the others shuffle a year of messages. Each rule
-    therefore lists the age classes it reaches, and messages are thinned out by store and age class first.
-    """
+
+def own_rule_matches(messages: DataFrame, stores: DataFrame, as_of: datetime) -> DataFrame:
+    """The messages that match their own store's keywords inside its own lookback, for all sound rules at once."""
     cutoff = row_cutoff_ns(instant(as_of), "lookback_value", singular_unit("lookback_unit"))
-    rules = with_problem(stores).where("problem IS NULL").withColumn("cutoff_ns", cutoff)
-    reach = rules.withColumn("age_class", F.explode(F.sequence(F.lit(0), _age_class("cutoff_ns", as_of))))
-    aged = messages.withColumn("age_class", _age_class("date_ns", as_of))
-    tested = _with_own_hits(thin_out(aged, reach, ["store_id", "age_class"]), rules, "cutoff_ns")
+    rules = sound_rules(stores).withColumn("cutoff_ns", cutoff)
+    tested = _with_own_hits(within_reach(messages, rules, instant(as_of)), rules, "cutoff_ns")
     return tested.where("date_ns >= cutoff_ns AND size(hits) > 0").select(*messages.columns)
 
 
@@ -76,11 +91,6 @@ def backtest(messages: DataFrame, stores: DataFrame) -> DataFrame:
 def _with_own_hits(messages: DataFrame, stores: DataFrame, *settings: str) -> DataFrame:
     """Received messages with ``hits``, the store's keywords that occur in them; a store is one joined row."""
     rules = stores.select("store_id", folded_keywords("keywords").alias("keywords"), *settings)
-    joined = lookup_by_store(once_each(non_empty_text(inbound_only(messages))), rules, messages, "inner")
+    received = once_each(non_empty_text(inbound_only(messages)))
+    joined = salted_lookup(received, rules, ["store_id"], "inner", counted=messages)
     return joined.withColumn("hits", keywords_occurring("text", "keywords"))
-
-
-def _age_class(date_ns: str, as_of: datetime) -> Column:
-    """0 up to an hour before ``as_of``, and one more for every doubling of the age."""
-    hours = seconds_between(decode_timestamp(date_ns), instant(as_of)) / SECONDS_PER_UNIT["hour"]
-    return F.ceil(F.log2(F.greatest(hours, F.lit(1.0)))).cast("int")

@@ -92,7 +92,7 @@ def group_failures(runs: DataFrame) -> DataFrame:
 def idle_stretches(runs: DataFrame, stores: DataFrame, through: date, fallback_zone: str) -> DataFrame:
     """Per store, the stretches of local days without a run, from its first run ``through`` a given day."""
     starts = runs.select("store_id", "started_at").distinct()
-    local = with_store_zone(starts, stores, fallback_zone).select(
+    local = with_store_zone(starts, stores, fallback_zone, salt_by="started_at", counted=runs).select(
         "store_id", wall_clock("started_at", F.col("zone")).cast("date").alias("day")
     )
     # One row per store and day, so the window grows with the calendar and not with the number of runs.

@@ -3,15 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbell.functions.columns import captured
+from fleetbell.functions.columns import bind, captured
 from fleetbell.functions.keywords import keyword_patterns, occurs
-from fleetbell.functions.text import ascii_lower
-from fleetbell.functions.times import decode_timestamp, row_cutoff_ns, utc_day
+from fleetbell.functions.rendering import report_entry, report_heading
+from fleetbell.functions.text import ascii_lower, trim_blanks
+from fleetbell.functions.times import decode_timestamp, local_time, row_cutoff_ns, utc_day
 from fleetbell.interval import INTERVAL_PATTERN, Interval
-from fleetbell.operators.joins import fan_out, lookup, lookup_by_store, thin_out
+from fleetbell.operators.joins import fan_out, lookup, salted_lookup
 from fleetbell.operators.messages import (
     find_matches,
     inbound_only,
@@ -19,6 +20,7 @@ from fleetbell.operators.messages import (
     once_each,
     with_senders,
     within_lookback,
+    within_reach,
 )
 from fleetbell.operators.ordered import Total, scan_groups
 from fleetbell.sources.schemas import MESSAGE_KEY
@@ -28,14 +30,15 @@ from fleetbell.storage import materialize
 _TERM = ["store_id", "pattern"]
 _CELL = [*_TERM, "dated_day", "received_day"]
 _IN_RANGE = "date_ns >= cutoff_ns AND received_at <= asked_at"
+_PATTERNS_PER_BUNDLE = 256
 
 
-def newest_first(results: DataFrame) -> DataFrame:
-    """Add ``result_no``, counted from 1 in each store: newest first, then by higher id, then by lower chat."""
+def newest_first(results: DataFrame, within: str = "store_id") -> DataFrame:
+    """Add ``result_no``, counted from 1 in each group: newest first, then by higher id, then by lower chat."""
     # Counting the rows that follow in ascending order numbers them from the end; ~ reverses the chats.
     flipped = results.withColumn("chat_reversed", F.bitwise_not("chat_id"))
     order = ["date_ns", "message_id", "chat_reversed"]
-    counted = scan_groups(flipped, ["store_id"], order, newer=Total(F.lit(1), later=True))
+    counted = scan_groups(flipped, [within], order, newer=Total(F.lit(1), later=True))
     return counted.select(*results.columns, (F.col("newer") + 1).alias("result_no"))
 
 
@@ -63,20 +66,21 @@ def answer_requests(requests: DataFrame, inbox: Inbox) -> DataFrame:
 
     A request is never compared with all messages of its store. Each text is searched once per distinct
     keyword asked of that store, and the hits are filed in cells by keyword and day. A request then
-    joins only those cells of its own keywords that its time range touches.
+    joins only those cells of its own keywords that its time range touches. Only ids go through that
+    join, and the text is attached at the end.
     """
     terms = requests.where("reason IS NULL").select(
         "request_id", "store_id", F.explode("patterns").alias("pattern"), "cutoff_ns", "asked_at"
     )
-    hits = materialize(_term_hits(terms, inbox))
+    found = materialize(_with_patterns(terms, inbox.messages))
+    days = {"dated_day": utc_day(decode_timestamp("date_ns")), "received_day": utc_day("received_at")}
+    hits = found.withColumn("pattern", F.explode("patterns")).withColumns(days)
+    hits = hits.select(*_CELL, "message_id", "date_ns", "received_at")
     cells = hits.groupBy(*_CELL).agg(F.max("date_ns").alias("date_ns"), F.min("received_at").alias("received_at"))
     visits = lookup(terms, cells, _TERM, "inner").where(_IN_RANGE).drop("date_ns", "received_at")
-    return (
-        fan_out(hits, visits, _CELL, salt_by="message_id")
-        .where(_IN_RANGE)
-        .select("request_id", *MESSAGE_KEY, "chat_id", "sender", "date_ns", "text")
-        .distinct()
-    )
+    answers = fan_out(hits, visits, _CELL, salt_by="message_id").where(_IN_RANGE).select("request_id", *MESSAGE_KEY)
+    shown = with_senders(once_each(found.drop("patterns")), inbox, "date_ns", "text", every_chat=True)
+    return lookup(answers.distinct(), shown, MESSAGE_KEY, "inner")
 
 
 def request_totals(requests: DataFrame, results: DataFrame) -> DataFrame:
@@ -96,12 +100,41 @@ def request_totals(requests: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
-def _term_hits(terms: DataFrame, inbox: Inbox) -> DataFrame:
-    """Per store and distinct pattern, the messages it hits in the widest range that it was asked for."""
+def report_blocks(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """``(request_id, block_no, block)``: each accepted request's heading, then its results dated in their ``zone``."""
+    numbered = newest_first(results, within="request_id")
+    entry = report_entry(local_time(decode_timestamp("date_ns"), F.col("zone")), "sender", "text")
+    counted = requests.where("reason IS NULL").join(numbered.groupBy("request_id").count(), "request_id", "left")
+    keywords = F.replace(trim_blanks("keywords_csv"), F.lit(","), F.lit(", "))
+    heading = report_heading(F.coalesce("count", F.lit(0)), keywords, trim_blanks("lookback_text"))
+    blocks = numbered.select("request_id", "result_no", entry).union(counted.select("request_id", F.lit(0), heading))
+    return blocks.toDF("request_id", "block_no", "block")
+
+
+def _with_patterns(terms: DataFrame, messages: DataFrame) -> DataFrame:
+    """The messages that a store's patterns hit in the widest range they were asked for, with those ``patterns``.
+
+    A store's patterns travel in bundles, nearly always one, so a text is folded once and is one row.
+    """
     widest = terms.groupBy(*_TERM).agg(F.min("cutoff_ns").alias("cutoff_ns"), F.max("asked_at").alias("asked_at"))
-    searchable = once_each(thin_out(non_empty_text(inbound_only(inbox.messages)), terms, ["store_id"]))
-    asked = lookup_by_store(searchable.withColumn("folded", ascii_lower("text")), widest, inbox.messages, "inner")
-    hits = asked.where(_IN_RANGE).where(occurs("folded", "pattern"))
-    return with_senders(hits, inbox, "pattern", "date_ns", "received_at", "text", every_chat=True).withColumns(
-        {"dated_day": utc_day(decode_timestamp("date_ns")), "received_day": utc_day("received_at")}
-    )
+    widest = materialize(widest)
+    counts = widest.groupBy("store_id").agg(F.ceil(F.count("*") / _PATTERNS_PER_BUNDLE).alias("bundles"))
+    bundled = lookup(widest, counts, ["store_id"]).groupBy("store_id", F.pmod(F.xxhash64("pattern"), "bundles"))
+    asked = F.sort_array(F.collect_list(F.struct("pattern", "cutoff_ns", "asked_at")))
+    bundles = materialize(bundled.agg(asked.alias("asked")).select("store_id", "asked"))
+
+    (last_asked,) = widest.agg(F.max(F.unix_micros("asked_at"))).first()
+    recent = within_reach(inbound_only(messages), widest, F.timestamp_micros(F.lit(last_asked or 0)))
+    joined = salted_lookup(non_empty_text(recent), bundles, ["store_id"], "inner", counted=recent)
+
+    def hit_by(folded: Column) -> Column:
+        def hits(term: Column) -> Column:
+            in_range = (F.col("date_ns") >= term["cutoff_ns"]) & (F.col("received_at") <= term["asked_at"])
+            return in_range & occurs(folded, term["pattern"])
+
+        return F.filter("asked", hits)["pattern"]
+
+    # As a generator the search runs once, where a filter would repeat it.
+    patterns = F.explode(F.filter(F.array(bind(ascii_lower("text"), hit_by)), lambda found: F.size(found) > 0))
+    kept = (*MESSAGE_KEY, "handle_id", "date_ns", "received_at", "text")
+    return joined.select(*kept, patterns.alias("patterns")).distinct()

@@ -10,9 +10,10 @@ from fleetbell.functions.rendering import format_sender
 from fleetbell.functions.times import floor_time
 from fleetbell.interval import SECONDS_PER_UNIT
 from fleetbell.operators.graphs import connected_components
-from fleetbell.operators.messages import inbound_only, join_chat, join_handle
+from fleetbell.operators.joins import lookup
+from fleetbell.operators.messages import inbound_only, join_chat
 from fleetbell.operators.ordered import leading_rows
-from fleetbell.sources.schemas import MESSAGE_KEY
+from fleetbell.sources.schemas import HANDLE_KEY, MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
 
 # The identifier of a group chat starts with this; it names no single correspondent.
@@ -67,7 +68,7 @@ def identity_groups(inbox: Inbox) -> DataFrame:
     )
     received = inbound_only(inbox.messages).where("handle_id IS NOT NULL").dropDuplicates(MESSAGE_KEY)
     meetings = received.join(only_chat, MESSAGE_KEY).select("store_id", "handle_id", "chat_id").distinct()
-    named = join_handle(join_chat(meetings, inbox.chats), inbox.handles)
+    named = lookup(join_chat(meetings, inbox.chats), inbox.handles, HANDLE_KEY)
     edges = named.where("uncanonicalized_id != '' AND chat_identifier != ''").where(
         ~F.col("chat_identifier").startswith(GROUP_CHAT_PREFIX)
     )

@@ -11,7 +11,7 @@ from fleetbell.functions.times import instant, utc_day
 from fleetbell.interval import Interval
 from fleetbell.operators import alerts, polls, rules
 from fleetbell.operators.messages import is_match, with_senders, within_lookback
-from fleetbell.sinks.ledger import current_entries, working_ledger
+from fleetbell.sinks.ledger import notified_anywhere, working_ledger
 from fleetbell.sinks.outbox import AlertOutbox, require_webhook
 from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import HTTP, Transport, accept_all
@@ -43,9 +43,10 @@ def run_alert_job(
     require_webhook(webhook_url)
     candidates = alerts.poll_candidates(read_inbox(spark, data_dir), keywords, lookback, poll_at)
     ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, webhook_url)
+    notified = notified_anywhere(spark, data_dir, out_dir)
     if audit:
-        _log_outcomes(candidates, ledger.read(), poll_at, out_dir)
-    due = alerts.render_alerts(alerts.due_alerts(candidates, ledger.read()), zone)
+        _log_outcomes(candidates, notified, poll_at, out_dir)
+    due = alerts.render_alerts(alerts.due_alerts(candidates, notified), zone)
     shown = due.select(*MESSAGE_KEY, "sender", "service", "message_date", "shown_sender", "body", "date_ns")
     stored = outbox.store_and_mark(shown, ledger, poll_at.timestamp())
     outbox.deliver(transport)
@@ -72,12 +73,11 @@ def keyword_alerts_own_rules(
     """
     out_dir = out_dir or scratch_folder(spark)
     stores, inbox = read_table(spark, data_dir, "stores"), read_inbox(spark, data_dir)
-    skipped = rules.with_problem(stores).where("problem IS NOT NULL").drop("webhook_url")
-    append_new(skipped, f"{out_dir}/skipped_stores", ["store_id", "problem"])
+    append_new(rules.unsound_rules(stores), f"{out_dir}/skipped_stores", ["store_id", "problem"])
 
     ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, stores)
     candidates = with_senders(rules.own_rule_matches(inbox.messages, stores, poll_at), inbox, "date_ns", "text")
-    due = alerts.due_alerts(candidates, ledger.read())
+    due = alerts.due_alerts(candidates, notified_anywhere(spark, data_dir, out_dir))
     addressed = rules.with_store_zone(due, stores, defaults.DISPLAY_ZONE, "webhook_url")
     shown = alerts.render_alerts(addressed, F.col("zone")).select(
         *MESSAGE_KEY, "sender", "message_date", "webhook_url", "body", "date_ns"
@@ -101,13 +101,14 @@ def keyword_alerts_from_snapshots(
 ) -> DataFrame:
     """Poll each machine's newest readable inbox database file, and report the stores that have none."""
     out_dir = out_dir or scratch_folder(spark)
-    snapshots = Snapshots(read_table(spark, data_dir, "store_snapshots"), keep_message=is_match(keywords))
+    files = read_table(spark, data_dir, "store_snapshots")
+    snapshots = Snapshots.newest_readable(files, keep_message=is_match(keywords))
     unreadable = snapshots.newest().where("snapshot_id IS NULL").select("store_id", instant(poll_at).alias("poll_at"))
     append_new(unreadable, f"{out_dir}/unreadable_stores", ["store_id", "poll_at"])
 
     ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, webhook_url)
     candidates = alerts.poll_candidates(snapshots.newest_inbox(), keywords, lookback, poll_at, "snapshot_id")
-    due = alerts.render_alerts(alerts.due_alerts(candidates, ledger.read()), zone)
+    due = alerts.render_alerts(alerts.due_alerts(candidates, notified_anywhere(spark, data_dir, out_dir)), zone)
     shown = due.select(*MESSAGE_KEY, "snapshot_id", "sender", "date_ns", "text", "body")
     stored = outbox.store_and_mark(shown, ledger, poll_at.timestamp())
     outbox.deliver(transport)
@@ -142,7 +143,7 @@ def alert_catch_up(
     recent = within_lookback(inbox.messages, lookback, datetime.fromtimestamp(first_poll, until.tzinfo))
     candidates = polls.timed_candidates(inbox._replace(messages=recent), keywords, "text")
     wins = polls.wins_between(candidates, period, lookback, first_poll, last_poll)
-    due = alerts.render_alerts(alerts.not_yet_notified(wins, ledger.read()), zone)
+    due = alerts.render_alerts(alerts.not_yet_notified(wins, notified_anywhere(spark, data_dir, out_dir)), zone)
     stored = outbox.store_and_mark(due, ledger, last_poll)
     outbox.deliver(transport)
     return stored.select(*MESSAGE_KEY, "sender", "poll_at")
@@ -163,7 +164,7 @@ def alert_audit_log(
     """
     out_dir = out_dir or scratch_folder(spark)
     candidates = alerts.poll_candidates(read_inbox(spark, data_dir), keywords, lookback, poll_at)
-    return _log_outcomes(candidates, current_entries(spark, data_dir, out_dir), poll_at, out_dir)
+    return _log_outcomes(candidates, notified_anywhere(spark, data_dir, out_dir), poll_at, out_dir)
 
 
 def poll_summary(

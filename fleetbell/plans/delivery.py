@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetbell import defaults
 from fleetbell.interval import Interval
 from fleetbell.operators import deliveries
-from fleetbell.sinks.ledger import Ledger, current_entries, working_ledger
+from fleetbell.operators.tracing import trace_alerts
+from fleetbell.sinks.ledger import Ledger, current_entries, notified_anywhere, working_ledger
 from fleetbell.sinks.outbox import MAX_TRIES, Outbox
 from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import HTTP, Transport, unreliable_stand_in
-from fleetbell.sources.host_files import ledger_lines
+from fleetbell.sources.host_files import ledger_lines, logged_alerts
 from fleetbell.sources.schemas import MESSAGE_KEY, SCHEMAS
 from fleetbell.sources.tables import read_ledger, read_table, read_tables
 from fleetbell.storage import materialize, run_together, scratch_folder
@@ -55,6 +56,20 @@ def ledger_import(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return deliveries.compare_with_files(before, ids)
 
 
+def logged_alert_recovery(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, lookback: Interval = defaults.LOOKBACK
+) -> DataFrame:
+    """Find the alerts that the machines' logs report as sent, trace each to its message, and mend the ledger.
+
+    An alert is 'untraced' if no message fits, 'known' if the ledger has its message, and else 'restored'.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    files, messages = read_tables(spark, data_dir, "host_files", "messages")
+    traced = trace_alerts(logged_alerts(files), messages, notified_anywhere(spark, data_dir, out_dir), lookback)
+    working_ledger(spark, data_dir, out_dir).append(traced.where("action = 'restored'"))
+    return traced
+
+
 def ledger_compaction(
     spark: SparkSession,
     data_dir: str,

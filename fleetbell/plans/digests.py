@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbell import defaults
+from fleetbell.functions.rendering import under_machine_heading
 from fleetbell.operators import digests
+from fleetbell.operators.joins import salted_lookup
 from fleetbell.operators.ordered import first_per
 from fleetbell.sinks.outbox import DigestOutbox, Outbox, require_webhook
 from fleetbell.sinks.tables import append_new
-from fleetbell.sinks.transports import HTTP, Transport, accept_all
+from fleetbell.sinks.transports import HTTP, Transport, accept_all, unreliable_stand_in
 from fleetbell.sources.host_files import logged_steps
-from fleetbell.sources.tables import read_runs, read_table
-from fleetbell.storage import run_together, scratch_folder
+from fleetbell.sources.tables import read_runs, read_table, read_tables
+from fleetbell.storage import materialize, run_together, scratch_folder
 
 
 def run_digest_job(
@@ -58,15 +60,52 @@ def upgrade_digest_from_logs(
     webhook_url: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Make the digests of the machines that upload only their update job's raw log, each upgrade once."""
+    """Make the digests of the machines that upload only their update job's raw log, each upgrade once.
+
+    A list of packages that is torn off is held back until a whole copy is uploaded, and noted in ``torn_sections``.
+    """
     folder = f"{out_dir or scratch_folder(spark)}/log_digests"
     outbox = Outbox(spark, folder, "store_id bigint, started_local string", webhook_url)
-    sections = digests.logged_sections(logged_steps(read_table(spark, data_dir, "host_files")))
-    stored = outbox.store(digests.render_digests(sections, watch_term, title, note))
+    sections = materialize(digests.logged_sections(logged_steps(read_table(spark, data_dir, "host_files"))))
+    append_new(sections.where("NOT whole").drop("whole"), f"{folder}/torn_sections", ["store_id", "started_local"])
+    stored = outbox.store(digests.render_digests(sections.where("whole").drop("whole"), watch_term, title, note))
     outbox.deliver(transport)
     return stored
 
 
+def run_own_webhook_digest_job(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    *,
+    watch_term: str = defaults.WATCH_TERM,
+    title: str = defaults.DIGEST_TITLE,
+    note: str = defaults.WATCH_NOTE,
+    transport: Transport | None = HTTP,
+) -> DataFrame:
+    """Post each digest to its machine's own webhook, under a heading that names the machine.
+
+    Returns every digest with its ``tries`` and ``state``. Undelivered ones wait for a later run, and the machines
+    that have digests but no webhook are listed in ``stores_without_webhook``.
+    """
+    runs, stores = read_tables(spark, data_dir, "command_runs", "stores")
+    rendered = digests.render_digests(digests.digest_sections(runs), watch_term, title, note)
+    named = salted_lookup(rendered, stores.select("store_id", "host_name"), ["store_id"], salt_by="run_id")
+    outbox, body = DigestOutbox(spark, out_dir, stores), under_machine_heading("store_id", "host_name", "body")
+    outbox.store(named.select("run_id", "store_id", "host_name", "watched", body.alias("body")))
+    outbox.deliver(transport)
+
+    states = outbox.states("store_id bigint, host_name string, watched boolean, body string")
+    unreachable = states.where("state = 'no_webhook'").select("store_id", "host_name").distinct()
+    append_new(unreachable, f"{out_dir}/stores_without_webhook", ["store_id"])
+    return states.select("run_id", "store_id", "host_name", "webhook_url", "watched", "body", "tries", "state")
+
+
+def upgrade_digest_own_webhooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A rehearsal of digests to own webhooks, against a stand-in that refuses first tries and revoked webhooks."""
+    return run_own_webhook_digest_job(spark, data_dir, scratch_folder(spark), transport=unreliable_stand_in)
+
+
 def digest_audit_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = True
 ) -> DataFrame:

@@ -5,15 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetbell import defaults
 from fleetbell.functions.times import utc_day
-from fleetbell.operators import quality
+from fleetbell.operators import logged_runs, quality
+from fleetbell.operators.joins import thin_out
 from fleetbell.operators.messages import once_each
-from fleetbell.sinks.tables import VersionedTable, append_new
+from fleetbell.sinks.tables import VersionedTable, append_new, read_appended
 from fleetbell.sources import host_files, uploads
-from fleetbell.sources.schemas import INBOX_KEYS, MESSAGE_DAY, MESSAGE_KEY, SCHEMAS
+from fleetbell.sources.schemas import INBOX_KEYS, MESSAGE_DAY, MESSAGE_KEY, SCHEMAS, STEP_KEY
 from fleetbell.sources.snapshots import Snapshots
-from fleetbell.sources.tables import INBOX_TABLES, read_inbox, read_table, table_path
-from fleetbell.storage import run_together, scratch_folder
+from fleetbell.sources.tables import INBOX_TABLES, read_inbox, read_table, read_tables, table_path
+from fleetbell.storage import exists, materialize, run_together, scratch_folder
 
 MERGED_SCHEMA = f"{SCHEMAS['messages']}, action string"
 
@@ -65,10 +67,15 @@ def message_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the uploaded inbox database files into four fleet-wide tables, quarantining unreadable files.
 
-    Returns the stored messages, each with its number of ``links`` in its own file.
+    Only files that were not ingested before are decoded. Returns all stored messages, each with
+    its number of ``links`` in its own file.
     """
     out_dir = out_dir or scratch_folder(spark)
-    snapshots = Snapshots(read_table(spark, data_dir, "store_snapshots"))
+    files, ingested_path = read_table(spark, data_dir, "store_snapshots"), f"{out_dir}/ingested_snapshots"
+    if exists(spark, ingested_path):
+        fresh = files.join(read_appended(spark, ingested_path, "snapshot_id bigint"), "snapshot_id", "left_anti")
+        files = thin_out(files, fresh, ["snapshot_id"])
+    snapshots = Snapshots.decode(files)
     unreadable = snapshots.verdicts().where("reason IS NOT NULL")
     messages, links, *_ = run_together(
         spark,
@@ -78,6 +85,7 @@ def snapshot_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ),
         partial(append_new, unreadable, f"{out_dir}/unreadable_snapshots", ["snapshot_id"]),
     )
+    append_new(snapshots.verdicts().select("snapshot_id"), ingested_path, ["snapshot_id"])
     key = ["snapshot_id", "message_id"]
     return messages.join(links.groupBy(*key).agg(F.count("*").alias("links")), key, "left").fillna({"links": 0})
 
@@ -87,7 +95,7 @@ def snapshot_merge(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     The merged table keeps deleted rows, marked as such, and takes over from its earlier version in one step.
     """
-    snapshots = Snapshots(read_table(spark, data_dir, "store_snapshots"), tables=["messages"])
+    snapshots = Snapshots.newest_readable(read_table(spark, data_dir, "store_snapshots"), tables=["messages"])
     messages = read_table(spark, data_dir, "messages")
     path = f"{out_dir or scratch_folder(spark)}/merged_messages"
     merged = VersionedTable(spark, path, MERGED_SCHEMA)
@@ -98,7 +106,28 @@ def snapshot_merge(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def update_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the steps, their output and their exit codes from the update job's raw log files."""
     files = read_table(spark, data_dir, "host_files")
-    return _store_log(files, "update_log", host_files.logged_steps(files), out_dir or scratch_folder(spark))
+    steps = host_files.logged_steps(files).drop("closed", "torn_line")
+    return _store_log(files, "update_log", steps, out_dir or scratch_folder(spark))
+
+
+def update_log_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, zone: str = defaults.DISPLAY_ZONE
+) -> DataFrame:
+    """Rebuild the runs of the machines that upload only logs, and merge them into a copy of the run table.
+
+    Returns the rebuilt steps. Stamps are read in each store's zone, or else in ``zone``, and a step whose start is
+    impossible is quarantined. The table ``merged_command_runs`` takes over from its earlier version in one step.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    files, runs, stores = read_tables(spark, data_dir, "host_files", "command_runs", "stores")
+    timed = logged_runs.timed_steps(host_files.logged_steps(files), runs, stores, zone)
+    impossible = timed.where("started_at IS NULL").select(*_LINE_KEY, "store_id", "step", "started_local")
+    append_new(impossible, f"{out_dir}/steps_with_impossible_start", _LINE_KEY)
+
+    rebuilt = materialize(logged_runs.assemble_runs(logged_runs.best_copies(timed), runs))
+    merged = VersionedTable(spark, f"{out_dir}/merged_command_runs", SCHEMAS["command_runs"])
+    merged.replace(runs.dropDuplicates(STEP_KEY).unionByName(rebuilt, allowMissingColumns=True))
+    return rebuilt
 
 
 def poll_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from fleetbell.interval import Interval
 from fleetbell.operators import notices, traffic
 from fleetbell.operators.conversations import pair_with_all_clear
 from fleetbell.operators.messages import find_matches
+from fleetbell.operators.outage_calendar import calendar_entries
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sources.tables import read_table
 from fleetbell.storage import scratch_folder
@@ -53,6 +54,8 @@ def notice_details_extract(spark: SparkSession, data_dir: str, *, zone: str = de
     return notices.notice_details(read_table(spark, data_dir, "messages"), zone)
 
 
-def outage_calendar(spark: SparkSession, data_dir: str, *, zone: str = defaults.DISPLAY_ZONE) -> DataFrame:
+def outage_calendar(
+    spark: SparkSession, data_dir: str, *, zone: str = defaults.DISPLAY_ZONE, gap: Interval = defaults.OUTAGE_GAP
+) -> DataFrame:
     """List each announced outage once for the whole fleet, with its place, its times and the inboxes told."""
-    return notices.calendar_entries(notice_details_extract(spark, data_dir, zone=zone))
+    return calendar_entries(notice_details_extract(spark, data_dir, zone=zone), gap, defaults.LONGEST_OUTAGE)

@@ -16,7 +16,7 @@ from fleetbell.operators import search
 from fleetbell.operators.conversations import surrounding_messages
 from fleetbell.operators.messages import history_with_senders, project_messages
 from fleetbell.operators.rules import with_store_zone
-from fleetbell.sinks.reports import write_report_heading, write_text_report
+from fleetbell.sinks.reports import write_report_heading, write_request_reports, write_text_report
 from fleetbell.sinks.tables import append_new
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import read_inbox, read_table, read_tables
@@ -58,21 +58,41 @@ def search_request_batch(
     """
     out_dir = out_dir or scratch_folder(spark)
     requests = search.parse_requests(read_table(spark, data_dir, "search_requests"))
-    rejected = requests.where("reason IS NOT NULL").drop("patterns", "cutoff_ns")
     answers = search.answer_requests(requests, read_inbox(spark, data_dir))
     shown = project_messages(answers, zone, "request_id", "chat_id", "date_ns")
     results, _ = run_together(
         spark,
         lambda: append_new(shown, f"{out_dir}/search_results", ["request_id", "message_id", "chat_id"]),
-        lambda: append_new(rejected, f"{out_dir}/rejected_requests", ["request_id"]),
+        lambda: _quarantine_rejected(requests, out_dir),
     )
     return search.request_totals(requests, results)
 
 
+def search_request_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, zone: str = defaults.DISPLAY_ZONE
+) -> DataFrame:
+    """Give every typed search its own text report, and return the reports block by block.
+
+    Dates are shown in the store's zone, or else in ``zone``. The table ``out_dir/search_reports/index`` tells the
+    folder of each request's report. Requests that cannot be understood are quarantined with the reason.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    typed, stores = read_tables(spark, data_dir, "search_requests", "stores")
+    requests = search.parse_requests(typed)
+    answers = with_store_zone(search.answer_requests(requests, read_inbox(spark, data_dir)), stores, zone)
+    blocks = materialize(search.report_blocks(requests, answers))
+    run_together(
+        spark,
+        lambda: write_request_reports(blocks, f"{out_dir}/search_reports"),
+        lambda: _quarantine_rejected(requests, out_dir),
+    )
+    return blocks
+
+
 def messages_with_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable history: every message in each of its chats, with its sender and its store's local time."""
     inbox, stores = read_inbox(spark, data_dir), read_table(spark, data_dir, "stores")
-    history = with_store_zone(history_with_senders(inbox), stores, defaults.DISPLAY_ZONE)
+    history = with_store_zone(history_with_senders(inbox), stores, defaults.DISPLAY_ZONE, counted=inbox.messages)
     sent_at = decode_timestamp("date_ns")
     return history.select(
         *MESSAGE_KEY,
@@ -90,3 +110,8 @@ def match_context(
     """Show every match with the messages just before and after it in its chat."""
     messages, links = read_tables(spark, data_dir, "messages", "chat_message_join")
     return surrounding_messages(messages, links, keywords)
+
+
+def _quarantine_rejected(requests: DataFrame, out_dir: str) -> None:
+    rejected = requests.where("reason IS NOT NULL").drop("patterns", "cutoff_ns")
+    append_new(rejected, f"{out_dir}/rejected_requests", ["request_id"])

@@ -1,25 +1,8 @@
--- uses: request_patterns, message_senders
-WITH requests AS MATERIALIZED (
-    SELECT *,
-           translate(trim(lookback_text, ' ' || chr(9) || chr(10) || chr(13)),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS typed,
-           keywords_csv IS NOT NULL
-               AND regexp_full_match(coalesce(typed, ''), '\d{1,5} (second|minute|hour|day|month|year)s?') AS accepted,
-           timezone('UTC', date_trunc('second', timezone('UTC', asked_at))
-                           - CAST(CASE WHEN accepted THEN typed END AS INTERVAL)) AS cutoff
-    FROM search_requests
-), results AS (
-    SELECT DISTINCT request_id, message_id, date_ns, chat_id
-    FROM requests
-    JOIN request_patterns USING (request_id)
-    JOIN distinct_messages USING (store_id)
-    JOIN message_senders USING (store_id, message_id)
-    WHERE is_from_me = 0 AND text != '' AND received_at <= asked_at AND sent_at >= cutoff AND folded LIKE pattern
-)
+-- uses: request_results
 SELECT request_id,
        CASE WHEN accepted THEN 'ok' ELSE 'rejected' END AS status,
        CASE WHEN accepted THEN count(DISTINCT message_id) END AS hits,
        CASE WHEN accepted THEN count(message_id) END AS result_rows,
        first(message_id ORDER BY date_ns DESC, message_id DESC) AS newest_message_id
-FROM requests LEFT JOIN results USING (request_id)
+FROM requests LEFT JOIN request_results USING (request_id)
 GROUP BY request_id, accepted

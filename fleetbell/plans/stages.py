@@ -31,7 +31,7 @@ def scan_message_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_sqlite_stores(spark: SparkSession, data_dir: str, *, table: str = "handles") -> DataFrame:
     """One inbox table, read from all readable database files."""
-    return Snapshots(read_table(spark, data_dir, "store_snapshots"), [table]).table(table)
+    return Snapshots.decode(read_table(spark, data_dir, "store_snapshots"), [table]).table(table)
 
 
 def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

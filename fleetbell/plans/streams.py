@@ -1,17 +1,22 @@
 """Running the stream jobs with the standard settings, for use from a scheduler.
 
 With ``arrivals_dir``, a job handles the files that have arrived there since its last start on the same
-``out_dir``, and stops. Without it, the job is fed the stored history in ``data_dir`` through the folder
-``out_dir/arrivals``, where live files can then follow. Either way it returns its table as it then stands.
+``out_dir``, and stops. Without it, the job is fed what it has not yet seen of the stored history in ``data_dir``,
+after which live files can follow. Either way it returns its table as it then stands.
 For other settings, or to run without stopping, use the classes themselves.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetbell import defaults
+from fleetbell.operators.rules import unsound_rules
+from fleetbell.sinks.tables import append_new
 from fleetbell.sinks.transports import Transport
 from fleetbell.storage import scratch_folder
 from fleetbell.streaming import matches
-from fleetbell.streaming.alerts import AlertStream
+from fleetbell.streaming.alerts import AlertStream, OwnRulesStream
 from fleetbell.streaming.base import StreamJob
 from fleetbell.streaming.runs import DigestStream, RunStatusStream
 
@@ -22,12 +27,47 @@ def alert_stream(
     out_dir: str | None = None,
     *,
     arrivals_dir: str | None = None,
+    complete_through: datetime | None = None,
     webhook_url: str | None = None,
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Poll the arriving messages every half hour, and alert each winner once."""
+    """Poll the arriving messages every half hour, and alert each winner once.
+
+    A live job passes its clock as ``complete_through``, so that polls take place even if nothing arrives. A poll
+    after that time waits for a later message. Only a trial run takes the end of its input as final.
+    """
     job = AlertStream(spark, data_dir, out_dir or scratch_folder(spark), webhook_url=webhook_url, transport=transport)
-    return _run(job, data_dir, arrivals_dir)
+    _feed(job, data_dir, arrivals_dir)
+    if complete_through:
+        job.advance(complete_through)
+    elif out_dir is None:
+        job.finish()
+    return job.result()
+
+
+def alert_stream_own_rules(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    arrivals_dir: str | None = None,
+    first_poll: datetime = defaults.FIRST_POLL,
+    complete_through: datetime = defaults.AS_OF,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Poll every inbox each half hour under its own rule, and record each poll's outcomes and closing line.
+
+    All polls from ``first_poll`` through ``complete_through`` take place, whether or not anything arrived, and
+    no later one. Alerts go to each store's own webhook. Stores with an unsound rule are quarantined.
+    """
+    out_dir = out_dir or scratch_folder(spark)
+    job = OwnRulesStream(
+        spark, data_dir, out_dir, first_poll=first_poll, last_poll=complete_through, transport=transport
+    )
+    append_new(unsound_rules(job.stores), f"{out_dir}/skipped_stores", ["store_id", "problem"])
+    _feed(job, data_dir, arrivals_dir)
+    job.advance(complete_through)
+    return job.result()
 
 
 def digest_stream(
@@ -88,8 +128,12 @@ def run_status_stream(
 
 
 def _run(job: StreamJob, data_dir: str, arrivals_dir: str | None) -> DataFrame:
+    _feed(job, data_dir, arrivals_dir)
+    return job.result()
+
+
+def _feed(job: StreamJob, data_dir: str, arrivals_dir: str | None) -> None:
     if arrivals_dir:
         job.drain(arrivals_dir)
     else:
         job.backfill(data_dir)
-    return job.result()

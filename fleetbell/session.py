@@ -1,5 +1,7 @@
 """A Spark session with the settings the jobs work best under."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +22,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# How many blocks of :func:`preferring` rely on each setting of each session; jobs may run side by side.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = threading.Lock()
+
 
 def build_session(app_name: str = "fleetbell", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, sizes and ``spark.checkpoint.dir`` are left to the cluster."""
@@ -29,11 +35,17 @@ def build_session(app_name: str = "fleetbell", overrides: Mapping[str, str] | No
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """For the length of a block, apply those of ``settings`` that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    with _borrowers_lock:
+        borrowed = [name for name in settings if _borrowers[spark, name] or spark.conf.get(name, None) is None]
+        for name in borrowed:
+            _borrowers[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _borrowers_lock:
+            for name in borrowed:
+                _borrowers[spark, name] -= 1
+                if not _borrowers[spark, name]:
+                    del _borrowers[spark, name]
+                    spark.conf.unset(name)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetbell.interval import Interval
+from fleetbell.operators.alerts import not_yet_notified
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sources.schemas import MESSAGE_KEY, SCHEMAS
 from fleetbell.sources.tables import read_ledger
@@ -21,8 +22,7 @@ class Ledger(VersionedTable):
 
     def append(self, messages: DataFrame, **progress: int) -> None:
         """Mark messages as notified; those that are marked already add nothing."""
-        ids = messages.select(*MESSAGE_KEY).distinct()
-        self.merge(ids.join(self.read(), MESSAGE_KEY, "left_anti"), **progress)
+        self.merge(not_yet_notified(messages.select(*MESSAGE_KEY).distinct(), self.read()), **progress)
 
 
 def current_entries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -31,6 +31,11 @@ def current_entries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     return ledger.read() if ledger.exists() else read_ledger(spark, data_dir)
 
 
+def notified_anywhere(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The entries of the ledger under ``out_dir`` and of the input ledger, to which the machines keep adding."""
+    return Ledger(spark, out_dir).read().union(read_ledger(spark, data_dir).select(*MESSAGE_KEY))
+
+
 def working_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> Ledger:
     """The ledger under ``out_dir``, begun on first use as a copy of the input ledger, which stays untouched."""
     ledger = Ledger(spark, out_dir)

@@ -1,25 +1,25 @@
 """Notifications are stored first and posted afterwards, so that a failed post is never a lost alert."""
 
-import functools
 import uuid
-from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fleetbell import storage
 from fleetbell.functions.rendering import json_payload
-from fleetbell.operators.deliveries import SUCCESS_STATUSES, succeeded
-from fleetbell.operators.joins import lookup
+from fleetbell.operators.deliveries import succeeded
+from fleetbell.operators.joins import lookup, salted_lookup
 from fleetbell.sinks.ledger import Ledger
-from fleetbell.sinks.tables import append_new, read_appended
-from fleetbell.sinks.transports import Post, Transport
+from fleetbell.sinks.posting import PostingRound
+from fleetbell.sinks.tables import VersionedTable, read_appended
+from fleetbell.sinks.transports import Transport
 from fleetbell.sources.schemas import SCHEMAS
 
 MAX_TRIES = 3
+ROUND_ITEMS = 2_000
+ROUND_SECONDS = 10.0
 
 # One URL for all items, or a table of ``store_id`` and ``webhook_url``, or none so far.
 Webhook = str | DataFrame | None
@@ -32,82 +32,131 @@ def require_webhook(url: str | None) -> None:
 
 
 class Outbox:
-    """The ``outbox`` and ``receipts`` tables in a folder.
+    """The ``outbox``, ``receipts`` and ``pending`` tables in a folder.
 
-    ``key`` declares the columns that identify an item, such as ``"run_id bigint"``. An item is stored
-    once, and posted until it has a success receipt, in this run or a later one. It is always posted to
-    the ``webhook`` of the current run, so mending a wrong URL also rescues the items that are waiting.
+    ``key`` declares the columns that identify an item, such as ``"run_id bigint"``, and ``routing`` any others
+    that are needed to post it. An item is stored once, and posted until it has a success receipt, in this run
+    or a later one. It is always posted to the ``webhook`` of the current run, so mending a wrong URL also
+    rescues the items that are waiting.
+
+    Items and receipts lie in one folder per *epoch*. A delivery ends the epoch by noting what is still
+    undelivered in ``pending``, so the next one reads that table and its own folders, and none of the history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: str, webhook: Webhook) -> None:
-        self._spark = spark
-        self._items_path = f"{folder}/outbox"
-        self._receipts_path = f"{folder}/receipts"
-        self._webhook = webhook
+    def __init__(self, spark: SparkSession, folder: str, key: str, webhook: Webhook, *routing: str) -> None:
+        self._spark, self._folder, self._webhook = spark, folder, webhook
         self._key_columns = key
         self._key = StructType.fromDDL(key).names
+        self._queue_columns = ", ".join([key, *routing, "payload string"])
         self._receipt_schema = StructType.fromDDL(f"{key}, try_no int, http_status int, sent_at timestamp")
+        self._pending = VersionedTable(spark, f"{folder}/pending", f"{self._queue_columns}, tries int")
 
     def store(self, items: DataFrame, write_id: str | None = None) -> DataFrame:
         """Store the items that are new, with their webhook and their ``body`` as a JSON payload.
 
         Returns all items stored under ``write_id``, which by default are just these new ones.
         """
-        write_id = write_id or uuid.uuid4().hex
+        write_id, path = write_id or uuid.uuid4().hex, self._current("outbox")
         rows = self._addressed(items).withColumns({"payload": json_payload("body"), "write_id": F.lit(write_id)})
-        stored = append_new(rows, self._items_path, self._key)
-        return stored.where(F.col("write_id") == write_id).select(*items.columns)
+        if storage.exists(self._spark, earlier := self._where_repeats_may_lie()):
+            stored_keys = read_appended(self._spark, earlier, self._key_columns).select(*self._key)
+            rows = lookup(rows, stored_keys, self._key, "left_anti")
+        rows.write.mode("append").parquet(path)
+        return read_appended(self._spark, path, rows.schema).where(F.col("write_id") == write_id).select(*items.columns)
 
     def items(self, *columns: str) -> DataFrame:
         """Every stored item's key and the declared ``columns``, such as ``"payload string"``."""
-        return read_appended(self._spark, self._items_path, ", ".join([self._key_columns, *columns]))
+        schema = ", ".join([self._key_columns, *columns])
+        return read_appended(self._spark, f"{self._folder}/outbox", schema).drop("epoch")
 
     def receipts(self) -> DataFrame:
         """One row per try: the item's key, ``try_no``, ``http_status`` and ``sent_at``."""
-        return read_appended(self._spark, self._receipts_path, self._receipt_schema)
+        return read_appended(self._spark, f"{self._folder}/receipts", self._receipt_schema).drop("epoch")
 
     def states(self, *columns: str) -> DataFrame:
         """:meth:`items` with their ``tries`` and ``state``: 'delivered', 'no_webhook', 'failed' or 'waiting'."""
-        tried = self.receipts().groupBy(*self._key).agg(
-            F.count("*").cast("int").alias("tries"), F.bool_or(succeeded("http_status")).alias("delivered")
-        )
         state = (
             F.when(F.col("delivered"), "delivered")
             .when(F.coalesce("webhook_url", F.lit("")) == "", "no_webhook")
-            .when(F.isnotnull("tries"), "failed")
+            .when(F.isnotnull("last_try"), "failed")
             .otherwise("waiting")
         )
-        joined = self._addressed(self.items(*columns)).join(tried, self._key, "left")
-        return joined.withColumn("state", state).fillna({"tries": 0}).drop("delivered")
-
-    def deliver(self, transport: Transport | None, max_tries: int = MAX_TRIES, connections: int | None = None) -> None:
+        joined = self._addressed(self.items(*columns)).join(self._outcomes(self.receipts()), self._key, "left")
+        judged = joined.withColumns({"tries": F.coalesce("last_try", F.lit(0)), "state": state})
+        return judged.drop("last_try", "delivered")
+
+    def deliver(
+        self,
+        transport: Transport | None,
+        max_tries: int = MAX_TRIES,
+        connections: int | None = None,
+        round_items: int = ROUND_ITEMS,
+        round_seconds: float = ROUND_SECONDS,
+    ) -> None:
         """Post every item without a success receipt up to ``max_tries`` times, with a receipt for each try.
 
-        ``connections`` is the number of tasks that post at the same time; by default, one per core.
+        ``connections`` tasks, by default one per core, post in rounds of at most ``round_items`` each or about
+        ``round_seconds``. Receipts are committed after every round, so a stop repeats that round only. A webhook
+        that refuses one of an earlier run's items again is not offered the rest of its backlog in this run.
         Without a transport the items go on waiting.
         """
         if transport is None:
             return
-        post_all = functools.partial(
-            _post_all,
-            transport=transport,
-            key=self._key,
-            max_tries=max_tries,
-            receipt_schema=to_arrow_schema(self._receipt_schema),
-        )
-        queue = self._queue(connections or self._spark.sparkContext.defaultParallelism)
-        queue.mapInArrow(post_all, self._receipt_schema).write.mode("append").parquet(self._receipts_path)
+        if storage.exists(self._spark, self._current("receipts")):
+            self._end_epoch()
+        context, schema = self._spark.sparkContext, self._receipt_schema
+        undelivered, postponed = context.accumulator(0), context.accumulator(1)
+        limits = (max_tries, round_items, round_seconds)
+        while postponed.value:
+            postponed = context.accumulator(0)
+            posting = PostingRound(transport, self._key, to_arrow_schema(schema), *limits, postponed, undelivered)
+            queue = self._in_posting_order(self._due(), connections or context.defaultParallelism)
+            queue.mapInArrow(posting, schema).write.mode("append").parquet(self._current("receipts"))
+        self._end_epoch(all_delivered=not undelivered.value)
+
+    def _epoch(self) -> int:
+        return self._pending.progress().get("epoch", 0)
+
+    def _current(self, table: str) -> str:
+        return f"{self._folder}/{table}/epoch={self._epoch()}"
+
+    def _where_repeats_may_lie(self) -> str:
+        return f"{self._folder}/outbox"
+
+    def _end_epoch(self, all_delivered: bool = False) -> None:
+        if all_delivered:
+            self._pending.clear(epoch=self._epoch() + 1)
+        else:
+            remaining = self._undelivered().withColumn("tries", F.coalesce("last_try", "tries"))
+            self._pending.replace(remaining, epoch=self._epoch() + 1)
+
+    def _outcomes(self, receipts: DataFrame) -> DataFrame:
+        delivered = F.bool_or(succeeded("http_status"))
+        return receipts.groupBy(*self._key).agg(F.max("try_no").alias("last_try"), delivered.alias("delivered"))
+
+    def _undelivered(self) -> DataFrame:
+        """The items without a success receipt, with their ``tries`` before this epoch and ``last_try`` in it."""
+        new = read_appended(self._spark, self._current("outbox"), self._queue_columns).withColumn("tries", F.lit(0))
+        outcomes = self._outcomes(read_appended(self._spark, self._current("receipts"), self._receipt_schema))
+        return self._pending.read().unionByName(new).join(outcomes, self._key, "left").where("delivered IS NOT TRUE")
+
+    def _due(self) -> DataFrame:
+        """The undelivered items that this run has yet to try; an empty URL becomes null."""
+        settled = {"webhook_url": F.nullif("webhook_url", F.lit("")), "backlog": F.col("tries") > 0}
+        items = self._addressed(self._undelivered()).withColumns(settled)
+        if not storage.exists(self._spark, self._current("receipts")):
+            return items
+        still_refusing = items.where("backlog AND last_try IS NOT NULL").select("webhook_url", "backlog").distinct()
+        return lookup(items.where("last_try IS NULL"), still_refusing, still_refusing.columns, "left_anti")
 
     def _addressed(self, items: DataFrame) -> DataFrame:
         if isinstance(self._webhook, DataFrame):
-            return lookup(items.drop("webhook_url"), self._webhook.select("store_id", "webhook_url"), ["store_id"])
+            webhooks = self._webhook.select("store_id", "webhook_url")
+            return salted_lookup(items.drop("webhook_url"), webhooks, ["store_id"], salt_by=self._key[-1])
         return items.withColumn("webhook_url", F.lit(self._webhook).cast("string"))
 
-    def _undelivered(self, *columns: str) -> DataFrame:
-        return self.states("payload string", *columns).where("state IN ('waiting', 'failed')")
-
-    def _queue(self, connections: int) -> DataFrame:
-        return self._undelivered().repartition(connections, *self._key)
+    def _in_posting_order(self, items: DataFrame, connections: int) -> DataFrame:
+        return items.repartition(connections, *self._key).sortWithinPartitions("tries")
 
 
 class AlertOutbox(Outbox):
@@ -118,7 +167,7 @@ class AlertOutbox(Outbox):
 
     def __init__(self, spark: SparkSession, out_dir: str, webhook: Webhook) -> None:
         self._name = "store_alerts" if isinstance(webhook, DataFrame) else "alerts"
-        super().__init__(spark, f"{out_dir}/{self._name}", SCHEMAS["ledger"], webhook)
+        super().__init__(spark, f"{out_dir}/{self._name}", SCHEMAS["ledger"], webhook, "date_ns bigint")
 
     def store_and_mark(self, alerts: DataFrame, ledger: Ledger, last_poll: float) -> DataFrame:
         """Store the alerts of the polls up to a Unix second, mark them in the ledger, and return the new ones.
@@ -132,34 +181,20 @@ class AlertOutbox(Outbox):
         ledger.append(stored, last_poll=int(max(last_poll, progress.get("last_poll", 0))), **{counter: write_no})
         return stored
 
-    def _queue(self, connections: int) -> DataFrame:
-        # Posts arrive in order only if they are made one after another, so one task serves a store. It gets
-        # just the undelivered winners, and streams them from a sort that can spill.
-        waiting = self._undelivered("date_ns bigint").repartition(connections, "store_id")
-        return waiting.sortWithinPartitions("store_id", F.desc("date_ns"), F.desc("message_id"))
+    def _where_repeats_may_lie(self) -> str:
+        """The alerts of earlier epochs are in the ledger, and so are not offered again."""
+        return self._current("outbox")
+
+    def _in_posting_order(self, items: DataFrame, connections: int) -> DataFrame:
+        # Posts arrive in order only if they are made one after another, so one task serves a store. Its stores
+        # take turns, so that a long queue of one does not fill the rounds.
+        turn = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("date_ns"), F.desc("message_id")))
+        return items.repartition(connections, "store_id").withColumn("turn", turn).sortWithinPartitions("turn", "tries")
 
 
 class DigestOutbox(Outbox):
-    """The outbox of the digest jobs under ``out_dir``: one item per run."""
+    """The outbox of the digest jobs under ``out_dir``: one item per run, those for own webhooks kept apart."""
 
     def __init__(self, spark: SparkSession, out_dir: str, webhook: Webhook) -> None:
-        super().__init__(spark, f"{out_dir}/digests", "run_id bigint", webhook)
-
-
-def _post_all(
-    batches: Iterator[pa.RecordBatch],
-    transport: Transport,
-    key: Sequence[str],
-    max_tries: int,
-    receipt_schema: pa.Schema,
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        receipts = []
-        for item in batch.to_pylist():
-            name = "/".join(str(item[part]) for part in key)
-            for try_no in range(item["tries"] + 1, item["tries"] + max_tries + 1):
-                status = transport(Post(name, item["webhook_url"], item["payload"], try_no))
-                receipts.append({**item, "try_no": try_no, "http_status": status, "sent_at": datetime.now(UTC)})
-                if status in SUCCESS_STATUSES:
-                    break
-        yield pa.RecordBatch.from_pylist(receipts, receipt_schema)
+        name = "store_digests" if isinstance(webhook, DataFrame) else "digests"
+        super().__init__(spark, f"{out_dir}/{name}", "run_id bigint", webhook, "store_id bigint")

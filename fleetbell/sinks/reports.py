@@ -1,11 +1,14 @@
-"""The plain-text report of a search."""
+"""The plain-text reports of searches."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetbell.functions.rendering import REPORT_HEADING_LAYOUT, report_entry
+from fleetbell.functions.rendering import report_entry, report_heading
+from fleetbell.operators.joins import lookup, shuffle_partitions
+from fleetbell.sinks.tables import read_appended
 
 
 def write_text_report(results: DataFrame, folder: str) -> None:
@@ -19,5 +22,19 @@ def write_text_report(results: DataFrame, folder: str) -> None:
 
 def write_report_heading(results: DataFrame, folder: str, keywords: Sequence[str], interval: str) -> None:
     """Write what was searched for and how many rows were found, also if there are none."""
-    heading = F.format_string(REPORT_HEADING_LAYOUT, F.count("*"), F.lit(", ".join(keywords)), F.lit(interval))
-    results.agg(heading).write.text(folder)
+    results.agg(report_heading(F.count("*"), F.lit(", ".join(keywords)), F.lit(interval))).write.text(folder)
+
+
+def write_request_reports(blocks: DataFrame, folder: str) -> None:
+    """Write a folder of text for each request that has none yet, and then list it in the table ``folder/index``.
+
+    A very long report is spread over several files, which are in order when taken by name.
+    """
+    index_path, batch = f"{folder}/index", f"{folder}/{uuid.uuid4().hex}"
+    listed = read_appended(blocks.sparkSession, index_path, "request_id bigint")
+    fresh = lookup(blocks, listed, ["request_id"], "left_anti")
+    order = ("request_id", "block_no")
+    in_order = fresh.repartitionByRange(shuffle_partitions(fresh), *order).sortWithinPartitions(*order)
+    in_order.select("request_id", "block").write.partitionBy("request_id").text(batch)
+    place = F.concat(F.lit(f"{batch}/request_id="), "request_id").alias("folder")
+    fresh.where("block_no = 0").select("request_id", place).write.mode("append").parquet(index_path)

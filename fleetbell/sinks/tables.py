@@ -39,6 +39,24 @@ def append_new(
     return read_appended(spark, path, rows.schema).select(*rows.columns)
 
 
+class Journal:
+    """Numbered notes in a folder, of which the latest counts. Each appears whole or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    def latest(self) -> dict:
+        """The latest note with its ``number``, which is 0 if there is none yet."""
+        name = storage.last_name(self._spark, f"{self._path}/*.json")
+        return storage.read_note(self._spark, f"{self._path}/{name}") if name else {"number": 0}
+
+    def add(self, note: dict, after: dict | None = None) -> None:
+        """Write the next note. If it builds on the one given as ``after``, fail if another has come between."""
+        number = (after or self.latest())["number"] + 1
+        storage.write_note(self._spark, f"{self._path}/{number:012d}.json", note | {"number": number})
+
+
 class VersionedTable:
     """A table whose changes become visible all at once.
 
@@ -65,6 +83,7 @@ class VersionedTable:
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
         self._max_parts = max_parts
+        self._versions = Journal(spark, f"{path}/versions")
 
     def exists(self) -> bool:
         """Whether any version was completed."""
@@ -86,6 +105,11 @@ class VersionedTable:
         """Make ``rows`` the whole table."""
         self._commit(self._current(), rows, [], progress)
 
+    def clear(self, **progress: int) -> None:
+        """Make the table empty."""
+        version = self._current()
+        self._versions.add({"parts": [], "progress": version["progress"] | progress}, after=version)
+
     def merge(self, rows: DataFrame, **progress: int) -> None:
         """Add ``rows`` to the table."""
         version = self._current()
@@ -95,20 +119,12 @@ class VersionedTable:
             self._commit(version, self.read().union(rows.to(self._schema)), [], progress)
 
     def _current(self) -> dict:
-        name = storage.last_name(self._spark, f"{self._path}/versions/*.json")
-        if name is None:
-            return {"number": 0, "parts": [], "progress": {}}
-        return storage.read_note(self._spark, f"{self._path}/versions/{name}")
+        return {"parts": [], "progress": {}} | self._versions.latest()
 
     def _commit(self, earlier: dict, rows: DataFrame, kept_parts: list[str], progress: dict) -> None:
         part = uuid.uuid4().hex
         self._combine(rows.to(self._schema)).write.parquet(self._part_path(part))
-        version = {
-            "number": earlier["number"] + 1,
-            "parts": [*kept_parts, part],
-            "progress": earlier["progress"] | progress,
-        }
-        storage.write_note(self._spark, f"{self._path}/versions/{version['number']:012d}.json", version)
+        self._versions.add({"parts": [*kept_parts, part], "progress": earlier["progress"] | progress}, after=earlier)
 
     def _part_path(self, part: str) -> str:
         return f"{self._path}/parts/{part}"

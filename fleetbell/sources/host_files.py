@@ -6,7 +6,7 @@ Each file is one row, and is parsed inside that row, so none of these readers sh
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbell.functions.columns import captured
+from fleetbell.functions.columns import bind, captured
 from fleetbell.functions.text import line_blocks
 from fleetbell.operators.lines import explode_lines
 
@@ -19,6 +19,7 @@ POLL_LOG_OFFSET = "+05:30"
 POLL_STARTED = "Script started execution"
 POLL_COMPLETED = "Script execution completed."
 POLL_ERROR = "ERROR: "
+POLL_QUOTE = "Text: "
 POLL_SENT = "Sent notification"
 POLL_FOUND_PATTERN = r"\A(?:Found ([0-9]+) message\(s\)|No new messages)"
 
@@ -61,7 +62,7 @@ def logged_polls(files: DataFrame) -> DataFrame:
         "file_id",
         "line_no",
         "store_id",
-        F.concat(captured("head", POLL_LINE_PATTERN), F.lit(POLL_LOG_OFFSET)).cast("timestamp").alias("polled_at"),
+        _poll_stamp("head").alias("polled_at"),
         status.otherwise("cut_off").alias("status"),
         F.substr("failure", F.lit(len(POLL_ERROR) + 1)).alias("error"),
         F.when(F.isnotnull("result"), found).alias("found"),
@@ -69,10 +70,32 @@ def logged_polls(files: DataFrame) -> DataFrame:
     )
 
 
+def logged_alerts(files: DataFrame) -> DataFrame:
+    """``(store_id, logged_at, text)`` for each quoted text in the alert job's logs that is then reported as sent."""
+
+    def sent_quotes(entries: Column) -> Column:
+        def is_sent(entry: Column, place: Column) -> Column:
+            following = _poll_message(F.get(entries, place + 1)["head"])
+            return _poll_message(entry["head"]).startswith(POLL_QUOTE) & following.startswith(POLL_SENT)
+
+        return F.filter(entries, is_sent)
+
+    stamped = line_blocks("file_text", lambda line: F.isnotnull(_poll_message(line)))
+    spoken = F.filter(stamped, lambda entry: _poll_message(entry["head"]) != "")
+    quotes = _of_kind(files, "poll_log").select("store_id", F.inline(bind(spoken, sent_quotes)))
+    text = F.concat_ws("\n", F.substr("head", F.lit(POLL_MESSAGE_START + len(POLL_QUOTE))), "body")
+    return quotes.select("store_id", _poll_stamp("head").alias("logged_at"), text.alias("text"))
+
+
 def logged_steps(files: DataFrame) -> DataFrame:
-    """One row per step in the update job's logs. A step that was killed has no end and no exit code."""
+    """One row per step in the update job's logs. A step that was killed has no end and no exit code.
+
+    ``closed`` tells whether a later stamped line ends the output, and ``torn_line`` whether its last line may be cut.
+    """
     blocks = line_blocks("file_text", lambda line: line.rlike(UPDATE_LINE_PATTERN))
-    entries = _of_kind(files, "update_log").select("file_id", "store_id", F.inline(blocks))
+    ends_in_line = (~F.col("file_text").endswith("\n")).alias("ends_in_line")
+    entries = _of_kind(files, "update_log").select("file_id", "store_id", ends_in_line, blocks.alias("blocks"))
+    entries = entries.select("file_id", "store_id", "ends_in_line", F.inline("blocks"))
     steps = entries.withColumns(
         {
             "step": captured(captured("head", UPDATE_LINE_PATTERN, 2), STEP_STARTED_PATTERN),
@@ -91,6 +114,8 @@ def logged_steps(files: DataFrame) -> DataFrame:
         F.when(F.isnotnull("exit_code"), captured("next_head", UPDATE_LINE_PATTERN)).alias("ended_local"),
         "exit_code",
         F.array_join("body", "\n").alias("output"),
+        F.isnotnull("next_head").alias("closed"),
+        (F.isnull("next_head") & F.col("ends_in_line")).alias("torn_line"),
     )
 
 
@@ -98,6 +123,10 @@ def _of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where(F.col("kind") == kind)
 
 
+def _poll_stamp(line: str) -> Column:
+    return F.concat(captured(line, POLL_LINE_PATTERN), F.lit(POLL_LOG_OFFSET)).cast("timestamp")
+
+
 def _poll_message(line: Column) -> Column:
     stamp = F.regexp_extract(line, POLL_LINE_PATTERN, 1).try_cast("timestamp_ntz")
     return F.when(F.isnotnull(stamp), F.substr(line, F.lit(POLL_MESSAGE_START)))

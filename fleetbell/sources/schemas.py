@@ -39,5 +39,8 @@ HANDLE_KEY = ["store_id", "handle_id"]
 STEP_KEY = ["run_id", "step"]
 INBOX_KEYS = {"messages": MESSAGE_KEY, "chat_message_join": LINK_KEY, "chats": CHAT_KEY, "handles": HANDLE_KEY}
 
+# The steps of an update run, in the order of the job.
+RUN_STEPS = ["update", "upgrade", "cleanup"]
+
 # The folder column of a message table that is laid out by the UTC day of the message's date.
 MESSAGE_DAY = "message_day"

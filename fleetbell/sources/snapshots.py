@@ -7,7 +7,7 @@ Everything else is done on the resulting rows by Spark.
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetbell.operators.joins import lookup
+from fleetbell.operators.joins import lookup, thin_out
+from fleetbell.operators.ordered import leading_rows
 from fleetbell.sources.tables import INBOX_TABLES, Inbox
 from fleetbell.storage import materialize
 
@@ -56,22 +57,37 @@ _WRITE_AHEAD_LOG, _ROLLBACK_JOURNAL = b"\2\2", b"\1\1"
 
 
 class Snapshots:
-    """The contents of a table of uploaded files, decoded once into a scratch table.
+    """The contents of uploaded files, decoded once into scratch tables.
 
-    Every file is checked for all four tables, but only the rows of ``tables`` are kept, and only the
+    Every decoded file is checked for all four tables, but only the rows of ``tables`` are kept, and only the
     messages for which ``keep_message`` holds.
     """
 
-    def __init__(
-        self, uploads: DataFrame, tables: Sequence[str] = INBOX_TABLES, keep_message: Column | None = None
-    ) -> None:
-        schema = StructType.fromDDL(_DECODED_SCHEMA)
-        decoded = uploads.select("snapshot_id", "store_id", "taken_at", "file_bytes").mapInArrow(
-            partial(_decode_all, tables=tables, schema=to_arrow_schema(schema)), schema
-        )
-        if keep_message is not None:
-            decoded = decoded.where((F.col("part") != "messages") | keep_message)
-        self._rows = materialize(decoded.withColumn("is_from_me", F.col("is_from_me").try_cast("int")))
+    def __init__(self, decoded: DataFrame) -> None:
+        self._rows = decoded
+
+    @classmethod
+    def decode(
+        cls, uploads: DataFrame, tables: Sequence[str] = INBOX_TABLES, keep_message: Column | None = None
+    ) -> "Snapshots":
+        """Decode all of ``uploads``."""
+        return cls(_decoded(uploads, tables, keep_message))
+
+    @classmethod
+    def newest_readable(
+        cls, uploads: DataFrame, tables: Sequence[str] = INBOX_TABLES, keep_message: Column | None = None
+    ) -> "Snapshots":
+        """Decode each store's newest file, and twice as many older ones in each pass while it has no readable one."""
+        untried, passes = uploads.select("snapshot_id", "store_id", "taken_at"), []
+        while not passes or not untried.isEmpty():
+            chosen = leading_rows(untried, ["store_id"], 2 ** len(passes), F.desc("taken_at"), F.desc("snapshot_id"))
+            chosen = materialize(chosen.select("snapshot_id"))
+            decoded = _decoded(thin_out(uploads, chosen, ["snapshot_id"]), tables, keep_message)
+            passes.append(lookup(decoded, chosen, ["snapshot_id"], "left_semi"))
+            served = cls(passes[-1]).verdicts().where("reason IS NULL").select("store_id")
+            older = untried.join(chosen, "snapshot_id", "left_anti")
+            untried = materialize(lookup(older, served, ["store_id"], "left_anti"))
+        return cls(reduce(DataFrame.union, passes))
 
     def verdicts(self) -> DataFrame:
         """One row per file, with the ``reason`` why it is unreadable, or null."""
@@ -98,6 +114,16 @@ class Snapshots:
         return self._rows.where(F.col("part") == name)
 
 
+def _decoded(uploads: DataFrame, tables: Sequence[str], keep_message: Column | None) -> DataFrame:
+    schema = StructType.fromDDL(_DECODED_SCHEMA)
+    decoded = uploads.select("snapshot_id", "store_id", "taken_at", "file_bytes").mapInArrow(
+        partial(_decode_all, tables=tables, schema=to_arrow_schema(schema)), schema
+    )
+    if keep_message is not None:
+        decoded = decoded.where((F.col("part") != "messages") | keep_message)
+    return materialize(decoded.withColumn("is_from_me", F.col("is_from_me").try_cast("int")))
+
+
 def _decode_all(
     batches: Iterable[pa.RecordBatch], tables: Sequence[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:

@@ -4,8 +4,10 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from fleetbell import storage
+from fleetbell.sources.footers import first_incomplete_file
 from fleetbell.sources.schemas import INBOX_KEYS, SCHEMAS
 
 
@@ -24,6 +26,9 @@ class Inbox(NamedTuple):
 
 INBOX_TABLES = tuple(INBOX_KEYS)
 
+# By default a stream ignores files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies; it may be one Parquet file or a folder of them."""
@@ -31,18 +36,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table, stopping if it or one of its columns is missing.
+    """Read a table, stopping if it is missing or any of its files lacks a column.
 
     Spark would fill a missing column with nulls, and a job would then quietly find nothing.
     """
-    path = table_path(data_dir, name)
-    if not storage.exists(spark, path):
-        raise SourceError(f"table {name} is missing: {path}")
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    stored = {stored_name.lower() for stored_name in spark.read.parquet(path).columns}
-    if missing := [declared for declared in table.columns if declared.lower() not in stored]:
-        raise SourceError(f"table {name} lacks the columns {', '.join(missing)}: {path}")
-    return table
+    return spark.read.schema(SCHEMAS[name]).parquet(_checked_path(spark, data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -69,6 +67,21 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ledger")
 
 
-def read_arrivals(spark: SparkSession, arrivals_dir: str, name: str) -> DataFrame:
-    """Read the files that arrive in a table's folder as a stream."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_path(arrivals_dir, name))
+def read_arrivals(spark: SparkSession, arrivals_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Read a table's files as a stream, about ``batch_bytes`` at a time. Those there at the start are checked."""
+    path = _checked_path(spark, arrivals_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes).option("maxFileAge", _ANY_AGE)
+    # A stream takes a folder or a pattern, so a single file is named by a pattern that fits only itself.
+    return reader.parquet(path if storage.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+
+
+def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    path = table_path(data_dir, name)
+    if not storage.exists(spark, path):
+        raise SourceError(f"table {name} is missing: {path}")
+    if incomplete := first_incomplete_file(spark, path, StructType.fromDDL(SCHEMAS[name]).names):
+        file, missing = incomplete
+        raise SourceError(f"table {name} lacks the columns {', '.join(missing)}: {file}")
+    return path

@@ -60,16 +60,20 @@ def batch_scratch(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new place for an intermediate table, which goes with the enclosing :func:`batch_scratch` if there is one."""
+    return f"{_batch_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a scratch table and read them back.
 
     This cuts the lineage in a way that outlives any executor, and later plans get column pruning
     and a true size to choose their joins by.
     """
-    spark = rows.sparkSession
-    path = f"{_batch_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -90,6 +94,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make sure that there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def publish(rows: DataFrame, path: str) -> None:
+    """Write a new Parquet folder that readers of its parent see whole or not at all."""
+    parent, _, name = path.rpartition("/")
+    draft = f"{parent}/_{name}"
+    rows.write.parquet(draft)
+    file_system, location = _locate(rows.sparkSession, draft)
+    if not file_system.rename(location, _locate(rows.sparkSession, path)[1]):
+        raise OSError(f"{draft} could not be published as {path}")
+
+
 def last_name(spark: SparkSession, pattern: str) -> str | None:
     """The name of the last file, in sort order, that matches a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -1,35 +1,44 @@
-"""The alert job on a stream of messages."""
+"""The alert job on a stream of messages, under one rule for the fleet or under each machine's own."""
 
+from abc import abstractmethod
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetbell import defaults
-from fleetbell.functions.times import cutoff_ns
+from fleetbell.functions.times import cutoff_ns, utc_day
 from fleetbell.interval import Interval
+from fleetbell.operators import rules, schedules
 from fleetbell.operators.alerts import not_yet_notified, render_alerts
-from fleetbell.operators.polls import timed_candidates, wins_between
+from fleetbell.operators.messages import inbound_hits, with_senders
+from fleetbell.operators.polls import wins_between
 from fleetbell.sinks.ledger import Ledger
-from fleetbell.sinks.outbox import AlertOutbox
-from fleetbell.sinks.tables import VersionedTable
+from fleetbell.sinks.outbox import AlertOutbox, Webhook
+from fleetbell.sinks.tables import VersionedTable, append_new, read_appended
 from fleetbell.sinks.transports import Transport
-from fleetbell.sources.tables import read_inbox
-from fleetbell.storage import batch_scratch
-from fleetbell.streaming.base import StreamJob
+from fleetbell.sources.schemas import MESSAGE_KEY
+from fleetbell.sources.tables import Inbox, read_inbox, read_table
+from fleetbell.storage import batch_scratch, materialize
+from fleetbell.streaming.base import OrderedStreamJob
 
 _CANDIDATES = "store_id bigint, message_id bigint, sender string, date_ns bigint, received_at timestamp, text string"
+_POLL_RECORDS = (
+    "store_id bigint, poll_at timestamp, found bigint, sent_ids array<bigint>, already_notified_ids array<bigint>,"
+    " summary string"
+)
 
 
-class AlertStream(StreamJob):
+class PollingStream(OrderedStreamJob):
     """Polls on every multiple of ``period`` and alerts each winner once.
 
-    Polls follow the arrivals' own clock, not the batches: a poll is held until a message received at or
-    after it shows that everything before it is in. Batch sizes and restarts therefore change nothing.
-    Ranking each batch alone would let a late, older message alert after a newer one, so the matches that
-    are still in the lookback are kept in a table. Links, chats and handles are read from ``data_dir`` anew
-    for every batch. Without a ``transport`` the alerts wait in the outbox.
+    A poll is held until everything received before it is known to be in: either a later message has arrived,
+    or :meth:`advance` says so. Batch sizes and restarts therefore change nothing. Ranking each batch alone
+    would let a late, older message alert after a newer one, so the matches that a later poll can still see are
+    kept in a table. Links, chats and handles are read from ``data_dir`` anew for every batch. Without a
+    ``transport`` the alerts wait in the outbox.
     """
 
     tables = ("messages",)
@@ -39,52 +48,155 @@ class AlertStream(StreamJob):
         spark: SparkSession,
         data_dir: str,
         out_dir: str,
-        *,
-        webhook_url: str | None = None,
-        transport: Transport | None = None,
-        keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS,
-        lookback: Interval = defaults.LOOKBACK,
-        period: Interval = defaults.POLL_PERIOD,
-        zone: str = defaults.DISPLAY_ZONE,
+        webhook: Webhook,
+        transport: Transport | None,
+        period: Interval,
     ) -> None:
         super().__init__(spark, out_dir)
-        self._data_dir, self._transport = data_dir, transport
-        self._keywords, self._lookback, self._period, self._zone = keywords, lookback, period, zone
+        self._data_dir, self._transport, self._period = data_dir, transport, period
         self.candidates = VersionedTable(spark, f"{out_dir}/candidates", _CANDIDATES)
         self.ledger = Ledger(spark, out_dir)
-        self.outbox = AlertOutbox(spark, out_dir, webhook_url)
+        self.outbox = AlertOutbox(spark, out_dir, webhook)
+
+    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
+        """The matches, and the latest message of any kind, which tells how far the arrivals have come."""
+        latest = rows.select(*MESSAGE_KEY, "received_at").orderBy(F.desc("received_at")).limit(1)
+        return self._matches(rows).unionByName(latest, allowMissingColumns=True)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"alerts": messages.writeStream.foreachBatch(lambda batch, _: self.take(batch))}
+        return {"alerts": messages.writeStream.foreachBatch(lambda batch, _: self._take(batch))}
 
-    def result(self) -> DataFrame:
-        return self.outbox.items("sender string, poll_at timestamp")
+    def advance(self, complete_through: datetime) -> None:
+        """Run the polls up to this time although nothing new arrived, and post what is still undelivered."""
+        self._poll_until(int(complete_through.timestamp()))
+        self.outbox.deliver(self._transport)
+
+    def finish(self) -> None:
+        """Run the poll that follows the last arrival. A message that came before it after all would be too late."""
+        if (clock := self.candidates.progress().get("clock")) is not None:
+            self._poll_until(clock + self._period.seconds)
+            self.outbox.deliver(self._transport)
 
-    def take(self, messages: DataFrame) -> None:
+    def _take(self, messages: DataFrame) -> None:
         """Add a batch's matches, forget those that no coming poll can see, and run the polls now due."""
         latest = messages.agg(F.max(F.unix_seconds("received_at"))).first()[0]
         if latest is None:
             return
         clock = max(latest, self.candidates.progress().get("clock", latest))
         with batch_scratch(self.spark):
-            arrived = timed_candidates(read_inbox(self.spark, self._data_dir, messages), self._keywords, "text")
-            self.candidates.replace(self._still_visible(self.candidates.read().unionByName(arrived)), clock=clock)
+            inbox = read_inbox(self.spark, self._data_dir, messages.where("text IS NOT NULL"))
+            known = self.candidates.read().unionByName(self._with_senders(inbox))
+            if (next_poll := self.ledger.next_poll(self._period)) is not None:
+                known = self._still_visible(known, F.timestamp_seconds(F.lit(next_poll)))
+            self.candidates.replace(known, clock=clock)
         self._poll_until(clock)
+        self.outbox.deliver(self._transport)
 
-    def finish(self) -> None:
-        """Run the poll that follows the last arrival, for when no later message will come to release it."""
-        if (clock := self.candidates.progress().get("clock")) is not None:
-            self._poll_until(clock + self._period.seconds)
-
-    def _still_visible(self, candidates: DataFrame) -> DataFrame:
-        if (next_poll := self.ledger.next_poll(self._period)) is None:
-            return candidates
-        return candidates.where(F.col("date_ns") >= cutoff_ns(F.timestamp_seconds(F.lit(next_poll)), self._lookback))
+    def _with_senders(self, inbox: Inbox) -> DataFrame:
+        matches = inbox.messages.dropDuplicates(MESSAGE_KEY)
+        return with_senders(matches, inbox, "date_ns", "received_at", "text").drop("chat_id")
 
     def _poll_until(self, clock: int) -> None:
-        first_poll, last_poll = self.ledger.next_poll(self._period), self._period.floor(clock)
+        first_poll, last_poll = self._due_polls(self.ledger.next_poll(self._period), self._period.floor(clock))
         if first_poll is None or first_poll <= last_poll:
-            wins = wins_between(self.candidates.read(), self._period, self._lookback, first_poll, last_poll)
-            alerts = render_alerts(not_yet_notified(wins, self.ledger.read()), self._zone)
-            self.outbox.store_and_mark(alerts, self.ledger, last_poll)
-        self.outbox.deliver(self._transport)
+            with batch_scratch(self.spark):
+                self.outbox.store_and_mark(self._alerts(first_poll, last_poll), self.ledger, last_poll)
+
+    def _due_polls(self, first_poll: int | None, last_poll: int) -> tuple[int | None, int]:
+        """Of the polls that could be run, in Unix seconds, the first and last that the schedule has."""
+        return first_poll, last_poll
+
+    @abstractmethod
+    def _matches(self, messages: DataFrame) -> DataFrame:
+        """The messages that could ever alert."""
+
+    @abstractmethod
+    def _still_visible(self, candidates: DataFrame, next_poll: Column) -> DataFrame:
+        """The candidates that a poll from ``next_poll`` on may see."""
+
+    @abstractmethod
+    def _alerts(self, first_poll: int | None, last_poll: int) -> DataFrame:
+        """Run the polls in a range, and give their new alerts with a ``body``."""
+
+
+class AlertStream(PollingStream):
+    """Alerts by one rule for the whole fleet, to one webhook."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str,
+        *,
+        webhook_url: str | None = None,
+        transport: Transport | None = None,
+        keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS,
+        lookback: Interval = defaults.LOOKBACK,
+        period: Interval = defaults.POLL_PERIOD,
+        zone: str = defaults.DISPLAY_ZONE,
+    ) -> None:
+        super().__init__(spark, data_dir, out_dir, webhook_url, transport, period)
+        self._keywords, self._lookback, self._zone = keywords, lookback, zone
+
+    def result(self) -> DataFrame:
+        return self.outbox.items("sender string, poll_at timestamp")
+
+    def _matches(self, messages: DataFrame) -> DataFrame:
+        return inbound_hits(messages, self._keywords)
+
+    def _still_visible(self, candidates: DataFrame, next_poll: Column) -> DataFrame:
+        return candidates.where(F.col("date_ns") >= cutoff_ns(next_poll, self._lookback))
+
+    def _alerts(self, first_poll: int | None, last_poll: int) -> DataFrame:
+        wins = wins_between(self.candidates.read(), self._period, self._lookback, first_poll, last_poll)
+        return render_alerts(not_yet_notified(wins, self.ledger.read()), self._zone)
+
+
+class OwnRulesStream(PollingStream):
+    """Alerts by each machine's own keywords, lookback, zone and webhook, and records every poll of every store.
+
+    The schedule runs from ``first_poll`` and, if given, ends at ``last_poll``. Stores whose rule cannot be run
+    are left out. The rules are read when the job is made.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        out_dir: str,
+        *,
+        first_poll: datetime,
+        last_poll: datetime | None = None,
+        transport: Transport | None = None,
+        period: Interval = defaults.POLL_PERIOD,
+    ) -> None:
+        self.stores = read_table(spark, data_dir, "stores")
+        super().__init__(spark, data_dir, out_dir, self.stores, transport, period)
+        self._first_poll, self._last_poll = first_poll, last_poll
+        self._records_path = f"{out_dir}/poll_records"
+
+    def result(self) -> DataFrame:
+        return read_appended(self.spark, self._records_path, _POLL_RECORDS).drop("poll_day")
+
+    def _due_polls(self, first_poll: int | None, last_poll: int) -> tuple[int, int]:
+        opening = -self._period.floor(-int(self._first_poll.timestamp()))
+        closing = self._period.floor(int(self._last_poll.timestamp())) if self._last_poll else last_poll
+        return max(first_poll or opening, opening), min(last_poll, closing)
+
+    def _matches(self, messages: DataFrame) -> DataFrame:
+        return rules.own_keyword_matches(messages, self.stores)
+
+    def _still_visible(self, candidates: DataFrame, next_poll: Column) -> DataFrame:
+        return schedules.with_expiry(candidates, self.stores).where(F.col("expiry") >= F.unix_seconds(next_poll))
+
+    def _alerts(self, first_poll: int, last_poll: int) -> DataFrame:
+        polls = range(first_poll, last_poll + 1, self._period.seconds)
+        reigns = materialize(schedules.reigns(self.candidates.read(), self.stores, self.ledger.read(), polls))
+        records = schedules.poll_records(reigns, self.stores, polls).withColumn("poll_day", utc_day("poll_at"))
+        opening = F.timestamp_seconds(F.lit(first_poll))
+        repeatable = (F.col("poll_day") >= utc_day(opening)) & (F.col("poll_at") >= opening)
+        append_new(records, self._records_path, ["store_id", "poll_at"], by_day="poll_day", scope=repeatable)
+
+        won = reigns.where("sent_at IS NOT NULL").select(*MESSAGE_KEY, "sender", "date_ns", "text")
+        shown = render_alerts(rules.with_store_zone(won, self.stores, defaults.DISPLAY_ZONE), F.col("zone"))
+        return shown.select(*MESSAGE_KEY, "sender", "message_date", "body", "date_ns")

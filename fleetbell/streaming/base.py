@@ -1,24 +1,35 @@
 """What all stream jobs share: where rows arrive, how a job is started, and how history is fed to it."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fleetbell import storage
 from fleetbell.interval import Interval
-from fleetbell.operators.batches import in_range, time_ranges
-from fleetbell.sources.tables import read_arrivals, read_table, table_path
-from fleetbell.storage import runs_on_one_machine
+from fleetbell.operators.batches import in_range, time_ranges, timed_sizes
+from fleetbell.session import preferring
+from fleetbell.sinks.tables import Journal
+from fleetbell.sources.schemas import SCHEMAS
+from fleetbell.sources.tables import read_arrivals, read_table
 
 # The column by which each table's rows arrive.
 ARRIVAL_ORDER = {"messages": "received_at", "delivery_attempts": "sent_at", "command_runs": "started_at"}
-BACKFILL_BATCHES = 2
+BATCH_BYTES_PER_CORE = 256 << 20
+
+# State lies on the executors' disks instead of their heaps, and only its changes are written to the checkpoint.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
-    """A job over files that arrive in ``arrivals_dir/NAME.parquet/``, one folder for each of its ``tables``.
+    """A job over files that arrive, in any order, in ``arrivals_dir/NAME.parquet/`` for each of its ``tables``.
 
     Its checkpoints and tables lie under ``out_dir``, so a new instance on that folder resumes the work.
     """
@@ -38,59 +49,108 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def finish(self) -> None:
-        """Release whatever the job holds back in wait for later rows; most hold back nothing."""
+        """Release whatever the job holds back, because no later row will ever come; most hold back nothing."""
 
     def start(self, arrivals_dir: str, every: Interval | None = None) -> list[StreamingQuery]:
         """Look for new files ``every`` so often until stopped; by default, handle what is there and end."""
+        arrivals = (read_arrivals(self.spark, arrivals_dir, name) for name in self.tables)
+        return self._launch(self.writers(*arrivals), "checkpoints", every)
+
+    def drain(self, arrivals_dir: str) -> None:
+        """Handle the files that are new since the last start, and return when that is done."""
+        _await(self.start(arrivals_dir))
+
+    def backfill(self, data_dir: str, batch_bytes: int | None = None) -> None:
+        """Feed the job stored tables in batches of about ``batch_bytes``; a second call feeds only what is new.
+
+        The tables are streamed where they lie, under a checkpoint of their own.
+        """
+        limit = batch_bytes or self._standard_batch_bytes()
+        history = (read_arrivals(self.spark, data_dir, name, limit) for name in self.tables)
+        _await(self._launch(self.writers(*history), "checkpoints/history"))
+
+    def _standard_batch_bytes(self) -> int:
+        return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
+    def _launch(
+        self, writers: dict[str, DataStreamWriter], checkpoints: str, every: Interval | None = None
+    ) -> list[StreamingQuery]:
         trigger = {"processingTime": str(every)} if every else {"availableNow": True}
-        writers = self.writers(*(read_arrivals(self.spark, arrivals_dir, name) for name in self.tables))
-        with _state_partitions_for_one_machine(self.spark):
+        settings = dict(_STATE_SETTINGS)
+        if storage.runs_on_one_machine(self.spark):
+            # A query commits state for each partition in every batch; the default of 200 would tie up a laptop.
+            settings["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        with preferring(self.spark, settings):
             return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.out_dir}/checkpoints/{name}")
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.out_dir}/{checkpoints}/{name}")
                 for name, writer in writers.items()
             ]
 
-    def drain(self, arrivals_dir: str) -> None:
-        """Handle the files that are new since the last start, and return when that is done."""
-        queries = self.start(arrivals_dir)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-    def backfill(self, data_dir: str, arrivals_dir: str | None = None, batches: int = BACKFILL_BATCHES) -> None:
-        """Feed the job stored tables, whole and in order of arrival, in batches of about equal size.
-
-        A batch is written completely before the job is started on it, so no row overtakes an earlier one.
-        A checkpoint is tied to one folder, so the batches go where live files will arrive afterwards; by
-        default, that is ``out_dir/arrivals``.
+
+class OrderedStreamJob(StreamJob):
+    """A job whose rows must come in ``ARRIVAL_ORDER`` from one batch to the next.
+
+    Stored history and live files both pass through an *intake*, which keeps the few :meth:`relevant` rows, drops
+    their copies by an ordinary aggregation and publishes each batch in one step. The job's own queries read only
+    that. Stateful operators have no map-side step, so a flood of copies would otherwise reach one task whole.
+    """
+
+    @abstractmethod
+    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows of a table that the job needs."""
+
+    def start(self, arrivals_dir: str, every: Interval | None = None) -> list[StreamingQuery]:
+        def admit(table: str, batch: DataFrame, _: int) -> None:
+            self._publish(table, self.relevant(table, batch))
+
+        arrivals = {name: read_arrivals(self.spark, arrivals_dir, name) for name in self.tables}
+        writers = {name: rows.writeStream.foreachBatch(partial(admit, name)) for name, rows in arrivals.items()}
+        intake = self._launch(writers, "checkpoints/intake", every)
+        if not every:
+            _await(intake)
+        return intake + self._start_on_intake(every)
+
+    def backfill(self, data_dir: str, batch_bytes: int | None = None) -> None:
+        """Feed the job stored tables in ranges of arrival time that hold about ``batch_bytes`` of relevant rows.
+
+        Each range is noted once it is published, so a stopped call resumes and a finished one writes nothing.
         """
-        arrivals_dir = arrivals_dir or f"{self.out_dir}/arrivals"
-        history = {name: read_table(self.spark, data_dir, name) for name in self.tables}
-        leading = self.tables[0]
-        for span in time_ranges(history[leading], ARRIVAL_ORDER[leading], batches):
+        journal = Journal(self.spark, f"{self.out_dir}/backfill")
+        if journal.latest().get("unread"):
+            self._catch_up(journal)
+        unfed = (journal.latest().get("through"), None)
+        stored = {n: in_range(read_table(self.spark, data_dir, n), ARRIVAL_ORDER[n], unfed) for n in self.tables}
+        history = {name: storage.materialize(self.relevant(name, rows)) for name, rows in stored.items()}
+        sizes = reduce(DataFrame.union, (timed_sizes(rows, ARRIVAL_ORDER[name]) for name, rows in history.items()))
+        spans = time_ranges(sizes, batch_bytes or self._standard_batch_bytes())
+        if len(spans) > 1:
+            history = {n: storage.materialize(rows.repartitionByRange(ARRIVAL_ORDER[n])) for n, rows in history.items()}
+        for span in spans:
             for name, rows in history.items():
-                arrived = in_range(rows, ARRIVAL_ORDER[name], span)
-                arrived.write.mode("append").parquet(table_path(arrivals_dir, name))
-            self.drain(arrivals_dir)
-        self.finish()
+                self._publish(name, in_range(rows, ARRIVAL_ORDER[name], span))
+            journal.add({"through": span[1], "unread": True})
+            self._catch_up(journal)
 
+    def _catch_up(self, journal: Journal) -> None:
+        _await(self._start_on_intake())
+        journal.add({"through": journal.latest()["through"]})
 
-@contextmanager
-def _state_partitions_for_one_machine(spark: SparkSession) -> Iterator[None]:
-    """Start queries with one partition per core if the session runs on one machine and names no number.
+    def _publish(self, table: str, rows: DataFrame) -> None:
+        storage.publish(rows.distinct(), f"{self.out_dir}/intake/{table}/{uuid.uuid4().hex}")
 
-    A query keeps the number it first started with, and commits files for each partition in every batch,
-    so Spark's default of 200 would leave a laptop doing little else.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) or not runs_on_one_machine(spark):
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    def _start_on_intake(self, every: Interval | None = None) -> list[StreamingQuery]:
+        def published(table: str) -> DataFrame:
+            folder = f"{self.out_dir}/intake/{table}"
+            storage.make_folder(self.spark, folder)
+            return self.spark.readStream.schema(SCHEMAS[table]).parquet(folder, recursiveFileLookup=True)
+
+        return self._launch(self.writers(*map(published, self.tables)), "checkpoints", every)
+
+
+def _await(queries: list[StreamingQuery]) -> None:
     try:
-        yield
+        for query in queries:
+            query.awaitTermination()
     finally:
-        spark.conf.unset(setting)
+        for query in queries:
+            query.stop()

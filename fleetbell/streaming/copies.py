@@ -1,10 +1,5 @@
 """Dropping the rows of a stream that were sent twice, with bounded state."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetbell.interval import Interval
@@ -17,20 +12,4 @@ def notify_once(messages: DataFrame, horizon: Interval, time: str = "received_at
     By default the watermark follows ``received_at``, which copies share. A message's own date will do
     only after it was checked: a single one from the future would make every honest row late.
     """
-    return fewer_copies(messages, *MESSAGE_KEY).withWatermark(time, str(horizon)).dropDuplicates([*MESSAGE_KEY, time])
-
-
-def fewer_copies(rows: DataFrame, *key: str) -> DataFrame:
-    """Keep one row per ``key``, by default all columns, in each Arrow batch, without state or a shuffle.
-
-    Stateful de-duplication and stream joins have no map-side step of their own, so a flood of copies of
-    one row would otherwise reach one task whole.
-    """
-    return rows.mapInArrow(partial(_first_per_key, key=list(key or rows.columns)), rows.schema)
-
-
-def _first_per_key(batches: Iterable[pa.RecordBatch], key: list[str]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbered = pa.table(batch).append_column("row", pa.array(np.arange(len(batch))))
-        firsts = numbered.group_by(key, use_threads=False).aggregate([("row", "min")])
-        yield batch.take(firsts["row_min"].combine_chunks())
+    return messages.withWatermark(time, str(horizon)).dropDuplicates([*MESSAGE_KEY, time])

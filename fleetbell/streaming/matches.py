@@ -18,8 +18,8 @@ from fleetbell.sinks.tables import VersionedTable, append_new, read_appended
 from fleetbell.sources.schemas import HANDLE_KEY, MESSAGE_KEY
 from fleetbell.sources.tables import read_inbox
 from fleetbell.storage import batch_scratch, materialize
-from fleetbell.streaming.base import StreamJob
-from fleetbell.streaming.copies import fewer_copies, notify_once
+from fleetbell.streaming.base import OrderedStreamJob, StreamJob
+from fleetbell.streaming.copies import notify_once
 
 _MATCH_COLUMNS = [*MESSAGE_KEY, "received_at", "date_ns", "text"]
 _MATCHES = "store_id bigint, message_id bigint, received_at timestamp, date_ns bigint, text string"
@@ -32,11 +32,22 @@ _EPISODES = (
 )
 
 
-class MatchStream(StreamJob):
-    """Appends every match to a table exactly once, remembering ids for ``horizon`` only."""
+class HitStream(OrderedStreamJob):
+    """A job whose stream of messages holds only the received ones that contain a keyword."""
 
     tables = ("messages",)
 
+    def __init__(self, spark: SparkSession, out_dir: str, keywords: Sequence[str]) -> None:
+        super().__init__(spark, out_dir)
+        self._keywords = keywords
+
+    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
+        return inbound_hits(rows, self._keywords)
+
+
+class MatchStream(HitStream):
+    """Appends every match to a table exactly once, remembering ids for ``horizon`` only."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -44,11 +55,11 @@ class MatchStream(StreamJob):
         keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS,
         horizon: Interval = defaults.LOOKBACK,
     ) -> None:
-        super().__init__(spark, out_dir)
-        self._keywords, self._horizon, self._path = keywords, horizon, f"{out_dir}/matches"
+        super().__init__(spark, out_dir, keywords)
+        self._horizon, self._path = horizon, f"{out_dir}/matches"
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"matches": _append_once(inbound_hits(messages, self._keywords), self._horizon, self._path)}
+    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"matches": _append_once(hits, self._horizon, self._path)}
 
     def result(self) -> DataFrame:
         return read_appended(self.spark, self._path, _MATCHES)
@@ -79,15 +90,13 @@ class LatestMatchStream(StreamJob):
             self._latest.merge(with_senders(once_each(hits), inbox, "date_ns", "text"))
 
 
-class WindowCountStream(StreamJob):
+class WindowCountStream(HitStream):
     """Counts the fleet's messages per keyword in sliding windows over the messages' own dates.
 
     Only a message that arrives at most ``max_delay`` after its date, and not before it, is counted. That
     makes the watermark safe, and windows behind it are forgotten. The other hits are set aside.
     """
 
-    tables = ("messages",)
-
     def __init__(
         self,
         spark: SparkSession,
@@ -97,13 +106,13 @@ class WindowCountStream(StreamJob):
         slide: Interval = defaults.POLL_PERIOD,
         max_delay: Interval = defaults.LOOKBACK,
     ) -> None:
-        super().__init__(spark, out_dir)
-        self._keywords, self._width, self._slide, self._max_delay = keywords, width, slide, max_delay
+        super().__init__(spark, out_dir, keywords)
+        self._width, self._slide, self._max_delay = width, slide, max_delay
         self._counts = VersionedTable(spark, f"{out_dir}/window_counts", _COUNTS, _highest_count)
         self._set_aside_path = f"{out_dir}/not_on_time"
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        hits, on_time = inbound_hits(messages, self._keywords), _is_on_time(self._max_delay)
+    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
+        on_time = _is_on_time(self._max_delay)
         timed = hits.where(on_time).select(
             *MESSAGE_KEY,
             decode_timestamp("date_ns").alias("sent_at"),
@@ -131,15 +140,13 @@ class WindowCountStream(StreamJob):
         return read_appended(self.spark, self._set_aside_path, _MATCHES)
 
 
-class EpisodeStream(StreamJob):
+class EpisodeStream(HitStream):
     """Bundles a correspondent's on-time notices to a store into episodes, split by gaps over ``max_gap``.
 
     A session window would show an episode only once it is over, which is too late for a live outage. Open
     episodes are therefore kept in a table of their own, and moved out when no on-time notice can reach them.
     """
 
-    tables = ("messages",)
-
     def __init__(
         self,
         spark: SparkSession,
@@ -148,13 +155,15 @@ class EpisodeStream(StreamJob):
         max_gap: Interval = defaults.EPISODE_GAP,
         max_delay: Interval = defaults.LOOKBACK,
     ) -> None:
-        super().__init__(spark, out_dir)
-        self._keywords, self._max_gap, self._max_delay = keywords, max_gap, max_delay
+        super().__init__(spark, out_dir, keywords)
+        self._max_gap, self._max_delay = max_gap, max_delay
         self.open_episodes = VersionedTable(spark, f"{out_dir}/open_episodes", _EPISODES)
         self._closed_path = f"{out_dir}/closed_episodes"
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        hits = with_handle(inbound_hits(messages, self._keywords)).where(_is_on_time(self._max_delay))
+    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
+        return with_handle(super().relevant(table, rows)).where(_is_on_time(self._max_delay)).drop("text")
+
+    def writers(self, hits: DataFrame) -> dict[str, DataStreamWriter]:
         notices = notify_once(hits.select(*MESSAGE_KEY, "handle_id", "date_ns", "received_at"), self._max_delay)
         return {"episodes": notices.writeStream.foreachBatch(self._take)}
 
@@ -177,7 +186,7 @@ class EpisodeStream(StreamJob):
             self.open_episodes.replace(episodes.where(~is_over), batch_id=batch_id)
 
 
-class DeliveryStream(StreamJob):
+class DeliveryStream(HitStream):
     """Joins matches with the successful webhook posts made for them within ``deadline`` of their arrival.
 
     An outer join would show an undelivered match only after its deadline. Each match is instead stored
@@ -195,13 +204,18 @@ class DeliveryStream(StreamJob):
         keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS,
         deadline: Interval = defaults.LOOKBACK,
     ) -> None:
-        super().__init__(spark, out_dir)
-        self._keywords, self._deadline = keywords, deadline
+        super().__init__(spark, out_dir, keywords)
+        self._deadline = deadline
         self._deliveries = VersionedTable(spark, f"{out_dir}/deliveries", _DELIVERIES, _earliest_delivery)
 
+    def relevant(self, table: str, rows: DataFrame) -> DataFrame:
+        if table == "messages":
+            return super().relevant(table, rows).drop("text")
+        return rows.where(succeeded("http_status"))
+
     def writers(self, messages: DataFrame, attempts: DataFrame) -> dict[str, DataStreamWriter]:
-        hits = inbound_hits(messages, self._keywords).select(*MESSAGE_KEY, "received_at")
-        posts = attempts.where(succeeded("http_status")).selectExpr(
+        hits = messages.select(*MESSAGE_KEY, "received_at")
+        posts = attempts.selectExpr(
             "store_id AS post_store_id", "message_id AS post_message_id", "sent_at AS delivered_at"
         )
         in_time = F.expr(
@@ -209,8 +223,8 @@ class DeliveryStream(StreamJob):
             f" AND delivered_at <= received_at + INTERVAL {self._deadline.seconds} SECONDS"
         )
         # Both streams arrive in order; a delay of one second admits rows that tie with the last batch.
-        waiting = fewer_copies(hits).withWatermark("received_at", "1 second")
-        delivered = waiting.join(fewer_copies(posts).withWatermark("delivered_at", "1 second"), in_time)
+        waiting = hits.withWatermark("received_at", "1 second")
+        delivered = waiting.join(posts.withWatermark("delivered_at", "1 second"), in_time)
         updates = hits.unionByName(delivered.select(*hits.columns, "delivered_at"), allowMissingColumns=True)
         return {"deliveries": updates.writeStream.foreachBatch(lambda batch, _: self._deliveries.merge(batch))}
 

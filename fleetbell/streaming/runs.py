@@ -9,10 +9,9 @@ from fleetbell.operators.digests import digest_sections, render_digests, upgrade
 from fleetbell.sinks.outbox import DigestOutbox
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sinks.transports import Transport
+from fleetbell.sources.schemas import RUN_STEPS
 from fleetbell.streaming.base import StreamJob
 
-RUN_STEPS = ["update", "upgrade", "cleanup"]
-
 # ``seen``, ``succeeded`` and ``failed`` hold one bit per step, so a repeated step changes nothing.
 _PROGRESS = "run_id bigint, seen int, succeeded int, failed int, started_at timestamp, ended_at timestamp"
 

@@ -65,6 +65,13 @@ def store(store_id, **settings):
     return {"store_id": store_id, **rule, **settings}
 
 
+def poll_log(file_id, polls, store=1):
+    """A log file of polls, given as their seconds after the standard poll time and what each of them said."""
+    said = ((seconds, text) for seconds, texts in polls.items() for text in ["Script started execution", *texts])
+    lines = (f"[{at(seconds + 5.5 * HOUR):%Y-%m-%d %H:%M:%S} IST] {text}" for seconds, text in said)
+    return file_id, store, "poll_log", at(0), "\n".join(lines)
+
+
 def edge_case_inbox():
     """One inbox in which every message stands for a rule of the alert job."""
     handles = ["+15551230001", "5551230001", None, "POWERBOARD", "+94771230002", ""]

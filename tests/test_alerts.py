@@ -83,6 +83,13 @@ def test_nothing_is_marked_without_a_webhook(spark, poll, out_dir):
     assert not Ledger(spark, out_dir).exists()
 
 
+def test_what_a_machine_marks_later_is_not_alerted_again(spark, fleet, out_dir):
+    options = {"webhook_url": WEBHOOK, "transport": None}
+    run_alert_job(spark, fleet(), out_dir, poll_at=at(-HOUR), **options)
+    later = fleet(messages=[message(1, -60), message(1, -60, store=2)], ledger=[(1, 1)])
+    assert values_of(run_alert_job(spark, later, out_dir, poll_at=at(0), **options), "store_id") == [2]
+
+
 def test_equal_ids_in_different_stores_stay_apart(spark, fleet, out_dir):
     data_dir = fleet(
         messages=[message(1, -60, store=1), message(1, -60, store=2)],

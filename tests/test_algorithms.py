@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetbell.operators.companions import companion_pairs
+from fleetbell.operators import graphs
+from fleetbell.operators.companions import companion_groups, companion_pairs
 from fleetbell.operators.graphs import connected_components, shortest_ways
 from fleetbell.operators.ordered import MIN_SLICE_ROWS_SETTING, Nearest, Total, scan_groups
 from fleetbell.operators.traffic import SKETCH_SCHEMA, reach_between
@@ -16,6 +17,7 @@ from fleetbell.plans.keywords import keyword_suggestions
 from fleetbell.plans.outages import outage_reach_approx
 from fleetbell.plans.polling import arrival_delay_quantiles
 from fleetbell.sinks.tables import VersionedTable
+from fleetbell.storage import materialize
 from tests.support import DAY, HOUR, at, message, rows_of, settings
 
 
@@ -63,10 +65,9 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     assert rows_of(found) == sorted((node, min(group), len(group)) for node, group in group_of.items())
 
 
-@pytest.mark.parametrize("max_edges_per_task", [1_000, 12, 0])
-def test_shortest_ways_are_the_same_within_a_task_and_by_joins(spark, max_edges_per_task):
+def test_shortest_ways_are_those_of_plain_relaxation(spark):
     dice = random.Random(5)
-    edges = {(f"g{size}", *dice.choices("abcdefghéｚ𝔞", k=2)) for size in (6, 12, 20, 30) for _ in range(size)}
+    edges = {(f"g{size}", *dice.choices("abcdefghéｚ𝔞", k=2)) for size in range(4, 40) for _ in range(size)}
     goals = {graph: target for graph, _, target in sorted(edges)}
     best = {(graph, goal): (0, None) for graph, goal in goals.items()}
     for _, (graph, source, target) in itertools.product(range(12), edges):
@@ -78,11 +79,21 @@ def test_shortest_ways_are_the_same_within_a_task_and_by_joins(spark, max_edges_
     found = shortest_ways(
         spark.createDataFrame(sorted(edges), "graph string, source string, target string"),
         spark.createDataFrame(list(goals.items()), "graph string, goal string"),
-        max_edges_per_task,
     )
     assert rows_of(found) == sorted((*node, goals[node[0]], *best.get(node, (None, None))) for node in nodes)
 
 
+def test_a_long_chain_takes_far_fewer_passes_than_hops(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: written.append(rows) or materialize(rows))
+    chain = spark.range(1_000).selectExpr("'g' AS graph", "string(id + 1) AS source", "string(id) AS target")
+    circle = spark.range(50).selectExpr("'g'", "concat('c', id)", "concat('c', (id + 1) % 50)")
+    found = shortest_ways(chain.union(circle), spark.sql("SELECT 'g' AS graph, '0' AS goal"))
+    expected = {str(n): n for n in range(1_001)} | {f"c{n}": None for n in range(50)}
+    assert dict(rows_of(found, "node", "hops")) == expected
+    assert len(written) < 20
+
+
 @pytest.mark.parametrize("min_shared_runs", [1, 3, 5])
 def test_pair_counts_are_exact_although_large_runs_are_set_aside(spark, min_shared_runs):
     dice = random.Random(6)
@@ -105,6 +116,12 @@ def test_bulk_upgrades_are_never_paired_up(spark):
     assert rows_of(companion_pairs(changes, 3)) == [("7", "8", 3, 3, 3, 1.0)]
 
 
+def test_a_recurring_bulk_upgrade_is_grouped_without_pairing_it_up(spark):
+    bulk = spark.range(150_000).selectExpr("id % 3 AS run_id", "string(id div 3) AS package")
+    groups = companion_groups(bulk, 3, 40).groupBy("group_package", "group_size").count()
+    assert rows_of(groups) == [("0", 50_000, 50_000)]
+
+
 def test_suggested_keywords_follow_a_plain_greedy_cover(spark, fleet):
     dice = random.Random(7)
     outage_words = ["Blackout", "outage", "TAPS", "offline", "dry", "interrupted", "coupé"]

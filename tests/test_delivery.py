@@ -3,17 +3,22 @@
 import io
 import json
 import os
+import time
 import urllib.error
 import urllib.request
 import urllib.response
+from collections import Counter
+from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from fleetbell import storage
 from fleetbell.plans.alerts import run_alert_job
 from fleetbell.plans.delivery import ledger_compaction, ledger_import, run_redelivery_job
 from fleetbell.sinks.ledger import Ledger
-from fleetbell.sinks.transports import HttpTransport, Post, unreliable_stand_in
+from fleetbell.sinks.outbox import AlertOutbox
+from fleetbell.sinks.transports import HttpTransport, Post, accept_all, unreliable_stand_in
 from tests.support import DAY, WEBHOOK, PostRecorder, Stopped, at, message, rows_of, stopping_at, store, values_of
 
 
@@ -53,6 +58,50 @@ def test_a_task_that_is_lost_after_posting_posts_again_under_the_same_key(spark,
     assert [post["item"] for post in recorder.posts()] == ["1/1", "1/1"]
 
 
+def outbox_with(spark, out_dir, *keys):
+    """An outbox to which alerts with these stores and ids were added; each store has a webhook of its own."""
+    webhooks = spark.range(9).selectExpr("id AS store_id", f"concat('{WEBHOOK}/', id) AS webhook_url")
+    alerts = spark.createDataFrame(list(keys), "store_id bigint, message_id bigint")
+    outbox = AlertOutbox(spark, out_dir, webhooks)
+    outbox.store(alerts.selectExpr("*", "-message_id AS date_ns", "'outage' AS body"))
+    return outbox
+
+
+def test_a_stop_keeps_the_receipts_of_earlier_rounds(spark, out_dir, tmp_path):
+    outbox, recorder = outbox_with(spark, out_dir, *((1, number) for number in range(12))), PostRecorder(tmp_path)
+    with pytest.raises(Py4JJavaError):
+        outbox.deliver(lambda post: os._exit(1) if post.item == "1/9" else 200, connections=1, round_items=4)
+    assert values_of(outbox.receipts(), "message_id") == list(range(8))
+    outbox.deliver(recorder.transport())
+    assert [post["item"] for post in recorder.posts()] == ["1/8", "1/9", "1/10", "1/11"]
+
+
+def test_a_transport_that_raises_has_made_a_failed_try(spark, out_dir):
+    outbox = outbox_with(spark, out_dir, (1, 0), (1, 1))
+    outbox.deliver(lambda post: 200 // int(post.item[-1]))
+    assert rows_of(outbox.states(), "message_id", "tries", "state") == [(0, 3, "failed"), (1, 1, "delivered")]
+
+
+def test_a_dead_webhook_holds_up_no_other_store_and_is_then_only_probed(spark, out_dir, tmp_path):
+    outbox, recorder = outbox_with(spark, out_dir, *((s, n) for s in (1, 2) for n in range(4))), PostRecorder(tmp_path)
+    transport = recorder.transport(lambda post: time.sleep(0.1) if post.url.endswith("/1") else 200)
+    outbox.deliver(transport, connections=1)
+    assert Counter(post["item"][0] for post in recorder.posts()[:7])["2"] == 4
+    outbox.deliver(transport, connections=1)
+    assert values_of(outbox.states().where("store_id = 1"), "tries") == [3, 3, 3, 6]
+    outbox.deliver(accept_all)
+    assert values_of(outbox.states(), "state") == ["delivered"] * 8
+
+
+def test_a_later_run_reads_nothing_that_was_delivered(spark, out_dir, tmp_path):
+    outbox_with(spark, out_dir, (1, 1), (2, 1)).deliver(lambda post: 200 if post.item == "1/1" else 503)
+    for path in Path(out_dir).glob("*/*/epoch=0/*.parquet"):
+        path.write_text("deliberately corrupted, so that reading it would fail")
+    recorder = PostRecorder(tmp_path)
+    outbox_with(spark, out_dir, (1, 2)).deliver(recorder.transport())
+    assert sorted((post["item"], post["try_no"]) for post in recorder.posts()) == [("1/2", 1), ("2/1", 4)]
+
+
 @pytest.mark.parametrize("status", [204, 302, 429])
 def test_the_http_transport_posts_json_once_and_reports_the_status(monkeypatch, status):
     requests = []

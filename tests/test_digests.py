@@ -5,8 +5,15 @@ from datetime import date
 
 import pytest
 
-from fleetbell.plans.digests import digest_audit_log, fleet_daily_digest, run_digest_job, upgrade_digest_from_logs
-from tests.support import WEBHOOK, PostRecorder, at, rows_of, step, upgrade_output, values_of
+from fleetbell.plans.digests import (
+    digest_audit_log,
+    fleet_daily_digest,
+    run_digest_job,
+    run_own_webhook_digest_job,
+    upgrade_digest_from_logs,
+)
+from fleetbell.sinks.transports import unreliable_stand_in
+from tests.support import WEBHOOK, PostRecorder, at, rows_of, step, store, upgrade_output, values_of
 
 PHP, LIB = upgrade_output("php 1 -> 2"), upgrade_output('lib "1"\t\\ -> 2\r')
 
@@ -67,14 +74,33 @@ def test_overlapping_and_torn_logs_give_one_whole_digest_per_upgrade(spark, flee
             *("2024-01-30 09:00:05 - Starting upgrade", "Nothing to do"),
         ]
     )
-    torn = log[: log.index("lib 1")]
-    texts = [(1, torn), (1, log), (1, log), (2, torn), (3, None)]
-    data_dir = fleet(host_files=[(n, store, "update_log", at(0), text) for n, (store, text) in enumerate(texts)])
-    assert rows_of(upgrade_digest_from_logs(spark, data_dir, out_dir).drop("body")) == [
-        (1, "2024-01-29 09:00:05", listed, True),
-        (2, "2024-01-29 09:00:05", listed.splitlines()[0], False),
-    ]
-    assert upgrade_digest_from_logs(spark, data_dir, out_dir).isEmpty()
+    torn = [log[: log.index(cut)] for cut in ("lib 1", "\n  1 -> 2", "  1 -> 2")]
+    texts = [(1, torn[0]), (1, log), (1, log), (2, torn[0]), (3, None), (4, torn[1]), (5, torn[2])]
+
+    def digests(texts):
+        files = [(n, store, "update_log", at(0), text) for n, (store, text) in enumerate(texts)]
+        return rows_of(upgrade_digest_from_logs(spark, fleet(host_files=files), out_dir).drop("body"))
+
+    assert digests(texts) == [(store, "2024-01-29 09:00:05", listed, True) for store in (1, 5)]
+    assert values_of(spark.read.parquet(f"{out_dir}/log_digests/torn_sections"), "store_id") == [2, 4]
+    assert digests([*texts, (2, log)]) == [(2, "2024-01-29 09:00:05", listed, True)]
+
+
+def test_digests_go_to_their_own_machines_webhooks(spark, fleet, out_dir, tmp_path):
+    runs, recorder = [step(n, PHP, store=n) for n in (1, 2, 3)], PostRecorder(tmp_path)
+
+    def deliver(*stores):
+        data_dir, transport = fleet(command_runs=runs * 2, stores=stores), recorder.transport(unreliable_stand_in)
+        states = run_own_webhook_digest_job(spark, data_dir, out_dir, transport=transport)
+        return rows_of(states, "run_id", "tries", "state")
+
+    first = store(1, host_name="attic")
+    revoked = store(2, webhook_url=f"{WEBHOOK}/revoked/")
+    assert deliver(first, revoked) == [(1, 2, "delivered"), (2, 3, "failed"), (3, 0, "no_webhook")]
+    assert deliver(first, store(2)) == [(1, 2, "delivered"), (2, 4, "delivered"), (3, 0, "no_webhook")]
+    (body,) = {json.loads(post["payload"])["text"] for post in recorder.posts() if post["item"] == "1"}
+    assert body.startswith("*Machine:* 1 attic\nThe following packages") and len(recorder.posts()) == 6
+    assert rows_of(spark.read.parquet(f"{out_dir}/stores_without_webhook")) == [(3, None)]
 
 
 def test_a_webhook_is_required(spark, data_dir, out_dir):

@@ -10,8 +10,9 @@ from fleetbell.plans import ingest
 from fleetbell.plans.alerts import keyword_alerts, keyword_alerts_from_snapshots
 from fleetbell.plans.delivery import ledger_import
 from fleetbell.sinks.tables import VersionedTable
+from fleetbell.sources import snapshots as snapshot_source
 from fleetbell.sources.snapshots import Snapshots
-from fleetbell.sources.tables import SourceError, read_inbox, read_ledger, read_table
+from fleetbell.sources.tables import SourceError, read_arrivals, read_inbox, read_ledger, read_table
 from tests.support import (
     DAY,
     Stopped,
@@ -95,7 +96,7 @@ def test_broken_database_files_give_a_reason_and_no_rows(spark, fleet):
         (inbox_file([message(1, 0)], alter="ALTER TABLE chat RENAME chat_identifier TO name"), "missing_column"),
     ]
     data_dir = fleet(store_snapshots=[(number, 1, at(0), data) for number, (data, _) in enumerate(files)])
-    snapshots = Snapshots(read_table(spark, data_dir, "store_snapshots"))
+    snapshots = Snapshots.decode(read_table(spark, data_dir, "store_snapshots"))
     assert rows_of(snapshots.verdicts(), "snapshot_id", "reason") == list(enumerate(reason for _, reason in files))
     assert rows_of(snapshots.table("messages").groupBy("snapshot_id").count()) == [(0, 25_000), (1, 25_000), (2, 1)]
 
@@ -169,3 +170,49 @@ def test_a_machine_can_be_polled_from_its_raw_files(spark, tmp_path, out_dir):
         assert rows_of(held) == [(17, "ledger", 1), (17, "snapshot", 1)]
     ledger_import(spark, data_dir, out_dir)
     assert rows_of(keyword_alerts_from_snapshots(spark, data_dir, out_dir), "store_id", "message_id") == [(17, 2)]
+
+
+@pytest.mark.parametrize("scheme", ["", "viewfs://{name}/tables"])
+@pytest.mark.parametrize("read", [read_table, read_arrivals])
+def test_a_column_that_one_of_several_files_lacks_stops_the_job(spark, tmp_path, read, scheme):
+    folder = tmp_path / "odd name%20" / "messages.parquet"
+    folder.mkdir(parents=True)
+    name = read.__name__.replace("_", "")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./tables", tmp_path.as_uri())
+    data_dir = f"{scheme.format(name=name) or tmp_path}/odd name%20"
+    messages = arrow_table("messages", [message(1, 0)])
+    for file in ("a", "c"):
+        pq.write_table(messages, folder / f"{file}.parquet")
+    read(spark, data_dir, "messages")
+    pq.write_table(messages.drop_columns("text"), folder / "b.parquet")
+    with pytest.raises(SourceError, match="lacks the columns text: .*b.parquet"):
+        read(spark, data_dir, "messages")
+
+
+@pytest.fixture
+def decoded_ids(monkeypatch):
+    """The ids of the database files that are decoded during a test."""
+    ids, decode = [], snapshot_source._decoded
+
+    def record(uploads, *settings):
+        ids.extend(values_of(uploads, "snapshot_id"))
+        return decode(uploads, *settings)
+
+    monkeypatch.setattr(snapshot_source, "_decoded", record)
+    return ids
+
+
+def test_a_repeated_ingest_decodes_only_new_files(spark, fleet, out_dir, decoded_ids):
+    files = [(number, 1, at(number), inbox_file([message(number, 0)]) if number else b"junk") for number in range(3)]
+    for uploaded in (2, 2, 3):
+        stored = ingest.snapshot_ingest(spark, fleet(store_snapshots=files[:uploaded]), out_dir)
+    assert decoded_ids == [0, 1, 2]
+    assert values_of(stored, "message_id") == [1, 2]
+
+
+def test_older_files_are_decoded_only_for_stores_whose_newest_is_unreadable(spark, fleet, decoded_ids):
+    sound = inbox_file([message(1, 0)])
+    files = [(1, 1, at(1), sound), (2, 1, at(2), sound), (3, 2, at(1), sound), (4, 2, at(2), b""), (5, 3, at(1), None)]
+    snapshots = Snapshots.newest_readable(read_table(spark, fleet(store_snapshots=files), "store_snapshots"))
+    assert rows_of(snapshots.newest(), "store_id", "snapshot_id") == [(1, 2), (2, 3), (3, None)]
+    assert decoded_ids == [2, 4, 5, 3]

@@ -5,10 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fleetbell.catalog import all_jobs
+from fleetbell.defaults import OUTAGE_KEYWORDS
+from fleetbell.operators.messages import find_matches
 from fleetbell.operators.ordered import MIN_SLICE_ROWS_SETTING
 from fleetbell.plans.sql import sql_names, sql_text
+from fleetbell.sources.schemas import MESSAGE_KEY
+from fleetbell.sources.tables import read_table
 from tests.awkward_fleet import awkward_tables
-from tests.support import assert_same_rows, query_duckdb, settings, write_tables
+from tests.support import assert_same_rows, query_duckdb, rows_of, settings, write_tables
 
 JOBS = all_jobs()
 WITHOUT_SQL = sorted(name for name in JOBS.keys() - set(sql_names()) if not name.endswith("_job"))
@@ -24,9 +28,13 @@ def data_dir(request, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs' results, several computed at a time, with even small groups cut into slices."""
+    """The selected jobs' results, several computed at a time, with even small groups cut into slices.
+
+    Nothing is broadcast for the awkward fleet, so that its joins are salted and thinned as they are at scale.
+    """
     selected = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1"}), ThreadPoolExecutor(6) as pool:
+    at_scale = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if "awkward" in data_dir else {}
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1", **at_scale}), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in sorted(selected)}
 
 
@@ -35,6 +43,13 @@ def test_job_matches_its_statement(name, data_dir, results):
     assert_same_rows(results[name].result(), query_duckdb(data_dir, sql_text(name)))
 
 
+def test_every_match_is_either_alerted_or_missed(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    alerted, missed = (rows_of(JOBS[name](spark, folder), *MESSAGE_KEY) for name in ("alert_stream", "missed_alerts"))
+    matches = find_matches(read_table(spark, folder, "messages"), OUTAGE_KEYWORDS)
+    assert alerted and missed and sorted(alerted + missed) == rows_of(matches, *MESSAGE_KEY)
+
+
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_job_without_a_statement_gives_nothing_for_an_empty_fleet(name, spark, fleet):
     assert JOBS[name](spark, fleet()).collect() == []

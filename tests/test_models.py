@@ -1,5 +1,6 @@
 """The models' quality on held-out rows, and the details read out of notices."""
 
+import itertools
 import json
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -12,7 +13,7 @@ from fleetbell.plans.models import match_topics, outage_notice_classifier, upgra
 from fleetbell.plans.outages import notice_details_extract, outage_calendar
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import read_runs, read_table
-from tests.support import DAY, message, rows_of, step, upgrade_output, values_of
+from tests.support import DAY, HOUR, message, rows_of, step, upgrade_output, values_of
 
 
 @pytest.fixture
@@ -92,6 +93,28 @@ def test_fewer_wordings_than_topics(spark, fleet):
     assert rows_of(found, "message_id", "kind") == [(0, "bill"), (1, "bill"), (2, "all_clear")]
 
 
+def test_rare_words_still_separate_topics_in_a_large_vocabulary(spark, fleet):
+    common = " ".join(map("".join, itertools.product("bcdfghjklmnpqrstvz", repeat=3)))
+    texts = [common] * 6 + ["vatten avstängt ikväll"] * 2 + ["ström bruten inatt"] * 2
+    messages = [message(number, 0, f"interrupted {text}") for number, text in enumerate(texts)]
+    found = rows_of(match_topics(spark, fleet(messages=messages), topics=3), "message_id", "topic_id", "topic_terms")
+    assert len({found[number][1] for number in (0, 6, 8)}) == 3
+    assert "vatten" in found[6][2] and "ström" in found[8][2]
+
+
+def test_a_topic_has_the_kind_that_its_wording_shows(spark, fleet):
+    kinds = {
+        "Scheduled maintenance: water supply will pause": "planned_work",
+        "Feeder fault, electricity supply lost, crews sent": "fault",
+        "Electricity supply restored, fault closed": "all_clear",
+        "Water supply invoice ready": "bill",
+        "Never be interrupted again: discount voucher": "advert",
+        "Sorry, lunch interrupted our chat": "other",
+    }
+    found = match_topics(spark, fleet(messages=[message(number, 0, text) for number, text in enumerate(kinds)]))
+    assert rows_of(found, "message_id", "kind") == list(enumerate(kinds.values()))
+
+
 def local(text):
     return text and datetime.fromisoformat(f"2024-{text}").replace(tzinfo=ZoneInfo("Asia/Kolkata"))
 
@@ -113,6 +136,17 @@ NOTICES = {
     "Elmfield is still offline. Work should end by 02:00.": ("network", "ongoing", "Elmfield", None, "02-01 02:00"),
     "The outage in Elmfield takes longer. Next update at 07:00.": ("unnamed", "ongoing", "Elmfield", None, None),
     "Power restored in Elmfield at 05:25. Ref 99:99": ("electricity", "restored", "Elmfield", None, "01-31 05:25"),
+    "Planned work: power in Upper North Old Mill Lane is off from 02/02 22:00 until 04/02 06:00.": (
+        ("electricity", "planned", "Upper North Old Mill Lane", "02-02 22:00", "02-04 06:00")
+    ),
+    "Water in Elmfield will stop on 2 Feb, 9:00-12:00, and on 3 Feb, 9:00-13:00.": (
+        ("water", "planned", "Elmfield", "02-02 09:00", "02-03 13:00")
+    ),
+    "Water in Elmfield will be interrupted today from 09:00": ("water", "planned", "Elmfield", "01-31 09:00", None),
+    "WATER IN ELMFIELD WILL BE OFF FROM 09:00 TOMORROW": ("water", "planned", "Elmfield", "02-01 09:00", None),
+    "Water in Elmfield will be interrupted from 03:00": ("water", "planned", "Elmfield", "02-01 03:00", None),
+    "Gas will be off on 2 February from 2:00 PM to 5:30 PM": ("gas", "planned", None, "02-02 14:00", "02-02 17:30"),
+    "Gas will be off 12am-12pm on February 3rd": ("gas", "planned", None, "02-03 00:00", "02-03 12:00"),
     "PAY BILL 12 IN TIME FOR UNINTERRUPTED SERVICE.": None,
     "sorry, got interrupted in the garden at 10:00": None,
     None: None,
@@ -121,7 +155,7 @@ NOTICES = {
 
 def test_notices_give_their_utility_place_and_times(spark, fleet):
     messages = [message(number, 0, text, received=3 * DAY) for number, text in enumerate(NOTICES)]
-    assert rows_of(notice_details_extract(spark, fleet(messages=messages + messages))) == [
+    assert rows_of(notice_details_extract(spark, fleet(messages=messages + messages)).drop("ticket", "sent_at")) == [
         (1, number, *details[:3], *map(local, details[3:]))
         for number, details in enumerate(NOTICES.values())
         if details
@@ -132,10 +166,35 @@ def test_a_date_without_a_year_may_lie_in_the_next_year(spark, fleet):
     texts = ["Water in Elmfield will be off on 2 Jan from 10:00", "Water in Elmfield will be off 02/01, 10:00-12:00"]
     messages = [message(n, -32 * DAY, text, store=store) for n, text in enumerate(texts) for store in (1, 2, 3)]
     assert rows_of(outage_calendar(spark, fleet(messages=messages))) == [
-        ("water", "Elmfield", local("01-02 10:00"), local("01-02 12:00"), True, 6, 3)
+        ("water", "Elmfield", local("01-02 10:00"), local("01-02 12:00"), True, 6, 3, None, False)
     ]
 
 
+def test_updates_and_all_clears_reach_the_entry_of_their_outage(spark, fleet):
+    messages = [
+        message(1, 0, "Broadband in Elmfield is interrupted. Ticket 874549."),
+        message(2, -300 * DAY, "Broadband in Elmfield is interrupted. Ticket 874549.", received=60, store=2),
+        message(3, HOUR, "The outage in Elmfield takes longer, until 09:00."),
+        message(4, 2 * HOUR, "You are back online in Elmfield; service restored at 07:25."),
+        message(5, HOUR, "No water in Elmfield since 06:00. We hope to reopen at 08:00."),
+        message(6, 3 * HOUR, "Water in Elmfield stays off until 11:00."),
+        message(7, DAY, "No water in Elmfield."),
+    ]
+    assert rows_of(outage_calendar(spark, fleet(messages=messages))) == [
+        ("network", "Elmfield", local("01-31 05:30"), local("01-31 07:25"), False, 4, 2, "874549", True),
+        ("water", "Elmfield", local("01-31 06:00"), local("01-31 11:00"), False, 2, 1, None, False),
+        ("water", "Elmfield", local("02-01 05:30"), None, False, 1, 1, None, False),
+    ]
+
+
+def test_every_numbered_fault_of_the_sample_has_one_entry(spark, sample_dir):
+    notices, entries = notice_details_extract(spark, sample_dir).toArrow(), outage_calendar(spark, sample_dir).collect()
+    numbered = {fault for fault in rows_of(notices, "place", "ticket") if fault[1]}
+    assert Counter((entry.place, entry.ticket) for entry in entries if entry.ticket) == Counter(numbered)
+    assert len(numbered) > 500 and sum(entry.notices for entry in entries) == len(notices)
+    assert all(entry.starts_at and (entry.ends_at or not entry.restored) for entry in entries)
+
+
 def test_what_is_read_as_a_notice_is_what_readers_call_an_outage(spark, sample_dir):
     found = Counter(values_of(with_verdicts(spark, sample_dir, notice_details_extract(spark, sample_dir)), "is_outage"))
     received = read_table(spark, sample_dir, "messages").where("is_from_me = 0").distinct()

@@ -6,14 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetbell import defaults
-from fleetbell.operators import alerts, digests, messages
-from fleetbell.operators.joins import fan_out, lookup, lookup_by_store, thin_out
+from fleetbell.operators import alerts, digests, messages, rules, search
+from fleetbell.operators.joins import fan_out, lookup, salted_lookup, thin_out
 from fleetbell.operators.ordered import Total, scan_groups
 from fleetbell.plans.ingest import message_tables_load
 from fleetbell.sources import host_files
-from fleetbell.sources.tables import read_runs, read_table
-from fleetbell.streaming.copies import fewer_copies
-from tests.support import DAY, at, message, rows_of, settings
+from fleetbell.sources.tables import read_inbox, read_runs, read_table
+from fleetbell.streaming.matches import MatchStream
+from tests.support import DAY, HOUR, arrive, at, date_ns, message, rows_of, settings, store
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -49,6 +49,24 @@ def test_a_poll_reads_only_recent_days_and_needed_columns(spark, fleet, out_dir,
     assert "service" not in re.search("ReadSchema: .*", plan)[0]
 
 
+def test_own_rules_push_a_date_bound_for_each_band_of_lookbacks(spark, fleet, plan_of):
+    data_dir = fleet(stores=[store(1), store(2, lookback_value=9, lookback_unit="days")])
+    inbox, stores = (read_table(spark, data_dir, name) for name in ("messages", "stores"))
+    plan = plan_of(rules.own_rule_matches(inbox, stores, at(0)), "formatted")
+    pushed = re.findall("PushedFilters: .*date_ns.*", plan)
+    bounds = [f"GreaterThanOrEqual(date_ns,{date_ns(-age)})" for age in (HOUR, 9 * DAY)]
+    assert pushed and all(bound in scan for scan in pushed for bound in bounds)
+
+
+def test_a_batch_of_searches_pushes_its_widest_range(spark, fleet, plan_of, monkeypatch):
+    data_dir, plans = fleet(search_requests=[(1, 1, at(0), "gas", "2 days"), (2, 1, at(0), "gas", "1 day")]), []
+    monkeypatch.setattr(search, "materialize", lambda rows: plans.append(plan_of(rows, "formatted")) or rows)
+    requests = search.parse_requests(read_table(spark, data_dir, "search_requests"))
+    search.answer_requests(requests, read_inbox(spark, data_dir))
+    pushed = re.findall("PushedFilters: .*is_from_me.*", "".join(plans))
+    assert pushed and all(f"GreaterThanOrEqual(date_ns,{date_ns(-2 * DAY)})" in scan for scan in pushed)
+
+
 def test_winners_are_picked_before_the_shuffle_too(skewed, plan_of):
     candidates = skewed.selectExpr("key AS store_id", "string(key) AS sender", "time AS date_ns", "id AS message_id")
     assert re.search(r"(?s)Exchange.*WindowGroupLimit[^\n]*Partial", plan_of(alerts.latest_per_sender(candidates)))
@@ -73,7 +91,7 @@ def test_a_gateway_store_is_salted_whatever_adaptive_execution_sees(spark, skewe
     inbox = skewed.toDF("store_id", "time", "message_id")
     stores = spark.range(4_000).selectExpr("id AS store_id", "id AS setting")
     with settings(spark, {**AS_ON_A_CLUSTER, "spark.sql.adaptive.enabled": "false"}):
-        joined = lookup_by_store(inbox, stores, inbox)
+        joined = salted_lookup(inbox, stores, ["store_id"])
         is_right = F.expr("bool_and(setting <=> if(store_id < 4000, store_id, NULL))")
         tasks = rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), is_right))
     assert all(right for *_, right in tasks)
@@ -106,7 +124,6 @@ def test_thinning_keeps_every_wanted_row_and_few_others_without_a_shuffle(spark,
         assert "BroadcastHashJoin" in plan_of(thinned)
 
 
-def test_a_flood_of_copies_shrinks_before_it_is_shuffled(skewed):
-    remaining = fewer_copies(skewed, "key")
-    assert remaining.where("key = 0").count() < 100
-    assert remaining.select("key").distinct().count() == 5_000
+def test_a_flood_of_copies_is_gone_before_a_stream_keeps_state(spark, out_dir, tmp_path):
+    MatchStream(spark, out_dir).drain(arrive(tmp_path / "in", messages=[message(1, 0)] * 50_000 + [message(2, 0)]))
+    assert spark.read.parquet(f"{out_dir}/intake/messages", recursiveFileLookup=True).count() == 2

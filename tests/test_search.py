@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
-from fleetbell.plans.search import message_search, search_request_batch
-from tests.support import DAY, at, edge_case_inbox, message, rows_of, settings
+from fleetbell.plans.search import message_search, search_request_batch, search_request_reports
+from tests.support import DAY, at, edge_case_inbox, message, rows_of, settings, store
 
 RULE = "-" * 40
 
@@ -78,3 +78,25 @@ def test_requests_see_only_their_store_as_it_was_when_asked(spark, fleet, out_di
     ]
     rejected = spark.read.parquet(f"{out_dir}/rejected_requests")
     assert rows_of(rejected, "request_id", "reason") == [(4, "bad_interval"), (5, "no_keywords")]
+
+
+def test_each_request_gets_one_text_report(spark, fleet, out_dir):
+    data_dir = fleet(
+        messages=[message(1, -9, "gas\nleak"), message(2, -5, "no water")],
+        stores=[store(1, time_zone="UTC")],
+        search_requests=[(1, 1, at(0), " gas,water", "1 Day "), (2, 7, at(0), "gas", "1 day"), (3, 1, at(0), "a", "?")],
+    )
+    for _ in range(2):
+        search_request_reports(spark, data_dir, out_dir)
+    index = rows_of(spark.read.parquet(f"{out_dir}/search_reports/index"))
+    reports = [(key, "".join(map(Path.read_text, sorted(Path(folder).glob("part-*"))))) for key, folder in index]
+    assert reports == [
+        (
+            1,
+            f"Found 2 message(s) matching the criteria:\nKeywords: gas, water\nTime Interval: 1 Day\n{RULE}\n"
+            f"Date: 2024-01-30 23:59:55\nFrom: \nMessage: no water\n{RULE}\n"
+            f"Date: 2024-01-30 23:59:51\nFrom: \nMessage: gas\nleak\n{RULE}\n",
+        ),
+        (2, f"Found 0 message(s) matching the criteria:\nKeywords: gas\nTime Interval: 1 day\n{RULE}\n"),
+    ]
+    assert rows_of(spark.read.parquet(f"{out_dir}/rejected_requests"), "request_id", "reason") == [(3, "bad_interval")]

@@ -8,9 +8,9 @@ from pyspark.errors import StreamingQueryException
 
 from fleetbell.interval import Interval
 from fleetbell.plans.sql import sql_text
-from fleetbell.plans.streams import alert_stream, digest_stream
+from fleetbell.plans.streams import alert_stream, alert_stream_own_rules, digest_stream
 from fleetbell.sinks.ledger import Ledger
-from fleetbell.sinks.tables import VersionedTable
+from fleetbell.sinks.tables import Journal, VersionedTable
 from fleetbell.storage import run_together
 from fleetbell.streaming.alerts import AlertStream
 from fleetbell.streaming.base import ARRIVAL_ORDER
@@ -32,6 +32,7 @@ from tests.support import (
     rows_of,
     step,
     stopping_at,
+    store,
     upgrade_output,
     values_of,
 )
@@ -84,12 +85,94 @@ def test_no_result_depends_on_where_batches_end(spark, fleet, tmp_path):
 
 def test_live_alerts_carry_on_from_a_backfill(spark, fleet, out_dir):
     data_dir = fleet(messages=[message(1, -60)])
-    assert values_of(alert_stream(spark, data_dir, out_dir), "message_id") == [1]
+    assert values_of(alert_stream(spark, data_dir, out_dir, complete_through=at(0)), "message_id") == [1]
     live = [message(2, -90, received=5), message(3, 1_800), message(4, HOUR, "no keyword")]
     alerts = alert_stream(spark, data_dir, out_dir, arrivals_dir=arrive(f"{out_dir}/arrivals", messages=live))
     assert rows_of(alerts, "message_id", "poll_at") == [(1, at(0)), (3, at(HOUR))]
 
 
+def test_history_may_hand_over_to_live_files_at_any_row(spark, fleet, tmp_path):
+    messages = [message(1, -1_000), message(2, -500), message(3, -3_000, received=-400, store=2)]
+    histories = [fleet(messages=messages[:split]) for split in range(4)]
+
+    def alerts(split):
+        out_dir, live = str(tmp_path / str(split)), arrive(tmp_path / f"live{split}", messages=messages[split:])
+        assert alert_stream(spark, histories[split], out_dir).isEmpty()
+        return rows_of(alert_stream(spark, histories[split], out_dir, arrivals_dir=live, complete_through=at(0)))
+
+    in_one_run = [(1, 2, None, at(0)), (2, 3, None, at(0))]
+    assert run_together(spark, *(partial(alerts, split) for split in range(4))) == [in_one_run] * 4
+
+
+def test_a_lone_match_alerts_once_its_poll_time_has_passed(spark, fleet, out_dir, tmp_path):
+    arrivals_dir = arrive(tmp_path / "in", messages=[message(1, -9)])
+    run = partial(alert_stream, spark, fleet(), out_dir, arrivals_dir=arrivals_dir)
+    assert run(complete_through=at(-1)).isEmpty()
+    assert rows_of(run(complete_through=at(0)), "message_id", "poll_at") == [(1, at(0))]
+
+
+def test_own_rules_poll_by_the_clock_and_survive_a_stop(spark, fleet, out_dir, tmp_path, monkeypatch):
+    own = store(2, keywords=["gas"], lookback_value=2, webhook_url=f"{WEBHOOK}/2", time_zone="UTC")
+    data_dir, recorder = fleet(stores=[store(1), own, store(3, lookback_unit="weeks")]), PostRecorder(tmp_path)
+
+    def run(hours, *messages):
+        times = {"first_poll": at(0), "complete_through": at(hours * HOUR)}
+        options = {"arrivals_dir": arrive(tmp_path / "in", messages=messages), "transport": recorder.transport()}
+        return alert_stream_own_rules(spark, data_dir, out_dir, **times, **options)
+
+    early = [message(1, -20), message(2, -10), message(1, -5, store=3), message(7, 9, "Gas leak", store=2)]
+    assert run(0.25, *early, message(3, 9 * HOUR)).count() == 2
+    with stopping_at(monkeypatch, Ledger, "append"), pytest.raises(Stopped):
+        run(0.5)
+    records = run(1)
+
+    assert rows_of(records.drop("summary")) == [
+        *[(1, at(0), 1, [2], []), (1, at(1_800), 1, [], [2]), (1, at(HOUR), 0, [], [])],
+        *[(2, at(0), 0, [], []), (2, at(1_800), 1, [7], []), (2, at(HOUR), 1, [], [7])],
+    ]
+    assert "Found 1 message(s) matching keywords in the last 2 hours" in values_of(records, "summary")
+    assert [(post["item"], post["url"]) for post in recorder.posts()] == [("1/2", WEBHOOK), ("2/7", f"{WEBHOOK}/2")]
+    assert "2024-01-31 00:00:09" in recorder.posts()[1]["payload"]
+    assert rows_of(spark.read.parquet(f"{out_dir}/skipped_stores"), "store_id", "problem") == [(3, "bad_unit")]
+
+
+def stored_files(out_dir):
+    return {path for path in Path(out_dir).rglob("*") if path.is_file()}
+
+
+def test_a_backfill_takes_matches_in_bounded_batches_and_resumes(spark, fleet, out_dir, monkeypatch, remembered):
+    matches, talk = [message(n, n * HOUR) for n in range(12)], [message(-n, n, "talk") for n in range(1, 99)]
+    data_dir, job, add = fleet(messages=matches + talk + matches[:1] * 3), MatchStream(spark, out_dir), Journal.add
+
+    def stop_after_a_batch(journal, note):
+        if journal.latest()["number"] == 2:
+            raise Stopped
+        add(journal, note)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Journal, "add", stop_after_a_batch)
+        job.backfill(data_dir, batch_bytes=450)
+    assert 0 < job.result().count() <= 5
+    job.backfill(data_dir, batch_bytes=450)
+    assert values_of(job.result(), "message_id") == list(range(12))
+    assert remembered("matches") <= 2
+
+    before = stored_files(out_dir)
+    job.backfill(data_dir)
+    assert stored_files(out_dir) == before
+    admitted = values_of(spark.read.parquet(f"{out_dir}/intake/messages", recursiveFileLookup=True), "message_id")
+    assert min(admitted) == 0 and admitted.count(0) == 1
+
+
+def test_a_job_without_an_order_reads_its_history_in_place_and_once(spark, fleet, out_dir):
+    data_dir = fleet(command_runs=[step(1, upgrade_output("php 1 -> 2"))])
+    assert digest_stream(spark, data_dir, out_dir).count() == 1
+    before = stored_files(out_dir)
+    assert digest_stream(spark, data_dir, out_dir).count() == 1
+    assert stored_files(out_dir) == before
+    assert {path.name for path in Path(out_dir).iterdir()} == {"checkpoints", "digests"}
+
+
 def test_a_poll_waits_for_its_messages_and_knows_earlier_winners(spark, fleet, feed, out_dir, monkeypatch, tmp_path):
     recorder = PostRecorder(tmp_path)
     job = AlertStream(spark, fleet(), out_dir, webhook_url=WEBHOOK, transport=recorder.transport())
