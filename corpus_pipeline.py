@@ -11,7 +11,7 @@ from fleetbell.llm.corpus import read_corpus_table
 from fleetbell.llm.decontamination import drop_contaminated
 from fleetbell.llm.privacy import sanitise
 from fleetbell.llm.quality import drop_low_quality, learn_quality_rules
-from fleetbell.llm.queries import DUPLICATE_SHINGLE_WORDS, DUPLICATE_SIMILARITY, packing_manifest
+from fleetbell.llm.queries import packing_manifest
 from fleetbell.llm.similarity import drop_near_duplicates
 from fleetbell.storage import batch_scratch, exists, publish, scratch_folder
 
@@ -22,8 +22,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates or repeated rows. Texts without words all stay."""
-    return drop_near_duplicates(docs, DUPLICATE_SHINGLE_WORDS, DUPLICATE_SIMILARITY)
+    """Keep the least id of each group of repeated rows or near duplicates (five-word shingles, similarity 0.8).
+
+    Texts without words all stay.
+    """
+    return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
