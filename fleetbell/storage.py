@@ -65,13 +65,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_batch_folder.get() or scratch_folder(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a scratch table and read them back.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new table, by default one in scratch storage, and read them back.
 
     This cuts the lineage in a way that outlives any executor, and later plans get column pruning
     and a true size to choose their joins by.
     """
-    path = scratch_path(rows.sparkSession)
+    path = path or scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -107,9 +107,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def publish(rows: DataFrame, path: str) -> None:
-    """Write a new Parquet folder that readers of its parent see whole or not at all."""
-    parent, _, name = path.rpartition("/")
-    draft = f"{parent}/_{name}"
+    """Write a new Parquet folder that readers of its parent see whole or not at all, however often it is begun."""
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     rows.write.parquet(draft)
     file_system, location = _locate(rows.sparkSession, draft)
     if not file_system.rename(location, _locate(rows.sparkSession, path)[1]):
