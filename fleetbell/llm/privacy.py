@@ -27,6 +27,12 @@ IDENTIFIER_PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 
+# A card or phone number that runs on into other digits fails as a whole. These find it inside the failed match.
+_RUN_ON_PATTERNS = {
+    "card": r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![0-9])",
+    "phone": r"^\+[0-9](?:[ ().-]*+[0-9]){9,14}?(?= )",
+}
+
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 # The digit sum of twice each digit, for the Luhn check.
 _DOUBLED_DIGITS = "0246813579"
@@ -52,7 +58,7 @@ STANDARD_POLICY = Policy()
 def find_personal_data(docs: DataFrame, policy: Policy = STANDARD_POLICY) -> DataFrame:
     """``(doc_id, spans)`` for every document, with its ``(start, end, kind, value)`` ordered by start.
 
-    The kinds are those of ``IDENTIFIER_PATTERNS``, which are found independently and so may overlap, and 'hint'
+    The kinds are those of :func:`identifier_spans`, which are found independently and so may overlap, and 'hint'
     and 'giveaway' for terms that reach ``generalise_at`` and ``remove_at``. Terms are marked wherever they stand
     in a document that has an identifier. Other documents, such as null or empty ones, have no spans.
     """
@@ -78,7 +84,10 @@ def sanitise(docs: DataFrame, policy: Policy = STANDARD_POLICY, length_column: s
 
 
 def identifier_spans(text: Column) -> Column:
-    """The mail addresses, IP addresses, card numbers and phone numbers in a text. A match that fails is dropped."""
+    """The matches of ``IDENTIFIER_PATTERNS`` that pass their kind's check.
+
+    A valid card or phone number inside a match that fails, as when two numbers stand side by side, is a 'number'.
+    """
 
     def digits(value: Column) -> Column:
         return F.regexp_replace(value, "[^0-9]", "")
@@ -91,8 +100,16 @@ def identifier_spans(text: Column) -> Column:
     }
 
     def of_kind(kind: str) -> Column:
+        def passes(hit: Column) -> Column:
+            return checks[kind](hit["value"])
+
+        def itself_or_its_parts(hit: Column) -> Column:
+            parts = F.filter(find_spans(hit["value"], _RUN_ON_PATTERNS[kind], "number"), passes)
+            return F.when(passes(hit), F.array(hit)).otherwise(shifted(parts, hit["start"]))
+
         searched = F.when(text.contains("@"), text).otherwise("") if kind == "email" else text
-        return F.filter(find_spans(searched, IDENTIFIER_PATTERNS[kind], kind), lambda hit: checks[kind](hit["value"]))
+        hits = find_spans(searched, IDENTIFIER_PATTERNS[kind], kind)
+        return F.flatten(F.transform(hits, itself_or_its_parts)) if kind in _RUN_ON_PATTERNS else F.filter(hits, passes)
 
     return by_start(F.concat(*map(of_kind, IDENTIFIER_PATTERNS)))
 
@@ -163,11 +180,7 @@ def _free_terms(text: Column, identifiers: Column) -> Column:
     """The spans of the terms outside all identifiers."""
 
     def in_gap(gap: Column, stop: Column) -> Column:
-        def moved(shift: Column) -> Column:
-            found = find_spans(gap, _TERM, "term")
-            return F.transform(found, lambda t: span(t["start"] + shift, t["end"] + shift, t["kind"], t["value"]))
-
-        return bind(stop - F.length(gap), moved)
+        return shifted(find_spans(gap, _TERM, "term"), stop - F.length(gap))
 
     stops = F.array_append(identifiers["start"], F.length(text))
     return F.flatten(F.zip_with(between(text, identifiers), stops, in_gap))
@@ -175,9 +188,8 @@ def _free_terms(text: Column, identifiers: Column) -> Column:
 
 def _entity(identifier: Column) -> Column:
     """An identifier apart from its spelling."""
-    is_number = identifier["kind"].isin("card", "phone")
-    plain = F.when(is_number, F.regexp_replace(identifier["value"], "[^0-9]", "")).otherwise(identifier["value"])
-    return F.concat_ws(":", identifier["kind"], F.lower(plain))
+    is_number, value = identifier["kind"].isin("card", "phone", "number"), identifier["value"]
+    return F.when(is_number, F.regexp_replace(value, "[^0-9]", "")).otherwise(F.lower(value))
 
 
 def _passes_luhn(digits: Column) -> Column:

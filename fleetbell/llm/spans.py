@@ -32,6 +32,15 @@ def span(start: Column, end: Column, kind: Column, value: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"), kind.alias("kind"), value.alias("value"))
 
 
+def shifted(spans: Column, distance: Column) -> Column:
+    """Spans that were found in a part of a text, at their places in the whole."""
+
+    def move(by: Column) -> Column:
+        return F.transform(spans, lambda old: span(old["start"] + by, old["end"] + by, old["kind"], old["value"]))
+
+    return bind(distance, move)
+
+
 def by_start(spans: Column) -> Column:
     """The spans by their start; those that start together keep their order."""
     return F.array_sort(spans, lambda left, right: left["start"] - right["start"])

@@ -87,6 +87,17 @@ def test_overlapping_identifiers_and_odd_ids_are_all_rewritten(spark):
     )
 
 
+def test_numbers_that_stand_side_by_side_do_not_hide_each_other(spark):
+    cases = {
+        "é 10.0.0.25 4111111111111111 x": "é [IP] [NUMBER] x",
+        "+1 (202) 555-0100 4111111111111111": "[NUMBER] [NUMBER]",
+        "+1 (202) 555-0100 10.20.30.40": "[NUMBER] [IP]",
+        "4111 1111 1111 1111 12 2031": "[NUMBER] 12 2031",
+        "order 7 4111111111111112 2031": "order 7 4111111111111112 2031",
+    }
+    assert [text for _, text in sorted(sanitise(table(spark, enumerate(cases))).collect())] == list(cases.values())
+
+
 def test_clean_odd_rows_are_left_alone(odd_docs):
     assert bag(sanitise(odd_docs)) == bag(odd_docs)
 
