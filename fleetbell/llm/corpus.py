@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql.types import StructType
 from fleetbell.operators.joins import sparse_lookup
 from fleetbell.session import preferring
 from fleetbell.sources.tables import table_path
-from fleetbell.storage import materialize
+from fleetbell.storage import batch_scratch, materialize, scratch_path
 
 Columns = Mapping[str, Any]
 
@@ -30,10 +31,22 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name)).select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` to shared storage and read them back, freeing the shuffle files that led to them."""
     with preferring(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        return materialize(rows, path)
+
+
+def keeping_only_its_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame store its result, and then remove the checkpoints that it wrote on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        path = scratch_path(rows.sparkSession)
+        with batch_scratch(rows.sparkSession):
+            return checkpoint(step(rows, *arguments, **options), path)
+
+    return run
 
 
 def whole_text() -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetbell.llm.corpus import checkpoint, with_notes
+from fleetbell.llm.corpus import keeping_only_its_result, with_notes
 from fleetbell.llm.phrase_index import PhraseIndex
 
 WINDOW_WORDS = 10
@@ -33,11 +33,16 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows of ``docs`` in which no window of any benchmark item occurs."""
-    report = find_contamination(PhraseIndex.build(docs), benchmark, window, slop)
-    contaminated = checkpoint(report.where("n_hit > 0").select("row_key").distinct())
+    contaminated = _contaminated_keys(docs, benchmark, window, slop)
     return with_notes(docs, contaminated, lambda rows, note: rows.where(F.isnull(note)))
 
 
+@keeping_only_its_result
+def _contaminated_keys(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
+    report = find_contamination(PhraseIndex.build(docs), benchmark, window, slop)
+    return report.where("n_hit > 0").select("row_key").distinct()
+
+
 def _words_covered(sorted_matches: Column) -> Column:
     def advance(so_far: Column, match: Column) -> Column:
         reach = F.greatest(so_far["reach"], match["end"])

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetbell.functions.columns import bind
-from fleetbell.llm.corpus import checkpoint, row_key, whole_text, with_notes
-from fleetbell.llm.spans import SPAN_LIST, between, by_start, find_spans, replace_spans, span
+from fleetbell.llm.corpus import checkpoint, keeping_only_its_result, row_key, whole_text, with_notes
+from fleetbell.llm.spans import SPAN_LIST, between, by_start, find_spans, replace_spans, shifted, span
 from fleetbell.operators.joins import lookup, sparse_lookup, thin_out
 
 # The look-behinds and possessive repeats change no match. They keep a very long run of letters or digits from
@@ -155,6 +155,7 @@ def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> Dat
     return pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
 
 
+@keeping_only_its_result
 def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     """``(row_key, spans)`` of the documents that have any."""
     # As a generator, the search runs once; behind a filter, Spark would run it for the filter and again after it.
@@ -169,7 +170,7 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
     marked = lookup(words, revealing, ["term"], "inner").groupBy("row_key")
     marked = marked.agg(F.collect_list(span(F.col("start"), F.col("end"), kind, F.col("value"))).alias("terms"))
     spans = by_start(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN_LIST))))
-    return checkpoint(holders.join(marked, "row_key", "left").select("row_key", spans.alias("spans")))
+    return holders.join(marked, "row_key", "left").select("row_key", spans.alias("spans"))
 
 
 def _terms(text: Column) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetbell.functions.columns import quotient
 from fleetbell.llm import blocks, voronoi
-from fleetbell.llm.corpus import Columns, checkpoint, map_batches, with_notes
+from fleetbell.llm.corpus import Columns, checkpoint, keeping_only_its_result, map_batches, with_notes
 from fleetbell.llm.shingles import shingle_sets
 from fleetbell.operators.graphs import connected_components
 from fleetbell.operators.joins import lookup, shuffle_partitions, thin_out
@@ -39,6 +39,7 @@ _MOST_SPARK_LEVELS = 3
 _PROBE_MARGIN = 0.1
 
 
+@keeping_only_its_result
 def near_duplicate_groups(
     docs: DataFrame,
     words: int = SHINGLE_WORDS,
