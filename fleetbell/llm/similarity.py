@@ -28,7 +28,7 @@ from fleetbell.llm import blocks, voronoi
 from fleetbell.llm.corpus import Columns, checkpoint, keeping_only_its_result, map_batches, with_notes
 from fleetbell.llm.shingles import shingle_sets
 from fleetbell.operators.graphs import connected_components
-from fleetbell.operators.joins import lookup, shuffle_partitions, thin_out
+from fleetbell.operators.joins import lookup, shuffle_partitions, sparse_lookup, thin_out
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -56,25 +56,17 @@ def near_duplicate_groups(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(10_000)
-    probed = shingle_sets(docs, words, 1 - threshold + _PROBE_MARGIN)
-    rows = checkpoint(probed.withColumn("row", F.monotonically_increasing_id()))
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
-    points = checkpoint(
-        rows.where("size > 0")
-        .groupBy("digest", "size")
-        .agg(F.min("row").alias("point"), F.min(identity).alias("first"), F.count("*").alias("copies"))
-    )
-
-    sets = _whole_sets(docs, _points_with_company(rows, points, exact), words)
+    rows = _as_points(docs, words, exact)
+    sets = _whole_sets(docs, rows.where("may_link").select("point", "digest", "doc_id"), words)
     links = _links(_first_regions(sets, exact), sets, exact, shingles_per_task)
 
     components = connected_components(links).select(F.col("node").alias("point"), "component")
-    labelled = points.join(components, "point", "left").withColumn("component", F.coalesce("component", "point"))
-    labelled = checkpoint(labelled)
-    groups = labelled.groupBy("component").agg(F.min("first").alias("leader"), F.sum("copies").alias("group_size"))
-    by_digest = lookup(labelled, groups.where("group_size > 1"), ["component"], "inner")
+    component = F.coalesce("component", "point").alias("component")
+    labelled = checkpoint(lookup(rows, components, ["point"]).select("doc_id", "row_key", "size", component))
+    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
+    groups = labelled.groupBy("component").agg(F.min(identity).alias("leader"), F.count("*").alias("group_size"))
     leader = F.coalesce("leader", identity)
-    return lookup(rows, by_digest.select("digest", "leader", "group_size"), ["digest"]).select(
+    return lookup(labelled, groups.where("group_size > 1"), ["component"]).select(
         "doc_id",
         "row_key",
         F.col("size").cast("bigint").alias("n_shingles"),
@@ -101,14 +93,24 @@ def _spare(threshold: Fraction) -> Column:
     return quotient(F.col("size").cast("bigint") * (threshold.denominator - threshold.numerator), threshold.denominator)
 
 
-def _points_with_company(rows: DataFrame, points: DataFrame, threshold: Fraction) -> DataFrame:
-    """The points left after those that the probed shingles alone prove to be too far from all others."""
-    probes = rows.select(F.col("row").alias("point"), "shingles").join(points, "point", "left_semi")
-    holders = probes.select("point", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    unique = holders.agg(F.count("*").alias("holders"), F.min("point").alias("point")).where("holders = 1")
-    own = unique.groupBy("point").agg(F.count("*").alias("own"))
-    possible = points.join(own, "point", "left").where(F.coalesce("own", F.lit(0)) <= _spare(threshold))
-    return checkpoint(possible.select("point", "digest", "first.doc_id"))
+@keeping_only_its_result
+def _as_points(docs: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """``(doc_id, row_key, digest, size, point, may_link)`` for every document; equal sets with members are one point.
+
+    One row of each point ``may_link``, unless the probed shingles alone prove it to be too far from all others.
+    """
+    probed = shingle_sets(docs, words, float(1 - threshold) + _PROBE_MARGIN)
+    rows = checkpoint(probed.withColumn("row", F.monotonically_increasing_id()))
+    equal = rows.where("size > 0").groupBy("digest").agg(F.min("row").alias("point"), F.count("*").alias("copies"))
+    copied = checkpoint(equal.where("copies > 1").drop("copies"))
+    rows = sparse_lookup(rows, copied, ["digest"]).withColumn("point", F.coalesce("point", "row"))
+
+    holders = rows.where("row = point").select("row", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unique = holders.agg(F.count("*").alias("holders"), F.min("row").alias("row")).where("holders = 1")
+    own = unique.groupBy("row").agg(F.count("*").alias("own"))
+    may_link = F.expr("row = point AND size > 0") & (F.coalesce("own", F.lit(0)) <= _spare(threshold))
+    described = rows.join(own, "row", "left").withColumn("may_link", may_link)
+    return described.select("doc_id", "row_key", "digest", "size", "point", "may_link")
 
 
 def _whole_sets(docs: DataFrame, points: DataFrame, words: int) -> DataFrame:
