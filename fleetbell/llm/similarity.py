@@ -14,7 +14,7 @@ shingle, which loses no link:
 Every link rests on an exact distance. Only the links that connect something new are kept.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -35,6 +35,8 @@ THRESHOLD = 0.8
 SHINGLES_PER_TASK = 250_000
 
 _MOST_SPARK_LEVELS = 3
+# A task's work can grow with the square of its points, however few shingles they have.
+_POINTS_PER_BLOCK = 128
 # The share of all shingles that is probed for uniqueness, beyond the share that a linked point may have to itself.
 _PROBE_MARGIN = 0.1
 
@@ -151,13 +153,13 @@ def _links(members: DataFrame, sets: DataFrame, threshold: Fraction, shingles_pe
     for levels_left in range(_MOST_SPARK_LEVELS, -1, -1):
         members = checkpoint(_with_block_counts(members, shingles_per_task))
         splits = (F.col("active_blocks") > 1) & F.lit(levels_left > 0)
-        tiles = _gathered(_tiles(members.where(~splits)), sets)
+        tiles = _gathered(members.where(~splits), _tiles, sets)
         joined = map_batches(tiles, partial(_join_tiles, threshold=threshold), "point bigint, partner bigint")
         found.append(checkpoint(joined))
         if members.where(splits).isEmpty():
             break
         schema = "region bigint, point bigint, size int, rarity double, partner bigint, home int, cells array<int>"
-        slices = _gathered(_slices_with_pivots(members.where(splits)), sets)
+        slices = _gathered(members.where(splits), _slices_with_pivots, sets)
         placed = checkpoint(map_batches(slices, partial(_split_slices, threshold=threshold), schema))
         found.append(placed.where("point != partner").select("point", "partner"))
         members = placed.withColumn("cell", F.explode("cells")).select(
@@ -170,7 +172,8 @@ def _with_block_counts(members: DataFrame, shingles_per_task: int) -> DataFrame:
     """The members of regions that have a pair to compare, with the blocks that each kind of member fills."""
 
     def blocks_of(kind: Column) -> Column:
-        return F.ceil(F.sum(F.when(kind, F.col("size")).otherwise(0)) / shingles_per_task)
+        shingles = F.sum(F.when(kind, F.col("size")).otherwise(0))
+        return F.ceil(F.greatest(shingles / shingles_per_task, F.count_if(kind) / _POINTS_PER_BLOCK))
 
     regions = members.groupBy("region").agg(
         blocks_of(F.col("active")).alias("active_blocks"),
@@ -201,10 +204,11 @@ def _slices_with_pivots(members: DataFrame) -> DataFrame:
     return dealt.withColumn("tile", F.xxhash64("region", "slice"))
 
 
-def _gathered(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members with their shingles, tile by tile, and within a tile pivots and central points first."""
-    narrow = members.select("tile", "region", "point", "rarity", "active", "pivot")
-    together = lookup(narrow, sets, ["point"], "inner").repartition(shuffle_partitions(sets), "tile")
+def _gathered(members: DataFrame, deal: Callable[[DataFrame], DataFrame], sets: DataFrame) -> DataFrame:
+    """Members with their shingles in the tiles of ``deal``, and within a tile pivots and central points first."""
+    narrow = deal(members).select("tile", "region", "point", "rarity", "active", "pivot")
+    needed = thin_out(sets, members, ["point"])
+    together = lookup(narrow, needed, ["point"], "inner").repartition(shuffle_partitions(sets), "tile")
     return together.sortWithinPartitions("tile", F.asc_nulls_last("pivot"), "rarity")
 
 
