@@ -24,6 +24,9 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
 }
+ARROW_BATCH_BYTES = 8 << 20
+
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -97,6 +100,7 @@ def with_text_measures(
 
     If given, ``use(docs, measures)`` takes them as one struct instead, and nothing else is added.
     """
+    _bound_arrow_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -117,11 +121,18 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
+    _bound_arrow_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     return rows.mapInArrow(lambda batches: (_record_batch(columns, arrow_schema) for columns in work(batches)), fields)
 
 
+def _bound_arrow_batches(spark: SparkSession) -> None:
+    """A batch of texts is buffered several times outside the heap. A limit that the session has chosen stays."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
