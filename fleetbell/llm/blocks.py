@@ -44,7 +44,10 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
     """The rows of ``batches`` in blocks of about ``limit`` bytes of ``text``. No text is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy().astype(np.int64)
-        yield from (batch[run] for run in runs(sizes + 1, limit))
+        for run in runs(sizes + 1, limit):
+            yield batch[run]
+            # Arrow would keep what the block has freed for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import re
 import string
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +31,9 @@ WARM_UP_BYTES = 32 << 20
 CACHE_ENTRIES = 300_000
 ID_BYTES = 4
 
+# Gives a value for each of some distinct ``(hash, piece)``.
+_Tier = Callable[[pa.RecordBatch], pa.Array]
+
 _LONGEST_REMEMBERED = 48
 _OTHER, _LETTER, _DIGIT, _MARK, _APOSTROPHE, _BLANK = range(6)
 _KINDS = np.zeros(256, np.uint8)
@@ -135,11 +138,48 @@ class Encoder:
         return blocks.numbered(blocks.cut_bytes(data, starts), np.searchsorted(starts, bounds))
 
 
+class _Table:
+    """A hash table of ``(hash, piece, value)``, held in flat arrays instead of several Python objects per entry."""
+
+    def __init__(self, entries: pa.RecordBatch) -> None:
+        index = pd.Index(entries["hash"].to_numpy())
+        self.entries = entries if index.is_unique else entries.filter(~index.duplicated())
+        self._index = index.unique()
+
+    def get(self, wanted: pa.RecordBatch, otherwise: _Tier) -> pa.Array:
+        """The values of ``wanted``, of which ``otherwise`` supplies those that are missing."""
+        places = self._index.get_indexer(wanted["hash"].to_numpy())
+        found = self.entries.take(pa.array(places, mask=places < 0))
+        missed = pc.not_equal(found["piece"], wanted["piece"]).fill_null(True)
+        return pc.replace_with_mask(found["value"], missed, otherwise(wanted.filter(missed)))
+
+
+class _WorkerCache:
+    """Remembers up to ``capacity`` short pre-tokens. When the young half is full, it replaces the old one."""
+
+    def __init__(self, encode: _Tier, capacity: int) -> None:
+        self._encode, self._half = encode, capacity // 2
+        nothing = _keyed(pa.array([], pa.large_binary()))
+        self._young = self._old = _Table(nothing.append_column("value", encode(nothing)))
+
+    def __call__(self, wanted: pa.RecordBatch) -> pa.Array:
+        return self._young.get(wanted, self._admit)
+
+    def _admit(self, wanted: pa.RecordBatch) -> pa.Array:
+        values = self._old.get(wanted, self._encode)
+        fresh = wanted.append_column("value", values).filter(_is_short(wanted["piece"]))[: self._half]
+        if len(self._young.entries) + len(fresh) > self._half:
+            self._old, self._young = self._young, _Table(fresh)
+        else:
+            self._young = _Table(pa.concat_batches([self._young.entries, fresh]))
+        return values
+
+
 class TokenLookup:
     """Called in a task with texts, gives ``keep(ids)`` for each of their pre-tokens, and the texts' bounds.
 
     The broadcast table has at most ``table_entries`` short pre-tokens, the most frequent ones in about
-    ``WARM_UP_BYTES`` of ``docs``. It is only a cache: what is in it changes the speed and never a result.
+    ``WARM_UP_BYTES`` of ``docs``. Both tiers are only caches: what is in them changes the speed and never a result.
     """
 
     def __init__(
@@ -149,52 +189,53 @@ class TokenLookup:
         keep: Callable[[list[int]], int | bytes],
         kept_type: pa.DataType,
         table_entries: int = TABLE_ENTRIES,
+        cache_entries: int = CACHE_ENTRIES,
     ) -> None:
+        self._keep, self._kept_type, self._cache_entries = keep, kept_type, cache_entries
         path = Path(tokenizer_path or standard_tokenizer())
         file = (path.suffix, path.read_bytes())
         encoder = Encoder(*file)
-        pieces = _frequent_pre_tokens(docs, encoder, table_entries)
-        hashes, distinct = np.unique(blocks.fingerprints(pieces), return_index=True)
-        pieces = pieces.take(distinct)
-        values = pa.array([keep(encoder.encode(piece)) for piece in pieces.to_pylist()], kept_type)
-        shared = {"file": file, "index": pd.Index(hashes), "pieces": pieces, "values": values}
-        self._shared = docs.sparkSession.sparkContext.broadcast(shared)
-        self._keep = keep
+        frequent = _keyed(_frequent_pre_tokens(docs, encoder, table_entries))
+        frequent = frequent.append_column("value", self._encode(encoder, frequent))
+        self._shared = docs.sparkSession.sparkContext.broadcast({"file": file, "frequent": frequent})
 
     def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        table = self._shared.value
-        encoder, encode = self._worker_state()
+        encoder, frequent, cache = self._worker_state()
         words = encoder.pre_tokens(texts)
-        slots = table["index"].get_indexer(blocks.fingerprints(words.vocabulary))
-        slots = pa.array(slots, mask=slots < 0)
-        missed = pc.not_equal(table["pieces"].take(slots), words.vocabulary).fill_null(True)
-        encoded = list(map(encode, words.vocabulary.filter(missed).to_numpy(zero_copy_only=False)))
-        values = pc.replace_with_mask(table["values"].take(slots), missed, pa.array(encoded, table["values"].type))
-        return values.take(words.ids), words.bounds
-
-    def _worker_state(self) -> tuple[Encoder, Callable[[bytes], int | bytes]]:
+        return frequent.get(_keyed(words.vocabulary), cache).take(words.ids), words.bounds
+
+    def _worker_state(self) -> tuple[Encoder, _Table, _WorkerCache]:
         """A worker keeps a broadcast value from task to task, and with it the cache that is put there."""
-        table, keep = self._shared.value, self._keep
-        if "worker" not in table:
-            encoder = Encoder(*table["file"])
-            cached = lru_cache(CACHE_ENTRIES)(lambda piece: keep(encoder.encode(piece)))
+        shared = self._shared.value
+        if "worker" not in shared:
+            encoder = Encoder(*shared["file"])
+            cache = _WorkerCache(partial(self._encode, encoder), self._cache_entries)
+            shared["worker"] = (encoder, _Table(shared["frequent"]), cache)
+        return shared["worker"]
+
+    def _encode(self, encoder: Encoder, wanted: pa.RecordBatch) -> pa.Array:
+        ids = map(encoder.encode, wanted["piece"].to_numpy(zero_copy_only=False))
+        return pa.array(list(map(self._keep, ids)), self._kept_type)
+
+
+def _keyed(pieces: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch({"hash": blocks.fingerprints(pieces), "piece": pieces})
 
-            def encode(piece: bytes) -> int | bytes:
-                return cached(piece) if len(piece) <= _LONGEST_REMEMBERED else keep(encoder.encode(piece))
 
-            table["worker"] = (encoder, encode)
-        return table["worker"]
+def _is_short(pieces: pa.Array) -> pa.Array:
+    return pc.less_equal(pc.binary_length(pieces), _LONGEST_REMEMBERED)
 
 
 def _frequent_pre_tokens(docs: DataFrame, encoder: Encoder, most: int) -> pa.Array:
+    """A pre-token that never repeats within a block is not frequent, and is not worth the memory to count."""
     counted = [pa.table({"piece": pa.array([], pa.large_binary()), "n": pa.array([], pa.int64())})]
     if encoder.cuts_texts and most:
         for block in blocks.text_blocks(_warm_up_texts(docs).to_batches(), 4 * blocks.BLOCK_BYTES):
             words = encoder.pre_tokens(block["text"])
-            counted.append(pa.table({"piece": words.vocabulary, "n": np.bincount(words.ids)}))
+            seen = pa.table({"piece": words.vocabulary, "n": np.bincount(words.ids)})
+            counted.append(seen.filter(pc.and_(pc.greater(seen["n"], 1), _is_short(seen["piece"]))))
     counts = pa.concat_tables(counted).group_by("piece", use_threads=False).aggregate([("n", "sum")])
-    useful = (pc.field("n_sum") > 1) & (pc.binary_length(pc.field("piece")) <= _LONGEST_REMEMBERED)
-    return counts.filter(useful).sort_by([("n_sum", "descending")])["piece"][:most].combine_chunks()
+    return counts.sort_by([("n_sum", "descending")])["piece"][:most].combine_chunks()
 
 
 def _warm_up_texts(docs: DataFrame) -> pa.Table:

@@ -10,8 +10,8 @@ from tokenizers import Tokenizer
 
 from fleetbell.llm import queries
 from fleetbell.llm.corpus import read_corpus_table
-from fleetbell.llm.tokens import Encoder, count_tokens, standard_tokenizer
-from tests.llm.support import bag, odd_documents, plan_of, table
+from fleetbell.llm.tokens import Encoder, TokenLookup, count_tokens, packed_ids, standard_tokenizer
+from tests.llm.support import bag, odd_documents, plan_of, prose, table
 
 TRICKY_PARTS = [
     *"aZs't1.-<|>é×ß日😀\0\x1c",
@@ -46,6 +46,16 @@ def test_odd_rows_are_counted_as_the_library_counts(odd_docs, library, table_ent
     assert counted.columns == odd_docs.columns
 
 
+@pytest.mark.parametrize("cache_entries", [0, 20, 10_000])
+def test_a_worker_encodes_a_miss_once_and_a_full_cache_changes_no_id(no_docs, library, monkeypatch, cache_entries):
+    lookup = TokenLookup(no_docs, None, packed_ids, pa.large_binary(), 0, cache_entries)
+    encoded, encode = Counter(), Encoder.encode
+    monkeypatch.setattr(Encoder, "encode", lambda self, piece: encoded.update([piece]) or encode(self, piece))
+    for text in (prose(seed, seed % 15, "ab") for seed in range(60)):
+        assert b"".join(lookup(pa.array([text]))[0].to_pylist()) == packed_ids(library(text))
+    assert (max(encoded.values()) == 1) == (cache_entries > 20)
+
+
 def test_the_sample_corpus_is_counted_without_a_shuffle(spark, sample_dir, library):
     report = queries.token_counts(spark, sample_dir)
     docs = bag(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
