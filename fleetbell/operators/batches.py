@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Unix microseconds ``(after, through]``; None leaves an end open.
@@ -20,12 +20,15 @@ def time_ranges(sizes: DataFrame, batch_bytes: int) -> list[TimeRange]:
     total, last = sizes.agg(F.sum("bytes"), F.max("time")).first()
     if last is None:
         return []
-    count = -(-total // batch_bytes)
-    shares = [number / count for number in range(1, count)]
-    cuts = sizes.agg(F.percentile_approx("time", shares, 20 * count)).first()[0] if shares else []
+    cuts = _even_cuts(sizes, F.col("time"), -(-total // batch_bytes))
     return list(pairwise([None, *sorted({*cuts, last})]))
 
 
+def even_ranges(rows: DataFrame, time: str, count: int) -> list[TimeRange]:
+    """Up to ``count`` ranges that hold about as many rows each and together cover all time."""
+    return list(pairwise([None, *sorted(_even_cuts(rows, F.unix_micros(time), count)), None]))
+
+
 def in_range(rows: DataFrame, time: str, span: TimeRange) -> DataFrame:
     """The rows whose ``time`` lies in a range; the bounds reach the Parquet scan."""
     after, through = span
@@ -34,3 +37,9 @@ def in_range(rows: DataFrame, time: str, span: TimeRange) -> DataFrame:
     if through is not None:
         rows = rows.where(F.col(time) <= F.timestamp_micros(F.lit(through)))
     return rows
+
+
+def _even_cuts(rows: DataFrame, micros: Column, count: int) -> set[int]:
+    shares = [number / count for number in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(micros, shares, 20 * count)).first()[0] if shares else None
+    return set(cuts or ())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetbell.operators import companions, packages
-from fleetbell.operators.batches import in_range, time_ranges
+from fleetbell.operators.batches import even_ranges, in_range
 from fleetbell.operators.digests import announced_changes, applied_changes
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sources.tables import read_runs
@@ -21,7 +21,7 @@ def package_inventory_upsert(
     runs = read_runs(spark, data_dir)
     path = f"{out_dir or scratch_folder(spark)}/inventory"
     inventory = VersionedTable(spark, path, packages.INVENTORY_SCHEMA, packages.combine_inventory, max_parts=1)
-    for span in time_ranges(runs, "started_at", batches):
+    for span in even_ranges(runs, "started_at", batches):
         inventory.merge(packages.inventory_entries(applied_changes(in_range(runs, "started_at", span))))
     return inventory.read().drop("line_no")
 
