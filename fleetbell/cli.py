@@ -2,18 +2,22 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
+from pyspark.sql import DataFrame
+
 from fleetbell.catalog import all_jobs
 from fleetbell.interval import Interval
 from fleetbell.session import build_session
 from fleetbell.sinks.transports import HTTP, Transport
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of ``jobs``, by default the fleet's, and save its result or show the first rows."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save_path = options.pop("job"), options.pop("save")
     result = job(build_session(f"fleetbell {job.__name__}"), **options)
     if save_path:
@@ -22,11 +26,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=60)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="fleetbell", description="Run one of the fleet's jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="fleetbell", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -69,6 +73,7 @@ _READERS = {
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},
     datetime: {"type": moment, "metavar": "{now,ISO_TIME}"},
+    datetime | None: {"type": moment, "metavar": "{now,ISO_TIME}"},
     Interval: {"type": Interval.parse, "metavar": "'N UNITS'"},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
