@@ -118,3 +118,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_documents(read_corpus_table(spark, data_dir, "documents"), training=~in_fold(5, 1))
     figures = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
     return scored.select("doc_id", (~F.col("training")).alias("held_out"), *figures)
+
+
+REPORTS = (
+    token_counts,
+    url_verdicts,
+    quality_verdicts,
+    packed_pieces,
+    personal_data_spans,
+    predicted_languages,
+    near_duplicate_components,
+    benchmark_overlap,
+    toxicity_scores,
+    language_model_scores,
+)
