@@ -16,7 +16,9 @@ def find_contamination(
 
     ``matches`` lists the ``(start, end, item_id)`` of :meth:`PhraseIndex.search`, and ``n_hit`` counts the words
     inside any of them. ``item_ids`` are distinct, as sorted strings. An item without an id hits words like any
-    other, but is not listed. A document without words matches nothing, and neither does an empty benchmark.
+    other, but is not listed. A null text has no words and matches nothing, and neither does an empty benchmark.
+    Texts of any length are searched whole. Repeated documents are each reported, repeated items count once, other
+    columns are ignored, and an empty index gives no rows.
     """
     stretches = F.array_sort(F.collect_set(F.struct("start", "end", "item_id")))
     found = index.search(benchmark, window, slop).groupBy("segment", "slot").agg(stretches.alias("matches"))

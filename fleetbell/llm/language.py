@@ -60,6 +60,8 @@ def identify_languages(docs: DataFrame, model: LanguageTrees) -> DataFrame:
 
     A to Z are lower-cased, and a tie goes to the language that sorts first. A text that is null or has no
     letter is ``UNDETERMINED`` with score 0 and null bits; so is every text if no language was learned.
+    Texts of any length are coded whole, and repeated rows alike. Other columns may be null and stay, unless one of
+    the same name is added. An empty table stays empty.
     """
     order, names = model.order, sorted(model.trees)
     shared = docs.sparkSession.sparkContext.broadcast([model.trees[name] for name in names] or [[]])

@@ -42,7 +42,9 @@ def score_documents(
       the training documents have the token ``c`` times, ``N`` tokens (``train_tokens``) and ``V`` distinct ones;
     - ``n_tokens``, and ``n_known`` for those with ``c > 0``.
 
-    A null or empty text is just its end. Without training documents every byte costs eight bits.
+    A null or empty text is just its end. Without training documents every byte costs eight bits. Texts of any
+    length count whole, and repeated rows each time. A null ``training`` is false, other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"))
     tallies = map_batches(texts, lambda rows: _tally(rows, depth), "kind int, key bigint, n_train bigint, n_all bigint")

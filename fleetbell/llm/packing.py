@@ -32,7 +32,8 @@ def cut_pieces(
     """``(doc_id, piece, start, length, ids)``: each document's token ids and ``end_id``, in pieces that fit.
 
     Only a document longer than ``capacity`` is cut, and only its first piece is shorter than that. A null or
-    empty text is one piece holding ``end_id``. ``ids`` are little-endian unsigned 32-bit integers.
+    empty text is one piece holding ``end_id``. ``ids`` are little-endian unsigned 32-bit integers. Repeated rows
+    and rows with a null id give pieces of their own, other columns are ignored, and an empty table has no pieces.
     """
     lookup = TokenLookup(docs, tokenizer_path, packed_ids, pa.large_binary())
 

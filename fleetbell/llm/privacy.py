@@ -61,6 +61,9 @@ def find_personal_data(docs: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
     The kinds are those of :func:`identifier_spans`, which are found independently and so may overlap, and 'hint'
     and 'giveaway' for terms that reach ``generalise_at`` and ``remove_at``. Terms are marked wherever they stand
     in a document that has an identifier. Other documents, such as null or empty ones, have no spans.
+
+    Texts of any length are searched whole, and spans that start together are in the order of their kinds. Repeated
+    rows and null ids are reported like any others, other columns are ignored, and an empty table gives no rows.
     """
     found = sparse_lookup(docs.select("doc_id", row_key().alias("row_key")), _findings(docs, policy), ["row_key"])
     return found.select("doc_id", F.coalesce("spans", F.array().cast(SPAN_LIST)).alias("spans"))

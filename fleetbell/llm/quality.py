@@ -44,7 +44,8 @@ _COUNTED_BYTES = {
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> list[Conjunction]:
     """Rules that reject what ``labels`` gives ``quality`` 0, learned from at most ``max_rows`` labelled documents.
 
-    Documents that the fixed rules reject anyway are left out. Without usable labels there are no rules.
+    Documents that the fixed rules reject anyway are left out. Null and tied labels are ignored, and without
+    usable labels there are no rules.
     """
     sample = labelled_sample(docs, labels.select("doc_id", (1 - F.col("quality")).alias("label")), max_rows)
 
@@ -65,6 +66,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Conjunction]) -> DataFrame:
     Words lie between ASCII white space. ``n_dup_lines`` counts the lines with a word that equal an earlier line,
     and ``n_repeat_words`` the words inside any run of three that occurs twice. ``base_failed`` means fewer than
     ``MIN_WORDS`` words, or more than ``MAX_REPEATED_PERCENT`` of them repeated; so a null or empty text fails.
+    Texts of any length are measured whole, and repeated rows alike. Other columns may be null and stay, unless one
+    of the same name is added. An empty table stays empty.
     """
 
     def judge(rows: DataFrame, statistics: Column) -> DataFrame:

@@ -52,8 +52,9 @@ def near_duplicate_groups(
 
     Two documents link if the Jaccard similarity of their sets of ``words``-word shingles is ``threshold`` or
     more. ``component_id`` is the least id that links lead to, and is null only if all those ids are.
-    ``is_first`` marks that document, with ties broken by ``row_key``. A document without words links to
-    nothing. ``shingles_per_task`` bounds the memory of a task and has no effect on the result.
+    ``is_first`` marks that document, with ties broken by ``row_key``. A null text, or one without words,
+    links to nothing; any other is compared whole, and links to its repeated rows. Other columns are ignored, and an
+    empty table gives no rows. ``shingles_per_task`` bounds the memory of a task and has no effect on the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")

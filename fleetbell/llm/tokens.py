@@ -70,6 +70,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, table_entri
 
     The tokenizer is a ``tokenizers`` .json or a ``sentencepiece`` .model file, which only the submitting
     machine needs. Nothing is added, truncated or padded. Special strings inside a text count as one token.
+    Every row, repeated or not, keeps its other columns, but for an earlier ``n_tokens``. An empty table stays empty.
     """
     lookup = TokenLookup(docs, tokenizer_path, len, pa.int32(), table_entries)
 

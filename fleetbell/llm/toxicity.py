@@ -39,6 +39,8 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add the distinct ``toxic_terms`` that were hit, and a ``score`` that is 0.5 at the lexicon's threshold.
 
     The score is ``density / (density + threshold)``. A text without hits, such as a null or empty one, has 0.
+    Texts of any length are searched whole, and repeated rows alike. Other columns may be null and stay, unless one
+    of the same name is added. An empty table stays empty.
     """
 
     def score(rows: DataFrame, matches: Column) -> DataFrame:
@@ -57,7 +59,8 @@ def learn_lexicon(
     Up to ``max_terms`` words that are significantly more frequent in toxic documents compete in a ridge
     regression. Words that merely travel with a toxic one share a small weight among them, and are dropped.
     Phrases in which a term is nearly always harmless become exceptions. Last, the length exponent and the
-    threshold are set for the fewest errors. Without labels of both kinds the lexicon is empty.
+    threshold are set for the fewest errors. Null and tied labels are ignored, and without labels of both kinds the
+    lexicon is empty.
     """
     sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").alias("label")), max_rows)
     one_per_id = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

@@ -48,7 +48,9 @@ def judge_urls(
     pages one verdict, if its name has a suspect word, or if ``seeds`` lists it as ``(host, verdict)``.
 
     A URL that is null or has no ``://`` has an empty host and path, takes no part in the graph and is allowed.
-    A null ``html`` has no links. Repeated links count once, and links within a host not at all.
+    A null ``html`` has no links. Repeated links count once, and links within a host not at all. URLs and pages
+    of any length are read whole. Null ids and repeated pages are judged like any others, further columns are
+    ignored, and an empty table gives an empty result.
     """
     located = pages.select("page_id", *_host_and_path(F.col("url")), _linked_hosts(F.col("html")).alias("targets"))
     ruled = checkpoint(located.select("*", _fitting_rule(rules).alias("fit")).select("*", "fit.*").drop("fit"))
