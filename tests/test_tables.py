@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fleetbell import storage
 from fleetbell.plans.packages import package_inventory_upsert
@@ -49,6 +50,14 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(storage.shared_folder(spark).removeprefix("file:") in name for name in stored.inputFiles())
 
 
+def test_a_publish_that_failed_half_way_can_be_begun_again(spark, out_dir):
+    with pytest.raises(PySparkException):
+        storage.publish(spark.range(1).selectExpr("int(raise_error('stopped')) AS id"), f"{out_dir}/table")
+    assert not storage.exists(spark, f"{out_dir}/table")
+    storage.publish(spark.range(2), f"{out_dir}/table")
+    assert rows_of(spark.read.parquet(f"{out_dir}/table")) == [(0,), (1,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(**conf):
         return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
