@@ -17,6 +17,8 @@ UNDETERMINED = "und"
 ORDER = 4
 MAX_TRAINING_BYTES = 16 << 20
 
+_SAMPLE_STEPS = 128
+
 
 class LanguageTrees(NamedTuple):
     """One :mod:`fleetbell.llm.ppm` tree per language, over contexts of up to ``order`` bytes."""
@@ -36,10 +38,13 @@ def learn_languages(docs: DataFrame, order: int = ORDER, max_bytes: int = MAX_TR
     allowance = max_bytes // max(sizes.select("lang").distinct().count(), 1)
     fitting = sizes.where(F.col("size") <= allowance)
     volumes = checkpoint(fitting.groupBy("lang").agg(F.sum("size").alias("volume")))
-    # Only the start of the hash order can be chosen, so no more of a large language than that is ever sorted.
-    early = lookup(fitting, volumes, ["lang"]).where(F.col("code") / 2.0**64 + 0.5 <= 2 * allowance / F.col("volume"))
-    filled = early.withColumn("filled", F.sum("size").over(Window.partitionBy("lang").orderBy("code")))
-    chosen = F.broadcast(filled.where(F.col("filled") <= allowance).select("lang", "code"))
+    # The start of a language's hash order is cut into steps, and as many are taken as fit. Only steps are sorted.
+    step = F.floor((F.col("code") / 2.0**64 + 0.5) * F.col("volume") / (2 * allowance) * _SAMPLE_STEPS)
+    early = lookup(fitting, volumes, ["lang"]).withColumn("step", step).where(F.col("step") < _SAMPLE_STEPS)
+    steps = early.groupBy("lang", "step").agg(F.sum("size").alias("size"))
+    filled = steps.withColumn("filled", F.sum("size").over(Window.partitionBy("lang").orderBy("step")))
+    taken = filled.where(F.col("filled") <= allowance).select("lang", "step")
+    chosen = F.broadcast(early.join(taken, ["lang", "step"], "left_semi").select("lang", "code"))
     sample = texts.join(chosen, ["lang", "code"], "left_semi").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
