@@ -110,8 +110,9 @@ class Outbox:
         while postponed.value:
             postponed = context.accumulator(0)
             posting = PostingRound(transport, self._key, to_arrow_schema(schema), *limits, postponed, undelivered)
-            queue = self._in_posting_order(self._due(), connections or context.defaultParallelism)
-            queue.mapInArrow(posting, schema).write.mode("append").parquet(self._current("receipts"))
+            with storage.batch_scratch(self._spark):
+                queue = self._in_posting_order(self._due(), connections or context.defaultParallelism)
+                queue.mapInArrow(posting, schema).write.mode("append").parquet(self._current("receipts"))
         self._end_epoch(all_delivered=not undelivered.value)
 
     def _epoch(self) -> int:
