@@ -6,38 +6,49 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetbell import storage
 
+# A file, and the columns that it lacks.
+Incomplete = tuple[str, list[str]]
 
-def first_incomplete_file(spark: SparkSession, path: str, columns: Sequence[str]) -> tuple[str, list[str]] | None:
-    """A file at or under ``path`` that lacks some of ``columns``, and which those are; None if all are complete.
 
-    The executors read the footers. Those that Arrow cannot open, such as on a file system that only Hadoop
-    knows, are read by Spark one after another. A column may also come from the name of a folder.
+def first_incomplete_file(spark: SparkSession, path: str, columns: Sequence[str]) -> Incomplete | None:
+    """A file at or under ``path`` that lacks some of ``columns``; None if all are complete.
+
+    A column may also come from the name of a folder.
     """
+    if not storage.is_folder(spark, path):
+        return _if_incomplete(spark, path, columns)
+    return first_incomplete_among(spark.read.format("binaryFile").load(path).select("path"), columns)
+
+
+def first_incomplete_among(files: DataFrame, columns: Sequence[str]) -> Incomplete | None:
+    """The same for the files that the column ``path`` names.
 
-    def by_spark(file: str) -> tuple[str, list[str]] | None:
-        lacking = _lacking(file, spark.read.parquet(file).columns, columns)
-        return (file, lacking) if lacking else None
+    The executors read the footers. Those that Arrow cannot open, such as on a file system that only Hadoop
+    knows, are read by Spark one after another.
+    """
 
-    def by_arrow(files: pa.Array) -> pa.Array:
-        stored = ((file, _stored_columns(file)) for file in files.to_pylist())
+    def by_arrow(paths: pa.Array) -> pa.Array:
+        stored = ((file, _stored_columns(file)) for file in paths.to_pylist())
         return pa.array([names and _lacking(file, names, columns) for file, names in stored], pa.list_(pa.string()))
 
-    if not storage.is_folder(spark, path):
-        return by_spark(path)
-    files = spark.read.format("binaryFile").load(path).select("path")
     checked = files.withColumn("lacking", F.arrow_udf(by_arrow, "array<string>").asNondeterministic()("path"))
     doubtful = storage.materialize(checked.where("lacking IS NULL OR size(lacking) > 0"))
     for file, lacking in doubtful.coalesce(1).toLocalIterator():
-        if found := (file, lacking) if lacking else by_spark(file):
+        if found := (file, lacking) if lacking else _if_incomplete(files.sparkSession, file, columns):
             return found
     return None
 
 
+def _if_incomplete(spark: SparkSession, file: str, columns: Sequence[str]) -> Incomplete | None:
+    lacking = _lacking(file, spark.read.parquet(file).columns, columns)
+    return (file, lacking) if lacking else None
+
+
 def _stored_columns(file: str) -> list[str] | None:
     # Hadoop does not escape the paths that it lists, so only their root can be parsed as a URI.
     scheme, authority = urlsplit(file)[:2]

@@ -1,13 +1,16 @@
 """Reading the fleet's Parquet tables with their declared schemas."""
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fleetbell import storage
-from fleetbell.sources.footers import first_incomplete_file
+from fleetbell.sources.footers import Incomplete, first_incomplete_among, first_incomplete_file
 from fleetbell.sources.schemas import INBOX_KEYS, SCHEMAS
 
 
@@ -77,11 +80,35 @@ def read_arrivals(spark: SparkSession, arrivals_dir: str, name: str, batch_bytes
     return reader.parquet(path if storage.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 
+def for_each_checked_batch(arrivals: DataFrame, name: str, take: Callable[[DataFrame], None]) -> DataStreamWriter:
+    """Hand each batch of :func:`read_arrivals` to ``take``, unless one of its files lacks a column.
+
+    The stream then stops without committing the batch, and reads it again once the file is mended.
+    """
+
+    def check_and_take(batch: DataFrame, _: int) -> None:
+        with storage.batch_scratch(batch.sparkSession):
+            _reject(name, first_incomplete_among(batch.select("path").distinct(), _declared_columns(name)))
+        take(batch.drop("path"))
+
+    # Spark gives the path as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return arrivals.withColumn("path", path).writeStream.foreachBatch(check_and_take)
+
+
 def _checked_path(spark: SparkSession, data_dir: str, name: str) -> str:
     path = table_path(data_dir, name)
     if not storage.exists(spark, path):
         raise SourceError(f"table {name} is missing: {path}")
-    if incomplete := first_incomplete_file(spark, path, StructType.fromDDL(SCHEMAS[name]).names):
+    _reject(name, first_incomplete_file(spark, path, _declared_columns(name)))
+    return path
+
+
+def _declared_columns(name: str) -> list[str]:
+    return StructType.fromDDL(SCHEMAS[name]).names
+
+
+def _reject(name: str, incomplete: Incomplete | None) -> None:
+    if incomplete:
         file, missing = incomplete
         raise SourceError(f"table {name} lacks the columns {', '.join(missing)}: {file}")
-    return path

@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,7 +13,7 @@ from fleetbell.operators.batches import in_range, time_ranges, timed_sizes
 from fleetbell.session import preferring
 from fleetbell.sinks.tables import Journal
 from fleetbell.sources.schemas import SCHEMAS
-from fleetbell.sources.tables import read_arrivals, read_table
+from fleetbell.sources.tables import for_each_checked_batch, read_arrivals, read_table
 
 # The column by which each table's rows arrive.
 ARRIVAL_ORDER = {"messages": "received_at", "delivery_attempts": "sent_at", "command_runs": "started_at"}
@@ -87,6 +87,31 @@ class StreamJob(ABC):
             ]
 
 
+class UnorderedStreamJob(StreamJob):
+    """A job on one table whose rows may come in any order, so that each batch is taken as it is."""
+
+    query_name: str
+
+    @abstractmethod
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        """What the job needs of a stream or a batch."""
+
+    @abstractmethod
+    def take(self, rows: DataFrame) -> None:
+        """Store what follows from the :meth:`relevant` rows of a batch, which may be offered twice."""
+
+    def writers(self, rows: DataFrame) -> dict[str, DataStreamWriter]:
+        return {self.query_name: self.relevant(rows).writeStream.foreachBatch(lambda batch, _: self.take(batch))}
+
+    def start(self, arrivals_dir: str, every: Interval | None = None) -> list[StreamingQuery]:
+        if not every:
+            return super().start(arrivals_dir)
+        (table,) = self.tables
+        rows = read_arrivals(self.spark, arrivals_dir, table)
+        writer = for_each_checked_batch(rows, table, lambda batch: self.take(self.relevant(batch)))
+        return self._launch({self.query_name: writer}, "checkpoints", every)
+
+
 class OrderedStreamJob(StreamJob):
     """A job whose rows must come in ``ARRIVAL_ORDER`` from one batch to the next.
 
@@ -100,12 +125,14 @@ class OrderedStreamJob(StreamJob):
         """The rows of a table that the job needs."""
 
     def start(self, arrivals_dir: str, every: Interval | None = None) -> list[StreamingQuery]:
-        def admit(table: str, batch: DataFrame, _: int) -> None:
-            self._publish(table, self.relevant(table, batch))
+        def writer(table: str) -> DataStreamWriter:
+            def admit(batch: DataFrame, *_: int) -> None:
+                self._publish(table, self.relevant(table, batch))
+
+            rows = read_arrivals(self.spark, arrivals_dir, table)
+            return for_each_checked_batch(rows, table, admit) if every else rows.writeStream.foreachBatch(admit)
 
-        arrivals = {name: read_arrivals(self.spark, arrivals_dir, name) for name in self.tables}
-        writers = {name: rows.writeStream.foreachBatch(partial(admit, name)) for name, rows in arrivals.items()}
-        intake = self._launch(writers, "checkpoints/intake", every)
+        intake = self._launch({name: writer(name) for name in self.tables}, "checkpoints/intake", every)
         if not every:
             _await(intake)
         return intake + self._start_on_intake(every)

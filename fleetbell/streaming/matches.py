@@ -18,7 +18,7 @@ from fleetbell.sinks.tables import VersionedTable, append_new, read_appended
 from fleetbell.sources.schemas import HANDLE_KEY, MESSAGE_KEY
 from fleetbell.sources.tables import read_inbox
 from fleetbell.storage import batch_scratch, materialize
-from fleetbell.streaming.base import OrderedStreamJob, StreamJob
+from fleetbell.streaming.base import OrderedStreamJob, UnorderedStreamJob
 from fleetbell.streaming.copies import notify_once
 
 _MATCH_COLUMNS = [*MESSAGE_KEY, "received_at", "date_ns", "text"]
@@ -65,10 +65,11 @@ class MatchStream(HitStream):
         return read_appended(self.spark, self._path, _MATCHES)
 
 
-class LatestMatchStream(StreamJob):
+class LatestMatchStream(UnorderedStreamJob):
     """Keeps each sender's latest dated match per store. Messages may arrive in any order."""
 
     tables = ("messages",)
+    query_name = "latest_matches"
 
     def __init__(
         self, spark: SparkSession, data_dir: str, out_dir: str, keywords: Sequence[str] = defaults.OUTAGE_KEYWORDS
@@ -77,14 +78,13 @@ class LatestMatchStream(StreamJob):
         self._data_dir, self._keywords = data_dir, keywords
         self._latest = VersionedTable(spark, f"{out_dir}/latest_matches", _LATEST, latest_per_sender)
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        hits = inbound_hits(messages, self._keywords).where("date_ns IS NOT NULL")
-        return {"latest_matches": hits.writeStream.foreachBatch(lambda batch, _: self._take(batch))}
+    def relevant(self, messages: DataFrame) -> DataFrame:
+        return inbound_hits(messages, self._keywords).where("date_ns IS NOT NULL")
 
     def result(self) -> DataFrame:
         return self._latest.read()
 
-    def _take(self, hits: DataFrame) -> None:
+    def take(self, hits: DataFrame) -> None:
         with batch_scratch(self.spark):
             inbox = read_inbox(self.spark, self._data_dir, hits)
             self._latest.merge(with_senders(once_each(hits), inbox, "date_ns", "text"))

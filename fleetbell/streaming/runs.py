@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from fleetbell import defaults
 from fleetbell.operators.digests import digest_sections, render_digests, upgrade_steps
@@ -10,16 +9,17 @@ from fleetbell.sinks.outbox import DigestOutbox
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sinks.transports import Transport
 from fleetbell.sources.schemas import RUN_STEPS
-from fleetbell.streaming.base import StreamJob
+from fleetbell.streaming.base import UnorderedStreamJob
 
 # ``seen``, ``succeeded`` and ``failed`` hold one bit per step, so a repeated step changes nothing.
 _PROGRESS = "run_id bigint, seen int, succeeded int, failed int, started_at timestamp, ended_at timestamp"
 
 
-class DigestStream(StreamJob):
+class DigestStream(UnorderedStreamJob):
     """Stores one digest for each upgrade run that arrives. Without a ``transport`` they wait in the outbox."""
 
     tables = ("command_runs",)
+    query_name = "digests"
 
     def __init__(
         self,
@@ -37,31 +37,32 @@ class DigestStream(StreamJob):
         self._watch_term, self._title, self._note = watch_term, title, note
         self.outbox = DigestOutbox(spark, out_dir, webhook_url)
 
-    def writers(self, runs: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"digests": upgrade_steps(runs).writeStream.foreachBatch(lambda batch, _: self._take(batch))}
+    def relevant(self, runs: DataFrame) -> DataFrame:
+        return upgrade_steps(runs)
 
     def result(self) -> DataFrame:
         return self.outbox.items("store_id bigint, started_at timestamp, section string, watched boolean")
 
-    def _take(self, runs: DataFrame) -> None:
+    def take(self, runs: DataFrame) -> None:
         digests = render_digests(digest_sections(runs), self._watch_term, self._title, self._note)
         self.outbox.store(digests)
         self.outbox.deliver(self._transport)
 
 
-class RunStatusStream(StreamJob):
+class RunStatusStream(UnorderedStreamJob):
     """Keeps the status of every run, 'ok', 'failed' or 'incomplete', up to date as its steps come in."""
 
     tables = ("command_runs",)
+    query_name = "run_progress"
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir)
         self._progress = VersionedTable(spark, f"{out_dir}/run_progress", _PROGRESS, _combine_progress)
 
-    def writers(self, runs: DataFrame) -> dict[str, DataStreamWriter]:
+    def relevant(self, runs: DataFrame) -> DataFrame:
         bit = F.coalesce(*(F.when(F.col("step") == step, 1 << place) for place, step in enumerate(RUN_STEPS)))
         steps = runs.where(F.col("step").isin(RUN_STEPS)).withColumn("seen", bit)
-        progress = steps.selectExpr(
+        return steps.selectExpr(
             "run_id",
             "seen",
             "if(exit_code = 0, seen, 0) AS succeeded",
@@ -69,7 +70,9 @@ class RunStatusStream(StreamJob):
             "started_at",
             "ended_at",
         )
-        return {"run_progress": progress.writeStream.foreachBatch(lambda batch, _: self._progress.merge(batch))}
+
+    def take(self, progress: DataFrame) -> None:
+        self._progress.merge(progress)
 
     def result(self) -> DataFrame:
         status = F.when(F.col("failed") != 0, "failed").when(F.bit_count("succeeded") == len(RUN_STEPS), "ok")
