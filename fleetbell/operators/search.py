@@ -25,7 +25,7 @@ from fleetbell.operators.messages import (
 from fleetbell.operators.ordered import Total, scan_groups
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
-from fleetbell.storage import materialize
+from fleetbell.storage import materialize, run_together
 
 _TERM = ["store_id", "pattern"]
 _CELL = [*_TERM, "dated_day", "received_day"]
@@ -118,13 +118,7 @@ def _with_patterns(terms: DataFrame, messages: DataFrame) -> DataFrame:
     """
     widest = terms.groupBy(*_TERM).agg(F.min("cutoff_ns").alias("cutoff_ns"), F.max("asked_at").alias("asked_at"))
     widest = materialize(widest)
-    counts = widest.groupBy("store_id").agg(F.ceil(F.count("*") / _PATTERNS_PER_BUNDLE).alias("bundles"))
-    bundled = lookup(widest, counts, ["store_id"]).groupBy("store_id", F.pmod(F.xxhash64("pattern"), "bundles"))
-    asked = F.sort_array(F.collect_list(F.struct("pattern", "cutoff_ns", "asked_at")))
-    bundles = materialize(bundled.agg(asked.alias("asked")).select("store_id", "asked"))
-
-    (last_asked,) = widest.agg(F.max(F.unix_micros("asked_at"))).first()
-    recent = within_reach(inbound_only(messages), widest, F.timestamp_micros(F.lit(last_asked or 0)))
+    bundles, recent = run_together(terms.sparkSession, lambda: _bundles(widest), lambda: _reachable(messages, widest))
     joined = salted_lookup(non_empty_text(recent), bundles, ["store_id"], "inner", counted=recent)
 
     def hit_by(folded: Column) -> Column:
@@ -138,3 +132,15 @@ def _with_patterns(terms: DataFrame, messages: DataFrame) -> DataFrame:
     patterns = F.explode(F.filter(F.array(bind(ascii_lower("text"), hit_by)), lambda found: F.size(found) > 0))
     kept = (*MESSAGE_KEY, "handle_id", "date_ns", "received_at", "text")
     return joined.select(*kept, patterns.alias("patterns")).distinct()
+
+
+def _bundles(widest: DataFrame) -> DataFrame:
+    counts = widest.groupBy("store_id").agg(F.ceil(F.count("*") / _PATTERNS_PER_BUNDLE).alias("bundles"))
+    bundled = lookup(widest, counts, ["store_id"]).groupBy("store_id", F.pmod(F.xxhash64("pattern"), "bundles"))
+    asked = F.sort_array(F.collect_list(F.struct("pattern", "cutoff_ns", "asked_at")))
+    return materialize(bundled.agg(asked.alias("asked")).select("store_id", "asked"))
+
+
+def _reachable(messages: DataFrame, widest: DataFrame) -> DataFrame:
+    (last_asked,) = widest.agg(F.max(F.unix_micros("asked_at"))).first()
+    return within_reach(inbound_only(messages), widest, F.timestamp_micros(F.lit(last_asked or 0)))

@@ -18,7 +18,7 @@ from fleetbell.sinks.transports import HTTP, Transport, accept_all
 from fleetbell.sources.schemas import MESSAGE_KEY
 from fleetbell.sources.snapshots import Snapshots
 from fleetbell.sources.tables import read_inbox, read_table
-from fleetbell.storage import scratch_folder
+from fleetbell.storage import run_together, scratch_folder
 
 
 def run_alert_job(
@@ -41,8 +41,12 @@ def run_alert_job(
     became of every candidate is recorded too.
     """
     require_webhook(webhook_url)
-    candidates = alerts.poll_candidates(read_inbox(spark, data_dir), keywords, lookback, poll_at)
-    ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, webhook_url)
+    inbox, outbox = read_inbox(spark, data_dir), AlertOutbox(spark, out_dir, webhook_url)
+    candidates, ledger = run_together(
+        spark,
+        lambda: alerts.poll_candidates(inbox, keywords, lookback, poll_at),
+        lambda: working_ledger(spark, data_dir, out_dir),
+    )
     notified = notified_anywhere(spark, data_dir, out_dir)
     if audit:
         _log_outcomes(candidates, notified, poll_at, out_dir)
@@ -73,10 +77,13 @@ def keyword_alerts_own_rules(
     """
     out_dir = out_dir or scratch_folder(spark)
     stores, inbox = read_table(spark, data_dir, "stores"), read_inbox(spark, data_dir)
-    append_new(rules.unsound_rules(stores), f"{out_dir}/skipped_stores", ["store_id", "problem"])
-
-    ledger, outbox = working_ledger(spark, data_dir, out_dir), AlertOutbox(spark, out_dir, stores)
-    candidates = with_senders(rules.own_rule_matches(inbox.messages, stores, poll_at), inbox, "date_ns", "text")
+    candidates, ledger, _ = run_together(
+        spark,
+        lambda: with_senders(rules.own_rule_matches(inbox.messages, stores, poll_at), inbox, "date_ns", "text"),
+        lambda: working_ledger(spark, data_dir, out_dir),
+        lambda: append_new(rules.unsound_rules(stores), f"{out_dir}/skipped_stores", ["store_id", "problem"]),
+    )
+    outbox = AlertOutbox(spark, out_dir, stores)
     due = alerts.due_alerts(candidates, notified_anywhere(spark, data_dir, out_dir))
     addressed = rules.with_store_zone(due, stores, defaults.DISPLAY_ZONE, "webhook_url")
     shown = alerts.render_alerts(addressed, F.col("zone")).select(

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Parquet keeps minimum and maximum statistics for this timestamp type only.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Each poll or batch runs the same stages again, and the default of 100 cannot hold their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",

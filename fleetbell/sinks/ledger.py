@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetbell.interval import Interval
-from fleetbell.operators.alerts import not_yet_notified
+from fleetbell.operators.joins import narrow_down
 from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sources.schemas import MESSAGE_KEY, SCHEMAS
 from fleetbell.sources.tables import read_ledger
@@ -22,7 +22,8 @@ class Ledger(VersionedTable):
 
     def append(self, messages: DataFrame, **progress: int) -> None:
         """Mark messages as notified; those that are marked already add nothing."""
-        self.merge(not_yet_notified(messages.select(*MESSAGE_KEY).distinct(), self.read()), **progress)
+        ids = messages.select(*MESSAGE_KEY).distinct()
+        self.merge(ids.join(narrow_down(self.read(), ids, MESSAGE_KEY), MESSAGE_KEY, "left_anti"), **progress)
 
 
 def current_entries(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def first_incomplete_among(files: DataFrame, columns: Sequence[str]) -> Incomple
 
 
 def _if_incomplete(spark: SparkSession, file: str, columns: Sequence[str]) -> Incomplete | None:
-    lacking = _lacking(file, spark.read.parquet(file).columns, columns)
+    """Arrow is tried first, since Spark runs a job to read even one footer."""
+    stored = _stored_columns(storage.qualified(spark, file)) or spark.read.parquet(file).columns
+    lacking = _lacking(file, stored, columns)
     return (file, lacking) if lacking else None
 
 

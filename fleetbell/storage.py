@@ -103,6 +103,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Make sure that there is a folder at ``path``."""
     file_system, location = _locate(spark, path)

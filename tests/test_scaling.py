@@ -49,6 +49,16 @@ def test_a_poll_reads_only_recent_days_and_needed_columns(spark, fleet, out_dir,
     assert "service" not in re.search("ReadSchema: .*", plan)[0]
 
 
+def test_single_files_are_checked_without_a_spark_job(spark, fleet):
+    data_dir, tracker = fleet(), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "reading")
+    try:
+        read_inbox(spark, data_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tracker.getJobIdsForGroup("reading") == []
+
+
 def test_own_rules_push_a_date_bound_for_each_band_of_lookbacks(spark, fleet, plan_of):
     data_dir = fleet(stores=[store(1), store(2, lookback_value=9, lookback_unit="days")])
     inbox, stores = (read_table(spark, data_dir, name) for name in ("messages", "stores"))
