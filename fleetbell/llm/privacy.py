@@ -44,12 +44,16 @@ class Policy(NamedTuple):
     A term co-occurs with an identifier if it is among the ``context_terms`` terms on either side. The pair
     counts only once it was seen in ``min_contexts`` different surroundings: a single sighting, however often it
     was copied, cannot tell a name from a rare word that happened to stand there.
+
+    Such terms are marked in the documents that have an identifier or, with ``everywhere``, in all documents. That
+    also hides a name which a reader could look up elsewhere, at the price of changing otherwise clean texts.
     """
 
     generalise_at: float = 0.8
     remove_at: float = 0.95
     context_terms: int = 8
     min_contexts: int = 3
+    everywhere: bool = False
 
 
 STANDARD_POLICY = Policy()
@@ -60,7 +64,7 @@ def find_personal_data(docs: DataFrame, policy: Policy = STANDARD_POLICY) -> Dat
 
     The kinds are those of :func:`identifier_spans`, which are found independently and so may overlap, and 'hint'
     and 'giveaway' for terms that reach ``generalise_at`` and ``remove_at``. Terms are marked wherever they stand
-    in a document that has an identifier. Other documents, such as null or empty ones, have no spans.
+    in a document that the ``policy`` covers. Other documents, and null or empty ones, have no spans.
 
     Texts of any length are searched whole, and spans that start together are in the order of their kinds. Repeated
     rows and null ids are reported like any others, other columns are ignored, and an empty table gives no rows.
@@ -168,12 +172,22 @@ def _findings(docs: DataFrame, policy: Policy) -> DataFrame:
 
     revealing = _revealing_terms(docs, holders, policy)
     words = holders.select("row_key", F.inline(_free_terms(F.col("text"), F.col("spans"))))
+    spans = by_start(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN_LIST)))).alias("spans")
+    findings = holders.join(_marked_terms(words, revealing, policy), "row_key", "left").select("row_key", spans)
+    if not policy.everywhere:
+        return findings
+    keyed = docs.select(row_key().alias("row_key"), "text")
+    all_words = keyed.select("row_key", F.inline(find_spans(whole_text(), _TERM, "term")))
+    elsewhere = _marked_terms(all_words, revealing, policy).join(holders, "row_key", "left_anti")
+    return findings.union(elsewhere.select("row_key", by_start(F.col("terms"))))
+
+
+def _marked_terms(words: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:
+    """``(row_key, terms)``: the spans of the ``revealing`` terms among ``words``, once however often a row repeats."""
     words = thin_out(words.withColumn("term", F.lower("value")), revealing, ["term"])
     kind = F.when(F.col("disclosure") >= policy.remove_at, "giveaway").otherwise("hint")
     marked = lookup(words, revealing, ["term"], "inner").groupBy("row_key")
-    marked = marked.agg(F.collect_list(span(F.col("start"), F.col("end"), kind, F.col("value"))).alias("terms"))
-    spans = by_start(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN_LIST))))
-    return holders.join(marked, "row_key", "left").select("row_key", spans.alias("spans"))
+    return marked.agg(F.collect_set(span(F.col("start"), F.col("end"), kind, F.col("value"))).alias("terms"))
 
 
 def _terms(text: Column) -> Column:

@@ -7,7 +7,7 @@ from collections import Counter
 
 from fleetbell.llm import queries
 from fleetbell.llm.corpus import read_corpus_table
-from fleetbell.llm.privacy import find_personal_data, sanitise
+from fleetbell.llm.privacy import Policy, find_personal_data, sanitise
 from tests.llm.support import bag, plan_of, prose, table, with_clashing_columns
 
 
@@ -76,6 +76,18 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, written_p
     assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, plan_of(cleaned)]))
 
 
+def test_a_revealing_term_can_be_hidden_where_no_identifier_stands(spark, written_plans):
+    letters = [f"the {prose(n, 3)} of Zorbury QF@mail.example wrote" for n in range(6)]
+    others = [f"the {prose(n, 5)} of wrote" for n in range(100, 300)]
+    rows = [*enumerate([*letters, *others, None, ""]), *[(None, "é😀 Zorbury wrote of zorbury")] * 2]
+    cleaned = sanitise(with_clashing_columns(table(spark, rows)), Policy(everywhere=True))
+    rewritten = [f"the {prose(n, 3)} of [NAME] [EMAIL] wrote" for n in range(6)]
+    assert bag(cleaned, "doc_id", "text") == Counter(
+        [*enumerate([*rewritten, *others, None, ""]), *[(None, "é😀 [NAME] wrote of [TERM]")] * 2]
+    )
+    assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, plan_of(cleaned)]))
+
+
 def test_overlapping_identifiers_and_odd_ids_are_all_rewritten(spark):
     call, clean = "😀 call +3782 822463 10005, or 1.2.3.4@a.example.", "nothing here"
     rows = [(1, call, -1), (1, call, -1), (1, clean, -1), (None, "10.0.0.1", None), (None, None, None)]
