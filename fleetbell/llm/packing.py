@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetbell.llm import blocks
 from fleetbell.llm.corpus import Columns, checkpoint, map_batches
 from fleetbell.llm.packing_plan import Pattern, plan_sequences
-from fleetbell.llm.tokens import ID_BYTES, TokenLookup, packed_ids
+from fleetbell.llm.tokens import ID_BYTES, WARM_UP_BYTES, TokenLookup, packed_ids
 from fleetbell.operators.joins import shuffle_partitions
 
 CAPACITY = 2048
@@ -27,15 +27,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
 
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    capacity: int = CAPACITY,
+    end_id: int = END_ID,
+    warm_up_bytes: int = WARM_UP_BYTES,
 ) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each document's token ids and ``end_id``, in pieces that fit.
 
     Only a document longer than ``capacity`` is cut, and only its first piece is shorter than that. A null or
     empty text is one piece holding ``end_id``. ``ids`` are little-endian unsigned 32-bit integers. Repeated rows
     and rows with a null id give pieces of their own, other columns are ignored, and an empty table has no pieces.
+    ``warm_up_bytes`` is that of :class:`TokenLookup`, and changes only the speed.
     """
-    lookup = TokenLookup(docs, tokenizer_path, packed_ids, pa.large_binary())
+    lookup = TokenLookup(docs, tokenizer_path, packed_ids, pa.large_binary(), warm_up_bytes=warm_up_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in blocks.text_blocks(batches):

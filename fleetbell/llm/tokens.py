@@ -65,14 +65,20 @@ def standard_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, table_entries: int = TABLE_ENTRIES) -> DataFrame:
+def count_tokens(
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    table_entries: int = TABLE_ENTRIES,
+    warm_up_bytes: int = WARM_UP_BYTES,
+) -> DataFrame:
     """Add ``n_tokens``, exactly as the tokenizer's own library counts the whole text; a null text has none.
 
     The tokenizer is a ``tokenizers`` .json or a ``sentencepiece`` .model file, which only the submitting
     machine needs. Nothing is added, truncated or padded. Special strings inside a text count as one token.
     Every row, repeated or not, keeps its other columns, but for an earlier ``n_tokens``. An empty table stays empty.
+    ``table_entries`` and ``warm_up_bytes`` bound the broadcast table and its sample; see :class:`TokenLookup`.
     """
-    lookup = TokenLookup(docs, tokenizer_path, len, pa.int32(), table_entries)
+    lookup = TokenLookup(docs, tokenizer_path, len, pa.int32(), table_entries, warm_up_bytes=warm_up_bytes)
 
     def count(batch: pa.RecordBatch) -> Iterator[Columns]:
         for block in blocks.text_blocks([batch]):
@@ -180,7 +186,8 @@ class TokenLookup:
     """Called in a task with texts, gives ``keep(ids)`` for each of their pre-tokens, and the texts' bounds.
 
     The broadcast table has at most ``table_entries`` short pre-tokens, the most frequent ones in about
-    ``WARM_UP_BYTES`` of ``docs``. Both tiers are only caches: what is in them changes the speed and never a result.
+    ``warm_up_bytes`` of ``docs``; if either is 0, ``docs`` are not read for it. Both tiers are only caches: what is
+    in them changes the speed and never a result.
     """
 
     def __init__(
@@ -191,12 +198,13 @@ class TokenLookup:
         kept_type: pa.DataType,
         table_entries: int = TABLE_ENTRIES,
         cache_entries: int = CACHE_ENTRIES,
+        warm_up_bytes: int = WARM_UP_BYTES,
     ) -> None:
         self._keep, self._kept_type, self._cache_entries = keep, kept_type, cache_entries
         path = Path(tokenizer_path or standard_tokenizer())
         file = (path.suffix, path.read_bytes())
         encoder = Encoder(*file)
-        frequent = _keyed(_frequent_pre_tokens(docs, encoder, table_entries))
+        frequent = _keyed(_frequent_pre_tokens(docs, encoder, table_entries, warm_up_bytes))
         frequent = frequent.append_column("value", self._encode(encoder, frequent))
         self._shared = docs.sparkSession.sparkContext.broadcast({"file": file, "frequent": frequent})
 
@@ -227,11 +235,11 @@ def _is_short(pieces: pa.Array) -> pa.Array:
     return pc.less_equal(pc.binary_length(pieces), _LONGEST_REMEMBERED)
 
 
-def _frequent_pre_tokens(docs: DataFrame, encoder: Encoder, most: int) -> pa.Array:
+def _frequent_pre_tokens(docs: DataFrame, encoder: Encoder, most: int, warm_up_bytes: int) -> pa.Array:
     """A pre-token that never repeats within a block is not frequent, and is not worth the memory to count."""
     counted = [pa.table({"piece": pa.array([], pa.large_binary()), "n": pa.array([], pa.int64())})]
-    if encoder.cuts_texts and most:
-        for block in blocks.text_blocks(_warm_up_texts(docs).to_batches(), 4 * blocks.BLOCK_BYTES):
+    if encoder.cuts_texts and most and warm_up_bytes:
+        for block in blocks.text_blocks(_warm_up_texts(docs, warm_up_bytes).to_batches(), 4 * blocks.BLOCK_BYTES):
             words = encoder.pre_tokens(block["text"])
             seen = pa.table({"piece": words.vocabulary, "n": np.bincount(words.ids)})
             counted.append(seen.filter(pc.and_(pc.greater(seen["n"], 1), _is_short(seen["piece"]))))
@@ -239,8 +247,8 @@ def _frequent_pre_tokens(docs: DataFrame, encoder: Encoder, most: int) -> pa.Arr
     return counts.sort_by([("n_sum", "descending")])["piece"][:most].combine_chunks()
 
 
-def _warm_up_texts(docs: DataFrame) -> pa.Table:
-    """A random quarter of the texts, or as many as make about ``WARM_UP_BYTES``. No single one can swamp them."""
+def _warm_up_texts(docs: DataFrame, warm_up_bytes: int) -> pa.Table:
+    """A random quarter of the texts, or as many as make about ``warm_up_bytes``. No single one can swamp them."""
     texts = docs.select("text").where(F.octet_length("text") <= blocks.BLOCK_BYTES)
     (size,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    return texts.sample(min(0.25, WARM_UP_BYTES / (size or 1)), seed=0).toArrow()
+    return texts.sample(min(0.25, warm_up_bytes / (size or 1)), seed=0).toArrow()

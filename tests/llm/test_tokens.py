@@ -56,6 +56,11 @@ def test_a_worker_encodes_a_miss_once_and_a_full_cache_changes_no_id(no_docs, li
     assert (max(encoded.values()) == 1) == (cache_entries > 20)
 
 
+def test_without_a_warm_up_no_text_is_read_in_advance(spark):
+    unreadable = spark.range(1).selectExpr("id AS doc_id", "string(raise_error('read')) AS text")
+    assert count_tokens(unreadable, warm_up_bytes=0).columns == ["doc_id", "text", "n_tokens"]
+
+
 def test_the_sample_corpus_is_counted_without_a_shuffle(spark, sample_dir, library):
     report = queries.token_counts(spark, sample_dir)
     docs = bag(read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
