@@ -30,6 +30,7 @@ DAMPING = 0.85
 TOLERANCE = 1e-3
 MIN_DISTRUST = 0.01
 
+_SCORE_DIGITS = 12
 _LINK_TARGET = r"""(?i)<a\s[^<>]*?(?<![\w-])href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 
 
@@ -45,7 +46,8 @@ def judge_urls(
 
     The longest rule that fits decides; of two as long, one that blocks. Otherwise a page is blocked if its
     host's distrust is at least ``min_distrust`` and above its trust. A host is a seed if rules give most of its
-    pages one verdict, if its name has a suspect word, or if ``seeds`` lists it as ``(host, verdict)``.
+    pages one verdict, if its name has a suspect word, or if ``seeds`` lists it as ``(host, verdict)``. Scores
+    are right to within ``tolerance * min_distrust``, however many seeds there are.
 
     A URL that is null or has no ``://`` has an empty host and path, takes no part in the graph and is allowed.
     A null ``html`` has no links. Repeated links count once, and links within a host not at all. URLs and pages
@@ -63,7 +65,7 @@ def judge_urls(
     all_seeds = _own_seeds(named, edges, suspect_words)
     if seeds is not None:
         all_seeds = all_seeds.union(seeds.select(ascii_lower("host"), "verdict"))
-    scored = lookup(ruled, host_reputation(edges, all_seeds, tolerance=tolerance), ["host"])
+    scored = lookup(ruled, host_reputation(edges, all_seeds, tolerance=tolerance * min_distrust), ["host"])
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
     verdict = F.coalesce("verdict", F.when(distrusted, "block").otherwise("allow")).alias("verdict")
     judged = scored.select("page_id", "host", "path", "rule", verdict, "trust", "distrust")
@@ -78,7 +80,8 @@ def host_reputation(
     Trust flows from 'allow' seeds along links, and distrust from 'block' seeds against them. Each seed brings
     one unit, so scores do not shrink as the graph grows. A host keeps ``1 - damping`` of what reaches it and
     shares the rest among its neighbours, if it has any. A pass writes only what is still moving, and the passes
-    end when that is at most ``tolerance`` of either kind.
+    end when that is at most ``tolerance`` units of either kind in the whole graph, or too little to show in a
+    rounded score. All scores of a kind together then lack less than that, whatever the number of seeds.
     """
     both_ways = edges.select(F.lit("allow").alias("verdict"), F.col("source").alias("host"), "target").union(
         edges.select(F.lit("block"), "target", "source")
@@ -87,15 +90,15 @@ def host_reputation(
     steps = checkpoint(lookup(both_ways, degrees, ["verdict", "host"], "inner"))
 
     waves = [checkpoint(seeds.select("verdict", "host").dropna().distinct().withColumn("mass", F.lit(1.0)))]
-    at_first = moving = _mass_by_verdict(waves[0])
-    while any(mass > tolerance * at_first[verdict] for verdict, mass in moving.items()):
+    negligible = max(tolerance, 10.0**-_SCORE_DIGITS)
+    while any(mass > negligible for mass in _mass_by_verdict(waves[-1]).values()):
         passed = lookup(steps, waves[-1], ["verdict", "host"], "inner")
         arrived = passed.groupBy("verdict", F.col("target").alias("host")).agg(F.expr("sum(mass * share) AS mass"))
         waves.append(checkpoint(arrived))
-        moving = _mass_by_verdict(waves[-1])
 
     def kept(verdict: str) -> Column:
-        return F.round((1 - damping) * F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0)), 12)
+        mass = F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0))
+        return F.round((1 - damping) * mass, _SCORE_DIGITS)
 
     reached = reduce(DataFrame.union, waves).groupBy("host")
     return reached.agg(kept("allow").alias("trust"), kept("block").alias("distrust"))

@@ -56,6 +56,22 @@ def test_distrust_runs_against_links_and_trust_along_them(spark, written_plans):
     assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, plan_of(judged)]))
 
 
+def test_unrelated_seeds_change_no_verdict(spark):
+    pages = table(spark, [page("feeder.net", "farm.net"), page("farm.net", "best-casino.net")], PAGES)
+    seeds = table(spark, [(f"unrelated{n}.net", "block") for n in range(5000)], "host string, verdict string")
+    crowded = judge_urls(pages, [], seeds)
+    distrust = {row.host: row.distrust for row in crowded.collect()}
+    assert distrust == pytest.approx({"farm.net": 0.15 * 0.85, "feeder.net": 0.15 * 0.85**2})
+    assert bag(crowded) == bag(judge_urls(pages, []))
+
+
+def test_distrust_is_spread_as_far_as_a_low_threshold_needs(spark):
+    pages = [page(f"farm{n}.net", "best-casino.net") for n in range(1000)]
+    pages += [page("feeder.net", "farm0.net"), page("far.net", "feeder.net")]
+    judged = judge_urls(table(spark, pages, PAGES), [], min_distrust=1e-5)
+    assert judged.where("host = 'far.net'").first().verdict == "block"
+
+
 def test_of_two_equal_rules_the_blocking_one_wins(spark):
     rules = [Rule("block", "net", "/"), Rule("allow", "net", "/")]
     assert judge_urls(table(spark, [page("a.net")], PAGES), rules).first().verdict == "block"
