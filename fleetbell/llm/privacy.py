@@ -41,9 +41,10 @@ _DOUBLED_DIGITS = "0246813579"
 class Policy(NamedTuple):
     """When a term gives away too much.
 
-    A term co-occurs with an identifier if it is among the ``context_terms`` terms on either side. The pair
-    counts only once it was seen in ``min_contexts`` different surroundings: a single sighting, however often it
-    was copied, cannot tell a name from a rare word that happened to stand there.
+    A term co-occurs with an identifier if one document holds both, however far apart. The pair counts only once
+    it was seen in ``min_contexts`` differently worded texts: a single sighting, however often it was copied,
+    cannot tell a name from a rare word that happened to stand there. Fewer texts will do if they repeat the pair
+    in that many different surroundings, which are the ``context_terms`` terms on either side of the identifier.
 
     Such terms are marked in the documents that have an identifier or, with ``everywhere``, in all documents. That
     also hides a name which a reader could look up elsewhere, at the price of changing otherwise clean texts.
@@ -121,45 +122,90 @@ def identifier_spans(text: Column) -> Column:
     return by_start(F.concat(*map(of_kind, IDENTIFIER_PATTERNS)))
 
 
-def _co_occurrences(holders: DataFrame, policy: Policy) -> DataFrame:
-    """``(entity, term, with_both, with_entity)`` for the pairs that were seen in enough different surroundings."""
+def _sightings(holders: DataFrame, policy: Policy) -> DataFrame:
+    """``(row_key, copies, wording, entity, context)`` for each identifier; ``wording`` hashes its text's free terms."""
 
     def surroundings(gaps: Column) -> Column:
-        def around(found: Column, place: Column) -> Column:
+        def around(wording: Column, found: Column, place: Column) -> Column:
             sides = (F.reverse(F.get(gaps, place)), F.get(gaps, place + 1))
             context = F.concat(*(F.slice(side, 1, policy.context_terms) for side in sides))
-            return F.struct(_entity(found).alias("entity"), context.alias("context"))
+            return F.struct(wording.alias("wording"), _entity(found).alias("entity"), context.alias("context"))
 
-        return F.transform("spans", around)
+        return bind(F.xxhash64(gaps), lambda wording: F.transform("spans", lambda hit, at: around(wording, hit, at)))
 
     gaps = F.transform(between(F.col("text"), F.col("spans")), _terms)
-    sightings = checkpoint(holders.select("row_key", "copies", F.inline(bind(gaps, surroundings))))
-    near = sightings.withColumn("term", F.explode(F.array_distinct("context")))
+    return checkpoint(holders.select("row_key", "copies", F.inline(bind(gaps, surroundings))))
 
-    def documents(rows: DataFrame, name: str, *keys: str) -> DataFrame:
-        return rows.select(*keys, "row_key", "copies").distinct().groupBy(*keys).agg(F.sum("copies").alias(name))
 
-    contexts = near.groupBy("entity", "term").agg(F.count_distinct(F.xxhash64("context")).alias("contexts"))
-    supported = contexts.where(F.col("contexts") >= policy.min_contexts)
-    pairs = documents(near, "with_both", "entity", "term").join(supported, ["entity", "term"], "left_semi")
-    return checkpoint(lookup(pairs, documents(sightings, "with_entity", "entity"), ["entity"]))
+def _recurring(sightings: DataFrame, policy: Policy) -> DataFrame:
+    """The ``sightings`` of the entities that recur enough to be in a pair, with ``with_entity`` and a ``cohort``.
 
+    Entities that are in just the same documents form a cohort. They have the same counts with every term, so a
+    long list of addresses need not be paired with its terms one address at a time.
+    """
+    by_document = sightings.select("entity", "row_key", "copies", F.xxhash64("context").alias("context")).distinct()
+    by_document = by_document.groupBy("entity", "row_key", "copies").count()
+    entities = by_document.groupBy("entity").agg(
+        F.sum("count").alias("seen"),
+        F.sum("copies").alias("with_entity"),
+        F.bit_xor(F.xxhash64("row_key")).alias("cohort"),
+    )
+    entities = entities.where(F.col("seen") >= policy.min_contexts).drop("seen")
+    return checkpoint(lookup(sightings, entities, ["entity"], "inner"))
 
-def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
-    """``(term, disclosure)`` for the terms that disclose enough of some identifier, by counts over all of ``docs``.
+
+def _rare_terms(docs: DataFrame, holders: DataFrame, sightings: DataFrame, rare_enough: Column) -> DataFrame:
+    """``(row_key, term, with_term)`` for all the terms of the documents with ``sightings`` that may be ``rare_enough``.
 
     The more documents have a term, the less it discloses. One that is too common among the ``holders`` of
     identifiers alone need therefore not be counted in the whole corpus.
     """
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
-    pairs = _co_occurrences(holders, policy)
+    each_term = F.explode(F.array_distinct(_terms(whole_text()))).alias("term")
+    widest = F.max("with_entity").alias("with_entity")
+    sighted = holders.join(sightings.groupBy("row_key").agg(widest), "row_key")
+    words = sighted.select("row_key", "with_entity", each_term)
+    candidates = checkpoint(words.groupBy("term").agg(widest))
     for counted in (holders, docs.select("text", F.lit(1).alias("copies"))):
-        terms = counted.select("copies", F.explode(F.array_distinct(_terms(whole_text()))).alias("term"))
-        frequencies = thin_out(terms, pairs, ["term"]).groupBy("term").agg(F.sum("copies").alias("with_term"))
-        weighed = lookup(pairs.drop("with_term"), frequencies, ["term"], "inner")
-        pairs = checkpoint(weighed.where(disclosure >= policy.generalise_at))
-    return pairs.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+        terms = thin_out(counted.select("copies", each_term), candidates, ["term"])
+        frequencies = terms.groupBy("term").agg(F.sum("copies").alias("with_term"))
+        weighed = lookup(candidates.drop("with_term"), frequencies, ["term"], "inner")
+        candidates = checkpoint(weighed.where(rare_enough))
+    words = thin_out(words.drop("with_entity"), candidates, ["term"])
+    return lookup(words, candidates.drop("with_entity"), ["term"], "inner")
+
+
+def _co_occurrences(sightings: DataFrame, terms: DataFrame, rare_enough: Column, policy: Policy) -> DataFrame:
+    """``(term, with_term, with_entity, with_both)`` for the pairs seen in enough different texts or surroundings."""
+    held = sightings.drop("entity", "context").distinct()
+    together = lookup(terms, held, ["row_key"], "inner").where(rare_enough)
+    pairs = together.groupBy("cohort", "term", "with_term", "with_entity").agg(
+        F.sum("copies").alias("with_both"), F.count_distinct("wording").alias("texts")
+    )
+    near = sightings.withColumn("term", F.explode(F.array_distinct("context"))).groupBy("cohort", "entity", "term")
+    contexts = near.agg(F.count_distinct(F.xxhash64("context")).alias("contexts"))
+    repeated = contexts.where(F.col("contexts") >= policy.min_contexts).groupBy("cohort", "term")
+    pairs = lookup(pairs, repeated.agg(F.max("contexts").alias("contexts")), ["cohort", "term"])
+    supported = pairs.where(F.greatest("texts", "contexts") >= policy.min_contexts)
+    return supported.select("term", "with_term", "with_entity", "with_both")
+
+
+def _revealing_terms(docs: DataFrame, holders: DataFrame, policy: Policy) -> DataFrame:
+    """``(term, disclosure)`` for the terms that disclose enough of some identifier, by counts over all of ``docs``.
+
+    A term is left unpaired only if it would disclose too little even if every document of the entity had it. An
+    entity that is in all documents has no information to disclose.
+    """
+    documents = docs.count()
+    information = F.log(F.lit(documents) / F.col("with_entity"))
+
+    def disclosure(shared: str) -> Column:
+        return F.try_divide(information + F.log(F.col(shared) / F.col("with_term")), information)
+
+    rare_enough = disclosure("with_entity") >= policy.generalise_at
+    sightings = _recurring(_sightings(holders, policy), policy).where(F.col("with_entity") < documents)
+    pairs = _co_occurrences(sightings, _rare_terms(docs, holders, sightings, rare_enough), rare_enough, policy)
+    disclosed = pairs.groupBy("term").agg(F.max(disclosure("with_both")).alias("disclosure"))
+    return checkpoint(disclosed.where(F.col("disclosure") >= policy.generalise_at))
 
 
 @keeping_only_its_result

@@ -76,6 +76,32 @@ def test_terms_are_generalised_or_removed_by_what_they_disclose(spark, written_p
     assert not re.search("Python|Arrow|Pandas", "".join([*written_plans, plan_of(cleaned)]))
 
 
+def test_a_name_is_found_however_far_from_the_identifier_it_stands(spark):
+    closing = prose("closing", 20)
+    letters = [f"Quillfeather {prose(n, 40)} {closing} QF@mail.example" for n in range(4)]
+    copied = [f"Hapaxford{mark} {closing} hx@mail.example" for mark in ",,:!"]
+    others = [f"{prose(n, 5)} {closing}" for n in range(100, 300)]
+    cleaned = sanitise(table(spark, enumerate(letters + copied + others)))
+    assert [text for _, text in sorted(cleaned.collect())] == [
+        *(f" {prose(n, 40)} {closing} [EMAIL]" for n in range(4)),
+        *(text.replace("hx@mail.example", "[EMAIL]") for text in copied),
+        *others,
+    ]
+
+
+def test_far_sightings_count_for_a_term_like_near_ones(spark):
+    letters = [f"Quillfeather {prose(n, 2 if n < 3 else 30)} QF@mail.example 10.0.0.1" for n in range(12)]
+    rows = [*enumerate(letters + [prose(n, 5) for n in range(100, 300)]), *[(11, letters[11])] * 3]
+    spans = found(table(spark, rows))
+    assert [[kind for kind, _, _ in spans[n]] for n in range(12)] == [["giveaway", "email", "ip"]] * 12
+
+
+def test_within_one_text_only_what_recurs_beside_an_identifier_is_marked(spark):
+    thread = " ".join(f"{prose(n, 20)} Quillfeather QF@mail.example" for n in range(3))
+    spans = found(table(spark, enumerate([thread, *(prose(n, 5) for n in range(100, 300))])))
+    assert [kind for kind, _, _ in spans[0]] == ["giveaway", "email"] * 3
+
+
 def test_a_revealing_term_can_be_hidden_where_no_identifier_stands(spark, written_plans):
     letters = [f"the {prose(n, 3)} of Zorbury QF@mail.example wrote" for n in range(6)]
     others = [f"the {prose(n, 5)} of wrote" for n in range(100, 300)]
