@@ -58,6 +58,8 @@ def learn_lexicon(
 
     Up to ``max_terms`` words that are significantly more frequent in toxic documents compete in a ridge
     regression. Words that merely travel with a toxic one share a small weight among them, and are dropped.
+    A toxic document that has none of the remaining terms must owe its label to rarer words. Those of its words
+    that no clean document has fill what is left of ``max_terms``, and keep whatever weight a second fit gives them.
     Phrases in which a term is nearly always harmless become exceptions. Last, the length exponent and the
     threshold are set for the fewest errors. Null and tied labels are ignored, and without labels of both kinds the
     lexicon is empty.
@@ -69,7 +71,11 @@ def learn_lexicon(
     terms = F.transform(F.array_distinct(words), lambda word: F.translate(word, STAND_INS, STOOD_FOR))
     worded = checkpoint(sample.select("label", F.array_distinct(terms).alias("terms")))
 
-    lexicon = Lexicon(_weights(worded, _candidates(worded, max_terms)))
+    fitted = _weights(worded, _candidates(worded, max_terms))
+    weights = {term: weight for term, weight in fitted.items() if weight >= _MIN_WEIGHT}
+    if rare := _rare_candidates(worded, list(weights), max_terms - len(weights)):
+        weights = _weights(worded, [*weights, *rare])
+    lexicon = Lexicon(weights)
     if not lexicon.weights:
         return lexicon
     return _calibrated(lexicon._replace(exceptions=_exceptions(sample, lexicon, max_terms)), sample)
@@ -130,6 +136,13 @@ def _candidates(worded: DataFrame, most: int) -> list[str]:
     return [row["value"] for row in telling.orderBy(statistic.desc(), "value").take(most)]
 
 
+def _rare_candidates(worded: DataFrame, accepted: list[str], most: int) -> list[str]:
+    """The words that are in a toxic document without any ``accepted`` term, and in no clean one; commonest first."""
+    explained = F.col("label") & F.exists("terms", lambda term: term.isin(accepted))
+    only_toxic = _tally(worded.where(~explained), F.col("terms")).where("clean = 0")
+    return [row["value"] for row in only_toxic.orderBy(F.desc("toxic"), "value").take(most)]
+
+
 def _weights(worded: DataFrame, candidates: list[str]) -> dict[str, float]:
     if not candidates:
         return {}
@@ -138,7 +151,7 @@ def _weights(worded: DataFrame, candidates: list[str]) -> dict[str, float]:
     # The penalty is that of a standard normal prior on each weight.
     regression = LogisticRegression(regParam=1 / worded.count(), standardization=False, maxIter=50, tol=1e-4)
     weights = regression.fit(examples).coefficients.toArray().round(2).tolist()
-    return {term: weight for term, weight in zip(candidates, weights) if weight >= _MIN_WEIGHT}
+    return {term: weight for term, weight in zip(candidates, weights) if weight > 0}
 
 
 def _exceptions(sample: DataFrame, lexicon: Lexicon, most: int) -> list[str]:

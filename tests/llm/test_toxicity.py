@@ -52,6 +52,17 @@ def test_terms_and_exceptions_are_learned_but_not_the_bystanders_of_a_copied_tex
     assert [row.score >= 0.5 for row in sorted(score_toxicity(docs, lexicon).collect())] == [True] * 120 + [False] * 210
 
 
+def test_rare_insults_are_learned_from_the_toxic_texts_that_nothing_else_explains(spark):
+    fillers = [prose(n, 12) for n in range(200)]
+    toxic = [f"{fillers[n]} slobbo {prose(500 + n, 3)}" for n in range(30)]
+    toxic += [f"{filler} {word}" for filler, word in zip(fillers[30:], ["grubwit", "grubwit", "dungfob"])]
+    labels = table(spark, [(n, int(n < len(toxic))) for n in range(len(toxic + fillers))], LABELS)
+    lexicon = learn_lexicon(table(spark, enumerate(toxic + fillers)), labels)
+    assert lexicon.weights.keys() == {"slobbo", "grubwit", "dungfob"}
+    unseen = table(spark, enumerate(f"{word} {prose(999, 12)}" for word in ("grubwit", "dungfob", "friend")))
+    assert [row.score >= 0.5 for row in sorted(score_toxicity(unseen, lexicon).collect())] == [True, True, False]
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     """Only the largest sample holds out enough toxic documents to measure recall by."""
     sample_dir = str(data_root / "sf0.1")
