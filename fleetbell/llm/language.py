@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbell.llm import blocks, ppm
@@ -18,6 +18,9 @@ ORDER = 4
 MAX_TRAINING_BYTES = 16 << 20
 
 _SAMPLE_STEPS = 128
+_PIECES_PER_ALLOWANCE = 16
+_SHORT_TEXT_BYTES = 256
+_MAX_CHARACTER_BYTES = 4
 
 
 class LanguageTrees(NamedTuple):
@@ -30,17 +33,24 @@ class LanguageTrees(NamedTuple):
 def learn_languages(docs: DataFrame, order: int = ORDER, max_bytes: int = MAX_TRAINING_BYTES) -> LanguageTrees:
     """Grow the trees from the ``text`` and ``lang`` of a bounded sample; rows that lack either are ignored.
 
-    Each language has an equal part of ``max_bytes``, and fills it with distinct, whole texts in hash order. No
-    tree has more grams of an order than it saw bytes, which bounds the model that is broadcast.
+    Each language has an equal part of ``max_bytes``, and fills it with distinct texts in hash order; a long text
+    takes part as the pieces that it is cut into. Every language gets a tree, and a ``max_bytes`` too small for that
+    is an error. No tree has more grams of an order than it saw bytes, which bounds the model that is broadcast.
     """
-    texts = docs.where("lang IS NOT NULL AND text != ''").select("lang", "text", F.xxhash64("text").alias("code"))
+    labelled = docs.where("lang IS NOT NULL AND text != ''")
+    languages = labelled.select("lang").distinct().count()
+    allowance = max_bytes // max(languages, 1)
+    if allowance < _MAX_CHARACTER_BYTES:
+        raise ValueError(f"max_bytes={max_bytes} may not hold a character for each of {languages} languages")
+    pieces = labelled.select("lang", F.explode(_pieces(F.col("text"), allowance)).alias("text"))
+    texts = pieces.withColumn("code", F.xxhash64("text"))
     sizes = checkpoint(texts.select("lang", "code", F.octet_length("text").alias("size")).distinct())
-    allowance = max_bytes // max(sizes.select("lang").distinct().count(), 1)
-    fitting = sizes.where(F.col("size") <= allowance)
-    volumes = checkpoint(fitting.groupBy("lang").agg(F.sum("size").alias("volume")))
+    volumes = checkpoint(sizes.groupBy("lang").agg(F.sum("size").alias("volume"), F.min("code").alias("first_code")))
     # The start of a language's hash order is cut into steps, and as many are taken as fit. Only steps are sorted.
     step = F.floor((F.col("code") / 2.0**64 + 0.5) * F.col("volume") / (2 * allowance) * _SAMPLE_STEPS)
-    early = lookup(fitting, volumes, ["lang"]).withColumn("step", step).where(F.col("step") < _SAMPLE_STEPS)
+    # A language's first piece has a step to itself, which always fits.
+    step = F.when(F.col("code") == F.col("first_code"), -1).otherwise(step)
+    early = lookup(sizes, volumes, ["lang"]).withColumn("step", step).where(F.col("step") < _SAMPLE_STEPS)
     steps = early.groupBy("lang", "step").agg(F.sum("size").alias("size"))
     filled = steps.withColumn("filled", F.sum("size").over(Window.partitionBy("lang").orderBy("step")))
     taken = filled.where(F.col("filled") <= allowance).select("lang", "step")
@@ -85,3 +95,10 @@ def identify_languages(docs: DataFrame, model: LanguageTrees) -> DataFrame:
             }
 
     return with_text_measures(docs, identify, "lang_pred string, score double, bits_per_byte double")
+
+
+def _pieces(text: Column, allowance: int) -> Column:
+    """All of a text, in pieces that each fit into ``allowance`` bytes; many times over, unless that is tiny."""
+    most = max(allowance // _PIECES_PER_ALLOWANCE, min(allowance, _SHORT_TEXT_BYTES))
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{most // _MAX_CHARACTER_BYTES}}}+"), 0)
+    return F.when(F.octet_length(text) <= most, F.array(text)).otherwise(cut)

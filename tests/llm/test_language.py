@@ -71,6 +71,25 @@ def test_the_model_is_bounded_by_its_sample(spark):
     assert trees.keys() == {"a", "b"} and all(len(tree[-1][0]) <= 500 for tree in trees.values())
 
 
+@pytest.mark.parametrize("words", [80, 3000])
+def test_languages_that_have_only_long_texts_are_learned_within_the_bound(spark, words):
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "é日𐌰"]
+    rows = [(n, prose(f"{letters}{n}", words, letters), letters) for letters in alphabets for n in range(9)]
+    model = learn_languages(table(spark, rows, LABELLED), max_bytes=500 * len(alphabets))
+    assert model.trees.keys() == set(alphabets)
+    assert all(len(tree[-1][0]) <= 500 for tree in model.trees.values())
+    unseen = table(spark, [(n, prose(n, 30, letters)) for n, letters in enumerate(alphabets)])
+    assert [row.lang_pred for row in sorted(identify_languages(unseen, model).collect())] == alphabets
+
+
+def test_the_smallest_bound_leaves_no_language_out_and_a_smaller_one_is_refused(spark):
+    docs = table(spark, [(n, prose(n, 20, f"{chr(0x10400 + n)}aé"), str(n)) for n in range(40)], LABELLED)
+    trees = learn_languages(docs, max_bytes=160).trees
+    assert len(trees) == 40 and all(len(tree[-1][0]) <= 4 for tree in trees.values())
+    with pytest.raises(ValueError, match="40 languages"):
+        learn_languages(docs, max_bytes=159)
+
+
 def test_empty_tables(spark, no_docs):
     model = learn_languages(table(spark, [], LABELLED))
     assert bag(identify_languages(table(spark, [(1, "words")]), model), "lang_pred", "score") == Counter([("und", 0)])
