@@ -1,6 +1,9 @@
 """Notifications are stored first and posted afterwards, so that a failed post is never a lost alert."""
 
 import uuid
+from collections import deque
+from functools import reduce
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from fleetbell.functions.rendering import json_payload
 from fleetbell.operators.deliveries import succeeded
 from fleetbell.operators.joins import lookup, salted_lookup
 from fleetbell.sinks.ledger import Ledger
-from fleetbell.sinks.posting import PostingRound
+from fleetbell.sinks.posting import PostingRound, Tally
 from fleetbell.sinks.tables import VersionedTable, read_appended
 from fleetbell.sinks.transports import Transport
 from fleetbell.sources.schemas import SCHEMAS
@@ -21,6 +24,9 @@ MAX_TRIES = 3
 ROUND_ITEMS = 2_000
 ROUND_SECONDS = 10.0
 
+# A monotonically increasing id counts the rows of its task in the lower 33 bits.
+_IDS_PER_TASK = 1 << 33
+
 # One URL for all items, or a table of ``store_id`` and ``webhook_url``, or none so far.
 Webhook = str | DataFrame | None
 
@@ -99,21 +105,56 @@ class Outbox:
         ``round_seconds``. Receipts are committed after every round, so a stop repeats that round only. A webhook
         that refuses one of an earlier run's items again is not offered the rest of its backlog in this run.
         Without a transport the items go on waiting.
+
+        The queue is cut into pages once. A round reads one page and what the last round left, never the whole outbox.
         """
         if transport is None:
             return
         if storage.exists(self._spark, self._current("receipts")):
             self._end_epoch()
-        context, schema = self._spark.sparkContext, self._receipt_schema
-        undelivered, postponed = context.accumulator(0), context.accumulator(1)
+        context, schema, receipts_path = self._spark.sparkContext, self._receipt_schema, self._current("receipts")
+        connections = connections or context.defaultParallelism
         limits = (max_tries, round_items, round_seconds)
-        while postponed.value:
-            postponed = context.accumulator(0)
-            posting = PostingRound(transport, self._key, to_arrow_schema(schema), *limits, postponed, undelivered)
-            with storage.batch_scratch(self._spark):
-                queue = self._in_posting_order(self._due(), connections or context.defaultParallelism)
-                queue.mapInArrow(posting, schema).write.mode("append").parquet(self._current("receipts"))
-        self._end_epoch(all_delivered=not undelivered.value)
+        left, refusing, wants_page, all_delivered = [], None, True, True
+        left_table, refusing_table = storage.ScratchTable(), storage.ScratchTable()
+        with storage.batch_scratch(self._spark):
+            due = self._due()
+            pages = self._write_pages(due, connections, round_items)
+            while pages or left:
+                if pages and wants_page:
+                    left.append(self._spark.read.schema(due.schema).parquet(pages.popleft()))
+                queue = _without_backlog_of(reduce(DataFrame.unionByName, left), refusing)
+                tally = Tally(*(context.accumulator(0) for _ in Tally._fields))
+                posting = PostingRound(transport, self._key, to_arrow_schema(schema), *limits, tally)
+                receipts = storage.materialize(self._in_posting_order(queue, connections).mapInArrow(posting, schema))
+                receipts.write.mode("append").parquet(receipts_path)
+
+                all_delivered &= not tally.undelivered.value
+                if tally.refusing.value:
+                    refusing = refusing_table.replace(self._refusing(queue, receipts, refusing))
+                left = [left_table.replace(self._untried(queue, receipts))] if tally.postponed.value else []
+                # Slow webhooks get no further page until they need it, unless a faster one would have to wait.
+                wants_page = tally.postponed.value < connections * round_items or tally.caught_up.value > 0
+        self._end_epoch(all_delivered)
+
+    def _write_pages(self, items: DataFrame, connections: int, round_items: int) -> deque[str]:
+        """Scratch folders in posting order, each with the next ``round_items`` of every posting task."""
+        path = storage.scratch_path(self._spark)
+        page = F.floor(F.monotonically_increasing_id() % _IDS_PER_TASK / round_items)
+        self._in_posting_order(items, connections).withColumn("page", page).write.partitionBy("page").parquet(path)
+        folders = (f"{path}/page={number}" for number in count())
+        return deque(takewhile(lambda folder: storage.exists(self._spark, folder), folders))
+
+    def _untried(self, queue: DataFrame, receipts: DataFrame) -> DataFrame:
+        """The items that a round could have posted but did not get to."""
+        tried = receipts.select(*self._key).hint("shuffle_hash")
+        return lookup(queue.where("webhook_url IS NOT NULL"), tried, self._key, "left_anti")
+
+    def _refusing(self, queue: DataFrame, receipts: DataFrame, known: DataFrame | None) -> DataFrame:
+        """The webhooks that refused an earlier run's item again in a round, and those ``known`` to have done so."""
+        failed = self._outcomes(receipts).where("delivered IS NOT TRUE").select(*self._key).hint("shuffle_hash")
+        found = lookup(queue.where("backlog"), failed, self._key, "left_semi").select("webhook_url", "backlog")
+        return (found if known is None else found.union(known)).distinct()
 
     def _epoch(self) -> int:
         return self._pending.progress().get("epoch", 0)
@@ -142,13 +183,9 @@ class Outbox:
         return self._pending.read().unionByName(new).join(outcomes, self._key, "left").where("delivered IS NOT TRUE")
 
     def _due(self) -> DataFrame:
-        """The undelivered items that this run has yet to try; an empty URL becomes null."""
+        """The undelivered items with this run's webhooks; an empty URL becomes null."""
         settled = {"webhook_url": F.nullif("webhook_url", F.lit("")), "backlog": F.col("tries") > 0}
-        items = self._addressed(self._undelivered()).withColumns(settled)
-        if not storage.exists(self._spark, self._current("receipts")):
-            return items
-        still_refusing = items.where("backlog AND last_try IS NOT NULL").select("webhook_url", "backlog").distinct()
-        return lookup(items.where("last_try IS NULL"), still_refusing, still_refusing.columns, "left_anti")
+        return self._addressed(self._undelivered().drop("last_try", "delivered")).withColumns(settled)
 
     def _addressed(self, items: DataFrame) -> DataFrame:
         if isinstance(self._webhook, DataFrame):
@@ -199,3 +236,8 @@ class DigestOutbox(Outbox):
     def __init__(self, spark: SparkSession, out_dir: str, webhook: Webhook) -> None:
         name = "store_digests" if isinstance(webhook, DataFrame) else "digests"
         super().__init__(spark, f"{out_dir}/{name}", "run_id bigint", webhook, "store_id bigint")
+
+
+def _without_backlog_of(queue: DataFrame, refusing: DataFrame | None) -> DataFrame:
+    # A broadcast would pass the same webhooks through Spark's driver in every round.
+    return queue if refusing is None else lookup(queue, refusing.hint("shuffle_hash"), refusing.columns, "left_anti")

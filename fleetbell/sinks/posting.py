@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Accumulator
@@ -19,12 +20,25 @@ from fleetbell.sinks.transports import Post, Transport
 _WEBHOOKS_AT_ONCE = 16
 
 
+class Tally(NamedTuple):
+    """What the tasks of one round report.
+
+    ``postponed`` counts the items left for the next round, and ``undelivered`` those left for a later run.
+    ``refusing`` counts the webhooks that refused an earlier run's item again, and ``caught_up`` those that got
+    through all that they were offered.
+    """
+
+    postponed: Accumulator
+    undelivered: Accumulator
+    refusing: Accumulator
+    caught_up: Accumulator
+
+
 @dataclass(frozen=True)
 class PostingRound:
     """Posts the first ``max_items`` of a task's queue, and begins no further item after ``max_seconds``.
 
     Each webhook's items go in order, in a thread of their own, so one that does not answer delays only itself.
-    ``postponed`` counts the items left for the next round, and ``undelivered`` those left for a later run.
     """
 
     transport: Transport
@@ -33,8 +47,7 @@ class PostingRound:
     max_tries: int
     max_items: int
     max_seconds: float
-    postponed: Accumulator
-    undelivered: Accumulator
+    tally: Tally
 
     def __call__(self, queue: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_webhook, room = defaultdict(list), self.max_items
@@ -44,14 +57,17 @@ class PostingRound:
             for item in taken:
                 by_webhook[item["webhook_url"]].append(item)
             room -= len(taken)
-            self.undelivered.add(len(batch) - len(addressed))
-            self.postponed.add(len(addressed) - len(taken))
+            self.tally.undelivered.add(len(batch) - len(addressed))
+            self.tally.postponed.add(len(addressed) - len(taken))
 
         with ThreadPoolExecutor(_WEBHOOKS_AT_ONCE) as pool:
             serve = partial(self._serve, deadline=time.monotonic() + self.max_seconds)
-            tried = list(chain.from_iterable(pool.map(serve, by_webhook.values())))
-        self.postponed.add(self.max_items - room - len(tried))
-        self.undelivered.add(sum(receipts[-1]["http_status"] not in SUCCESS_STATUSES for receipts in tried))
+            served = list(pool.map(serve, by_webhook.values()))
+        tried = list(chain.from_iterable(served))
+        self.tally.postponed.add(self.max_items - room - len(tried))
+        self.tally.undelivered.add(sum(receipts[-1]["http_status"] not in SUCCESS_STATUSES for receipts in tried))
+        self.tally.refusing.add(sum(_refused_again(receipts[-1]) for receipts in tried))
+        self.tally.caught_up.add(sum(len(done) == len(offered) for done, offered in zip(served, by_webhook.values())))
         yield pa.RecordBatch.from_pylist(list(chain.from_iterable(tried)), self.receipt_schema)
 
     def _serve(self, items: list[dict], deadline: float) -> list[list[dict]]:
@@ -59,8 +75,7 @@ class PostingRound:
         tried = []
         for item in items:
             tried.append(self._try_item(item))
-            refused_again = item["tries"] and tried[-1][-1]["http_status"] not in SUCCESS_STATUSES
-            if refused_again or time.monotonic() > deadline:
+            if _refused_again(tried[-1][-1]) or time.monotonic() > deadline:
                 break
         return tried
 
@@ -80,3 +95,7 @@ class PostingRound:
         except Exception:
             logging.getLogger(__name__).exception("try %d of item %s failed", post.try_no, post.item)
             return None
+
+
+def _refused_again(last_receipt: dict) -> bool:
+    return last_receipt["tries"] > 0 and last_receipt["http_status"] not in SUCCESS_STATUSES

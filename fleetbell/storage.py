@@ -76,6 +76,22 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class ScratchTable:
+    """A table that a loop materializes again and again, of which only the latest version takes up space."""
+
+    def __init__(self) -> None:
+        self._path = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may be derived from the version before, and then remove that version."""
+        earlier, self._path = self._path, scratch_path(rows.sparkSession)
+        stored = materialize(rows, self._path)
+        if earlier:
+            file_system, location = _locate(rows.sparkSession, earlier)
+            file_system.delete(location, True)
+        return stored
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).where("false")

@@ -160,3 +160,32 @@ def test_compaction_loses_no_entry_and_later_polls_do_not_undo_it(spark, fleet,
     assert run_alert_job(spark, data_dir, out_dir, poll_at=at(0), **options).isEmpty()
     assert values_of(ledger.read(), "message_id") == [2, 4, 5]
     assert values_of(spark.read.parquet(f"{out_dir}/ledger_archive"), "message_id") == [1, 3]
+
+
+def test_later_rounds_read_neither_the_outbox_nor_earlier_receipts(spark, out_dir, tmp_path):
+    outbox, recorder = outbox_with(spark, out_dir, *((s, n) for s in (1, 2) for n in range(3))), PostRecorder(tmp_path)
+
+    def spoil_the_tables(post):
+        for path in Path(out_dir).glob("*/*/epoch=0/*.parquet"):
+            path.write_text("deliberately corrupted for the test, so that reading it would fail")
+        return 200
+
+    outbox.deliver(recorder.transport(spoil_the_tables), connections=1, round_items=2)
+    posted = sorted((post["item"] for post in recorder.posts()), key=lambda item: item[0])
+    assert posted == ["1/0", "1/1", "1/2", "2/0", "2/1", "2/2"]
+
+
+def test_rounds_that_run_out_of_time_keep_the_order_and_lose_nothing(spark, out_dir, tmp_path):
+    outbox, recorder = outbox_with(spark, out_dir, (99, 0), *((1, n) for n in range(5))), PostRecorder(tmp_path)
+    outbox.deliver(recorder.transport(), connections=1, round_items=3, round_seconds=0)
+    assert [post["item"] for post in recorder.posts()] == [f"1/{number}" for number in range(5)]
+    assert values_of(outbox.states(), "state") == ["delivered"] * 5 + ["no_webhook"]
+
+
+def test_a_refusing_webhook_is_probed_once_however_many_rounds_its_backlog_fills(spark, out_dir, tmp_path):
+    outbox = outbox_with(spark, out_dir, *((s, n) for s in (1, 2, 3) for n in range(2)))
+    outbox.deliver(lambda post: 503, max_tries=1)
+    recorder = PostRecorder(tmp_path)
+    transport = recorder.transport(lambda post: 200 if post.url.endswith("/3") else 503)
+    outbox_with(spark, out_dir, (1, 2)).deliver(transport, max_tries=1, connections=1, round_items=1)
+    assert sorted(post["item"] for post in recorder.posts()) == ["1/0", "1/2", "2/0", "3/0", "3/1"]
