@@ -1,15 +1,26 @@
 """The plain-text reports of searches."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetbell import storage
 from fleetbell.functions.rendering import report_entry, report_heading
 from fleetbell.operators.joins import lookup, shuffle_partitions
 from fleetbell.sinks.tables import read_appended
 
+BLOCKS_PER_FILE = 20_000
+# File systems limit the entries of one folder, and add them one at a time.
+_SHELVES = 256
+
 
 def write_text_report(results: DataFrame, folder: str) -> None:
     """Write one Date / From / Message block per result.
@@ -30,11 +41,69 @@ def write_request_reports(blocks: DataFrame, folder: str) -> None:
 
     A very long report is spread over several files, which are in order when taken by name.
     """
-    index_path, batch = f"{folder}/index", f"{folder}/{uuid.uuid4().hex}"
-    listed = read_appended(blocks.sparkSession, index_path, "request_id bigint")
+    spark, index_path, batch = blocks.sparkSession, f"{folder}/index", f"{folder}/{uuid.uuid4().hex}"
+    listed = read_appended(spark, index_path, "request_id bigint")
     fresh = lookup(blocks, listed, ["request_id"], "left_anti")
-    order = ("request_id", "block_no")
-    in_order = fresh.repartitionByRange(shuffle_partitions(fresh), *order).sortWithinPartitions(*order)
-    in_order.select("request_id", "block").write.partitionBy("request_id").text(batch)
-    place = F.concat(F.lit(f"{batch}/request_id="), "request_id").alias("folder")
-    fresh.where("block_no = 0").select("request_id", place).write.mode("append").parquet(index_path)
+    shelved = fresh.withColumn("shelf", F.pmod(F.xxhash64("request_id"), F.lit(_SHELVES)))
+    placed = shelved.withColumn("place", F.concat(F.lit("shelf="), "shelf", F.lit("/request_id="), "request_id"))
+    storage.make_folder(spark, batch)
+    root = storage.qualified(spark, batch)
+    (_write_in_place if _arrow_reaches(spark, root) else _write_partitioned)(placed, root)
+    place = F.concat(F.lit(f"{batch}/"), "place").alias("folder")
+    placed.where("block_no = 0").select("request_id", place).write.mode("append").parquet(index_path)
+
+
+def _write_in_place(blocks: DataFrame, root: str) -> None:
+    """The tasks put each file where it belongs. No commit is needed, since a report counts once the index lists it.
+
+    Spark's own writer would leave every report's folder for a single process to move when the job ends.
+    """
+    parts = blocks.withColumn("part", F.floor(F.col("block_no") / BLOCKS_PER_FILE))
+    dealt = parts.repartition(shuffle_partitions(parts), "request_id", "part")
+    in_order = dealt.sortWithinPartitions("request_id", "block_no").select("place", "part", "block")
+    in_order.mapInArrow(partial(_write_files, root), "files bigint").write.format("noop").mode("append").save()
+
+
+def _write_partitioned(blocks: DataFrame, root: str) -> None:
+    """The same folders by Spark's writer, for a file system that only Hadoop knows."""
+    order = ("shelf", "request_id", "block_no")
+    in_order = blocks.repartitionByRange(shuffle_partitions(blocks), *order).sortWithinPartitions(*order)
+    in_order.select("shelf", "request_id", "block").write.mode("append").partitionBy("shelf", "request_id").text(root)
+
+
+def _write_files(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file appears whole under a fixed name, so a task that is run twice doubles nothing."""
+    (file_system, base), draft, files = _by_arrow(root), f"_draft-{uuid.uuid4().hex}", 0
+    rows = chain.from_iterable(
+        zip(batch["place"].to_pylist(), batch["part"].to_pylist(), batch["block"].cast(pa.large_binary()).to_pylist())
+        for batch in batches
+    )
+    for (place, part), blocks in groupby(rows, itemgetter(0, 1)):
+        folder = f"{base}/{place}"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(f"{folder}/{draft}", compression=None, buffer_size=1 << 16) as stream:
+            stream.writelines(block + b"\n" for *_, block in blocks)
+        file_system.move(f"{folder}/{draft}", f"{folder}/part-{part:09d}.txt")
+        files += 1
+    yield pa.record_batch({"files": [files]})
+
+
+def _arrow_reaches(spark: SparkSession, folder: str) -> bool:
+    """Whether a task finds an existing folder through Arrow."""
+
+    def look(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            file_system, path = _by_arrow(folder)
+            found = file_system.get_file_info(path).type == pyarrow.fs.FileType.Directory
+        except (OSError, ValueError, ImportError, pa.ArrowException):
+            found = False
+        yield pa.record_batch({"found": [found]})
+
+    return spark.range(1, numPartitions=1).mapInArrow(look, "found boolean").first().found
+
+
+def _by_arrow(qualified: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    # Hadoop does not escape a qualified path, so only its root can be parsed as a URI.
+    scheme, authority = urlsplit(qualified)[:2]
+    file_system, base = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    return file_system, base.rstrip("/") + qualified.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")

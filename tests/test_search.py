@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from fleetbell.plans.search import message_search, search_request_batch, search_request_reports
+from fleetbell.sinks import reports as report_sink
 from tests.support import DAY, at, edge_case_inbox, message, rows_of, settings, store
 
 RULE = "-" * 40
@@ -100,3 +101,31 @@ def test_each_request_gets_one_text_report(spark, fleet, out_dir):
         (2, f"Found 0 message(s) matching the criteria:\nKeywords: gas\nTime Interval: 1 day\n{RULE}\n"),
     ]
     assert rows_of(spark.read.parquet(f"{out_dir}/rejected_requests"), "request_id", "reason") == [(3, "bad_interval")]
+
+
+def written_reports(spark, folder):
+    """Write five made-up blocks for each of three requests, check the texts, and give each report's files."""
+    blocks = spark.range(15).selectExpr("id % 3 - 1 AS request_id", "id div 3 AS block_no", "concat('é ', id) AS block")
+    report_sink.write_request_reports(blocks, folder)
+    index = rows_of(spark.read.parquet(f"{folder}/index"))
+    files = {key: sorted(Path(place).glob("part-*")) for key, place in index}
+    texts = {key: b"".join(map(Path.read_bytes, paths)).decode() for key, paths in files.items()}
+    assert texts == {key: "".join(f"é {number}\n" for number in range(key + 1, 15, 3)) for key in (-1, 0, 1)}
+    return list(files.values())
+
+
+def test_reports_are_put_in_place_by_the_tasks_and_share_no_single_folder(spark, tmp_path):
+    files = written_reports(spark, f"{tmp_path}/a b%20c")
+    assert len({paths[0].parent.parent for paths in files}) > 1
+    assert [path.parent.name for path in tmp_path.rglob("_SUCCESS")] == ["index"]
+
+
+def test_a_long_report_is_spread_over_files_in_order(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(report_sink, "BLOCKS_PER_FILE", 2)
+    assert list(map(len, written_reports(spark, out_dir))) == [3, 3, 3]
+
+
+def test_reports_are_the_same_where_arrow_cannot_write(spark, out_dir, monkeypatch):
+    assert not report_sink._arrow_reaches(spark, "viewfs://made-up/reports")
+    monkeypatch.setattr(report_sink, "_arrow_reaches", lambda *_: False)
+    written_reports(spark, out_dir)
