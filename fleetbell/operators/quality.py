@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from fleetbell.functions.times import MICROS_PER_SECOND, decode_timestamp, micros_between, utc_day
 from fleetbell.interval import Interval
 from fleetbell.operators.joins import salted_lookup
-from fleetbell.operators.messages import distinct_links, once_each
+from fleetbell.operators.messages import once_each
 from fleetbell.sources.schemas import CHAT_KEY, HANDLE_KEY, MESSAGE_DAY, MESSAGE_KEY
 from fleetbell.sources.tables import Inbox
 
 # A sender's clock may run ahead by this much before a message's date is disbelieved.
 MAX_CLOCK_LEAD = Interval(24, "hour")
+# About how many messages and links one task of the audit holds, however many there are in all.
+AUDIT_ROWS_PER_TASK = 500_000
 
 _CONTENT = ["handle_id", "service", "date_ns", "is_from_me", "text"]
 
@@ -39,20 +41,28 @@ def load_report(checked: DataFrame) -> DataFrame:
 
 
 def audit_links(inbox: Inbox) -> DataFrame:
-    """Per store, counts of the missing or ambiguous links that cost a message its sender or double it."""
+    """Per store, counts of the missing or ambiguous links that cost a message its sender or double it.
+
+    Ids compress so well that a task sized by bytes would get tens of millions of them. Messages and links therefore
+    only stream past the handles and chats, and are dealt out by their number before anything is kept for each.
+    """
     chats = inbox.chats.select(*CHAT_KEY, F.isnotnull("chat_identifier").alias("chat_named"))
     handles = inbox.handles.select(*HANDLE_KEY, F.isnotnull("uncanonicalized_id").alias("handle_named"))
-    links = distinct_links(inbox.links).join(chats, CHAT_KEY, "left")
-    messages = once_each(inbox.messages).join(handles, HANDLE_KEY, "left")
+    links = inbox.links.join(chats.hint("shuffle_hash"), CHAT_KEY, "left")
+    messages = inbox.messages.join(handles.hint("shuffle_hash"), HANDLE_KEY, "left")
+    row_count = inbox.links.select().union(inbox.messages.select()).count()
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, -(-row_count // AUDIT_ROWS_PER_TASK))
 
     link_facts = links.selectExpr(
-        *MESSAGE_KEY, "true AS is_link", "chat_named AS named", "chat_named IS NULL AS dangling"
+        *MESSAGE_KEY, "chat_id", "true AS is_link", "chat_named AS named", "chat_named IS NULL AS dangling"
     )
     message_facts = messages.selectExpr(
         *MESSAGE_KEY, "false AS is_link", "handle_named AS named", "handle_id != 0 AND handle_named IS NULL AS dangling"
     )
     per_message = (
-        link_facts.unionByName(message_facts)
+        link_facts.unionByName(message_facts, allowMissingColumns=True)
+        .repartition(tasks, *MESSAGE_KEY)
+        .distinct()
         .groupBy(*MESSAGE_KEY)
         .agg(
             F.expr("bool_or(NOT is_link) AS present"),
