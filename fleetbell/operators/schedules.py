@@ -2,18 +2,30 @@
 
 A sender's best match so far *reigns* until a better one arrives. It wins each poll of its reign that has it in
 the lookback, and if it has left the lookback, so have the others. Matches are therefore never compared with
-polls: only reigns are unrolled, into as many rows as the result has ids.
+polls. A store's record changes only where a reign begins or ends, so it is made once for all polls in between.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetbell.functions.rendering import summary_line, timeframe_label
-from fleetbell.functions.times import decode_timestamp, longest_seconds, next_poll, row_cutoff_ns, singular_unit
-from fleetbell.operators.joins import narrow_down, salted_lookup, shuffle_partitions
+from fleetbell.functions.times import (
+    decode_timestamp,
+    floor_time,
+    longest_seconds,
+    next_poll,
+    row_cutoff_ns,
+    singular_unit,
+)
+from fleetbell.interval import MONTHS_PER_UNIT, SECONDS_PER_UNIT
+from fleetbell.operators.joins import narrow_down, salted_lookup
 from fleetbell.operators.rules import sound_rules
 from fleetbell.sources.schemas import MESSAGE_KEY
 
+# A store's polls are worked out in spans of this many, so no group grows with the length of the schedule.
+_POLLS_PER_SPAN = 48
+_RECORDS_PER_TASK = 500_000
+
 
 def with_expiry(candidates: DataFrame, stores: DataFrame) -> DataFrame:
     """The candidates of sound rules with their store's lookback, and the Unix second after which no poll sees them."""
@@ -42,7 +54,12 @@ def reigns(candidates: DataFrame, stores: DataFrame, ledger: DataFrame, polls: r
     def in_lookback(poll: Column) -> Column:
         return F.col("date_ns") >= row_cutoff_ns(F.timestamp_seconds(poll), "lookback_value", "unit")
 
-    won = F.filter(F.sequence("first", "last", F.lit(polls.step)), in_lookback)
+    # No poll of a reign has a later cutoff than its last or, as months are clamped, than the end of that poll's day.
+    day = SECONDS_PER_UNIT["day"]
+    end_of_day = F.unix_seconds(floor_time(F.timestamp_seconds("last"), day)) + day - 1
+    strictest = F.when(F.col("unit").isin(*MONTHS_PER_UNIT), end_of_day).otherwise(F.col("last"))
+    held = F.sequence("first", "last", F.lit(polls.step))
+    won = F.when(in_lookback(strictest), held).otherwise(F.filter(held, in_lookback))
     winners = leaders.select(*MESSAGE_KEY, "sender", "date_ns", "text", won.alias("won")).where(F.size("won") > 0)
     notified = narrow_down(ledger, candidates, MESSAGE_KEY).distinct().withColumn("notified", F.lit(True))
     opening = F.get("won", 0)
@@ -52,30 +69,55 @@ def reigns(candidates: DataFrame, stores: DataFrame, ledger: DataFrame, polls: r
 
 
 def poll_records(reigns: DataFrame, stores: DataFrame, polls: range) -> DataFrame:
-    """Per sound store and poll: the senders ``found``, the winners' ids by outcome, newest first, and a summary."""
-    tasks = shuffle_partitions(stores)
-    # Both sides are dealt out before they are unrolled, since a few small rows become very many.
-    wins = reigns.select(*MESSAGE_KEY, "date_ns", "sent_at", "won").repartition(tasks, *MESSAGE_KEY)
-    wins = wins.withColumn("poll", F.explode("won"))
-    labels = sound_rules(stores).select("store_id", timeframe_label("lookback_value", "lookback_unit").alias("label"))
-    all_polls = F.explode(F.sequence(*(F.lit(second).cast("bigint") for second in (polls[0], polls[-1], polls.step))))
-    blanks = labels.repartition(tasks, "store_id").withColumn("poll", all_polls)
-
-    def newest_first(wanted: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(wanted, F.struct("date_ns", "message_id"))), asc=False)["message_id"]
-
-    grouped = wins.unionByName(blanks, allowMissingColumns=True).groupBy("store_id", "poll")
-    counted = grouped.agg(
-        F.count("message_id").alias("found"),
-        newest_first(F.isnotnull("message_id")).alias("winner_ids"),
-        newest_first(F.col("poll") == F.col("sent_at")).alias("sent_ids"),
-        F.max("label").alias("label"),
-    )
-    return counted.select(
-        "store_id",
-        F.timestamp_seconds("poll").alias("poll_at"),
-        "found",
-        "sent_ids",
-        F.array_except("winner_ids", "sent_ids").alias("already_notified_ids"),
-        summary_line("found", F.col("label")).alias("summary"),
+    """Per sound store and poll: the senders ``found``, the winners' ids by outcome, newest first, and a summary.
+
+    Only a row per store and span is shuffled. The records come in tasks of even size, each for a short range of time.
+    """
+    spans = _spans(reigns, stores, polls)
+    tasks = 1 + stores.count() * len(polls) // _RECORDS_PER_TASK
+    dealt = spans.repartitionByRange(tasks, "opens", "store_id").sortWithinPartitions("opens", "store_id")
+
+    after_sending = F.transform("stretches.sent_at", lambda poll: poll + polls.step)
+    changes = F.concat("stretches.start", "stretches.stop", "stretches.sent_at", after_sending)
+    inside = F.filter(F.array_distinct(changes), lambda poll: (poll > F.col("opens")) & (poll < F.col("closes")))
+    between_cuts = F.arrays_zip(
+        F.concat(F.array("opens"), "cuts").alias("since"), F.concat("cuts", F.array("closes")).alias("until")
     )
+    steady = dealt.withColumn("cuts", F.sort_array(inside)).select("*", F.inline(between_cuts))
+
+    since = F.col("since")
+    winners = F.filter("stretches", lambda stretch: (stretch["start"] <= since) & (since < stretch["stop"]))
+    sent_ids = F.filter("winners", lambda winner: winner["sent_at"] == since)["message_id"]
+    outcomes = {"found": F.size("winners").cast("bigint"), "sent_ids": sent_ids}
+    closing = {
+        "already_notified_ids": F.array_except("winners.message_id", "sent_ids"),
+        "summary": summary_line("found", F.col("label")),
+    }
+    records = steady.withColumn("winners", winners).withColumns(outcomes).withColumns(closing)
+    unrolled = records.withColumn("poll", F.explode(F.sequence(since, F.col("until") - 1, F.lit(polls.step))))
+    return unrolled.select("store_id", F.timestamp_seconds("poll").alias("poll_at"), *outcomes, *closing)
+
+
+def _spans(reigns: DataFrame, stores: DataFrame, polls: range) -> DataFrame:
+    """Per sound store and span of polls, from ``opens`` until before ``closes``: its ``label`` and ``stretches``.
+
+    A stretch is an unbroken run of polls that one reign wins, from ``start`` until before ``stop``. The newest
+    message's come first.
+    """
+    length = _POLLS_PER_SPAN * polls.step
+
+    def spans_touched(start: Column, stop: Column) -> Column:
+        first_span = start - F.pmod(start - polls.start % polls.step, F.lit(length))
+        return F.explode(F.sequence(first_span, stop - 1, F.lit(length))).alias("span")
+
+    following = F.transform("won", lambda poll: poll + polls.step)
+    runs = F.arrays_zip(F.array_except("won", following).alias("start"), F.array_except(following, "won").alias("stop"))
+    stretch = F.struct("date_ns", "message_id", "sent_at", "start", "stop").alias("stretch")
+    wins = reigns.select("*", F.inline(runs)).select("store_id", stretch, spans_touched(F.col("start"), F.col("stop")))
+    begin, end = (F.lit(second).cast("bigint") for second in (polls[0], polls[-1] + polls.step))
+    label = timeframe_label("lookback_value", "lookback_unit").alias("label")
+    blanks = sound_rules(stores).select("store_id", label).select("*", spans_touched(begin, end))
+    grouped = wins.unionByName(blanks, allowMissingColumns=True).groupBy("store_id", "span")
+    newest_first = F.sort_array(F.collect_list("stretch"), asc=False)
+    spans = grouped.agg(newest_first.alias("stretches"), F.max("label").alias("label"))
+    return spans.withColumns({"opens": F.greatest("span", begin), "closes": F.least(F.col("span") + length, end)})

@@ -21,20 +21,30 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 
 def append_new(
-    rows: DataFrame, path: str, key: Sequence[str], by_day: str | None = None, scope: Column | str = "true"
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    by_day: str | None = None,
+    scope: Column | str = "true",
+    balanced: bool = False,
 ) -> DataFrame:
     """Append the rows whose ``key`` the table does not hold yet, and return the whole table.
 
     ``by_day`` names a date column to lay the folders out by. Rows are then rebalanced by it, which
-    gives a quiet day one file and spreads a busy day over many tasks. ``scope`` tells which stored
-    rows can share a key with the new ones, so that the others need not be read.
+    gives a quiet day one file and spreads a busy day over many tasks, unless they come ``balanced``
+    that way. ``scope`` tells which stored rows can share a key with the new ones, so that the others
+    need not be read.
     """
     spark = rows.sparkSession
     fresh = rows
     if storage.exists(spark, path):
         stored_keys = read_appended(spark, path, rows.schema).where(scope).select(*key)
-        fresh = lookup(rows, stored_keys, key, "left_anti")
-    writer = fresh.hint("rebalance", by_day).write.partitionBy(by_day) if by_day else fresh.write
+        # Even a join with nothing would shuffle the rows.
+        if not (balanced and stored_keys.isEmpty()):
+            fresh, balanced = lookup(rows, stored_keys, key, "left_anti"), False
+    if by_day and not balanced:
+        fresh = fresh.hint("rebalance", by_day)
+    writer = fresh.write.partitionBy(by_day) if by_day else fresh.write
     writer.mode("append").parquet(path)
     return read_appended(spark, path, rows.schema).select(*rows.columns)
 

@@ -195,7 +195,8 @@ class OwnRulesStream(PollingStream):
         records = schedules.poll_records(reigns, self.stores, polls).withColumn("poll_day", utc_day("poll_at"))
         opening = F.timestamp_seconds(F.lit(first_poll))
         repeatable = (F.col("poll_day") >= utc_day(opening)) & (F.col("poll_at") >= opening)
-        append_new(records, self._records_path, ["store_id", "poll_at"], by_day="poll_day", scope=repeatable)
+        key = ["store_id", "poll_at"]
+        append_new(records, self._records_path, key, by_day="poll_day", scope=repeatable, balanced=True)
 
         won = reigns.where("sent_at IS NOT NULL").select(*MESSAGE_KEY, "sender", "date_ns", "text")
         shown = render_alerts(rules.with_store_zone(won, self.stores, defaults.DISPLAY_ZONE), F.col("zone"))
