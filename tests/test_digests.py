@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from functools import partialmethod
 
 import pytest
 
@@ -12,7 +13,8 @@ from fleetbell.plans.digests import (
     run_own_webhook_digest_job,
     upgrade_digest_from_logs,
 )
-from fleetbell.sinks.transports import unreliable_stand_in
+from fleetbell.sinks.outbox import Outbox
+from fleetbell.sinks.transports import accept_all, unreliable_stand_in
 from tests.support import WEBHOOK, PostRecorder, at, rows_of, step, store, upgrade_output, values_of
 
 PHP, LIB = upgrade_output("php 1 -> 2"), upgrade_output('lib "1"\t\\ -> 2\r')
@@ -116,3 +118,13 @@ def test_the_fleet_gets_one_notification_a_day(spark, fleet, out_dir, tmp_path):
     assert [(post["item"], json.loads(post["payload"])) for post in recorder.posts()] == [
         ("2024-01-31", {"text": "Today\n```\nz -> 3 (2)\na -> 2 (1)\n```"})
     ]
+
+
+def test_the_digest_job_looks_for_undelivered_digests_once_for_all_its_rounds(spark, fleet, out_dir, monkeypatch):
+    searches, undelivered = [], Outbox._undelivered
+    monkeypatch.setattr(Outbox, "_undelivered", lambda outbox: searches.append(outbox) or undelivered(outbox))
+    monkeypatch.setattr(Outbox, "deliver", partialmethod(Outbox.deliver, connections=2, round_items=2))
+    runs = fleet(command_runs=[step(run_id, PHP) for run_id in range(9)])
+    run_digest_job(spark, runs, out_dir, webhook_url=WEBHOOK, transport=accept_all)
+    assert values_of(spark.read.parquet(f"{out_dir}/digests/receipts"), "run_id") == list(range(9))
+    assert len(searches) == 1
