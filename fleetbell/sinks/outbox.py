@@ -87,7 +87,7 @@ class Outbox:
             .when(F.isnotnull("last_try"), "failed")
             .otherwise("waiting")
         )
-        joined = self._addressed(self.items(*columns)).join(self._outcomes(self.receipts()), self._key, "left")
+        joined = self._with_outcomes(self._addressed(self.items(*columns)), self.receipts())
         judged = joined.withColumns({"tries": F.coalesce("last_try", F.lit(0)), "state": state})
         return judged.drop("last_try", "delivered")
 
@@ -176,11 +176,15 @@ class Outbox:
         delivered = F.bool_or(succeeded("http_status"))
         return receipts.groupBy(*self._key).agg(F.max("try_no").alias("last_try"), delivered.alias("delivered"))
 
+    def _with_outcomes(self, items: DataFrame, receipts: DataFrame) -> DataFrame:
+        # Receipts compress so well that Spark would broadcast them, although there is one for every item posted.
+        return items.join(self._outcomes(receipts).hint("merge"), self._key, "left")
+
     def _undelivered(self) -> DataFrame:
         """The items without a success receipt, with their ``tries`` before this epoch and ``last_try`` in it."""
         new = read_appended(self._spark, self._current("outbox"), self._queue_columns).withColumn("tries", F.lit(0))
-        outcomes = self._outcomes(read_appended(self._spark, self._current("receipts"), self._receipt_schema))
-        return self._pending.read().unionByName(new).join(outcomes, self._key, "left").where("delivered IS NOT TRUE")
+        receipts = read_appended(self._spark, self._current("receipts"), self._receipt_schema)
+        return self._with_outcomes(self._pending.read().unionByName(new), receipts).where("delivered IS NOT TRUE")
 
     def _due(self) -> DataFrame:
         """The undelivered items with this run's webhooks; an empty URL becomes null."""

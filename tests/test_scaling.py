@@ -9,11 +9,14 @@ from fleetbell import defaults
 from fleetbell.operators import alerts, digests, messages, rules, search
 from fleetbell.operators.joins import fan_out, lookup, salted_lookup, thin_out
 from fleetbell.operators.ordered import Total, scan_groups
+from fleetbell.plans.digests import run_digest_job
 from fleetbell.plans.ingest import message_tables_load
+from fleetbell.sinks.outbox import DigestOutbox
+from fleetbell.sinks.tables import VersionedTable
 from fleetbell.sources import host_files
 from fleetbell.sources.tables import read_inbox, read_runs, read_table
 from fleetbell.streaming.matches import MatchStream
-from tests.support import DAY, HOUR, arrive, at, date_ns, message, rows_of, settings, store
+from tests.support import DAY, HOUR, WEBHOOK, arrive, at, date_ns, message, rows_of, settings, step, store
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -137,3 +140,21 @@ def test_thinning_keeps_every_wanted_row_and_few_others_without_a_shuffle(spark,
 def test_a_flood_of_copies_is_gone_before_a_stream_keeps_state(spark, out_dir, tmp_path):
     MatchStream(spark, out_dir).drain(arrive(tmp_path / "in", messages=[message(1, 0)] * 50_000 + [message(2, 0)]))
     assert spark.read.parquet(f"{out_dir}/intake/messages", recursiveFileLookup=True).count() == 2
+
+
+def test_receipts_are_not_broadcast_when_a_digest_stays_undelivered(spark, fleet, out_dir, plan_of, monkeypatch):
+    noted, replace = [], VersionedTable.replace
+
+    def note_and_replace(table, rows, **progress):
+        noted.append(rows)
+        replace(table, rows, **progress)
+
+    monkeypatch.setattr(VersionedTable, "replace", note_and_replace)
+    runs = fleet(command_runs=[step(n, "==> Upgrading 1 outdated package:\nphp 1 -> 2") for n in (1, 2)])
+    run_digest_job(spark, runs, out_dir, webhook_url=WEBHOOK, transport=lambda post: 200 if post.item == "1" else 503)
+
+    (pending,), states = noted, DigestOutbox(spark, out_dir, WEBHOOK).states()
+    assert [(row.run_id, row.tries) for row in pending.collect()] == [(2, 3)]
+    assert sorted((row.run_id, row.state) for row in states.collect()) == [(1, "delivered"), (2, "failed")]
+    assert "BroadcastExchange" not in plan_of(pending)
+    assert "BroadcastExchange" not in plan_of(states)
